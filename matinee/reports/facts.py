@@ -1,0 +1,21 @@
+"""Views of the booking fact that several reports and models share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from matinee.functions.sales import IS_SOLD
+from matinee.operators.skew import join_lookup
+from matinee.plans.lakehouse import Lakehouse
+
+
+def paid_bookings(bookings: DataFrame, *columns: str) -> DataFrame:
+    """Each booking that has a successful row, once however many payments it has, with the given columns."""
+    return bookings.where(IS_SOLD).select("booking_id", *columns).distinct()
+
+
+def visits(lakehouse: Lakehouse) -> DataFrame:
+    """The successful rows of the booking fact with their show's ``movie_id``; the booking's copy is unreliable."""
+    sold = lakehouse["silver_bookings"].where(IS_SOLD).drop("movie_id")
+    movies = lakehouse["silver_shows"].select("show_id", "movie_id")
+    return join_lookup(sold, movies, "show_id", "inner", lakehouse.hot_keys("bronze_bookings", "show_id"), "payment_id")

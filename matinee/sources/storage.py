@@ -1,0 +1,121 @@
+"""Small file operations on any Hadoop file system, and scratch space that survives the loss of executors."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matinee.session import is_local
+
+
+class Files:
+    """The file system that holds ``location``, reached with the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._system.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """Length of a file in bytes."""
+        return self._system.getFileStatus(self._path(path)).getLen()
+
+    def qualified(self, path: str) -> str:
+        """A path made absolute, with its scheme."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def names(self, folder: str) -> list[str]:
+        """Sorted names of a folder's entries; none if the folder is missing."""
+        if not self.exists(folder):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+
+    def read_text(self, path: str) -> str:
+        """Contents of a small UTF-8 file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file that readers see either whole or not at all. It must not exist yet."""
+        draft = f"{path}.{unique_name()}.draft"
+        stream = self._system.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, path)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file a name that is not taken."""
+        self._system.mkdirs(self._path(target).getParent())
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise FileExistsError(target)
+
+
+def unique_name() -> str:
+    """A name that no other run uses."""
+    return uuid.uuid4().hex[:16]
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Path of a new folder inside the shared folder that ``spark.checkpoint.dir`` names."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root:
+        if not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        root = _local_scratch().name
+    return f"{root.rstrip('/')}/{label}-{unique_name()}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, for a result that is used twice or feeds a loop.
+
+    A written table cuts the lineage, outlives executors and tells the optimizer its true size.
+    """
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read back by ``spark`` and removed again when the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        files = Files(spark, folder)
+        files._system.delete(files._path(folder), True)
+
+
+def reads_at_most(rows: DataFrame, byte_limit: int) -> bool:
+    """Whether ``rows`` comes from files that total no more than ``byte_limit``. Runs no Spark job."""
+    paths = [unquote(uri) for uri in rows.inputFiles()]
+    total = 0
+    for path in paths:
+        total += Files(rows.sparkSession, path).size(path)
+        if total > byte_limit:
+            return False
+    return bool(paths)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@cache
+def _local_scratch() -> tempfile.TemporaryDirectory:
+    """Scratch space of a single-machine session. Python removes it when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="matinee-", ignore_cleanup_errors=True)

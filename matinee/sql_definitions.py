@@ -1,0 +1,57 @@
+"""The SQL definitions of the tables and reports: a second, independent statement of what each one holds.
+
+They are written for DuckDB and lie in a ``sql`` folder beside the Spark code, one file per result. The tests
+compare every job with its definition. A definition reads the feed extracts and other definitions by name.
+``name__scope`` reads a definition with the extracts replaced as the file ``scope.sql`` says.
+"""
+
+from __future__ import annotations
+
+import re
+from pathlib import Path
+
+PACKAGE_FOLDER = Path(__file__).parent
+
+# Shorthands that the definitions may use, with arguments that hold no parentheses.
+SHORTHANDS = {
+    "parse_time": r"""CASE WHEN regexp_full_match($1,
+            '\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?')
+        THEN try_cast(regexp_replace($1, '(Z|[+-]\d\d:\d\d)$', '') AS TIMESTAMP)
+            - coalesce(try_cast(ltrim(regexp_extract($1, '[+-]\d\d:\d\d$'), '+') || ':00' AS INTERVAL), INTERVAL 0 DAY)
+        END""",
+    "parse_date": r"try_cast(regexp_extract($1, '^(\d{4}-\d\d-\d\d)([T ]|$)', 1) AS DATE)",
+    "money": "CAST($1 AS DECIMAL(18, 2))",
+    "rounded": "(sign($1) * ((200 * abs($1))::HUGEINT + greatest($2, 1)) // (2 * greatest($2, 1)))::DOUBLE / 100",
+}
+
+
+def definitions(*folders: Path) -> dict[str, str]:
+    """The text of each definition by name: those of this package, and any more under ``folders``."""
+    files = (file for folder in (PACKAGE_FOLDER, *folders) for file in sorted(folder.glob("*/sql/*.sql")))
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}
+
+
+def standalone_sql(name: str, *folders: Path) -> str:
+    """One statement that computes a definition from the extracts, with all that it builds on in a WITH clause."""
+    return re.sub(rf"\b({'|'.join(SHORTHANDS)})\(([^()]+)\)", _spell_out, _statement(name, definitions(*folders)))
+
+
+def _statement(name: str, texts: dict[str, str], scope: str | None = None) -> str:
+    steps = {scope: texts[scope]} if scope else {}
+
+    def include(step: str) -> None:
+        definition, _, inner_scope = step.partition("__")
+        if step in steps or definition not in texts:
+            return
+        text = _statement(definition, texts, inner_scope) if inner_scope else texts[step]
+        for source in [] if inner_scope else re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
+            include(source)
+        steps[step] = f"{step} AS MATERIALIZED (\n{text})"
+
+    include(name)
+    return f"WITH {', '.join(steps.values())}\nSELECT * FROM {name}"
+
+
+def _spell_out(call: re.Match) -> str:
+    arguments = call[2].split(",")
+    return re.sub(r"\$(\d)", lambda place: f"({arguments[int(place[1]) - 1].strip()})", f"({SHORTHANDS[call[1]]})")
