@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE = "decimal(19,0)"
-
+from matinee.functions.columns import as_column
 
-def as_column(value: Column | str) -> Column:
-    """A column, or the column of that name."""
-    return F.col(value) if isinstance(value, str) else value
+_WHOLE = "decimal(19,0)"
 
 
 def to_cents(amount: Column | str) -> Column:

@@ -12,7 +12,7 @@ from matinee.operators.merge import distinct_dates
 from matinee.operators.versions import pair_rows
 from matinee.plans.gold import REVENUE_KEYS
 from matinee.plans.lakehouse import Lakehouse
-from matinee.sources.storage import materialized
+from matinee.sources.scratch import materialized
 from matinee.sources.warehouse import Warehouse
 
 REPORTED_REVENUE = "reported_revenue_daily"

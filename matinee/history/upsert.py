@@ -20,7 +20,7 @@ from matinee.plans.rulebook import ingest_rules
 from matinee.plans.silver import PAYMENT_COLUMNS, with_payment_outcome
 from matinee.plans.tables import TABLES
 from matinee.sources.feeds import PAYMENTS, Feed
-from matinee.sources.storage import materialized
+from matinee.sources.scratch import materialized
 from matinee.sources.warehouse import Warehouse
 
 MERGED_PAYMENTS = "silver_payments_merged"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matinee.functions.sales import coupon
 from matinee.operators.frames import summarize, sums
 from matinee.plans.lakehouse import Lakehouse
-from matinee.sources.storage import materialize
+from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
 BULK_TICKETS = 6

@@ -12,7 +12,7 @@ from matinee.operators.frames import summarize, sums, union_all
 from matinee.operators.skew import find_hot_keys, join_lookup
 from matinee.plans.gold import show_sales
 from matinee.plans.lakehouse import Lakehouse
-from matinee.sources.storage import materialize
+from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
 FACTOR_ITERATIONS = 10

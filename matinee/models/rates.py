@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matinee.operators.frames import summarize
-from matinee.sources.storage import materialized, unique_name
+from matinee.sources.files import unique_name
+from matinee.sources.scratch import materialized
 from matinee.sources.warehouse import Warehouse
 
 MODEL_QUALITY = "model_quality"

@@ -16,7 +16,7 @@ from matinee.models.rates import classifier_quality, new_model_path, record_qual
 from matinee.operators.frames import summarize
 from matinee.operators.skew import find_hot_keys, join_lookup
 from matinee.plans.lakehouse import Lakehouse
-from matinee.sources.storage import materialize
+from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
 PAYMENT_FEATURES = ("gateway_name", "payment_method", "time_of_day", "weekday", "amount_class", "is_retry", "strain")

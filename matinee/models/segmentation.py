@@ -13,7 +13,7 @@ from matinee.models.rates import new_model_path
 from matinee.operators.frames import summarize
 from matinee.reports.audience import customer_value_summary
 from matinee.session import run_together
-from matinee.sources.storage import materialize, materialized
+from matinee.sources.scratch import materialize, materialized
 from matinee.sources.warehouse import Warehouse
 
 SEGMENT_COUNT = 5

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from matinee.operators.frames import summarize
 from matinee.operators.skew import find_hot_keys, join_lookup
-from matinee.sources.storage import materialize
+from matinee.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame, batches_per_chunk: int = 50) -> DataFrame:

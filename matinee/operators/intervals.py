@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from matinee.operators.frames import summarize
 from matinee.operators.ordered import OrderedGroups, running_sum
 from matinee.operators.skew import HotKeys
-from matinee.sources.storage import materialize
+from matinee.sources.scratch import materialize
 
 _BLOCK = 32
 

@@ -13,10 +13,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from matinee.functions.money import as_column
+from matinee.functions.columns import as_column
 from matinee.operators.frames import join_null_safe
 from matinee.operators.skew import HotKeys
-from matinee.sources.storage import materialize
+from matinee.sources.scratch import materialize
 
 _SLICE = "_slice"
 

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee import settings
-from matinee.sources.storage import reads_at_most
 
 # Limits on what is collected and replicated. Keys beyond them are still joined in full, the ordinary way.
 MAX_HOT_KEYS = 256
@@ -81,7 +80,7 @@ def find_hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> list[HotKeys]:
     Tables so small that one task could take them whole are not scanned at all.
     """
     spark = rows.sparkSession
-    if reads_at_most(rows, settings.small_input_bytes(spark)):
+    if _estimated_bytes(rows) <= settings.small_input_bytes(spark):
         return [HotKeys() for _ in keys]
     threshold = settings.hot_key_rows(spark)
     hashes = {f"key_{i}": _key_hash([key] if isinstance(key, str) else key) for i, key in enumerate(keys)}
@@ -91,19 +90,21 @@ def find_hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> list[HotKeys]:
     ]
 
 
-def join_lookup(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys, spread_by: str
-) -> DataFrame:
-    """Inner or left join of many facts per key to a lookup table.
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys, spread_by: str) -> DataFrame:
+    """Inner or left join of many facts per key to a lookup table with one row per key.
 
     The facts of a hot key are dealt into pieces by ``spread_by``, and its lookup row is repeated per piece.
     Whether the lookup is small enough to broadcast is left to Spark, which checks its size.
     """
-    if not hot:
-        return facts.join(lookup, key, how)
-    every_salt = F.explode(F.sequence(F.lit(0), hot.pieces([key]) - 1))
-    salted = facts.withColumn(_SALT, _salt(key, hot, spread_by))
-    return salted.join(lookup.withColumn(_SALT, every_salt), [key, _SALT], how).drop(_SALT)
+    keys = [key]
+    if hot:
+        facts = facts.withColumn(_SALT, _salt(key, hot, spread_by))
+        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces([key]) - 1)))
+        keys.append(_SALT)
+    if how == "left":
+        # Knowing that the keys are unique, the optimizer drops the whole join if no lookup column is used.
+        lookup = lookup.dropDuplicates(keys)
+    return facts.join(lookup, keys, how).drop(_SALT)
 
 
 def join_details(parents: DataFrame, details: DataFrame, key: str, hot: HotKeys, spread_by: str) -> DataFrame:
@@ -121,6 +122,11 @@ def join_details(parents: DataFrame, details: DataFrame, key: str, hot: HotKeys,
     return repeated.join(salted, [key, _SALT], "left").drop(_SALT)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a scan is the size of its files. Runs no Spark job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 

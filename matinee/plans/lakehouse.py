@@ -78,7 +78,11 @@ class Lakehouse:
         """The values of ``columns`` that are too frequent for one task. Bronze tables are the cheapest to ask."""
         return find_hot_keys(self[name], columns)[0]
 
-    def publish(self, warehouse: Warehouse, names: Iterable[str], **notes) -> None:
+    def is_up_to_date(self, name: str) -> bool:
+        """Whether a table is stored, and was built from the current versions of its inputs."""
+        return bool(self._stored) and self._stored.notes(name).get("built_from") == self._input_versions(name)
+
+    def publish(self, warehouse: Warehouse, names: Iterable[str]) -> None:
         """Build silver and gold tables, each after its inputs, and store them with their rule counts.
 
         The tables of one step are published only once all of them are written, so a failed job leaves the
@@ -89,9 +93,14 @@ class Lakehouse:
             tables = [table for table in step if table.name in names]
             written = run_together(self.spark, partial(self._write, warehouse), tables)
             for table, (staged, counts) in zip(tables, written, strict=True):
-                version = warehouse.publish(staged, rule_counts=counts, **table.metadata(self.spark), **notes)
+                notes = {"rule_counts": counts, "built_from": self._input_versions(table.name)}
+                version = warehouse.publish(staged, **notes, **table.metadata(self.spark))
                 self._tables[table.name] = warehouse.rows(version)
 
+    def _input_versions(self, name: str) -> dict[str, int]:
+        inputs = TABLES[name].inputs if self._stored else ()
+        return {source: self._stored.current_number(source) for source in inputs}
+
     def _write(self, warehouse: Warehouse, table: Table) -> tuple[TableVersion, dict[str, int]]:
         rows, counts = table.rules.enforce_and_count(self.unchecked(table.name))
         return warehouse.stage(table.name, table.published_columns(rows)), counts.get

@@ -75,19 +75,21 @@ def _gold(name: str, build: Callable, comment: str, *inputs: str) -> Table:
 
 BRONZE = tuple(map(bronze_table, FEEDS))
 
-_DIMENSIONS_AND_PAYMENTS = (
+_CATALOGS = (
     _silver(THEATERS, silver.conform_theaters, "Valid theaters, with seats per screen and kind of market."),
     _silver(MOVIES, silver.conform_movies, "Valid movies, segmented by rating and by time since release."),
+)
+_BOOKING_CONTEXT = (
     _silver(CUSTOMERS, silver.conform_customers, "Valid customer accounts, with age, age band and tenure."),
+    _silver(
+        SHOWS,
+        silver.conform_shows,
+        "Valid shows, each with its theater, its movie and its slot in the day and the week.",
+        "silver_theaters",
+        "silver_movies",
+    ),
     _silver(PAYMENTS, silver.conform_payments, "Valid payment attempts, with outcome and amount collected."),
 )
-_SCHEDULE = _silver(
-    SHOWS,
-    silver.conform_shows,
-    "Valid shows, each with its theater, its movie and its slot in the day and the week.",
-    "silver_theaters",
-    "silver_movies",
-)
 _BOOKING_FACT = _silver(
     BOOKINGS,
     silver.conform_bookings,
@@ -98,7 +100,7 @@ _BOOKING_FACT = _silver(
     "bronze_payments",
     detail_key=("payment_id",),
 )
-SILVER = (*_DIMENSIONS_AND_PAYMENTS, _SCHEDULE, _BOOKING_FACT)
+SILVER = (*_CATALOGS, *_BOOKING_CONTEXT, _BOOKING_FACT)
 
 GOLD = (
     _gold(
@@ -139,4 +141,4 @@ GOLD = (
 TABLES = {table.name: table for table in (*BRONZE, *SILVER, *GOLD)}
 
 # Tables of one step read only earlier steps. They are built side by side and published together.
-BUILD_STEPS = (_DIMENSIONS_AND_PAYMENTS, (_SCHEDULE,), (_BOOKING_FACT,), GOLD)
+BUILD_STEPS = (_CATALOGS, _BOOKING_CONTEXT, (_BOOKING_FACT,), GOLD)

@@ -14,7 +14,7 @@ from matinee.operators.frames import summarize, sums
 from matinee.operators.skew import find_hot_keys, join_lookup
 from matinee.plans.lakehouse import Lakehouse
 from matinee.reports.facts import visits
-from matinee.sources.storage import materialize
+from matinee.sources.scratch import materialize
 
 OVERLAP_LIST_LENGTH = 10
 OVERLAP_MIN_CUSTOMERS = 3

@@ -14,7 +14,7 @@ from matinee.functions.sales import IS_SOLD, active_customers, coupon, tickets_s
 from matinee.functions.times import month_start, week_start
 from matinee.operators.frames import summarize, sums, union_all
 from matinee.plans.lakehouse import Lakehouse
-from matinee.sources.storage import materialize
+from matinee.sources.scratch import materialize
 
 CHART_LENGTH = 5
 

@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from matinee.functions.columns import quoted
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "__end_of_line__"
 _READ_AS = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
+# A longer sum is too deep for the planner. Lines that use later fields are simply checked the slow way.
+_COUNTED_FIELDS = 100
 
 
 class Field(NamedTuple):
@@ -58,14 +62,30 @@ def with_present_fields(lines: DataFrame) -> DataFrame:
 
     ``present`` is null for a malformed line, that is one which is not exactly one complete JSON object.
     """
-    return _with_object(lines, "string", "map_keys(map_filter(parsed[0], (k, v) -> v IS NOT NULL))", "present")
+    return _with_computed_once(non_blank(lines), "present", _present_fields())
+
+
+def with_record(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The non-blank lines with ``record``, a struct of ``fields``, and ``other_fields``, the names of any more.
+
+    ``other_fields`` is null for a malformed line. Telling that takes a second parse, which nearly all lines are
+    spared: one that ends at its only closing brace, and whose record has more values than the line has commas,
+    has no room for anything else.
+    """
+    parsed = _with_computed_once(non_blank(lines), "record", parse_record(fields))
+    filled = " + ".join(f"int(record.{quoted(field.column)} IS NOT NULL)" for field in fields[:_COUNTED_FIELDS])
+    commas = "octet_length(line_text) - octet_length(replace(line_text, ',', ''))"
+    is_closed = "octet_length(substring_index(line_text, '}', 1)) = octet_length(line_text) - 1"
+    others = F.array_except(_present_fields(), F.lit([field.name for field in fields]))
+    checked = F.when(F.expr(f"{filled} > {commas} AND {is_closed}"), F.array()).otherwise(others)
+    return _with_computed_once(parsed, "other_fields", checked)
 
 
 def parse_record(fields: Sequence[Field]) -> Column:
     """A well-formed line as a struct. A value of the wrong type reads as null and leaves the others intact."""
     by_name = StructType([StructField(field.name, _READ_AS[field.kind]) for field in fields])
     by_column = StructType([StructField(field.column, _READ_AS[field.kind]) for field in fields])
-    return F.from_json("line_text", by_name, {"allowNonNumericNumbers": "false"}).cast(by_column)
+    return F.from_json("line_text", by_name, _STRICT).cast(by_column)
 
 
 def field_values(lines: DataFrame) -> DataFrame:
@@ -78,8 +98,8 @@ def field_values(lines: DataFrame) -> DataFrame:
         WHEN found = 'DOUBLE' OR found LIKE 'DECIMAL%' THEN 'double'
         WHEN found = 'BOOLEAN' THEN 'boolean'
         ELSE 'string' END"""
-    values = _with_object(lines, "variant", typed, "entries").selectExpr("*", "inline(entries)")
-    return values.withColumn("value_type", F.expr(value_type)).drop("line_text", "entries", "found")
+    values = non_blank(lines).select("*", F.inline(_of_object("variant", typed)))
+    return values.withColumn("value_type", F.expr(value_type)).drop("line_text", "found")
 
 
 def common_type() -> Column:
@@ -93,15 +113,23 @@ def common_type() -> Column:
     )
 
 
-def _with_object(lines: DataFrame, value_type: str, summary: str, name: str) -> DataFrame:
-    """Add ``summary``, an expression over the line's object ``parsed[0]``, or null for a malformed line.
+def _present_fields() -> Column:
+    return _of_object("string", "map_keys(map_filter(parsed[0], (k, v) -> v IS NOT NULL))")
+
+
+def _of_object(value_type: str, summary: str) -> Column:
+    """``summary``, an expression over the line's object ``parsed[0]``, or null for a malformed line.
 
     The line is parsed as the first element of a list that ends in a marker. Only a line that is exactly one
-    value lets the parser reach the marker in second place. Producing the column with a generator keeps the
-    optimizer from copying the parse into later filters.
+    value lets the parser reach the marker in second place.
     """
-    parsed = f"""from_json(concat('[', line_text, ',{{"{_END_MARK}":0}}]'), 'array<map<string,{value_type}>>',
-        {_STRICT})"""
+    options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT.items())
+    marked = f"""concat('[', line_text, ',{{"{_END_MARK}":0}}]')"""
+    parsed = f"from_json({marked}, 'array<map<string,{value_type}>>', map({options}))"
     is_whole = f"size(parsed) = 2 AND map_contains_key(get(parsed, 1), '{_END_MARK}')"
-    generator = f"explode(transform(array({parsed}), parsed -> if({is_whole}, {summary}, NULL)))"
-    return non_blank(lines).selectExpr("*", f"{generator} AS {name}")
+    return F.expr(f"transform(array({parsed}), parsed -> if({is_whole}, {summary}, NULL))[0]")
+
+
+def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, which keeps the optimizer from copying the parse into later filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from matinee import settings
 from matinee.functions.times import parse_date, utc_date
 from matinee.operators.frames import union_all
+from matinee.session import run_together
+from matinee.sources.extracts import read_extract
 from matinee.sources.feeds import FEEDS, Feed
-from matinee.sources.json_lines import Field, declared_fields, parse_record, with_present_fields
-from matinee.sources.storage import Files
+from matinee.sources.files import Files
+from matinee.sources.json_lines import declared_fields, with_record
 
 # SQL for the name of the file behind a row. The recorded path is a URI, with special characters escaped.
 FILE_NAME = "url_decode(replace(substring_index(_source_file, '/', -1), '+', '%2B'))"
@@ -33,11 +35,9 @@ def landing_writer(records: DataFrame) -> DataFrameWriter:
     return records.write.format("json").options(ignoreNullFields=True, encoding="UTF-8")
 
 
-def to_records(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The well-formed landing lines as typed rows: a column per field, and ``_source_file``."""
-    parsed = lines.where("present IS NOT NULL").select(
-        F.inline(F.array(parse_record(fields))), "_source_file", "_landed_at"
-    )
+def to_records(lines: DataFrame) -> DataFrame:
+    """The well-formed ones of parsed landing lines as typed rows: a column per field, and ``_source_file``."""
+    parsed = lines.where("other_fields IS NOT NULL").select("record.*", "_source_file", "_landed_at")
     folder_date = F.expr(
         "if(contains(_source_file, '/delivery_date='),"
         " try_cast(left(substring_index(_source_file, '/delivery_date=', -1), 10) AS DATE), NULL)"
@@ -103,8 +103,14 @@ class LandingZone:
 
     def stream_records(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """A feed as a stream of records with the declared schema."""
-        lines = with_present_fields(self.stream_lines(feed, files_per_batch))
-        return to_records(lines, declared_fields(feed.column_types)).drop("_source_file")
+        lines = with_record(self.stream_lines(feed, files_per_batch), declared_fields(feed.column_types))
+        return to_records(lines).drop("_source_file")
+
+
+def export_extracts(landing: LandingZone, data_dir: str) -> None:
+    """Publish the extracts in ``data_dir`` as the landing folders of the six feeds, side by side."""
+    spark = landing.spark
+    run_together(spark, lambda feed: landing.export(feed, read_extract(spark, data_dir, feed)), FEEDS)
 
 
 def summarize_export(landing: LandingZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

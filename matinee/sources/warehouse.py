@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from matinee import settings
-from matinee.sources.storage import Files, scratch_folder, unique_name
+from matinee.sources.files import Files, unique_name
+from matinee.sources.scratch import scratch_folder
 
 LOAD_COLUMN = "_load"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -57,6 +58,7 @@ class Warehouse:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
+        self._last_seen: dict[str, int] = {}
 
     @classmethod
     def for_output(cls, spark: SparkSession, output_dir: str | None = None) -> Warehouse:
@@ -73,8 +75,16 @@ class Warehouse:
 
     def current(self, table: str) -> TableVersion | None:
         """The last published version of a table, or None if there is none."""
-        names = [name for name in self._files.names(f"{self.folder(table)}/_versions") if name.endswith(".json")]
-        return self.version(table, int(names[-1].removesuffix(".json"))) if names else None
+        number = self.current_number(table)
+        return self.version(table, number) if number else None
+
+    def current_number(self, table: str) -> int:
+        """The number of a table's last published version, or 0 if there is none."""
+        number = self._last_seen.get(table, 0)
+        while self._files.exists(self._version_file(table, number + 1)):
+            number += 1
+        self._last_seen[table] = number
+        return number
 
     def version(self, table: str, number: int) -> TableVersion:
         """A published version of a table."""
@@ -103,8 +113,7 @@ class Warehouse:
 
     def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> TableVersion:
         """Write the rows of a table's next version without showing them to readers."""
-        previous = self.current(table)
-        number = previous.number + 1 if previous else 1
+        number = self.current_number(table) + 1
         load = f"{LOAD_COLUMN}=v{number:06d}-{unique_name()}"
         path = f"{self.folder(table)}/{load}"
         if partition_by:
@@ -144,14 +153,11 @@ class Warehouse:
 
     def clear(self, table: str, columns: StructType, **notes) -> TableVersion:
         """Publish a version without rows."""
-        previous = self.current(table)
-        empty = TableVersion(table, previous.number + 1 if previous else 1, columns.jsonValue(), [])
-        return self.publish(empty, **notes)
+        return self.publish(TableVersion(table, self.current_number(table) + 1, columns.jsonValue(), []), **notes)
 
     def unused_folders(self, table: str, keep_versions: int = 2) -> list[str]:
         """Folders that none of the last versions reads, for the storage owner to remove between runs."""
-        latest = self.current(table)
-        numbers = range(latest.number, max(latest.number - keep_versions, 0), -1) if latest else ()
+        numbers = range(1, self.current_number(table) + 1)[-keep_versions:]
         used = {folder.split("/")[0] for number in numbers for folder in self.version(table, number).folders}
         loads = [name for name in self._files.names(self.folder(table)) if name.startswith(LOAD_COLUMN)]
         return [f"{self.folder(table)}/{name}" for name in loads if name not in used]

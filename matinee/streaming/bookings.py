@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matinee.functions.sales import flag
 from matinee.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, parse_time, time_cell, utc_week
 from matinee.history.upsert import DELIVERY_WEEK, merging_versions
-from matinee.operators.frames import summarize, union_all
+from matinee.operators.frames import summarize, sums, union_all
 from matinee.operators.merge import DELETED, accumulate, append_unseen, upsert
 from matinee.operators.skew import HotKeys, join_lookup
 from matinee.plans.lakehouse import Lakehouse
@@ -20,7 +20,7 @@ from matinee.plans.records import fields_through
 from matinee.plans.rulebook import SILVER_RULES, ingest_rules
 from matinee.sources.extracts import stream_extract
 from matinee.sources.feeds import BOOKINGS
-from matinee.sources.storage import materialized
+from matinee.sources.scratch import materialized
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming.runner import first_occurrences, run_stream
 
@@ -58,27 +58,41 @@ def track_seat_counts(bookings: DataFrame, warehouse: Warehouse) -> DataFrame:
     table, state_table = "show_seat_counts", "show_seat_holders"
     feed = fields_through(BOOKINGS, "booking_status")
 
-    def seats(versions: DataFrame, sign: int) -> DataFrame:
-        is_open = f"booking_status IN ('CONFIRMED', 'PENDING') AND {SILVER_RULES['silver_bookings']['valid_tickets_count']}"
-        return versions.where(is_open).selectExpr(
-            "show_id",
-            DELIVERY_WEEK,
-            f"{sign}L AS open_bookings",
-            f"{sign} * if(booking_status = 'CONFIRMED', tickets_count, 0) AS confirmed_seats",
-            f"{sign} * if(booking_status = 'PENDING', tickets_count, 0) AS held_seats",
-        )
-
     def update(batch: DataFrame, batch_id: int) -> None:
         with merging_versions(warehouse, state_table, feed, batch, batch_id=batch_id) as (winners, displaced):
             # A run may have stopped after publishing the counts and before publishing the versions.
             if warehouse.notes(table).get("batch_id") != batch_id:
-                changes = union_all([seats(winners, 1), seats(displaced, -1)])
-                accumulate(warehouse, table, changes, ["show_id"], DELIVERY_WEEK, batch_id=batch_id)
+                stored = warehouse.read(table) if warehouse.current(table) else None
+                changes = seat_count_changes(winners, displaced, stored)
+                upsert(warehouse, table, changes, ["show_id"], DELIVERY_WEEK, batch_id=batch_id)
 
     run_stream(bookings.select(*feed.column_types), warehouse, state_table, update)
     return warehouse.read(table).drop(DELIVERY_WEEK)
 
 
+def seat_count_changes(winners: DataFrame, displaced: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The new counts of the shows that booking versions enter or leave. A show without bookings is marked deleted.
+
+    A show moves to the week of its latest delivery, so the weeks of finished shows are never written again.
+    """
+    moves = union_all([_seats(winners, 1), _seats(displaced, -1)])
+    if stored is not None:
+        moves = union_all([moves, stored.join(moves.select("show_id").distinct(), "show_id", "left_semi")])
+    counts = {**sums("open_bookings", "confirmed_seats", "held_seats"), DELIVERY_WEEK: F.max(DELIVERY_WEEK)}
+    return summarize(moves, ["show_id"], **counts).withColumn(DELETED, F.expr("open_bookings = 0"))
+
+
+def _seats(versions: DataFrame, sign: int) -> DataFrame:
+    has_valid_tickets = SILVER_RULES["silver_bookings"]["valid_tickets_count"]
+    return versions.where(f"booking_status IN ('CONFIRMED', 'PENDING') AND {has_valid_tickets}").selectExpr(
+        "show_id",
+        DELIVERY_WEEK,
+        f"{sign}L AS open_bookings",
+        f"{sign} * if(booking_status = 'CONFIRMED', tickets_count, 0) AS confirmed_seats",
+        f"{sign} * if(booking_status = 'PENDING', tickets_count, 0) AS held_seats",
+    )
+
+
 def stream_hourly_city_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count incoming bookings per UTC hour and per city and genre of their show."""
     lakehouse = Lakehouse.open(spark, data_dir)
@@ -115,14 +129,20 @@ def track_sessions(bookings: DataFrame, warehouse: Warehouse) -> DataFrame:
     table = "customer_sessions"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = warehouse.read(table) if warehouse.current(table) else None
+        stored = _within_reach(warehouse.read(table), batch) if warehouse.current(table) else None
         changes = session_changes(batch, stored).withColumn("week", utc_week("session_start"))
-        upsert(warehouse, table, changes, ["customer_id", "session_start"], "week", batch_id=batch_id)
+        upsert(warehouse, table, changes, ["customer_id", "session_start", "week"], "week", batch_id=batch_id)
 
     events = booking_events(bookings).select("customer_id", "booking_id", "booked_at").dropna()
     return run_stream(first_occurrences(events), warehouse, table, merge).drop("week")
 
 
+def _within_reach(sessions: DataFrame, events: DataFrame) -> DataFrame:
+    """The sessions that were still open at the earliest event. Parquet's statistics let the scan skip the rest."""
+    [earliest] = events.agg(F.unix_seconds(F.min("booked_at")) - SESSION_GAP_SECONDS).first()
+    return sessions.where(F.col("session_end") >= F.timestamp_seconds(F.lit(earliest)))
+
+
 def session_changes(events: DataFrame, stored: DataFrame | None) -> DataFrame:
     """The sessions that new events create or change, and, marked as deleted, the stored ones that they replace.
 

@@ -7,10 +7,11 @@ stop is therefore either recognised and skipped, or written afresh: every file i
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,9 +19,9 @@ from matinee.plans.tables import Table, bronze_table
 from matinee.session import run_together
 from matinee.sources import json_lines
 from matinee.sources.feeds import FEEDS, Feed
+from matinee.sources.files import unique_name
 from matinee.sources.json_lines import Field
 from matinee.sources.landing import LandingZone, to_records
-from matinee.sources.storage import unique_name
 from matinee.sources.warehouse import LOAD_COLUMN, TableVersion, Warehouse
 
 # More new fields than this in one batch mean that a feed uses data as field names.
@@ -28,6 +29,8 @@ MAX_NEW_FIELDS = 1_000
 
 _RESERVED_COLUMNS = ("_source_file", "_ingested_at", "_landed_at", LOAD_COLUMN)
 
+_log = logging.getLogger(__name__)
+
 
 def ingest(
     landing: LandingZone,
@@ -83,19 +86,20 @@ def _append_batch(warehouse: Warehouse, table: Table, lines: DataFrame, batch_id
         fields = json_lines.add_fields(fields, _new_fields(lines, fields), _RESERVED_COLUMNS)
         staged, counts = _write_batch(warehouse, table, lines, fields)
     warehouse.publish(staged, stored.folders, **{**stored.notes, **counts, "batch_id": batch_id, "fields": fields})
+    _log.info("Stored batch %d of %s: %s", batch_id, table.name, counts)
 
 
 def _write_batch(
     warehouse: Warehouse, table: Table, lines: DataFrame, fields: Sequence[Field]
 ) -> tuple[TableVersion, dict]:
     line_counts = Observation()
-    lines = json_lines.with_present_fields(lines).observe(
+    lines = json_lines.with_record(lines, fields).observe(
         line_counts,
         F.expr("count(1) AS lines"),
-        F.expr("count_if(present IS NULL) AS malformed_lines"),
-        F.count_if(F.exists("present", partial(_is_new, fields))).alias("lines_with_new_fields"),
+        F.expr("count_if(other_fields IS NULL) AS malformed_lines"),
+        F.expr("count_if(size(other_fields) > 0) AS lines_with_new_fields"),
     )
-    records = to_records(lines, fields).withColumn("_ingested_at", F.current_timestamp())
+    records = to_records(lines).withColumn("_ingested_at", F.current_timestamp())
     kept, rule_counts = table.rules.enforce_and_count(records)
     staged = warehouse.stage(table.name, kept)
     return staged, {"line_counts": line_counts.get, "rule_counts": rule_counts.get}
@@ -103,12 +107,8 @@ def _write_batch(
 
 def _new_fields(lines: DataFrame, fields: Sequence[Field]) -> list[tuple[str, str]]:
     """Names and types of the unknown fields, inferred from every line of the batch."""
-    values = json_lines.field_values(lines).where(_is_new(fields, F.col("field_name")))
+    values = json_lines.field_values(lines).where(~F.col("field_name").isin([field.name for field in fields]))
     found = values.groupBy("field_name").agg(json_lines.common_type()).take(MAX_NEW_FIELDS + 1)
     if len(found) > MAX_NEW_FIELDS:
         raise ValueError(f"A batch brings more than {MAX_NEW_FIELDS} new fields; nothing of it was stored.")
     return [tuple(row) for row in found]
-
-
-def _is_new(fields: Sequence[Field], name: Column) -> Column:
-    return ~name.isin([field.name for field in fields])

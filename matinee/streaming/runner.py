@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from matinee.operators.frames import summarize
 from matinee.session import is_local
-from matinee.sources.storage import materialized
+from matinee.sources.scratch import materialized
 from matinee.sources.warehouse import Warehouse
 
 _STATE_SETTINGS = {
