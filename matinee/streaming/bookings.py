@@ -14,7 +14,7 @@ from matinee.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, parse_t
 from matinee.history.upsert import DELIVERY_WEEK, merging_versions
 from matinee.operators.frames import summarize, sums, union_all
 from matinee.operators.merge import DELETED, accumulate, append_unseen, upsert
-from matinee.operators.skew import HotKeys, join_lookup
+from matinee.operators.skew import join_lookup
 from matinee.plans.lakehouse import Lakehouse
 from matinee.plans.records import fields_through
 from matinee.plans.rulebook import SILVER_RULES, ingest_rules
@@ -95,18 +95,14 @@ def _seats(versions: DataFrame, sign: int) -> DataFrame:
 
 def stream_hourly_city_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count incoming bookings per UTC hour and per city and genre of their show."""
-    lakehouse = Lakehouse.open(spark, data_dir)
-    return track_hourly_demand(
-        stream_extract(spark, data_dir, BOOKINGS),
-        Warehouse.for_output(spark, output_dir),
-        lakehouse["silver_shows"],
-        lakehouse.hot_keys("bronze_bookings", "show_id"),
-    )
+    bookings = stream_extract(spark, data_dir, BOOKINGS)
+    return track_hourly_demand(bookings, Warehouse.for_output(spark, output_dir), Lakehouse.open(spark, data_dir))
 
 
-def track_hourly_demand(bookings: DataFrame, warehouse: Warehouse, shows: DataFrame, hot_shows: HotKeys) -> DataFrame:
+def track_hourly_demand(bookings: DataFrame, warehouse: Warehouse, lakehouse: Lakehouse) -> DataFrame:
     """Update ``hourly_city_demand``, counting a booking once in each group that any of its versions falls into."""
     table, group = "hourly_city_demand", ["hour_start", "city", "genre"]
+    shows, hot_shows = lakehouse["silver_shows"], lakehouse.hot_keys("bronze_bookings", "show_id")
 
     def count(batch: DataFrame, batch_id: int) -> None:
         increments = batch.select(*group, F.lit(1).alias("bookings_count"), utc_week("hour_start").alias("week"))
