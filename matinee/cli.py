@@ -10,6 +10,7 @@ from matinee.history.change_feed import publish_all_changes
 from matinee.jobs import JOBS, purpose, run_job
 from matinee.plans.catalog import register_tables
 from matinee.plans.refresh import refresh
+from matinee.quality.landing_checks import LANDING_QUARANTINE, inspect_landing
 from matinee.session import build_session
 from matinee.sources.landing import LandingZone, export_extracts
 from matinee.sources.warehouse import Warehouse
@@ -49,6 +50,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--only", action="append", choices=LIVE_TABLES, help="update just this table; repeatable")
     command.add_argument("--files-per-batch", type=int, metavar="N", help="apply a long backlog in several steps")
 
+    add("inspect", _inspect)
     add("jobs", _list_jobs)
 
     command = add("run", _run)
@@ -89,6 +91,13 @@ def _live(arguments: Namespace) -> None:
     print(f"Up to date: {', '.join(updated)}")
 
 
+def _inspect(arguments: Namespace) -> None:
+    """Store the fields that the landing files have, and their faulty lines with the reason."""
+    warehouse = _warehouse(arguments)
+    inspect_landing(_landing(arguments), warehouse)
+    warehouse.read(LANDING_QUARANTINE).groupBy("feed", "problem").count().show()
+
+
 def _list_jobs(_: Namespace) -> None:
     """List the jobs that the run command knows."""
     for name in JOBS:

@@ -89,10 +89,11 @@ def join_as_of(events: DataFrame, event_time: str, states: DataFrame, key: str,
     Events and states are sorted into one sequence in which each state is carried forward. A key with many of
     both therefore costs their sum, where a range join would cost their product.
     """
+    state = f"struct(* EXCEPT ({key}))"
     sequence = union_all(
         [
             events.selectExpr("*", f"{event_time} AS _instant", "true AS _is_event"),
-            states.selectExpr(key, "updated_at AS _instant", "false AS _is_event", f"struct(* EXCEPT ({key})) AS _state"),
+            states.selectExpr(key, "updated_at AS _instant", "false AS _is_event", f"{state} AS _state"),
         ]
     )
     carried = OrderedGroups.of(sequence, [key], ["_instant", "_is_event"], hot).with_columns(state=last_known("_state"))

@@ -71,7 +71,7 @@ def silver_payments_upsert(
         cutoff = settings.cutoff_date(spark)
         batch_starts = [(cutoff - timedelta(days=1)).replace(day=1), cutoff]
     warehouse = Warehouse.for_output(spark, output_dir)
-    remaining = Lakehouse.open(spark, data_dir).delivered(PAYMENTS)
+    remaining = Lakehouse.open(spark, data_dir)["bronze_payments"]
     for batch_no, next_start in enumerate(batch_starts, start=1):
         merge_payments(warehouse, remaining.where(F.col("delivery_date") < next_start), batch_no)
         remaining = remaining.where(F.col("delivery_date") >= next_start)

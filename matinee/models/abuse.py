@@ -52,9 +52,9 @@ def score_accounts(bookings: DataFrame) -> DataFrame:
         .withColumn("abuse_score", F.expr(f"round(1 - {innocent}, 4)"))
         .withColumn("main_sign", F.when(strongest.score > 0, strongest.sign))
     )
-    # Ranking the at most 10,001 different scores spares a global sort of the accounts.
+    # Only the different scores, at most 10,001 of them, are sorted in one place and broadcast.
     levels = summarize(scored, ["abuse_score"], accounts="count(1)")
-    higher = Window.partitionBy(F.isnull("abuse_score")).orderBy(F.desc("abuse_score"))
+    higher = Window.orderBy(F.desc("abuse_score"))
     rank = F.sum("accounts").over(higher) - F.col("accounts") + 1
     ranks = F.broadcast(levels.select("abuse_score", rank.alias("review_rank")))
     return scored.join(ranks, "abuse_score").select(*scored.columns, "review_rank")
@@ -63,7 +63,8 @@ def score_accounts(bookings: DataFrame) -> DataFrame:
 def _evidence(bookings: DataFrame) -> DataFrame:
     payments = {"payment_attempts": "count(payment_id)", "failed_payments": "count_if(payment_status = 'FAILED')"}
     orders = {"bookings_count": "count(1)", "bulk_bookings": f"count_if(tickets_count >= {BULK_TICKETS})"}
-    each = summarize(bookings.withColumn("coupon", coupon()), ["booking_id", "customer_id", "coupon", "tickets_count"], **payments)
-    per_coupon = summarize(each, ["customer_id", "coupon"], **orders, **sums(*payments))
+    bookings = bookings.withColumn("coupon", coupon())
+    per_booking = summarize(bookings, ["booking_id", "customer_id", "coupon", "tickets_count"], **payments)
+    per_coupon = summarize(per_booking, ["customer_id", "coupon"], **orders, **sums(*payments))
     reuses = "sum(if(coupon IS NULL, 0, bookings_count - 1))"
     return summarize(per_coupon, ["customer_id"], **sums(*orders), coupon_reuses=reuses, **sums(*payments))

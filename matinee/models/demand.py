@@ -16,7 +16,7 @@ from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
 FACTOR_ITERATIONS = 10
-SHOW_FEATURES = ("day_part", "is_weekend_show", "city_segment", "hall_class", "price_class", "rating_class", "age_class")
+SHOW_FEATURES = "day_part is_weekend_show city_segment hall_class price_class rating_class age_class".split()
 # A theater's correction starts from this many imagined seats that sold exactly as predicted.
 THEATER_PRIOR_SEATS = 100
 
@@ -63,7 +63,8 @@ def show_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str | N
     empty_seats = "greatest(available_seats - booked_seats, 0)"
     rated = train_and_predict(shows, is_past, SHOW_FEATURES, "booked_seats", empty_seats, path, "occupancy")
 
-    correction = f"(sum(booked_seats) + {THEATER_PRIOR_SEATS}) / (sum(occupancy * available_seats) + {THEATER_PRIOR_SEATS})"
+    sold, expected = F.sum("booked_seats"), F.expr("sum(occupancy * available_seats)")
+    correction = (sold + THEATER_PRIOR_SEATS) / (expected + THEATER_PRIOR_SEATS)
     theaters = summarize(rated.where(is_past), ["theater_id"], correction=correction)
     theaters = warehouse.replace("show_demand_theater_corrections", theaters, model_path=path)
     [hot_theaters] = find_hot_keys(shows, "theater_id")

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee.operators.frames import summarize
@@ -46,9 +47,10 @@ def train_rate_model(training: DataFrame, features: Sequence[str], hits: str, mi
         None if a model was saved. If hits or misses never occur there is nothing to learn, and the constant
         share of hits is returned instead, which is 0 without any rows.
     """
-    cells = summarize(_as_categories(training, features), _categories(features), hits=f"sum({hits})", misses=f"sum({misses})")
-    cases = cells.selectExpr("*", "stack(2, 1D, double(hits), 0D, double(misses)) AS (label, weight)").where("weight > 0")
-    with materialized(training.sparkSession, cases, "cases") as cases:
+    totals = {"hits": f"sum({hits})", "misses": f"sum({misses})"}
+    cells = summarize(_as_categories(training, features), _categories(features), **totals)
+    cases = cells.selectExpr("*", "stack(2, 1D, double(hits), 0D, double(misses)) AS (label, weight)")
+    with materialized(training.sparkSession, cases.where("weight > 0"), "cases") as cases:
         lowest, highest = cases.agg(F.min("label"), F.max("label")).first()
         if lowest == highest:
             return lowest or 0.0
@@ -73,26 +75,15 @@ def train_and_predict(
 
 
 def classifier_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
-    """One row: scored rows, actual share, mean probability and area under the ROC curve.
-
-    The area is taken from a histogram of the probabilities at four decimals, so no task sorts more than
-    10,001 rows.
-    """
-    histogram = summarize(
-        scored.withColumn("level", F.rint(F.col(probability) * 10_000)),
-        ["level"],
-        hits=f"sum(double({label}))",
-        misses=f"sum(double(1 - {label}))",
-        expected=f"sum({probability})",
-    )
-    ascending = Window.partitionBy(F.isnull("level")).orderBy("level")
+    """One row: scored rows, actual share, mean probability and, if both labels occur, area under the ROC curve."""
+    area = BinaryClassificationEvaluator(rawPredictionCol=probability, labelCol=label).evaluate(scored)
     return summarize(
-        histogram.withColumn("outranked", F.sum("misses").over(ascending) - F.col("misses") / 2),
+        scored,
         [],
-        scored_rows="ifnull(sum(hits + misses), 0)",
-        actual_share="sum(hits) / sum(hits + misses)",
-        mean_probability="sum(expected) / sum(hits + misses)",
-        area_under_roc="try_divide(sum(hits * outranked), sum(hits) * sum(misses))",
+        scored_rows="count(1)",
+        actual_share=F.avg(label),
+        mean_probability=F.avg(probability),
+        area_under_roc=F.when(F.min(label) < F.max(label), area),
     )
 
 

@@ -63,13 +63,14 @@ def recommend(history: DataFrame, upcoming_shows: DataFrame, length: int = LIST_
         seen=f"collect_set(struct(movie_id, {_OWN_GENRE} AS section))",
         home=f"mode({_HOME}, true)",
     )
+    seen_in_section = "size(seen) - size(array_remove(seen.section, section))"
     wishes = (
         customers.selectExpr("*", f"explode(array_union(array({_ANY_GENRE}), seen.section)) AS section")
         .selectExpr(
             "customer_id",
             "section",
             "seen.movie_id AS seen",
-            f"1 + {TASTE_WEIGHT} * (size(seen) - size(array_remove(seen.section, section))) / (size(seen) + 2) AS taste",
+            f"1 + {TASTE_WEIGHT} * ({seen_in_section}) / (size(seen) + 2) AS taste",
             f"stack(2, home, 1D, {_NATIONAL}, {NATIONAL_WEIGHT}D) AS (market, nearness)",
         )
         .join(materialize(_shelves(upcoming_shows), "shelves"), ["market", "section"])
@@ -78,8 +79,8 @@ def recommend(history: DataFrame, upcoming_shows: DataFrame, length: int = LIST_
     picks = wishes.selectExpr("customer_id", "taste * nearness AS weight", f"inline(slice({unseen}, 1, {length}))")
     scored = summarize(picks, ["customer_id", "movie_id"], score="max(weight * share)")
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "movie_id")
-    ranked = scored.select("customer_id", F.row_number().over(best_first).alias("recommendation_rank"), "movie_id", "score")
-    return ranked.where(f"recommendation_rank <= {length}")
+    rank = F.row_number().over(best_first).alias("recommendation_rank")
+    return scored.select("customer_id", rank, "movie_id", "score").where(f"recommendation_rank <= {length}")
 
 
 def _shelves(upcoming_shows: DataFrame) -> DataFrame:

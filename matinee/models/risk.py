@@ -25,7 +25,7 @@ BOOKING_FEATURES = ("lead_class", "tickets_count", "booking_channel", "has_coupo
 
 def payment_failure_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the probability that each recent payment attempt fails, to guide the routing between gateways."""
-    attempts = payment_features(Lakehouse.open(spark, data_dir)["silver_payments"])
+    attempts = payment_features(Lakehouse.open(spark, data_dir).attempts())
     return _classify(
         Warehouse.for_output(spark, output_dir),
         "payment_failure",
@@ -44,8 +44,7 @@ def payment_features(payments: DataFrame) -> DataFrame:
     """
     hour = time_cell("payment_ts", SECONDS_PER_HOUR)
     known_failure = F.expr("is_failed_payment = 1") & (time_cell("updated_at", SECONDS_PER_HOUR) <= hour)
-    payments = payments.withColumns({"hour": hour, "known_failure": known_failure}).drop("payment_reference")
-    payments = materialize(payments, "payments")
+    payments = materialize(payments.withColumns({"hour": hour, "known_failure": known_failure}), "payments")
 
     # Four imagined successes keep a quiet hour's single failure from looking like an outage.
     strain = summarize(payments, ["gateway_name", "hour"], strain="floor(8 * count_if(known_failure) / (count(1) + 4))")
@@ -86,7 +85,8 @@ def booking_features(bookings: DataFrame) -> DataFrame:
         "lead_class": F.expr(f"least(floor(log2(1 + {hours_ahead})), 7)"),
         "has_coupon": coupon().isNotNull(),
     }
-    return decided.withColumns(derived).select("booking_id", "booking_date", "is_cancelled", *BOOKING_FEATURES).distinct()
+    labelled = decided.withColumns(derived)
+    return labelled.select("booking_id", "booking_date", "is_cancelled", *BOOKING_FEATURES).distinct()
 
 
 def _classify(

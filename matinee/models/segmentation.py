@@ -31,7 +31,8 @@ def customer_behavior_segments(spark: SparkSession, data_dir: str, output_dir: s
     warehouse = Warehouse.for_output(spark, output_dir)
     buyers = customer_value_summary(spark, data_dir).where("recency_days IS NOT NULL").select("customer_id", *TRAITS)
     buyers = materialize(buyers, "buyers")
-    if buyers.isEmpty():
+    lowest, highest = buyers.agg(F.min(F.struct(*TRAITS)), F.max(F.struct(*TRAITS))).first()
+    if lowest == highest:
         return warehouse.replace("customer_segments", buyers.withColumn("segment", F.lit(0)))
     path = new_model_path(warehouse, "customer_segments")
     train_segments(buyers).save(path)
@@ -42,7 +43,7 @@ def train_segments(customers: DataFrame) -> PipelineModel:
     """The scaling and the k-means centers for the standardized logarithms of the traits.
 
     Customers are first counted on a fine grid, and k-means iterates over the cells' weighted means. Its cost
-    therefore does not grow with the number of customers.
+    therefore does not grow with the number of customers. At least two of them must differ.
     """
     spark, logarithms = customers.sparkSession, _with_logarithms(customers)
     assembler = VectorAssembler(inputCols=_LOGARITHMS, outputCol="logarithms")

@@ -19,6 +19,8 @@ from matinee.operators.frames import summarize
 from matinee.operators.skew import find_hot_keys, join_lookup
 from matinee.sources.scratch import materialize
 
+_PROPOSAL = "node string, target string, priority long"
+
 
 def connected_components(edges: DataFrame, batches_per_chunk: int = 50) -> DataFrame:
     """Label every node that has an edge with the smallest node of its component.
@@ -33,7 +35,7 @@ def connected_components(edges: DataFrame, batches_per_chunk: int = 50) -> DataF
     edges = materialize(edges.hint("rebalance"), "edges")
     merges = []
     for pass_number in count():
-        proposals = edges.mapInPandas(_propose(pass_number, batches_per_chunk), "node string, target string, priority long")
+        proposals = edges.mapInPandas(_propose(pass_number, batches_per_chunk), _PROPOSAL)
         merges.append(materialize(summarize(proposals, ["node"], target="min_by(target, priority)"), "merges"))
         edges = materialize(_contract(edges, merges[-1]), "edges")
         if edges.isEmpty():
@@ -58,7 +60,8 @@ def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
     hot_a, hot_b = find_hot_keys(edges, "a", "b")
     edges = join_lookup(edges, merges.toDF("a", "new_a"), "a", "inner", hot_a, "b")
     edges = join_lookup(edges, merges.toDF("b", "new_b"), "b", "inner", hot_b, "a")
-    return edges.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+    between = edges.where("new_a != new_b")
+    return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
 def _propose(pass_number: int, batches_per_chunk: int) -> Callable:

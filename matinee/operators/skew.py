@@ -27,9 +27,9 @@ _SALT = "_salt"
 def frequent_values(rows: DataFrame, expressions: Mapping[str, str], top: int) -> DataFrame:
     """The most frequent values of several SQL expressions, from one pass with bounded memory.
 
-    Returns one row with ``total_rows`` and, under each name in ``expressions``, an array of the ``top``
-    values as (item, count). A count is too high by less than 0.05% of all rows. The sketches of the input
-    partitions are merged in two steps, so that no task has to read all of them.
+    Unless ``rows`` is empty, returns one row with ``total_rows`` and, under each name in ``expressions``, an array
+    of the ``top`` values as (item, count). A count is too high by less than 0.05% of all rows. The sketches of the
+    input partitions are merged in two steps, so that no task has to read all of them.
     """
     sketched = [f"approx_top_k_accumulate({sql}, {_SKETCH_ITEMS}) AS {name}" for name, sql in expressions.items()]
     merged = [
@@ -40,7 +40,10 @@ def frequent_values(rows: DataFrame, expressions: Mapping[str, str], top: int) -
         rows.withColumn("_merge_task", F.spark_partition_id() % _SKETCH_MERGE_TASKS)
         .groupBy("_merge_task")
         .agg(F.count("*").alias("total_rows"), *map(F.expr, sketched))
+        # Without a group, an empty partition yields a sketch of no type, which Spark fails to serialize.
+        .groupBy(F.lit(True).alias("_all"))
         .agg(F.sum("total_rows").alias("total_rows"), *map(F.expr, merged))
+        .drop("_all")
     )
 
 
@@ -84,7 +87,7 @@ def find_hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> list[HotKeys]:
         return [HotKeys() for _ in keys]
     threshold = settings.hot_key_rows(spark)
     hashes = {f"key_{i}": _key_hash([key] if isinstance(key, str) else key) for i, key in enumerate(keys)}
-    found = frequent_values(rows, hashes, MAX_HOT_KEYS).first()
+    found = frequent_values(rows, hashes, MAX_HOT_KEYS).first() or dict.fromkeys(hashes, ())
     return [
         HotKeys({item: count for item, count in found[name] if count > threshold}, threshold) for name in hashes
     ]

@@ -14,6 +14,7 @@ from matinee.plans.tables import BUILD_STEPS, TABLES, Table
 from matinee.session import run_together
 from matinee.sources.extracts import read_extract
 from matinee.sources.feeds import Feed
+from matinee.sources.landing import LandingZone
 from matinee.sources.warehouse import TableVersion, Warehouse
 
 
@@ -33,7 +34,7 @@ class Lakehouse:
         self.spark = spark
         self.delivered = delivered
         self._stored = stored
-        self._tables: dict[str, DataFrame] = {}
+        self._read: dict[str, DataFrame] = {}
         self._unchecked: dict[str, DataFrame] = {}
 
     @classmethod
@@ -46,34 +47,56 @@ class Lakehouse:
 
     @classmethod
     def published(cls, warehouse: Warehouse) -> Lakehouse:
-        """The tables of a warehouse. Its bronze tables stand for the delivered records."""
+        """The tables of a warehouse.
 
-        def ingested(feed: Feed) -> DataFrame:
-            return warehouse.read(f"bronze_{feed.name}").select(*feed.column_types)
+        Bronze lacks the records that its rules dropped, so the checks that need all delivered records read the
+        files now in the landing zone that feeds the warehouse.
+        """
+
+        def landed(feed: Feed) -> DataFrame:
+            root = warehouse.notes(f"bronze_{feed.name}").get("landing_root")
+            if root is None:
+                raise LookupError(f"The {feed.name} feed has not been ingested under {warehouse.root}.")
+            return LandingZone(warehouse.spark, root).read_records(feed)
 
-        return cls(warehouse.spark, ingested, warehouse)
+        return cls(warehouse.spark, landed, warehouse)
 
     def before(self, day: date) -> Lakehouse:
-        """The tables as they were when only the deliveries before ``day`` had arrived."""
-        return Lakehouse(self.spark, lambda feed: self.delivered(feed).where(F.col("delivery_date") < day))
+        """The tables as they were when bronze held only the deliveries before ``day``."""
+        return Lakehouse(self.spark, lambda feed: self[f"bronze_{feed.name}"].where(F.col("delivery_date") < day))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            table = TABLES[name]
-            if self._stored and (version := self._stored.current(name)):
-                self._tables[name] = self._stored.rows(version)
-            else:
-                self._tables[name] = table.published_columns(table.rules.enforce(self.unchecked(name)))
-        return self._tables[name]
+        if self.is_stored(name):
+            return self._read[name]
+        table = TABLES[name]
+        return table.published_columns(table.rules.enforce(self.unchecked(name)))
+
+    def is_stored(self, name: str) -> bool:
+        """Whether a table is read instead of derived. The version that is seen first stays in use."""
+        if name not in self._read and self._stored and (version := self._stored.current(name)):
+            self._read[name] = self._stored.rows(version)
+        return name in self._read
 
     def unchecked(self, name: str) -> DataFrame:
         """The rows that a table would have without its own rules."""
         if name not in self._unchecked:
             table = TABLES[name]
-            inputs = [self[source] for source in table.inputs]
+            inputs = [self.attempts() if source == "silver_payments" else self[source] for source in table.inputs]
             self._unchecked[name] = table.build(*inputs) if table.build else self.delivered(table.feed)
         return self._unchecked[name]
 
+    def attempts(self) -> DataFrame:
+        """``silver_payments`` without ``payment_reference``, its widest column, which no other table uses.
+
+        That column is the last to break ties between versions, so Spark would not prune it from a derived
+        table. It cannot affect the other columns, and blanking it keeps it out of the scan and the shuffle.
+        """
+        source = self
+        if not self.is_stored("silver_payments"):
+            blanked = self["bronze_payments"].withColumn("payment_reference", F.lit(""))
+            source = Lakehouse(self.spark, lambda _: blanked)
+        return source["silver_payments"].drop("payment_reference")
+
     def hot_keys(self, name: str, *columns: str) -> HotKeys:
         """The values of ``columns`` that are too frequent for one task. Bronze tables are the cheapest to ask."""
         return find_hot_keys(self[name], columns)[0]
@@ -95,7 +118,7 @@ class Lakehouse:
             for table, (staged, counts) in zip(tables, written, strict=True):
                 notes = {"rule_counts": counts, "built_from": self._input_versions(table.name)}
                 version = warehouse.publish(staged, **notes, **table.metadata(self.spark))
-                self._tables[table.name] = warehouse.rows(version)
+                self._read[table.name] = warehouse.rows(version)
 
     def _input_versions(self, name: str) -> dict[str, int]:
         inputs = TABLES[name].inputs if self._stored else ()

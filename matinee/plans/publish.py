@@ -24,7 +24,7 @@ def publish_gold(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> La
     """Open ``data_dir`` with the gold tables and their two inputs stored, publishing those that are not."""
     lakehouse = Lakehouse.open(spark, data_dir)
     names = ["silver_shows", "silver_bookings", *(table.name for table in GOLD)]
-    lakehouse.publish(warehouse, set(names) - set(Warehouse(spark, data_dir).names()))
+    lakehouse.publish(warehouse, [name for name in names if not lakehouse.is_stored(name)])
     return lakehouse
 
 

@@ -133,11 +133,11 @@ def _profile_columns(lakehouse: Lakehouse, values: Callable[[Feed], dict[str, Co
         numbered = []
         for name, value in values(feed).items():
             numbered.append(value.withField("column_no", F.lit(len(labels))))
-            labels.append(f"named_struct('feed', '{feed.name}', 'column_name', '{name}',"
-                          f" 'column_type', '{feed.column_types[name]}')")
+            labels.append(f"struct('{feed.name}', '{name}', '{feed.column_types[name]}')")
         cells.append(lakehouse.delivered(feed).select(F.inline(F.array(*numbered))))
     cells = union_all(cells)
     distinct = summarize(cells, cells.columns, occurrences="count(1)")
     every_column = lakehouse.spark.range(0, len(labels), 1, 1).selectExpr("int(id) AS column_no", "0L AS occurrences")
-    labelled = union_all([distinct, every_column]).withColumn("label", F.expr(f"array({', '.join(labels)})[column_no]"))
-    return summarize(labelled.select("label.*", "*"), ["feed", "column_name", "column_type"], **measures).drop("column_type")
+    about = ["feed", "column_name", "column_type"]
+    label = f"inline(slice(array({', '.join(labels)}), column_no + 1, 1)) AS ({', '.join(about)})"
+    return summarize(union_all([distinct, every_column]).selectExpr("*", label), about, **measures).drop("column_type")

@@ -82,10 +82,11 @@ def booking_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     superseded, and each winning version then moves itself from there to its own outcome.
     """
     lakehouse = Lakehouse.open(spark, data_dir)
-    accepted = F.when(TABLES["bronze_bookings"].rules.all_pass(), "superseded").otherwise("bronze_rule")
-    entered = lakehouse.delivered(BOOKINGS).withColumns({"outcome": accepted, "sign": F.lit(1)})
+    delivered, ingest_rules = lakehouse.delivered(BOOKINGS), TABLES["bronze_bookings"].rules
+    accepted = F.when(ingest_rules.all_pass(), "superseded").otherwise("bronze_rule")
+    entered = delivered.withColumns({"outcome": accepted, "sign": F.lit(1)})
 
-    winners = current_records(lakehouse["bronze_bookings"], fields_through(BOOKINGS, "net_amount"))
+    winners = current_records(ingest_rules.enforce(delivered), fields_through(BOOKINGS, "net_amount"))
     shows = lakehouse["silver_shows"].selectExpr("show_id", "true AS has_show")
     hot_shows = lakehouse.hot_keys("bronze_bookings", "show_id")
     fate = (

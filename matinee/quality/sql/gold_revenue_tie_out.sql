@@ -12,9 +12,19 @@ totals AS (
     SELECT table_name, measure, sum(money(figure))::DOUBLE AS total
     FROM (UNPIVOT figures ON revenue, refunds, tickets INTO NAME measure VALUE figure)
     GROUP BY ALL
+),
+carried AS (
+    SELECT table_name, unnest(measures) AS measure
+    FROM (VALUES
+        ('gold_executive_kpis', ['revenue', 'refunds', 'tickets']),
+        ('gold_revenue_daily', ['revenue', 'refunds', 'tickets']),
+        ('gold_occupancy_daily', ['revenue', 'tickets']),
+        ('gold_payment_performance_daily', ['revenue', 'refunds']),
+        ('gold_operational_health_daily', ['revenue', 'refunds', 'tickets'])
+    ) gold(table_name, measures)
 )
-SELECT gold.table_name, measure, gold.total AS gold_total, silver.total AS silver_total,
-    gold.total = silver.total AS is_tied
-FROM totals gold
-JOIN totals silver USING (measure)
-WHERE gold.table_name LIKE 'gold%' AND silver.table_name = 'silver_bookings'
+SELECT c.table_name, c.measure, coalesce(gold.total, 0) AS gold_total, coalesce(silver.total, 0) AS silver_total,
+    gold_total = silver_total AS is_tied
+FROM carried c
+LEFT JOIN totals gold ON gold.measure = c.measure AND gold.table_name = c.table_name
+LEFT JOIN totals silver ON silver.measure = c.measure AND silver.table_name = 'silver_bookings'

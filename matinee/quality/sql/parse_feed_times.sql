@@ -1,5 +1,5 @@
 SELECT feed, column_name,
-    count(*) - count(text) AS null_count,
+    count(kind) - count(text) AS null_count,
     count(text) - count(instant) AS unreadable_count,
     count(instant) AS parsed_count,
     count(DISTINCT instant) AS distinct_values,
@@ -7,11 +7,11 @@ SELECT feed, column_name,
     max(instant) AS latest
 FROM (
     SELECT *, parse_time(text) AS instant
-    FROM delivered_values
+    FROM declared_columns LEFT JOIN delivered_values USING (feed, column_name)
     WHERE column_name IN ('updated_at', 'signup_ts', 'show_start_ts', 'show_end_ts', 'booked_at', 'payment_ts')
     UNION ALL
     SELECT *, parse_date(text)::TIMESTAMP
-    FROM delivered_values
+    FROM declared_columns LEFT JOIN delivered_values USING (feed, column_name)
     WHERE column_name IN ('opened_on', 'release_date', 'show_date')
 )
 GROUP BY ALL

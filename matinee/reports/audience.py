@@ -83,10 +83,9 @@ def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers grouped by the week of their first purchase, and the share that buys in each later week."""
     sold = Lakehouse.open(spark, data_dir)["silver_bookings"].where(f"{IS_SOLD} AND booking_date IS NOT NULL")
+    sold = sold.withColumn("week", week_start("booking_date"))
     # One row per customer and week, so the calendar bounds even the busiest account's window.
-    weeks = summarize(
-        sold.withColumn("week", week_start("booking_date")), ["customer_id", "week"], cents=sum_cents("realized_revenue")
-    )
+    weeks = summarize(sold, ["customer_id", "week"], cents=sum_cents("realized_revenue"))
     weeks = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
     cells = summarize(weeks, ["cohort_week", "week"], active_customers="count(1)", cents="sum(cents)")
     cohort_size = F.max("active_customers").over(Window.partitionBy("cohort_week"))

@@ -30,7 +30,8 @@ ISSUES = {
 
 def booking_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per booking and way in which its payments disagree with its status or amount."""
-    cents = {"due": to_cents("net_amount"), "charged": to_cents("transaction_amount"), "refunded": to_cents("refund_amount")}
+    amounts = {"due": "net_amount", "charged": "transaction_amount", "refunded": "refund_amount"}
+    cents = {name: to_cents(amount) for name, amount in amounts.items()}
     bookings = summarize(
         Lakehouse.open(spark, data_dir)["silver_bookings"].withColumns(cents),
         ["booking_id", "booking_status", "net_amount"],
@@ -63,7 +64,7 @@ def gateway_settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # Summing first leaves a booking at most one row per gateway and day to bring into the join.
     payments = summarize(
-        lakehouse["silver_payments"],
+        lakehouse.attempts(),
         ["booking_id", "gateway_name", "payment_date"],
         **counts,
         cents=F.zeroifnull(sum_cents("net_collected_amount")),
@@ -94,7 +95,7 @@ def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     attempt = "struct(payment_ts, payment_id, gateway_name, payment_method, transaction_amount, is_failed_payment)"
     bookings = summarize(
-        Lakehouse.open(spark, data_dir)["silver_payments"],
+        Lakehouse.open(spark, data_dir).attempts(),
         ["booking_id"],
         opening=f"min({attempt})",
         recovery=f"min({attempt}) FILTER (WHERE payment_status IN ('SUCCESS', 'REFUNDED'))",
@@ -115,13 +116,15 @@ def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def gateway_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gateway's daily failure rate against that of its preceding two weeks, with spikes flagged."""
     days = summarize(
-        Lakehouse.open(spark, data_dir)["silver_payments"],
+        Lakehouse.open(spark, data_dir).attempts(),
         ["gateway_name", "payment_date"],
         attempts="count(1)",
         failures="sum(is_failed_payment)",
     )
     baseline = Window.partitionBy("gateway_name").orderBy(F.unix_date("payment_date")).rangeBetween(-BASELINE_DAYS, -1)
-    days = days.withColumns({f"baseline_{name}": F.zeroifnull(F.sum(name).over(baseline)) for name in ("attempts", "failures")})
+    days = days.withColumns(
+        {f"baseline_{name}": F.zeroifnull(F.sum(name).over(baseline)) for name in ("attempts", "failures")}
+    )
     # The rates are compared as cross products, which are exact and, as decimals, cannot overflow.
     is_elevated = (
         "CAST(failures AS DECIMAL(19, 0)) * baseline_attempts"

@@ -57,7 +57,8 @@ def city_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         "revenue_prior_7d": total(-13, -7),
         "revenue_month_to_date": from_cents(F.sum("cents").over(this_month)),
     }
-    return days.withColumns(trend).withColumn("growth_ratio", F.try_divide("revenue_7d", "revenue_prior_7d")).drop("cents")
+    growth = F.try_divide("revenue_7d", "revenue_prior_7d")
+    return days.withColumns(trend).withColumn("growth_ratio", growth).drop("cents")
 
 
 def top_movies_by_city_week(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,9 @@ def read_extract(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 def stream_extract(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The same records as a stream."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches a file or a folder.
-    return spark.readStream.schema(feed.schema).parquet(f"{data_dir}/{{raw_{feed.name}.parquet}}")
+    # A pattern may also match nothing, so the batch reader is asked first and reports a missing table.
+    schema = read_extract(spark, data_dir, feed).schema
+    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{raw_{feed.name}.parquet}}")
 
 
 def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,8 @@ def with_present_fields(lines: DataFrame) -> DataFrame:
 
     ``present`` is null for a malformed line, that is one which is not exactly one complete JSON object.
     """
-    return _with_computed_once(non_blank(lines), "present", _present_fields())
+    # A generator keeps the optimizer from copying the parse into later filters.
+    return non_blank(lines).withColumn("present", F.explode(F.array(_present_fields())))
 
 
 def with_record(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
@@ -70,15 +71,23 @@ def with_record(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     ``other_fields`` is null for a malformed line. Telling that takes a second parse, which nearly all lines are
     spared: one that ends at its only closing brace, and whose record has more values than the line has commas,
-    has no room for anything else.
+    has no room for anything else. Use ``well_formed_records`` to leave out the malformed lines.
     """
-    parsed = _with_computed_once(non_blank(lines), "record", parse_record(fields))
+    parsed = non_blank(lines).withColumn("record", parse_record(fields))
     filled = " + ".join(f"int(record.{quoted(field.column)} IS NOT NULL)" for field in fields[:_COUNTED_FIELDS])
     commas = "octet_length(line_text) - octet_length(replace(line_text, ',', ''))"
     is_closed = "octet_length(substring_index(line_text, '}', 1)) = octet_length(line_text) - 1"
     others = F.array_except(_present_fields(), F.lit([field.name for field in fields]))
     checked = F.when(F.expr(f"{filled} > {commas} AND {is_closed}"), F.array()).otherwise(others)
-    return _with_computed_once(parsed, "other_fields", checked)
+    return parsed.withColumn("other_fields", checked).drop("line_text")
+
+
+def well_formed_records(parsed: DataFrame, *columns: str) -> DataFrame:
+    """The fields of the well-formed lines of ``with_record``, followed by ``columns``.
+
+    A generator does the filtering. The optimizer would push a filter down, and parse the line again for each field.
+    """
+    return parsed.selectExpr("inline(if(other_fields IS NULL, NULL, array(record)))", *columns)
 
 
 def parse_record(fields: Sequence[Field]) -> Column:
@@ -128,8 +137,3 @@ def _of_object(value_type: str, summary: str) -> Column:
     parsed = f"from_json({marked}, 'array<map<string,{value_type}>>', map({options}))"
     is_whole = f"size(parsed) = 2 AND map_contains_key(get(parsed, 1), '{_END_MARK}')"
     return F.expr(f"transform(array({parsed}), parsed -> if({is_whole}, {summary}, NULL))[0]")
-
-
-def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, which keeps the optimizer from copying the parse into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))

@@ -18,7 +18,7 @@ from matinee.session import run_together
 from matinee.sources.extracts import read_extract
 from matinee.sources.feeds import FEEDS, Feed
 from matinee.sources.files import Files
-from matinee.sources.json_lines import declared_fields, with_record
+from matinee.sources.json_lines import declared_fields, well_formed_records, with_record
 
 # SQL for the name of the file behind a row. The recorded path is a URI, with special characters escaped.
 FILE_NAME = "url_decode(replace(substring_index(_source_file, '/', -1), '+', '%2B'))"
@@ -37,22 +37,27 @@ def landing_writer(records: DataFrame) -> DataFrameWriter:
 
 def to_records(lines: DataFrame) -> DataFrame:
     """The well-formed ones of parsed landing lines as typed rows: a column per field, and ``_source_file``."""
-    parsed = lines.where("other_fields IS NOT NULL").select("record.*", "_source_file", "_landed_at")
+    parsed = well_formed_records(lines, "_source_file", "_landed_at")
+    return parsed.withColumn("delivery_date", delivery_date(parse_date("delivery_date"))).drop("_landed_at")
+
+
+def delivery_date(*stated: Column) -> Column:
+    """The day on which a landing line was delivered: by its folder, else as ``stated``, else by its file's time."""
     folder_date = F.expr(
         "if(contains(_source_file, '/delivery_date='),"
         " try_cast(left(substring_index(_source_file, '/delivery_date=', -1), 10) AS DATE), NULL)"
     )
-    delivered = F.coalesce(folder_date, parse_date("delivery_date"), utc_date("_landed_at"))
-    return parsed.withColumn("delivery_date", delivered).drop("_landed_at")
+    return F.coalesce(folder_date, *stated, utc_date("_landed_at"))
 
 
 class LandingZone:
     """The feed folders under one root. Without ``root``, the configured landing root is used."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
+        root = root or settings.landing_root(spark)
         self.spark = spark
-        self.root = (root or settings.landing_root(spark)).rstrip("/")
-        self._files = Files(spark, self.root)
+        self._files = Files(spark, root)
+        self.root = self._files.qualified(root)
         self._own_feeds: set[str] = set()
 
     def folder(self, feed: Feed) -> str:
@@ -101,10 +106,13 @@ class LandingZone:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.text(self.folder(feed)).selectExpr(*_LINE_COLUMNS)
 
+    def read_records(self, feed: Feed) -> DataFrame:
+        """The records now in a feed's folder, with the declared schema and before any rule."""
+        return _declared_records(self.read_lines(feed), feed)
+
     def stream_records(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """A feed as a stream of records with the declared schema."""
-        lines = with_record(self.stream_lines(feed, files_per_batch), declared_fields(feed.column_types))
-        return to_records(lines).drop("_source_file")
+        """The records of ``read_records`` as a stream that takes each file once."""
+        return _declared_records(self.stream_lines(feed, files_per_batch), feed)
 
 
 def export_extracts(landing: LandingZone, data_dir: str) -> None:
@@ -128,3 +136,7 @@ def summarize_export(landing: LandingZone, feeds: Sequence[Feed] = FEEDS) -> Dat
         return counted.selectExpr(f"'{feed.name}' AS feed", "inline(columns)")
 
     return union_all(map(totals, feeds))
+
+
+def _declared_records(lines: DataFrame, feed: Feed) -> DataFrame:
+    return to_records(with_record(lines, declared_fields(feed.column_types))).drop("_source_file")

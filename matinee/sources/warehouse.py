@@ -9,6 +9,7 @@ deleted, which also keeps older versions readable for change feeds. A table has
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -80,11 +81,16 @@ class Warehouse:
 
     def current_number(self, table: str) -> int:
         """The number of a table's last published version, or 0 if there is none."""
-        number = self._last_seen.get(table, 0)
-        while self._files.exists(self._version_file(table, number + 1)):
-            number += 1
-        self._last_seen[table] = number
-        return number
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._version_file(table, number))
+
+        # Versions are numbered without gaps, so a few probes find the last one however many there are.
+        known, step = self._last_seen.get(table, 0), 1
+        while not is_missing(known + step):
+            known, step = known + step, step * 2
+        self._last_seen[table] = known + bisect_left(range(known + 1, known + step), True, key=is_missing)
+        return self._last_seen[table]
 
     def version(self, table: str, number: int) -> TableVersion:
         """A published version of a table."""

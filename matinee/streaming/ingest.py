@@ -52,7 +52,9 @@ def ingest(
     def ingest_feed(feed: Feed) -> None:
         table = bronze_table(feed)
         version = None if from_scratch else warehouse.current(table.name)
-        version = version or _start_table(warehouse, table)
+        version = version or _start_table(landing, warehouse, table)
+        if version.notes["landing_root"] != landing.root:
+            raise ValueError(f"{table.name} is fed from {version.notes['landing_root']}; moving needs a full refresh.")
         if landing.has_folder(feed):
             writer = landing.stream_lines(feed, files_per_batch).writeStream.trigger(availableNow=True)
             writer = writer.foreachBatch(partial(_append_batch, warehouse, table))
@@ -62,13 +64,14 @@ def ingest(
     run_together(warehouse.spark, ingest_feed, feeds)
 
 
-def _start_table(warehouse: Warehouse, table: Table) -> TableVersion:
+def _start_table(landing: LandingZone, warehouse: Warehouse, table: Table) -> TableVersion:
     """Publish an empty table with the declared columns, tied to a stream checkpoint that is still unused."""
     columns = StructType.fromDDL(f"{table.feed.schema}, _source_file string, _ingested_at timestamp_ltz")
     return warehouse.clear(
         table.name,
         columns,
         progress=f"_progress/{unique_name()}",
+        landing_root=landing.root,
         batch_id=-1,
         fields=json_lines.declared_fields(table.feed.column_types),
         **table.metadata(warehouse.spark),

@@ -49,7 +49,8 @@ def track_gateway_health(payments: DataFrame, warehouse: Warehouse) -> DataFrame
 
     outcomes = _payment_events(payments, "SUCCESS", "FAILED")
     outcomes = outcomes.select("payment_id", "gateway_name", "payment_ts", "payment_status", "gateway_latency_ms")
-    return run_stream(first_occurrences(outcomes), warehouse, table, count).drop("week", "latency_total", "latency_count")
+    health = run_stream(first_occurrences(outcomes), warehouse, table, count)
+    return health.drop("week", "latency_total", "latency_count")
 
 
 def stream_booking_payment_match(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
