@@ -37,7 +37,9 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("export", _export).add_argument("extracts", help="folder with a raw_<feed>.parquet table per feed")
+    command = add("export", _export)
+    command.add_argument("extracts", help="folder with a raw_<feed>.parquet table per feed")
+    command.add_argument("--append", action="store_true", help="add files to a landing zone that already exists")
 
     command = add("refresh", _refresh)
     command.add_argument("--full", action="store_true", help="start over from the files now in the landing zone")
@@ -67,8 +69,8 @@ def _parser() -> ArgumentParser:
 
 
 def _export(arguments: Namespace) -> None:
-    """Publish Parquet extracts as the JSON-lines folders of a new landing zone."""
-    export_extracts(_landing(arguments), arguments.extracts)
+    """Publish Parquet extracts as the JSON-lines files of a landing zone."""
+    export_extracts(_landing(arguments), arguments.extracts, arguments.append)
 
 
 def _refresh(arguments: Namespace) -> None:

@@ -1,9 +1,8 @@
-"""Keeping a table current by merging each batch into it, without reading the feed's history again."""
+"""Keeping the payment fact current by merging each batch into it, without reading the feed's history again."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,52 +11,38 @@ from pyspark.sql import functions as F
 from matinee import settings
 from matinee.functions.times import week_start
 from matinee.operators.frames import union_all
-from matinee.operators.merge import DELETED, upsert
+from matinee.operators.merge import affected_partitions
 from matinee.operators.versions import latest_by_key
 from matinee.plans.lakehouse import Lakehouse
-from matinee.plans.records import parse_versions, typed_records, version_order
+from matinee.plans.records import CHANGED_AT, parse_versions, typed_records, version_order
 from matinee.plans.rulebook import ingest_rules
 from matinee.plans.silver import PAYMENT_COLUMNS, with_payment_outcome
 from matinee.plans.tables import TABLES
-from matinee.sources.feeds import PAYMENTS, Feed
-from matinee.sources.scratch import materialized
+from matinee.sources.feeds import PAYMENTS
 from matinee.sources.warehouse import Warehouse
 
 MERGED_PAYMENTS = "silver_payments_merged"
-DELIVERY_WEEK = "delivery_week"
+INVALID_VERSIONS = "invalid_payment_versions"
 
-
-@contextmanager
-def merging_versions(
-    warehouse: Warehouse, state_table: str, feed: Feed, batch: DataFrame, **notes
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Rank a batch of delivered records against the best version so far of each of their keys.
-
-    Yields the batch's versions that win and the stored versions that they displace, both as typed records with
-    their ``delivery_week``. The winners enter ``state_table`` only when the block has succeeded, so a repeated
-    attempt sees the same changes. Invalid winners are kept as well, to hold off older versions that come late.
-    """
-    incoming = parse_versions(ingest_rules(feed).enforce(batch), feed)
-    incoming = incoming.withColumn(DELIVERY_WEEK, week_start("delivery_date"))
-    stored = warehouse.read(state_table) if warehouse.current(state_table) else incoming.where("false")
-    rivals = stored.join(incoming.select(feed.key).distinct(), feed.key, "left_semi")
-    contest = union_all([incoming, rivals.withColumn("is_stored", F.lit(True))])
-    best = latest_by_key(contest, [feed.key], [*version_order(feed), "is_stored"])
-    with materialized(warehouse.spark, best.where("is_stored IS NULL").drop("is_stored"), "winners") as winners:
-        yield typed_records(winners, feed), typed_records(stored.join(winners, feed.key, "left_semi"), feed)
-        upsert(warehouse, state_table, winners.withColumn(DELETED, F.lit(False)), [feed.key], DELIVERY_WEEK, **notes)
+# The stored rows must still rank as versions, so they keep the text of their payment time.
+_STORED_AS = {CHANGED_AT: "updated_at", "payment_ts": "payment_ts_text"}
+_VERSION_ORDER = [_STORED_AS.get(name, name) for name in version_order(PAYMENTS)]
 
 
 def merge_payments(warehouse: Warehouse, batch: DataFrame, batch_no: int) -> None:
     """Insert, update and delete the stored payments that a batch of delivered records changes.
 
-    Afterwards the table equals ``silver_payments`` over all batches so far. Merging a batch again does nothing.
+    Afterwards the table equals ``silver_payments`` over all batches so far, and merging a batch again changes
+    nothing. Only the weeks that hold a payment of the batch are written again. The few invalid versions are
+    remembered in a table of their own, from where they hold off older, valid versions that come late.
     """
-    with merging_versions(warehouse, "payment_versions", PAYMENTS, batch) as (winners, _):
-        is_valid = TABLES["silver_payments"].rules.all_pass()
-        changes = with_payment_outcome(winners).withColumns({"batch_no": F.lit(batch_no), DELETED: ~is_valid})
-        changes = changes.select(*PAYMENT_COLUMNS, "batch_no", DELIVERY_WEEK, DELETED)
-        upsert(warehouse, MERGED_PAYMENTS, changes, ["payment_id"], DELIVERY_WEEK)
+    is_valid = TABLES["silver_payments"].rules.all_pass()
+    incoming = _as_stored(batch, batch_no)
+    warehouse.append(INVALID_VERSIONS, incoming.where(~is_valid))
+    weeks, stored = affected_partitions(warehouse, MERGED_PAYMENTS, incoming, PAYMENTS.key, "delivery_week")
+    contest = union_all([incoming, warehouse.read(INVALID_VERSIONS), stored.withColumn("is_stored", F.lit(True))])
+    winners = latest_by_key(contest, [PAYMENTS.key], [*_VERSION_ORDER, "is_stored"]).drop("is_stored")
+    warehouse.replace_partitions(MERGED_PAYMENTS, winners.where(is_valid), "delivery_week", weeks)
 
 
 def silver_payments_upsert(
@@ -76,4 +61,15 @@ def silver_payments_upsert(
         merge_payments(warehouse, remaining.where(F.col("delivery_date") < next_start), batch_no)
         remaining = remaining.where(F.col("delivery_date") >= next_start)
     merge_payments(warehouse, remaining, len(batch_starts) + 1)
-    return warehouse.read(MERGED_PAYMENTS).drop(DELIVERY_WEEK)
+    return warehouse.read(MERGED_PAYMENTS).select(*PAYMENT_COLUMNS, "batch_no")
+
+
+def _as_stored(batch: DataFrame, batch_no: int) -> DataFrame:
+    versions = parse_versions(ingest_rules(PAYMENTS).enforce(batch), PAYMENTS)
+    lineage = {
+        "batch_no": F.lit(batch_no),
+        "payment_ts_text": F.col("payment_ts"),
+        "delivery_week": week_start("delivery_date"),
+    }
+    payments = with_payment_outcome(typed_records(versions.withColumns(lineage), PAYMENTS))
+    return payments.select(*PAYMENT_COLUMNS, "delivery_date", *lineage)

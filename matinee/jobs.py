@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from matinee.history import change_feed, restatement, timelines, upsert
 from matinee.models import abuse, demand, recommendations, risk, segmentation
 from matinee.plans import publish
-from matinee.quality import feed_profiles, landing_checks, lost_records, rule_metrics, tie_outs
-from matinee.reports import audience, dashboard, finance, revenue, scheduling, sketches
+from matinee.quality import consistency, feed_profiles, landing_checks, lost_records, rule_metrics, tie_outs
+from matinee.reports import audience, dashboard, finance, gateways, revenue, scheduling, sketches
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming import bookings, payments
 
@@ -43,6 +43,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         lost_records.booking_row_accounting,
         tie_outs.gold_revenue_tie_out,
         tie_outs.payment_fanout_audit,
+        consistency.booking_consistency_audit,
         change_feed.silver_customers_change_feed,
         change_feed.silver_bookings_change_feed,
         upsert.silver_payments_upsert,
@@ -52,9 +53,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         timelines.booking_status_transitions,
         finance.booking_payment_reconciliation,
         finance.gateway_settlement_daily,
-        finance.payment_retry_recovery,
-        finance.gateway_failure_spikes,
         finance.cancelled_show_refunds_due,
+        finance.refund_turnaround,
+        gateways.payment_retry_recovery,
+        gateways.gateway_failure_spikes,
+        gateways.gateway_outages,
         scheduling.oversold_shows,
         scheduling.screen_schedule_conflicts,
         scheduling.theater_scorecard,

@@ -1,4 +1,4 @@
-"""Reports for finance and payment operations: mismatches, settlement, refunds due and gateway failures."""
+"""Reports for finance: mismatches between bookings and payments, settlement and refunds."""
 
 from __future__ import annotations
 
@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.money import from_cents, sum_cents, sum_money, to_cents
-from matinee.functions.times import mean_seconds, micros_between
+from matinee.functions.times import (
+    MICROS_PER_SECOND,
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    mean_seconds,
+    micros_between,
+    parse_time,
+)
 from matinee.operators.frames import summarize, sums
 from matinee.operators.skew import join_lookup
 from matinee.plans.lakehouse import Lakehouse
 
-# A day is a spike if it has this many failures, at this multiple of the failure rate of the days before it,
-# and those days have enough attempts to serve as a baseline.
-SPIKE_MIN_FAILURES = 5
-SPIKE_FACTOR = 2
-BASELINE_DAYS = 14
-BASELINE_MIN_ATTEMPTS = 50
+# A refund that is reported more than this many days after its payment is overdue.
+REFUND_DEADLINE_DAYS = 7
 
 # What can be wrong between a booking and its payments.
 ISSUES = {
@@ -87,62 +90,6 @@ def gateway_settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per gateway and method: how often and how fast a booking whose first payment failed is paid after all.
-
-    If the first attempt failed, the earliest collected payment must follow it. Both are therefore minimums,
-    and no booking's attempts have to be sorted in one place.
-    """
-    attempt = "struct(payment_ts, payment_id, gateway_name, payment_method, transaction_amount, is_failed_payment)"
-    bookings = summarize(
-        Lakehouse.open(spark, data_dir).attempts(),
-        ["booking_id"],
-        opening=f"min({attempt})",
-        recovery=f"min({attempt}) FILTER (WHERE payment_status IN ('SUCCESS', 'REFUNDED'))",
-    )
-    return summarize(
-        bookings.select("opening.*", "recovery").where("is_failed_payment = 1"),
-        ["gateway_name", "payment_method"],
-        failed_bookings="count(1)",
-        recovered_bookings="count(recovery)",
-        switched_gateway="count_if(recovery IS NOT NULL AND recovery.gateway_name IS DISTINCT FROM gateway_name)",
-        recovered_amount=F.zeroifnull(sum_money("recovery.transaction_amount")),
-        avg_recovery_seconds=mean_seconds(
-            F.sum(micros_between("payment_ts", "recovery.payment_ts")), F.count("recovery")
-        ),
-    )
-
-
-def gateway_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each gateway's daily failure rate against that of its preceding two weeks, with spikes flagged."""
-    days = summarize(
-        Lakehouse.open(spark, data_dir).attempts(),
-        ["gateway_name", "payment_date"],
-        attempts="count(1)",
-        failures="sum(is_failed_payment)",
-    )
-    baseline = Window.partitionBy("gateway_name").orderBy(F.unix_date("payment_date")).rangeBetween(-BASELINE_DAYS, -1)
-    days = days.withColumns(
-        {f"baseline_{name}": F.zeroifnull(F.sum(name).over(baseline)) for name in ("attempts", "failures")}
-    )
-    # The rates are compared as cross products, which are exact and, as decimals, cannot overflow.
-    is_elevated = (
-        "CAST(failures AS DECIMAL(19, 0)) * baseline_attempts"
-        f" >= CAST(baseline_failures * {SPIKE_FACTOR} AS DECIMAL(19, 0)) * attempts"
-    )
-    is_significant = f"failures >= {SPIKE_MIN_FAILURES} AND baseline_attempts >= {BASELINE_MIN_ATTEMPTS}"
-    return days.selectExpr(
-        "gateway_name",
-        "payment_date",
-        "attempts",
-        "failures",
-        "failures / attempts AS failure_rate",
-        "baseline_attempts",
-        "try_divide(baseline_failures, baseline_attempts) AS baseline_rate",
-        f"{is_significant} AND {is_elevated} AS is_spike",
-    )
-
-
 def cancelled_show_refunds_due(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bookings of cancelled shows for which money is still held, with the customer's email if it is known."""
     lakehouse = Lakehouse.open(spark, data_dir)
@@ -157,3 +104,26 @@ def cancelled_show_refunds_due(spark: SparkSession, data_dir: str) -> DataFrame:
     hot_customers = lakehouse.hot_keys("bronze_bookings", "customer_id")
     owed = join_lookup(bookings.where("amount_due > 0"), contacts, "customer_id", "left", hot_customers, "booking_id")
     return owed.select(*about, "email", "booking_status", "amount_refunded", "amount_due")
+
+
+def refund_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gateway and method: how long refunded money was held, and how many refunds took over a week.
+
+    Silver only knows when a payment last changed. The refund is dated by its first REFUNDED version in bronze.
+    """
+    lakehouse = Lakehouse.open(spark, data_dir)
+    is_refund = "payment_status = 'REFUNDED'"
+    first_reports = summarize(
+        lakehouse["bronze_payments"].where(is_refund), ["payment_id"], refunded_at=F.min(parse_time("updated_at"))
+    )
+    refunds = lakehouse.attempts().where(is_refund).join(first_reports, "payment_id")
+    return summarize(
+        refunds.withColumn("micros", micros_between("payment_ts", "refunded_at")),
+        ["gateway_name", "payment_method"],
+        refund_count="count(1)",
+        refunded_amount=F.zeroifnull(sum_money("refund_amount")),
+        undated_refunds="count_if(micros IS NULL)",
+        overdue_refunds=f"count_if(micros > {REFUND_DEADLINE_DAYS * SECONDS_PER_DAY * MICROS_PER_SECOND})",
+        avg_hours=mean_seconds(F.sum("micros"), F.count("micros")) / SECONDS_PER_HOUR,
+        max_hours=F.max("micros").cast("double") / (SECONDS_PER_HOUR * MICROS_PER_SECOND),
+    )

@@ -27,6 +27,11 @@ def cutoff_date(spark: SparkSession) -> date:
     return date.fromisoformat(spark.conf.get("spark.matinee.cutoffDate", "2025-02-01"))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """How much of a feed's landing files one batch takes. A failure loses at most the work of one batch."""
+    return int(spark.conf.get("spark.matinee.batchBytes", str(2**40)))
+
+
 def hot_key_rows(spark: SparkSession) -> int:
     """Number of rows from which a single key is spread over several tasks."""
     return int(spark.conf.get("spark.matinee.hotKeyRows", "100000"))

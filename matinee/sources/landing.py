@@ -104,6 +104,8 @@ class LandingZone:
         )
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", settings.batch_bytes(self.spark))
         return reader.text(self.folder(feed)).selectExpr(*_LINE_COLUMNS)
 
     def read_records(self, feed: Feed) -> DataFrame:
@@ -115,10 +117,10 @@ class LandingZone:
         return _declared_records(self.stream_lines(feed, files_per_batch), feed)
 
 
-def export_extracts(landing: LandingZone, data_dir: str) -> None:
-    """Publish the extracts in ``data_dir`` as the landing folders of the six feeds, side by side."""
-    spark = landing.spark
-    run_together(spark, lambda feed: landing.export(feed, read_extract(spark, data_dir, feed)), FEEDS)
+def export_extracts(landing: LandingZone, data_dir: str, append: bool = False) -> None:
+    """Publish the extracts in ``data_dir`` as the six landing folders, or ``append`` them as further files."""
+    spark, write = landing.spark, landing.deliver if append else landing.export
+    run_together(spark, lambda feed: write(feed, read_extract(spark, data_dir, feed)), FEEDS)
 
 
 def summarize_export(landing: LandingZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

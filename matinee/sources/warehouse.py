@@ -152,10 +152,14 @@ class Warehouse:
         self, table: str, rows: DataFrame, partition_by: str, dates: Iterable[date | None], **notes
     ) -> None:
         """Replace the partitions of ``dates`` by ``rows``. The files of other dates are not touched."""
-        previous = self.current(table)
-        replaced = {f"{partition_by}={day or _NULL_PARTITION}" for day in dates}
+        self.publish_partitions(self.stage(table, rows, partition_by), dates, **notes)
+
+    def publish_partitions(self, staged: TableVersion, dates: Iterable[date | None], **notes) -> None:
+        """Publish staged rows in place of the partitions of ``dates``, and in addition to all others."""
+        previous = self.current(staged.table)
+        replaced = {f"{staged.partition_by}={day or _NULL_PARTITION}" for day in dates}
         keep = [name for name in previous.folders if name.split("/")[1] not in replaced] if previous else []
-        self.publish(self.stage(table, rows, partition_by), keep, **notes)
+        self.publish(staged, keep, **notes)
 
     def clear(self, table: str, columns: StructType, **notes) -> TableVersion:
         """Publish a version without rows."""

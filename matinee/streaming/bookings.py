@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.sales import flag
-from matinee.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, parse_time, time_cell, utc_week
-from matinee.history.upsert import DELIVERY_WEEK, merging_versions
+from matinee.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, parse_time, time_cell, utc_week, week_start
 from matinee.operators.frames import summarize, sums, union_all
-from matinee.operators.merge import DELETED, accumulate, append_unseen, upsert
+from matinee.operators.merge import DELETED, accumulate, affected_partitions, append_unseen, upsert
 from matinee.operators.skew import join_lookup
+from matinee.operators.versions import latest_by_key
 from matinee.plans.lakehouse import Lakehouse
-from matinee.plans.records import fields_through
+from matinee.plans.records import fields_through, parse_versions, version_order
 from matinee.plans.rulebook import SILVER_RULES, ingest_rules
 from matinee.sources.extracts import stream_extract
 from matinee.sources.feeds import BOOKINGS
@@ -54,39 +54,48 @@ def stream_show_seat_counts(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def track_seat_counts(bookings: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Update ``show_seat_counts``: a version that wins adds its seats, and the one it displaces takes its own back."""
+    """Update ``show_seat_counts``: a version that wins adds its seats, and the one it displaces takes its own back.
+
+    The best version of each booking so far is kept in ``show_seat_holders``, by the week of its delivery.
+    """
     table, state_table = "show_seat_counts", "show_seat_holders"
     feed = fields_through(BOOKINGS, "booking_status")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        with merging_versions(warehouse, state_table, feed, batch, batch_id=batch_id) as (winners, displaced):
-            # A run may have stopped after publishing the counts and before publishing the versions.
-            if warehouse.notes(table).get("batch_id") != batch_id:
-                stored = warehouse.read(table) if warehouse.current(table) else None
-                changes = seat_count_changes(winners, displaced, stored)
-                upsert(warehouse, table, changes, ["show_id"], DELIVERY_WEEK, batch_id=batch_id)
+        weeks, before = affected_partitions(warehouse, state_table, batch, feed.key, "week")
+        best = latest_by_key(before.unionByName(batch), [feed.key], version_order(feed))
+        after = warehouse.stage(state_table, best, "week")
+        # A run may have stopped after publishing the counts and before publishing the versions.
+        if warehouse.notes(table).get("batch_id") != batch_id:
+            stored = warehouse.read(table) if warehouse.current(table) else None
+            changes = seat_count_changes(before, warehouse.rows(after), stored)
+            upsert(warehouse, table, changes, ["show_id"], "week", batch_id=batch_id)
+        warehouse.publish_partitions(after, weeks, batch_id=batch_id)
 
-    run_stream(bookings.select(*feed.column_types), warehouse, state_table, update)
-    return warehouse.read(table).drop(DELIVERY_WEEK)
+    versions = parse_versions(ingest_rules(feed).enforce(bookings), feed)
+    versions = versions.select(feed.key, *version_order(feed), week_start("delivery_date").alias("week"))
+    run_stream(versions, warehouse, state_table, update)
+    return warehouse.read(table).drop("week")
 
 
-def seat_count_changes(winners: DataFrame, displaced: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The new counts of the shows that booking versions enter or leave. A show without bookings is marked deleted.
+def seat_count_changes(before: DataFrame, after: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The new counts of the shows that differ between two sets of bookings. An emptied show is marked deleted.
 
     A show moves to the week of its latest delivery, so the weeks of finished shows are never written again.
     """
-    moves = union_all([_seats(winners, 1), _seats(displaced, -1)])
+    counts = {**sums("open_bookings", "confirmed_seats", "held_seats"), "week": "max(week)"}
+    moves = summarize(union_all([_seats(after, 1), _seats(before, -1)]), ["show_id"], **counts)
+    moves = moves.where("open_bookings != 0 OR confirmed_seats != 0 OR held_seats != 0")
     if stored is not None:
-        moves = union_all([moves, stored.join(moves.select("show_id").distinct(), "show_id", "left_semi")])
-    counts = {**sums("open_bookings", "confirmed_seats", "held_seats"), DELIVERY_WEEK: F.max(DELIVERY_WEEK)}
-    return summarize(moves, ["show_id"], **counts).withColumn(DELETED, F.expr("open_bookings = 0"))
+        moves = summarize(union_all([moves, stored.join(moves, "show_id", "left_semi")]), ["show_id"], **counts)
+    return moves.withColumn(DELETED, F.expr("open_bookings = 0"))
 
 
 def _seats(versions: DataFrame, sign: int) -> DataFrame:
     has_valid_tickets = SILVER_RULES["silver_bookings"]["valid_tickets_count"]
     return versions.where(f"booking_status IN ('CONFIRMED', 'PENDING') AND {has_valid_tickets}").selectExpr(
         "show_id",
-        DELIVERY_WEEK,
+        "week",
         f"{sign}L AS open_bookings",
         f"{sign} * if(booking_status = 'CONFIRMED', tickets_count, 0) AS confirmed_seats",
         f"{sign} * if(booking_status = 'PENDING', tickets_count, 0) AS held_seats",

@@ -102,6 +102,14 @@ def test_a_stopped_ingest_resumes_without_loss_or_doubles(landing, warehouse, af
     assert ids(ingest(landing, warehouse)) == ["B0", "B1", "B2", "B3"]
 
 
+def test_a_backlog_is_stored_in_batches_of_the_configured_size(spark, landing, warehouse):
+    session = spark.newSession()
+    files = [land(landing, BOOKINGS, booking(f"B{number}")) for number in range(3)]
+    session.conf.set("spark.matinee.batchBytes", str(2 * files[0].stat().st_size))
+    assert ids(ingest(LandingZone(session, landing.root), warehouse)) == ["B0", "B1", "B2"]
+    assert warehouse.notes("bronze_bookings")["batch_id"] == 1
+
+
 def test_a_file_may_vanish_between_a_failure_and_the_restart(landing, warehouse):
     withdrawn = land(landing, BOOKINGS, booking("B1"))
     with pytest.raises(StreamingQueryException, match=FailingWarehouse.MESSAGE):
