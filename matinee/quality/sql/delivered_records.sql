@@ -1,24 +1,28 @@
--- Every delivered row of every feed. A record is a row without its delivery date.
-SELECT 'theaters' AS feed, theater_id AS record_key, theater_name AS required, delivery_date,
-    parse_time(updated_at) AS changed_at, to_json(struct_pack(*COLUMNS(* EXCLUDE delivery_date)))::VARCHAR AS record
-FROM raw_theaters
-UNION ALL
-SELECT 'movies' AS feed, movie_id AS record_key, title AS required, delivery_date,
-    parse_time(updated_at) AS changed_at, to_json(struct_pack(*COLUMNS(* EXCLUDE delivery_date)))::VARCHAR AS record
-FROM raw_movies
-UNION ALL
-SELECT 'customers' AS feed, customer_id AS record_key, email AS required, delivery_date,
-    parse_time(updated_at) AS changed_at, to_json(struct_pack(*COLUMNS(* EXCLUDE delivery_date)))::VARCHAR AS record
-FROM raw_customers
-UNION ALL
-SELECT 'shows' AS feed, show_id AS record_key, show_start_ts AS required, delivery_date,
-    parse_time(updated_at) AS changed_at, to_json(struct_pack(*COLUMNS(* EXCLUDE delivery_date)))::VARCHAR AS record
-FROM raw_shows
-UNION ALL
-SELECT 'bookings' AS feed, booking_id AS record_key, show_id AS required, delivery_date,
-    parse_time(updated_at) AS changed_at, to_json(struct_pack(*COLUMNS(* EXCLUDE delivery_date)))::VARCHAR AS record
-FROM raw_bookings
-UNION ALL
-SELECT 'payments' AS feed, payment_id AS record_key, booking_id AS required, delivery_date,
-    parse_time(updated_at) AS changed_at, to_json(struct_pack(*COLUMNS(* EXCLUDE delivery_date)))::VARCHAR AS record
-FROM raw_payments
+-- Every delivered row of every feed. A record is a row without its delivery date, as text in which minus zero is zero.
+SELECT feed, record_key, required, delivery_date, parse_time(updated_at) AS changed_at,
+    regexp_replace(fields::VARCHAR, '(\w":)-(0\.0[,}])', '\1\2', 'g') AS record
+FROM (
+    SELECT 'theaters', theater_id, theater_name, delivery_date, updated_at,
+        to_json(struct_pack(*COLUMNS(* EXCLUDE delivery_date)))
+    FROM raw_theaters
+    UNION ALL
+    SELECT 'movies', movie_id, title, delivery_date, updated_at,
+        to_json(struct_pack(*COLUMNS(* EXCLUDE delivery_date)))
+    FROM raw_movies
+    UNION ALL
+    SELECT 'customers', customer_id, email, delivery_date, updated_at,
+        to_json(struct_pack(*COLUMNS(* EXCLUDE delivery_date)))
+    FROM raw_customers
+    UNION ALL
+    SELECT 'shows', show_id, show_start_ts, delivery_date, updated_at,
+        to_json(struct_pack(*COLUMNS(* EXCLUDE delivery_date)))
+    FROM raw_shows
+    UNION ALL
+    SELECT 'bookings', booking_id, show_id, delivery_date, updated_at,
+        to_json(struct_pack(*COLUMNS(* EXCLUDE delivery_date)))
+    FROM raw_bookings
+    UNION ALL
+    SELECT 'payments', payment_id, booking_id, delivery_date, updated_at,
+        to_json(struct_pack(*COLUMNS(* EXCLUDE delivery_date)))
+    FROM raw_payments
+) deliveries(feed, record_key, required, delivery_date, updated_at, fields)

@@ -118,12 +118,13 @@ class _Source(random.Random):
     def payment(self, number: int) -> dict:
         booking_id = self.key("B", 900)
         delay = timedelta(seconds=self.choice((-1, 0, 300, 1_200, 1_201)))
+        gateway, failures = self.choice((("North", 1), ("North", 1), ("South", 6)))
         return payment(
             f"P{number}",
             booking_id=booking_id,
             payment_ts=self.time_text(_Source(int(booking_id[1:])).moment() + delay),
-            gateway_name=self.choice(("North", "South")),
-            payment_status=self.choice(("SUCCESS", "SUCCESS", "SUCCESS", "FAILED", "REFUNDED", "PENDING")),
+            gateway_name=gateway,
+            payment_status=self.choice(["SUCCESS"] * 4 + ["FAILED"] * failures + ["REFUNDED", "PENDING"]),
             transaction_amount=self.choice((210.0, 1.01, 99.99)),
             refund_amount=self.choice((0.0, 0.0, 0.1, 210.0, None)),
             gateway_latency_ms=self.randint(1, 3_000),
