@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 IS_SOLD = "is_successful_booking = 1"
 IS_GOING_AHEAD = "show_status IS DISTINCT FROM 'CANCELLED'"
 
+# The fact repeats a booking for each payment, and marks one of those rows as the lead: a successful one, if there is
+# any. Counting lead rows counts each booking once, without a shuffle of the booking ids.
+IS_LEAD = "_is_lead"
+IS_PAID = f"{IS_LEAD} AND {IS_SOLD}"
+
 
 def flag(condition: str) -> Column:
     """1 where a SQL condition is true, 0 where it is false or null."""
@@ -43,6 +48,11 @@ def only_if(condition: str, column: str) -> Column:
     return F.expr(f"if({condition}, {column}, 0)")
 
 
+def count_if(condition: str) -> Column:
+    """Aggregate: the rows for which a SQL condition is true."""
+    return F.expr(f"count_if({condition})")
+
+
 def tickets_sold() -> Column:
     """Aggregate over the booking fact: tickets of the successful rows."""
     return F.sum(only_if(IS_SOLD, "tickets_count"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.money import from_cents, sum_cents
-from matinee.functions.sales import flag, tickets_sold
+from matinee.functions.money import sum_money
+from matinee.functions.sales import IS_LEAD, IS_SOLD, count_if, flag, only_if
 from matinee.functions.times import MICROS_PER_SECOND, mean_seconds, micros_between
-from matinee.operators.frames import summarize, union_all
-from matinee.operators.ordered import OrderedGroups, last_known, next_row, previous_row, running_sum
-from matinee.operators.skew import HotKeys, find_hot_keys
+from matinee.operators.frames import summarize
+from matinee.operators.ordered import OrderedGroups, join_as_of, next_row, previous_row, running_sum
+from matinee.operators.skew import find_hot_keys
 from matinee.plans.lakehouse import Lakehouse
 from matinee.plans.records import fields_through, timeline
 from matinee.sources.feeds import BOOKINGS, CUSTOMERS, Feed
@@ -65,41 +65,27 @@ def booking_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_tier_at_booking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by the loyalty tier that the customer held when booking, next to the tier held today."""
     lakehouse = Lakehouse.open(spark, data_dir)
-    bookings = summarize(
-        lakehouse["silver_bookings"].withColumnRenamed("loyalty_tier", "current_tier"),
-        ["booking_id", "customer_id", "booked_at", "current_tier"],
-        tickets=tickets_sold(),
-        revenue_cents=sum_cents("realized_revenue"),
+    bookings = lakehouse["silver_bookings"].select(
+        "customer_id",
+        "booked_at",
+        IS_LEAD,
+        "realized_revenue",
+        F.col("loyalty_tier").alias("current_tier"),
+        only_if(IS_SOLD, "tickets_count").alias("tickets"),
+        F.xxhash64("booking_id", "payment_id").alias("row_hash"),
     )
     tiers = _states(lakehouse["bronze_customers"], CUSTOMERS, "loyalty_tier")
     hot = lakehouse.hot_keys("bronze_bookings", "customer_id") | lakehouse.hot_keys("bronze_customers", "customer_id")
-    matched = join_as_of(bookings.drop("booking_id"), "booked_at", tiers, "customer_id", hot)
+    matched = join_as_of(bookings, "booked_at", tiers, "customer_id", hot, "row_hash")
     return summarize(
         matched.withColumn("tier_at_booking", F.col("state.loyalty_tier")),
         ["tier_at_booking", "current_tier"],
-        bookings_count="count(1)",
+        bookings_count=count_if(IS_LEAD),
         tickets_sold="sum(tickets)",
-        realized_revenue=from_cents(F.sum("revenue_cents")),
+        realized_revenue=sum_money("realized_revenue"),
     )
 
 
-def join_as_of(events: DataFrame, event_time: str, states: DataFrame, key: str, hot: HotKeys) -> DataFrame:
-    """Events with ``state``: their key's row in ``states`` with the last ``updated_at`` up to the event's time.
-
-    Events and states are sorted into one sequence in which each state is carried forward. A key with many of
-    both therefore costs their sum, where a range join would cost their product.
-    """
-    state = f"struct(* EXCEPT ({key}))"
-    sequence = union_all(
-        [
-            events.selectExpr("*", f"{event_time} AS _instant", "true AS _is_event"),
-            states.selectExpr(key, "updated_at AS _instant", "false AS _is_event", f"{state} AS _state"),
-        ]
-    )
-    carried = OrderedGroups.of(sequence, [key], ["_instant", "_is_event"], hot).with_columns(state=last_known("_state"))
-    return carried.rows.where("_is_event").select(*events.columns, "state")
-
-
 def _states(bronze: DataFrame, feed: Feed, field: str) -> DataFrame:
     return timeline(bronze, fields_through(feed, field)).select(feed.key, "updated_at", field)
 

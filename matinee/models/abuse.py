@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.sales import coupon
+from matinee.functions.sales import IS_LEAD, count_if, coupon
 from matinee.operators.frames import summarize, sums
 from matinee.plans.lakehouse import Lakehouse
 from matinee.sources.scratch import materialize
@@ -62,9 +62,8 @@ def score_accounts(bookings: DataFrame) -> DataFrame:
 
 def _evidence(bookings: DataFrame) -> DataFrame:
     payments = {"payment_attempts": "count(payment_id)", "failed_payments": "count_if(payment_status = 'FAILED')"}
-    orders = {"bookings_count": "count(1)", "bulk_bookings": f"count_if(tickets_count >= {BULK_TICKETS})"}
-    bookings = bookings.withColumn("coupon", coupon())
-    per_booking = summarize(bookings, ["booking_id", "customer_id", "coupon", "tickets_count"], **payments)
-    per_coupon = summarize(per_booking, ["customer_id", "coupon"], **orders, **sums(*payments))
+    is_bulk = f"{IS_LEAD} AND tickets_count >= {BULK_TICKETS}"
+    orders = {"bookings_count": count_if(IS_LEAD), "bulk_bookings": count_if(is_bulk)}
+    per_coupon = summarize(bookings.withColumn("coupon", coupon()), ["customer_id", "coupon"], **orders, **payments)
     reuses = "sum(if(coupon IS NULL, 0, bookings_count - 1))"
     return summarize(per_coupon, ["customer_id"], **sums(*orders), coupon_reuses=reuses, **sums(*payments))

@@ -18,7 +18,7 @@ from matinee.functions.sales import IS_GOING_AHEAD
 from matinee.models.rates import record_quality
 from matinee.operators.frames import summarize
 from matinee.plans.lakehouse import Lakehouse
-from matinee.reports.facts import visits
+from matinee.plans.views import visits
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 

@@ -16,6 +16,7 @@ from matinee.models.rates import classifier_quality, new_model_path, record_qual
 from matinee.operators.frames import summarize
 from matinee.operators.skew import find_hot_keys, join_lookup
 from matinee.plans.lakehouse import Lakehouse
+from matinee.plans.views import valid_bookings
 from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
@@ -25,7 +26,7 @@ BOOKING_FEATURES = ("lead_class", "tickets_count", "booking_channel", "has_coupo
 
 def payment_failure_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the probability that each recent payment attempt fails, to guide the routing between gateways."""
-    attempts = payment_features(Lakehouse.open(spark, data_dir).attempts())
+    attempts = payment_features(Lakehouse.open(spark, data_dir).payment_attempts())
     return _classify(
         Warehouse.for_output(spark, output_dir),
         "payment_failure",
@@ -65,7 +66,7 @@ def payment_features(payments: DataFrame) -> DataFrame:
 
 def booking_cancellation_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the probability that each recent booking is cancelled, to anticipate refunds and freed seats."""
-    bookings = booking_features(Lakehouse.open(spark, data_dir)["silver_bookings"])
+    bookings = booking_features(valid_bookings(Lakehouse.open(spark, data_dir)))
     return _classify(
         Warehouse.for_output(spark, output_dir),
         "booking_cancellation",
@@ -77,7 +78,7 @@ def booking_cancellation_model(spark: SparkSession, data_dir: str, output_dir: s
 
 
 def booking_features(bookings: DataFrame) -> DataFrame:
-    """Each dated booking that is confirmed or cancelled, once, with its label and features."""
+    """The dated bookings that are confirmed or cancelled, with their label and features."""
     decided = bookings.where("booking_status IN ('CONFIRMED', 'CANCELLED') AND booking_date IS NOT NULL")
     hours_ahead = f"greatest(unix_seconds(show_start_ts) - unix_seconds(booked_at), 0) / {SECONDS_PER_HOUR}"
     derived = {
@@ -85,8 +86,7 @@ def booking_features(bookings: DataFrame) -> DataFrame:
         "lead_class": F.expr(f"least(floor(log2(1 + {hours_ahead})), 7)"),
         "has_coupon": coupon().isNotNull(),
     }
-    labelled = decided.withColumns(derived)
-    return labelled.select("booking_id", "booking_date", "is_cancelled", *BOOKING_FEATURES).distinct()
+    return decided.withColumns(derived).select("booking_id", "booking_date", "is_cancelled", *BOOKING_FEATURES)
 
 
 def _classify(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matinee.functions.columns import as_column
-from matinee.operators.frames import join_null_safe
+from matinee.operators.frames import join_null_safe, union_all
 from matinee.operators.skew import HotKeys
 from matinee.sources.scratch import materialize
 
@@ -145,6 +145,26 @@ class OrderedGroups:
         return joined.withColumns(finished).drop(*(f"_across_{name}" for name in functions))
 
 
+def join_as_of(
+    events: DataFrame, event_time: str, states: DataFrame, key: str, hot: HotKeys, spread_by: str
+) -> DataFrame:
+    """Events with ``state``: their key's row in ``states`` with the last ``updated_at`` up to the event's time.
+
+    Events and states are sorted into one sequence in which each state is carried forward. A key with many of
+    both therefore costs their sum, where a range join would cost their product. The column ``spread_by`` tells
+    events of the same instant apart, so that even those can be cut into slices.
+    """
+    state = f"struct(* EXCEPT ({key}))"
+    sequence = union_all(
+        [
+            events.selectExpr("*", f"{event_time} AS _instant", "true AS _is_event"),
+            states.selectExpr(key, "updated_at AS _instant", "false AS _is_event", f"{state} AS _state"),
+        ]
+    )
+    groups = OrderedGroups.of(sequence, [key], ["_instant", "_is_event", spread_by], hot)
+    return groups.with_columns(state=last_known("_state")).rows.where("_is_event").select(*events.columns, "state")
+
+
 def _all_rows(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matinee import settings
+from matinee.operators.frames import summarize
 
 # Limits on what is collected and replicated. Keys beyond them are still joined in full, the ordinary way.
 MAX_HOT_KEYS = 256
@@ -110,19 +111,33 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: Ho
     return facts.join(lookup, keys, how).drop(_SALT)
 
 
-def join_details(parents: DataFrame, details: DataFrame, key: str, hot: HotKeys, spread_by: str) -> DataFrame:
+def join_details(
+    parents: DataFrame, details: DataFrame, key: str, hot: HotKeys, order: Sequence[str], marker: str
+) -> DataFrame:
     """Left join of one parent per key to its details, of which a hot key has a great many.
 
+    The new column ``marker`` is true in exactly one row of each parent: that of its first detail by ``order``,
+    which are SQL expressions that identify a detail, or its only row if it has none.
+
     Adaptive execution cannot split the right side of a left join. Here a hot parent is repeated for just
     those pieces that hold details, so it gets a row of nulls only if it has no details at all.
     """
-    if not hot:
-        return parents.join(details, key, "left")
-    salted = details.withColumn(_SALT, _salt(key, hot, spread_by))
-    # At most MAX_PIECES + MAX_HOT_KEYS rows.
-    pieces = F.broadcast(salted.where(hot.contains([key])).select(key, _SALT).distinct())
-    repeated = parents.join(pieces, key, "left").fillna({_SALT: 0})
-    return repeated.join(salted, [key, _SALT], "left").drop(_SALT)
+    keys, ordering = [key], ", ".join(order)
+    in_first_piece = F.lit(True)
+    if hot:
+        details = details.withColumn(_SALT, _salt(key, hot, ordering))
+        pieces = summarize(details.where(hot.contains([key])), [key, _SALT], _lowest=f"min(struct({ordering}))")
+        # At most MAX_PIECES + MAX_HOT_KEYS rows.
+        pieces = F.broadcast(pieces.select(key, _SALT, _is_first([key], "_lowest").alias("_first_piece")))
+        parents = parents.join(pieces, key, "left").fillna({_SALT: 0})
+        keys, in_first_piece = [key, _SALT], F.expr("_first_piece IS NOT FALSE")
+    # The window leaves the details partitioned and sorted just as a merge join needs them.
+    joined = parents.join(details.withColumn(marker, _is_first(keys, ordering)).hint("merge"), keys, "left")
+    return joined.withColumn(marker, F.expr(f"{marker} IS NOT FALSE") & in_first_piece).drop(_SALT, "_first_piece")
+
+
+def _is_first(keys: Sequence[str], ordering: str) -> Column:
+    return F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {ordering}) = 1")
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -136,4 +151,4 @@ def _key_hash(keys: Sequence[str]) -> str:
 
 def _salt(key: str, hot: HotKeys, spread_by: str) -> Column:
     """Derived from the row itself, so that a retried task deals its rows into the same pieces."""
-    return F.pmod(F.xxhash64(spread_by), hot.pieces([key])).cast("int")
+    return F.pmod(F.expr(f"xxhash64({spread_by})"), hot.pieces([key])).cast("int")

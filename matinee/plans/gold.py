@@ -17,7 +17,7 @@ from matinee.functions.money import (
     sum_cents,
     sum_money,
 )
-from matinee.functions.sales import IS_SOLD, only_if, tickets_sold
+from matinee.functions.sales import IS_LEAD, IS_PAID, IS_SOLD, count_if, only_if, tickets_sold
 from matinee.functions.times import utc_date
 from matinee.operators.frames import summarize, union_all
 
@@ -29,16 +29,16 @@ def revenue_by_day(bookings: DataFrame) -> DataFrame:
     return summarize(
         bookings,
         REVENUE_KEYS,
-        bookings_count=F.count_distinct("booking_id"),
+        bookings_count=count_if(IS_LEAD),
         tickets_sold=tickets_sold(),
         gross_booking_value=sum_money(only_if("booking_status = 'CONFIRMED'", "gross_amount")),
         convenience_fee_revenue=sum_money(only_if(IS_SOLD, "convenience_fee")),
         discount_burn=sum_money("discount_amount"),
         refund_amount=sum_money("effective_refund_amount"),
         realized_revenue=sum_money("realized_revenue"),
-        successful_bookings=_count_if(IS_SOLD),
-        cancelled_bookings=_count_if("booking_status = 'CANCELLED'"),
-        avg_order_value=rounded_share(sum_cents("realized_revenue"), _count_if(IS_SOLD)),
+        successful_bookings=count_if(IS_SOLD),
+        cancelled_bookings=count_if("booking_status = 'CANCELLED'"),
+        avg_order_value=rounded_share(sum_cents("realized_revenue"), count_if(IS_SOLD)),
     )
 
 
@@ -52,11 +52,11 @@ def payment_performance_by_day(bookings: DataFrame) -> DataFrame:
         bookings.where("payment_id IS NOT NULL").withColumn("payment_date", utc_date("payment_ts")),
         ["payment_date", "gateway_name", "payment_method", "booking_channel", "city_segment"],
         payment_attempts=F.count("*"),
-        successful_payments=_count_if(IS_SOLD),
-        failed_payments=_count_if("payment_status = 'FAILED'"),
-        pending_payments=_count_if("payment_status = 'PENDING'"),
-        refunded_payments=_count_if("payment_status = 'REFUNDED'"),
-        payment_success_rate_pct=rounded_percentage(_count_if(IS_SOLD), F.count("*")),
+        successful_payments=count_if(IS_SOLD),
+        failed_payments=count_if("payment_status = 'FAILED'"),
+        pending_payments=count_if("payment_status = 'PENDING'"),
+        refunded_payments=count_if("payment_status = 'REFUNDED'"),
+        payment_success_rate_pct=rounded_percentage(count_if(IS_SOLD), F.count("*")),
         avg_gateway_latency_ms=rounded_ratio(F.sum("gateway_latency_ms"), F.count("gateway_latency_ms")),
         avg_retry_count=rounded_ratio(F.sum("retry_count"), F.count("retry_count")),
         transaction_amount=sum_money("transaction_amount"),
@@ -73,7 +73,7 @@ def show_sales(shows: DataFrame, bookings: DataFrame) -> DataFrame:
     """
     measures = {
         "booked_seats": tickets_sold(),
-        "paid_bookings": F.expr(f"count(DISTINCT if({IS_SOLD}, booking_id, NULL))"),
+        "paid_bookings": count_if(IS_PAID),
         "revenue_cents": sum_cents("realized_revenue"),
         "refund_cents": sum_cents("effective_refund_amount"),
     }
@@ -112,7 +112,7 @@ def operational_health_by_day(shows: DataFrame, bookings: DataFrame) -> DataFram
         ["show_date", "theater_id", "theater_name", "city", "state", "city_segment"],
         total_shows=F.count("*"),
         cancelled_shows=_cancelled_shows(),
-        shows_without_bookings=_count_if("booked_seats = 0"),
+        shows_without_bookings=count_if("booked_seats = 0"),
         total_capacity=capacity,
         booked_seats=seats,
         occupancy_pct=rounded_percentage(seats, capacity),
@@ -130,13 +130,13 @@ def executive_snapshot(shows: DataFrame, bookings: DataFrame) -> DataFrame:
     plain sums, and the two sides meet in a union instead of a join.
     """
     demand = {
-        "total_bookings": F.count_distinct("booking_id"),
+        "total_bookings": count_if(IS_LEAD),
         "active_customers": F.max("is_successful_booking"),
         "tickets_sold": tickets_sold(),
         "revenue_cents": sum_cents("realized_revenue"),
         "refund_cents": sum_cents("effective_refund_amount"),
         "attempts": F.count("payment_id"),
-        "failures": _count_if("payment_status = 'FAILED'"),
+        "failures": count_if("payment_status = 'FAILED'"),
         "latency_total": F.sum("gateway_latency_ms"),
         "latency_count": F.count("gateway_latency_ms"),
         "retries_total": F.sum("retry_count"),
@@ -176,9 +176,5 @@ def executive_snapshot(shows: DataFrame, bookings: DataFrame) -> DataFrame:
     )
 
 
-def _count_if(condition: str) -> Column:
-    return F.expr(f"count_if({condition})")
-
-
 def _cancelled_shows() -> Column:
-    return _count_if("show_status = 'CANCELLED'")
+    return count_if("show_status = 'CANCELLED'")

@@ -69,7 +69,7 @@ class Lakehouse:
         if self.is_stored(name):
             return self._read[name]
         table = TABLES[name]
-        return table.published_columns(table.rules.enforce(self.unchecked(name)))
+        return table.stored_columns(table.rules.enforce(self.unchecked(name)))
 
     def is_stored(self, name: str) -> bool:
         """Whether a table is read instead of derived. The version that is seen first stays in use."""
@@ -81,11 +81,11 @@ class Lakehouse:
         """The rows that a table would have without its own rules."""
         if name not in self._unchecked:
             table = TABLES[name]
-            inputs = [self.attempts() if source == "silver_payments" else self[source] for source in table.inputs]
+            inputs = map(self._as_input, table.inputs)
             self._unchecked[name] = table.build(*inputs) if table.build else self.delivered(table.feed)
         return self._unchecked[name]
 
-    def attempts(self) -> DataFrame:
+    def payment_attempts(self) -> DataFrame:
         """``silver_payments`` without ``payment_reference``, its widest column, which no other table uses.
 
         That column is the last to break ties between versions, so Spark would not prune it from a derived
@@ -120,10 +120,13 @@ class Lakehouse:
                 version = warehouse.publish(staged, **notes, **table.metadata(self.spark))
                 self._read[table.name] = warehouse.rows(version)
 
+    def _as_input(self, name: str) -> DataFrame:
+        return self.payment_attempts() if name == "silver_payments" else self[name]
+
     def _input_versions(self, name: str) -> dict[str, int]:
         inputs = TABLES[name].inputs if self._stored else ()
         return {source: self._stored.current_number(source) for source in inputs}
 
     def _write(self, warehouse: Warehouse, table: Table) -> tuple[TableVersion, dict[str, int]]:
         rows, counts = table.rules.enforce_and_count(self.unchecked(table.name))
-        return warehouse.stage(table.name, table.published_columns(rows)), counts.get
+        return warehouse.stage(table.name, table.stored_columns(rows)), counts.get

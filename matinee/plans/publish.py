@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee.plans.lakehouse import Lakehouse
-from matinee.plans.tables import GOLD
+from matinee.plans.tables import GOLD, TABLES
 from matinee.sources.warehouse import Warehouse
 
 
@@ -17,7 +17,7 @@ def publish_table(spark: SparkSession, name: str, data_dir: str, output_dir: str
     """Build one table from its inputs, apply and count its rules, and store it."""
     lakehouse = Lakehouse.open(spark, data_dir)
     lakehouse.publish(Warehouse.for_output(spark, output_dir), [name])
-    return lakehouse[name]
+    return lakehouse[name].drop(*TABLES[name].internal)
 
 
 def publish_gold(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Lakehouse:

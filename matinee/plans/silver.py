@@ -130,7 +130,7 @@ def conform_bookings(
     """The booking fact: one row per booking and payment attempt, or one row for a booking without any.
 
     A booking needs a valid show, but not a known customer. Sums over this table count a booking once per
-    payment; ``payment_fanout_audit`` measures the effect.
+    payment; ``payment_fanout_audit`` measures the effect. The internal column ``IS_LEAD`` marks one row of each.
 
     Payments are joined first, which reuses the shuffle that chose the booking's version, and the wide show
     columns last, so that no shuffle carries them. ``bronze_payments`` is only searched for hot booking ids.
@@ -142,7 +142,8 @@ def conform_bookings(
     screenings = shows.withColumnsRenamed({"available_seats": "show_capacity", "title": "movie_title"})
 
     fact = current_records(bronze_bookings, fields_through(BOOKINGS, "coupon_code"))
-    fact = join_details(fact, attempts, "booking_id", hot_bookings, "payment_id")
+    successes_first = ["payment_status IS DISTINCT FROM 'SUCCESS'", "payment_id"]
+    fact = join_details(fact, attempts, "booking_id", hot_bookings, successes_first, sales.IS_LEAD)
     fact = fact.withColumn("row_hash", F.xxhash64("booking_id", "payment_id"))
     fact = join_lookup(fact, buyers, "customer_id", "left", hot_customers, "row_hash")
     fact = join_lookup(fact, screenings.select("show_id", *_FROM_SHOW), "show_id", "inner", hot_shows, "row_hash")
@@ -153,7 +154,7 @@ def conform_bookings(
         "realized_revenue": sales.realized_revenue(),
         "occupancy_pct_per_booking": rounded_percentage("tickets_count", "show_capacity"),
     }
-    return _arrange(fact.withColumns(derived), BOOKING_COLUMNS)
+    return _arrange(fact.withColumns(derived), [*BOOKING_COLUMNS, sales.IS_LEAD])
 
 
 def _arrange(rows: DataFrame, columns: list[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee import settings
+from matinee.functions.sales import IS_LEAD
 from matinee.operators.rules import Rules
 from matinee.plans import gold, silver
 from matinee.plans.rulebook import GOLD_RULES, SILVER_RULES, ingest_rules
@@ -26,6 +27,7 @@ class Table:
         build: Computes the rows from the tables named in ``inputs``. Bronze tables are ingested instead.
         inputs: The tables that ``build`` takes, in the order of its arguments.
         key: The columns that identify a row of a silver table.
+        internal: Columns that are stored for this library's jobs, but left out of the catalog and the change feed.
     """
 
     name: str
@@ -35,6 +37,7 @@ class Table:
     build: Callable[..., DataFrame] | None = None
     inputs: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
+    internal: tuple[str, ...] = ()
 
     @property
     def layer(self) -> str:
@@ -52,7 +55,7 @@ class Table:
         }
         return {"comment": self.comment, "properties": properties}
 
-    def published_columns(self, rows: DataFrame) -> DataFrame:
+    def stored_columns(self, rows: DataFrame) -> DataFrame:
         """Built rows without the delivery date that silver rows carry for the quarantine."""
         return rows.drop("delivery_date") if self.layer == "silver" else rows
 
@@ -63,10 +66,10 @@ def bronze_table(feed: Feed) -> Table:
     return Table(f"bronze_{feed.name}", comment, ingest_rules(feed), feed)
 
 
-def _silver(feed: Feed, build: Callable, comment: str, *lookups: str, detail_key: tuple[str, ...] = ()) -> Table:
+def _silver(feed: Feed, build: Callable, comment: str, *lookups: str) -> Table:
     name = f"silver_{feed.name}"
     inputs = (f"bronze_{feed.name}", *lookups)
-    return Table(name, comment, Rules(SILVER_RULES[name]), feed, build, inputs, (feed.key, *detail_key))
+    return Table(name, comment, Rules(SILVER_RULES[name]), feed, build, inputs, (feed.key,))
 
 
 def _gold(name: str, build: Callable, comment: str, *inputs: str) -> Table:
@@ -90,15 +93,15 @@ _BOOKING_CONTEXT = (
     ),
     _silver(PAYMENTS, silver.conform_payments, "Valid payment attempts, with outcome and amount collected."),
 )
-_BOOKING_FACT = _silver(
+_BOOKING_FACT = Table(
+    "silver_bookings",
+    "One row per valid booking and payment attempt, with show and customer; the base of all KPIs.",
+    Rules(SILVER_RULES["silver_bookings"]),
     BOOKINGS,
     silver.conform_bookings,
-    "One row per valid booking and payment attempt, with show and customer; the base of all KPIs.",
-    "silver_payments",
-    "silver_shows",
-    "silver_customers",
-    "bronze_payments",
-    detail_key=("payment_id",),
+    inputs=("bronze_bookings", "silver_payments", "silver_shows", "silver_customers", "bronze_payments"),
+    key=("booking_id", "payment_id"),
+    internal=(IS_LEAD,),
 )
 SILVER = (*_CATALOGS, *_BOOKING_CONTEXT, _BOOKING_FACT)
 

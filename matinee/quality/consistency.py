@@ -8,6 +8,7 @@ from matinee.functions.money import to_cents
 from matinee.operators.rules import Rules
 from matinee.operators.skew import join_lookup
 from matinee.plans.lakehouse import Lakehouse
+from matinee.plans.views import valid_bookings
 
 # What holds for a booking that the ticketing system wrote correctly. Amounts are in cents; missing ones agree.
 CONSISTENCY_RULES = Rules(
@@ -20,7 +21,6 @@ CONSISTENCY_RULES = Rules(
     }
 )
 
-_ABOUT = ("booking_id", "show_id", "theater_id", "movie_id", "booked_at", "show_start_ts", "tickets_count")
 _AMOUNTS = {
     "net": "net_amount",
     "gross": "gross_amount",
@@ -34,10 +34,8 @@ def booking_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the valid bookings whose amounts, time, theater or movie contradict each other or their show."""
     lakehouse = Lakehouse.open(spark, data_dir)
     shows = lakehouse["silver_shows"].selectExpr("show_id", "theater_id AS show_theater", "movie_id AS show_movie")
-    # The fact repeats a booking for each of its payments.
-    bookings = lakehouse["silver_bookings"].select(*_ABOUT, *_AMOUNTS.values()).distinct()
     hot_shows = lakehouse.hot_keys("bronze_bookings", "show_id")
-    bookings = join_lookup(bookings, shows, "show_id", "inner", hot_shows, "booking_id")
+    bookings = join_lookup(valid_bookings(lakehouse), shows, "show_id", "inner", hot_shows, "booking_id")
     bookings = bookings.withColumns({name: to_cents(amount) for name, amount in _AMOUNTS.items()})
     return bookings.where(~CONSISTENCY_RULES.all_pass()).select(
         "booking_id", "show_id", "booked_at", "net_amount", CONSISTENCY_RULES.failed_names().alias("failed_rules")

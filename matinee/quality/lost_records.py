@@ -11,6 +11,7 @@ from matinee.operators.skew import join_lookup
 from matinee.plans.lakehouse import Lakehouse
 from matinee.plans.records import current_records, fields_through
 from matinee.plans.tables import SILVER, TABLES, Table
+from matinee.plans.views import unchecked_bookings, valid_bookings
 from matinee.sources.feeds import BOOKINGS, CUSTOMERS, MOVIES, PAYMENTS, SHOWS, THEATERS, Feed
 from matinee.sources.warehouse import Warehouse
 
@@ -30,15 +31,18 @@ def silver_rejected_records(spark: SparkSession, data_dir: str, output_dir: str
     They are stored as ``silver_quarantine``, where ``record`` also holds their values as JSON.
     """
     lakehouse = Lakehouse.open(spark, data_dir)
-    rejected = union_all(_rejected(table, lakehouse.unchecked(table.name)) for table in SILVER)
+    rejected = union_all(_rejected(lakehouse, table) for table in SILVER)
     return Warehouse.for_output(spark, output_dir).replace("silver_quarantine", rejected).drop("record")
 
 
-def _rejected(table: Table, unchecked: DataFrame) -> DataFrame:
+def _rejected(lakehouse: Lakehouse, table: Table) -> DataFrame:
+    if table.feed is BOOKINGS:
+        # A booking is listed once, with its own fields only, which are all that the rules look at.
+        unchecked = unchecked_bookings(lakehouse)
+        unchecked = unchecked.select(*(name for name in unchecked.columns if name in BOOKINGS.column_types))
+    else:
+        unchecked = lakehouse.unchecked(table.name)
     failed = unchecked.where(~table.rules.all_pass())
-    if len(table.key) > 1:
-        # The record repeats once per detail row, but the rules only look at its own fields.
-        failed = failed.select(*(name for name in failed.columns if name in table.feed.column_types)).distinct()
     return failed.select(
         F.lit(table.name).alias("table_name"),
         F.col(table.feed.key).alias("record_key"),
@@ -60,9 +64,10 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _orphans(lakehouse: Lakehouse, relation: str, child: Feed, parent: Feed) -> DataFrame:
     reference, bronze = parent.key, f"bronze_{child.name}"
+    valid = valid_bookings(lakehouse) if parent is BOOKINGS else lakehouse[f"silver_{parent.name}"]
     sightings = [
         lakehouse.delivered(parent).selectExpr(reference, "false AS is_valid"),
-        lakehouse[f"silver_{parent.name}"].selectExpr(reference, "true AS is_valid"),
+        valid.selectExpr(reference, "true AS is_valid"),
     ]
     parents = summarize(union_all(sightings), [reference], is_valid="max(is_valid)")
     children = current_records(lakehouse[bronze], fields_through(child, reference))

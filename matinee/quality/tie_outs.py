@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.money import from_cents, sum_cents, to_cents
-from matinee.functions.sales import IS_SOLD, only_if
+from matinee.functions.money import from_cents, sum_cents, sum_money
+from matinee.functions.sales import IS_LEAD, IS_SOLD, count_if, only_if
 from matinee.operators.frames import summarize, union_all
 from matinee.plans.lakehouse import Lakehouse
 from matinee.plans.publish import publish_gold
@@ -57,21 +57,15 @@ def payment_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The booking fact repeats a booking for each payment, and the daily revenue table sums all those rows.
     """
-    bookings = summarize(
-        Lakehouse.open(spark, data_dir)["silver_bookings"],
-        ["booking_id", "booking_date"],
-        repeats="count(1) - 1",
-        extra_tickets="max(tickets_count) * greatest(sum(is_successful_booking) - 1, 0)",
-        gross_cents=to_cents(F.max(only_if("booking_status = 'CONFIRMED'", "gross_amount"))),
-        discount_cents=to_cents(F.max("discount_amount")),
-    )
+    is_extra = f"NOT {IS_LEAD}"
+    is_confirmed = "booking_status = 'CONFIRMED'"
     return summarize(
-        bookings,
+        Lakehouse.open(spark, data_dir)["silver_bookings"],
         ["booking_date"],
-        bookings_count="count(1)",
-        multi_payment_bookings="count_if(repeats > 0)",
-        extra_rows="sum(repeats)",
-        excess_tickets="sum(extra_tickets)",
-        excess_gross_value=from_cents(F.expr("sum(repeats * ifnull(gross_cents, 0))")),
-        excess_discount=from_cents(F.expr("sum(repeats * ifnull(discount_cents, 0))")),
+        bookings_count=count_if(IS_LEAD),
+        multi_payment_bookings=f"count(DISTINCT if({is_extra}, booking_id, NULL))",
+        extra_rows=count_if(is_extra),
+        excess_tickets=F.sum(only_if(f"{is_extra} AND {IS_SOLD}", "tickets_count")),
+        excess_gross_value=F.zeroifnull(sum_money(only_if(f"{is_extra} AND {is_confirmed}", "gross_amount"))),
+        excess_discount=F.zeroifnull(sum_money(only_if(is_extra, "discount_amount"))),
     )

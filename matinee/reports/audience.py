@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.money import from_cents, sum_cents, sum_money
-from matinee.functions.sales import IS_SOLD, active_customers, tickets_sold
+from matinee.functions.sales import IS_LEAD, IS_PAID, IS_SOLD, active_customers, count_if, only_if, tickets_sold
 from matinee.functions.times import week_start
 from matinee.operators.components import connected_components
 from matinee.operators.cooccurrence import shared_members
 from matinee.operators.frames import summarize, sums
 from matinee.operators.skew import find_hot_keys, join_lookup
 from matinee.plans.lakehouse import Lakehouse
-from matinee.reports.facts import visits
+from matinee.plans.views import visits
 from matinee.sources.scratch import materialize
 
 OVERLAP_LIST_LENGTH = 10
@@ -41,19 +41,17 @@ def customer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Recency is counted up to the last booking date in the data, so that a rerun gives the same result.
     """
     lakehouse = Lakehouse.open(spark, data_dir)
-    bookings = summarize(
-        lakehouse["silver_bookings"],
-        ["booking_id", "customer_id", "genre", "booking_date", "tickets_count"],
-        paid="max(is_successful_booking)",
-        cents=sum_cents("realized_revenue"),
-    )
-    counts = {"bookings_count": "count(1)", "paid_bookings": "sum(paid)", "tickets_bought": "sum(paid * tickets_count)"}
+    counts = {
+        "bookings_count": count_if(IS_LEAD),
+        "paid_bookings": count_if(IS_PAID),
+        "tickets_bought": F.sum(only_if(IS_PAID, "tickets_count")),
+    }
     genres = summarize(
-        bookings,
+        lakehouse["silver_bookings"],
         ["customer_id", "genre"],
         **counts,
-        cents="sum(cents)",
-        last_paid_date="max(if(paid = 1, booking_date, NULL))",
+        cents=sum_cents("realized_revenue"),
+        last_paid_date=f"max(booking_date) FILTER (WHERE {IS_PAID})",
         last_date="max(booking_date)",
     )
     buyers = summarize(

@@ -17,6 +17,7 @@ from matinee.functions.times import (
 from matinee.operators.frames import summarize, sums
 from matinee.operators.skew import join_lookup
 from matinee.plans.lakehouse import Lakehouse
+from matinee.plans.views import valid_bookings
 
 # A refund that is reported more than this many days after its payment is overdue.
 REFUND_DEADLINE_DAYS = 7
@@ -67,12 +68,12 @@ def gateway_settlement_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # Summing first leaves a booking at most one row per gateway and day to bring into the join.
     payments = summarize(
-        lakehouse.attempts(),
+        lakehouse.payment_attempts(),
         ["booking_id", "gateway_name", "payment_date"],
         **counts,
         cents=F.zeroifnull(sum_cents("net_collected_amount")),
     )
-    valid = lakehouse["silver_bookings"].select("booking_id").distinct().withColumn("is_matched", F.lit(True))
+    valid = valid_bookings(lakehouse).selectExpr("booking_id", "true AS is_matched")
     days = summarize(
         payments.join(valid, "booking_id", "left"),
         ["gateway_name", "payment_date"],
@@ -116,7 +117,7 @@ def refund_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     first_reports = summarize(
         lakehouse["bronze_payments"].where(is_refund), ["payment_id"], refunded_at=F.min(parse_time("updated_at"))
     )
-    refunds = lakehouse.attempts().where(is_refund).join(first_reports, "payment_id")
+    refunds = lakehouse.payment_attempts().where(is_refund).join(first_reports, "payment_id")
     return summarize(
         refunds.withColumn("micros", micros_between("payment_ts", "refunded_at")),
         ["gateway_name", "payment_method"],

@@ -31,7 +31,7 @@ def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     attempt = "struct(payment_ts, payment_id, gateway_name, payment_method, transaction_amount, is_failed_payment)"
     bookings = summarize(
-        Lakehouse.open(spark, data_dir).attempts(),
+        Lakehouse.open(spark, data_dir).payment_attempts(),
         ["booking_id"],
         opening=f"min({attempt})",
         recovery=f"min({attempt}) FILTER (WHERE payment_status IN ('SUCCESS', 'REFUNDED'))",
@@ -52,7 +52,7 @@ def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def gateway_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gateway's daily failure rate against that of its preceding two weeks, with spikes flagged."""
     days = summarize(
-        Lakehouse.open(spark, data_dir).attempts(),
+        Lakehouse.open(spark, data_dir).payment_attempts(),
         ["gateway_name", "payment_date"],
         attempts="count(1)",
         failures="sum(is_failed_payment)",
@@ -81,8 +81,9 @@ def gateway_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gateway_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unbroken run of hours in which a gateway failed at least half its attempts, with the money that failed."""
+    attempts = Lakehouse.open(spark, data_dir).payment_attempts()
     hours = summarize(
-        Lakehouse.open(spark, data_dir).attempts().withColumn("hour", time_cell("payment_ts", SECONDS_PER_HOUR)),
+        attempts.withColumn("hour", time_cell("payment_ts", SECONDS_PER_HOUR)),
         ["gateway_name", "hour"],
         attempts="count(1)",
         failures="sum(is_failed_payment)",

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.money import from_cents, percentage, sum_cents, to_cents
-from matinee.functions.sales import IS_SOLD, active_customers, coupon, tickets_sold
+from matinee.functions.money import from_cents, percentage, sum_cents, sum_money
+from matinee.functions.sales import IS_LEAD, IS_PAID, active_customers, count_if, coupon, only_if, tickets_sold
 from matinee.functions.times import month_start, week_start
 from matinee.operators.frames import summarize, sums, union_all
 from matinee.plans.lakehouse import Lakehouse
@@ -22,11 +22,11 @@ CHART_LENGTH = 5
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales per month, state and city with subtotals and a grand total. ``level`` tells them apart."""
     place = ["month_start", "state", "city"]
-    # A booking belongs to one customer and place, so after this step only customers need a distinct count.
+    # The rollup copies each row once per level, so the fact is first summed per customer and place.
     customers = summarize(
         Lakehouse.open(spark, data_dir)["silver_bookings"].withColumn("month_start", month_start("booking_date")),
         [*place, "customer_id"],
-        bookings="count(DISTINCT booking_id)",
+        bookings=count_if(IS_LEAD),
         tickets=tickets_sold(),
         cents=sum_cents("realized_revenue"),
         is_successful_booking="max(is_successful_booking)",
@@ -114,28 +114,23 @@ def movie_run_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per coupon: bookings and how many were paid, first-time buyers won, discount given and revenue earned."""
-    bookings = summarize(
-        Lakehouse.open(spark, data_dir)["silver_bookings"].withColumn("coupon", coupon()),
-        ["booking_id", "customer_id", "coupon", "booked_at"],
-        paid="max(is_successful_booking)",
-        gross=to_cents(F.max(F.expr(f"if({IS_SOLD}, gross_amount, NULL)"))),
-        discount=to_cents(F.max(F.expr(f"if({IS_SOLD}, discount_amount, NULL)"))),
-        revenue=sum_cents("realized_revenue"),
-    )
-    bookings = materialize(bookings, "bookings")
+    fact = Lakehouse.open(spark, data_dir)["silver_bookings"].withColumns({"coupon": coupon(), "paid": F.expr(IS_PAID)})
+    amounts = ["gross_amount", "discount_amount", "realized_revenue"]
+    rows = fact.select("coupon", IS_LEAD, "paid", "customer_id", "booked_at", "booking_id", *amounts)
+    rows = materialize(rows, "coupons")
     first_purchases = summarize(
-        bookings.where("paid = 1"),
+        rows.where("paid"),
         ["customer_id"],
         coupon="min_by(coupon, struct(booked_at IS NULL, booked_at, booking_id))",
         is_first="true",
     )
     return summarize(
-        union_all([bookings, first_purchases]),
+        union_all([rows, first_purchases]),
         ["coupon"],
-        bookings_count="count(paid)",
-        paid_bookings="sum(paid)",
-        first_purchases="count(is_first)",
-        gross_amount=from_cents(F.zeroifnull(F.sum("gross"))),
-        discount_amount=from_cents(F.zeroifnull(F.sum("discount"))),
-        realized_revenue=from_cents(F.sum("revenue")),
+        bookings_count=count_if(IS_LEAD),
+        paid_bookings=count_if("paid"),
+        first_purchases=count_if("is_first"),
+        gross_amount=F.zeroifnull(sum_money(only_if("paid", "gross_amount"))),
+        discount_amount=F.zeroifnull(sum_money(only_if("paid", "discount_amount"))),
+        realized_revenue=sum_money("realized_revenue"),
     )

@@ -6,21 +6,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matinee.functions.money import from_cents, percentage, sum_cents
-from matinee.functions.sales import IS_GOING_AHEAD
+from matinee.functions.sales import IS_GOING_AHEAD, IS_PAID
 from matinee.functions.times import month_start
 from matinee.operators.frames import summarize, sums
 from matinee.operators.intervals import overlapping_pairs
 from matinee.operators.ordered import OrderedGroups, group_sum, rank, running_sum
 from matinee.plans.gold import show_sales
 from matinee.plans.lakehouse import Lakehouse
-from matinee.reports.facts import paid_bookings
 
 
 def oversold_shows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shows whose paid bookings exceed their seats, with the booking that crossed the limit."""
     lakehouse = Lakehouse.open(spark, data_dir)
     show = ["show_id", "show_date", "theater_name", "show_capacity"]
-    paid = paid_bookings(lakehouse["silver_bookings"], *show, "booked_at", "tickets_count")
+    paid = lakehouse["silver_bookings"].where(IS_PAID).select(*show, "booking_id", "booked_at", "tickets_count")
     queue = OrderedGroups.of(
         paid.withColumn("is_undated", F.isnull("booked_at")),
         ["show_id"],
@@ -118,7 +117,7 @@ def advance_booking_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     dated = Lakehouse.open(spark, data_dir)["silver_bookings"].where("booking_date IS NOT NULL")
     dated = dated.withColumn("days_ahead", F.expr("greatest(datediff(show_date, booking_date), 0)"))
     points = summarize(
-        paid_bookings(dated, *curve, "days_ahead", "tickets_count"),
+        dated.where(IS_PAID),
         [*curve, "days_ahead"],
         bookings_count="count(1)",
         tickets_sold="sum(tickets_count)",

@@ -53,7 +53,7 @@ def reach_by_period(daily_sketches: DataFrame) -> DataFrame:
 
 def approx_gateway_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail latency per gateway and week, which the averages of the payment table hide."""
-    timed = Lakehouse.open(spark, data_dir).attempts().where("gateway_latency_ms >= 0")
+    timed = Lakehouse.open(spark, data_dir).payment_attempts().where("gateway_latency_ms >= 0")
     quantiles = F.percentile_approx("gateway_latency_ms", [0.5, 0.95, 0.99], LATENCY_ACCURACY)
     return summarize(
         timed.withColumn("week_start", week_start("payment_date")),

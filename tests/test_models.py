@@ -45,7 +45,7 @@ def test_without_both_labels_the_training_share_is_predicted(spark, tmp_path, hi
 def test_the_features_of_a_payment_say_nothing_about_its_own_outcome(spark):
     outcome = {"payment_status": "FAILED", "gateway_latency_ms": 9_000, "retry_count": 3, "updated_at": "2025-01-09"}
     succeeded, failed = (
-        risk.payment_features(lakehouse_of(spark, payments=[attempt]).attempts()).drop("is_failed_payment")
+        risk.payment_features(lakehouse_of(spark, payments=[attempt]).payment_attempts()).drop("is_failed_payment")
         for attempt in (payment(), payment(**outcome))
     )
     assert_same_rows(failed, succeeded)

@@ -85,10 +85,13 @@ def test_a_salted_lookup_equals_a_plain_join(facts, lookup, how):
     assert_same_rows(join_lookup(facts, lookup, "key", how, hot, "id"), facts.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("salted", [False, True])
 @pytest.mark.parametrize("kept", ["true", "id IN (0, 1)", "key IS DISTINCT FROM 'hot'"])
-def test_salted_details_equal_a_plain_join_however_few_the_hot_key_has(facts, lookup, kept):
-    [hot], details = find_hot_keys(facts, "key"), facts.where(kept)
-    assert_same_rows(join_details(lookup, details, "key", hot, "id"), lookup.join(details, "key", "left"))
+def test_joined_details_have_one_first_row_per_parent_however_few_the_hot_key_has(facts, lookup, kept, salted):
+    hot, details = find_hot_keys(facts, "key")[0] if salted else HotKeys(), facts.where(kept)
+    is_first = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "id")) == 1
+    expected = lookup.join(details, "key", "left").withColumn("is_first", is_first)
+    assert_same_rows(join_details(lookup, details, "key", hot, ["-score", "id"], "is_first"), expected)
 
 
 def test_salting_spreads_a_hot_key_over_the_tasks(spark):
@@ -99,7 +102,9 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark):
     session.conf.set("spark.matinee.hotKeyRows", "100")
     many, one = session.range(20_000).withColumn("key", F.expr("id DIV 20000")), session.range(1).toDF("key")
     [hot] = find_hot_keys(many, "key")
-    for joined in (join_lookup(many, one, "key", "inner", hot, "id"), join_details(one, many, "key", hot, "id")):
+    looked_up = join_lookup(many, one, "key", "inner", hot, "id")
+    detailed = join_details(one, many, "key", hot, ["id"], "is_first")
+    for joined in (looked_up, detailed):
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(sizes) == 20_000 and max(sizes) < 5_000
 

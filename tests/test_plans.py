@@ -44,5 +44,10 @@ def test_revenue_reads_only_what_it_uses(plan_of):
     assert "IsNotNull(booking_id), IsNotNull(show_id)" in scans
 
 
+@pytest.mark.parametrize("table", [table.name for table in GOLD])
+def test_gold_counts_bookings_without_grouping_by_their_ids(plan_of, table):
+    assert re.findall(r"Aggregate\(keys?=\[[^\]]*booking_id", plan_of(table)) == []
+
+
 def test_bookings_meet_their_payments_without_a_shuffle_of_their_own(plan_of):
     assert plan_of("silver_bookings").count("Exchange hashpartitioning(booking_id") == 2
