@@ -15,7 +15,7 @@ from matinee.plans.views import unchecked_bookings, valid_bookings
 from matinee.sources.feeds import BOOKINGS, CUSTOMERS, MOVIES, PAYMENTS, SHOWS, THEATERS, Feed
 from matinee.sources.warehouse import Warehouse
 
-# The referring feed and the referred feed of each relation. The reference has the name of the latter's key.
+# The referring feed and the referred feed of each relation. Both hold the latter's key under the same name.
 RELATIONS = {
     "show_theater": (SHOWS, THEATERS),
     "show_movie": (SHOWS, MOVIES),

@@ -48,7 +48,7 @@ def ids(bronze) -> list[str]:
 
 
 def test_exported_records_reach_bronze_unchanged(spark, landing, warehouse):
-    odd = booking("", coupon_code='line\nbreak\r "quoted" \\ },   😀', booked_at="n/a", tickets_count=2**63 - 1)
+    odd = booking("", coupon_code='line\nbreak\r "quoted" \\ }, \u2028 😀', booked_at="n/a", tickets_count=2**63 - 1)
     kept = [odd, odd, booking("007", show_id=" ", net_amount=-1e-7, coupon_code="x" * 40_000, updated_at=None)]
     landing.export(BOOKINGS, feed_frame(spark, BOOKINGS, [*kept, booking(None), booking(None, show_id=None)]))
     bronze = ingest(landing, warehouse)

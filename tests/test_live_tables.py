@@ -10,7 +10,7 @@ from matinee.sources.feeds import BOOKINGS, PAYMENTS
 from matinee.streaming.bookings import stream_customer_sessions
 from matinee.streaming.ingest import ingest
 from matinee.streaming.live import update_live_tables
-from tests.builders import booking, land, payment
+from tests.builders import booking, feed_frame, land, payment
 from tests.comparing import assert_same_rows, by_key, defined, records
 from tests.failing import FailingWarehouse
 from tests.messy import messy_feeds
@@ -76,6 +76,13 @@ def test_a_moved_booking_takes_its_seats_along(landing, warehouse):
     assert seats(booking(booking_status="CANCELLED", updated_at="2025-01-11")) == {"S2": (3, 0)}
 
 
+def test_an_extract_may_be_a_folder_that_grows_between_runs(spark, warehouse, tmp_path):
+    for count in (1, 2):
+        feed_frame(spark, BOOKINGS, [booking(f"B{count}")]).write.parquet(f"{tmp_path}/raw_bookings.parquet", "append")
+        sessions = stream_customer_sessions(spark, str(tmp_path), warehouse.root)
+        assert by_key(sessions, "customer_id", "event_count") == {"C1": count}
+
+
 def test_a_missing_extract_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(AnalysisException, match="raw_bookings"):
         stream_customer_sessions(spark, str(tmp_path))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -11,7 +12,7 @@ import pytest
 from matinee.models import abuse, demand, recommendations, risk, segmentation
 from matinee.models.rates import MODEL_QUALITY
 from matinee.sources.warehouse import Warehouse
-from tests.builders import booking, lakehouse_of, no_records, payment, show, write_extracts
+from tests.builders import booking, frame, lakehouse_of, movie, no_records, payment, show, theater, write_extracts
 from tests.comparing import assert_same_rows, by_key, defined, records, to_table
 
 CUTOFF = date(2025, 2, 1)
@@ -33,6 +34,24 @@ def test_classifiers_rank_and_calibrate_on_the_later_period(spark, large_sample_
     assert recorded(warehouse)["area_under_roc"] == pytest.approx(area, abs=0.005)
 
 
+def test_a_flaky_gateway_is_learned_from_the_earlier_period_only(spark, tmp_path):
+    def attempts(day: str, gateway: str | None, failures: int) -> list[dict]:
+        statuses = ["FAILED"] * failures + ["SUCCESS"] * (100 - failures)
+        about = {"payment_ts": day, "gateway_name": gateway, "payment_method": None}
+        names = (f"{day}/{gateway}/{number}" for number in range(100))
+        return [payment(name, booking_id=name, payment_status=status, **about) for name, status in zip(names, statuses)]
+
+    failures = {"Flaky": 60, "Solid": 5, None: 25}
+    earlier = [row for gateway, count in failures.items() for row in attempts("2025-01-06", gateway, count)]
+    later = [row for gateway in (*failures, "New") for row in attempts("2025-02-03", gateway, 100)]
+    scores = risk.payment_failure_model(spark, write_extracts(tmp_path, payments=[*earlier, *later]))
+    probabilities = by_key(scores, "payment_id", "failure_probability")
+    assert len(probabilities) == len(later)
+    for gateway, count in failures.items():
+        assert probabilities[f"2025-02-03/{gateway}/0"] == pytest.approx(count / 100, abs=0.02)
+    assert 0.05 < probabilities["2025-02-03/New/0"] < 0.6
+
+
 @pytest.mark.parametrize(("history", "expected"), [([], 0.0), (["SUCCESS", "REFUNDED"], 0.0), (["FAILED"], 1.0)])
 def test_without_both_labels_the_training_share_is_predicted(spark, tmp_path, history, expected):
     unseen = payment("later", payment_ts="2025-02-01", gateway_name=None, payment_method="barter")
@@ -73,6 +92,25 @@ def test_the_demand_forecast_beats_the_past_mean(spark, large_sample_dir, wareho
     assert recorded(warehouse)["mean_absolute_error"] < recorded(warehouse)["baseline_absolute_error"]
 
 
+def test_the_forecast_carries_a_slot_over_to_a_new_movie_and_theater(spark, tmp_path):
+    slots = {"09": 1, "18": 8}
+    past = [(f"{hour}/{number}", hour) for hour in slots for number in range(20)]
+    new = {"show_date": "2025-02-01", "theater_id": "T2", "movie_id": "M2"}
+    data_dir = write_extracts(
+        tmp_path,
+        theaters=[theater(), theater("T2", city=None)],
+        movies=[movie(), movie("M2", genre=None, release_date="2025-01-24")],
+        shows=[
+            *(show(name, show_start_ts=f"2025-01-11T{hour}:00:00", available_seats=10) for name, hour in past),
+            *(show(hour, show_start_ts=f"2025-01-11T{hour}:00:00", available_seats=10, **new) for hour in slots),
+        ],
+        bookings=[booking(name, show_id=name, tickets_count=slots[hour]) for name, hour in past],
+        payments=[payment(name, booking_id=name) for name, _ in past],
+    )
+    forecast = demand.show_demand_forecast(spark, data_dir)
+    assert by_key(forecast, "show_id", "predicted_seats") == pytest.approx(slots, abs=0.2)
+
+
 def test_without_past_shows_the_forecast_is_zero(spark, tmp_path):
     data_dir = write_extracts(tmp_path, shows=[show(show_date="2025-02-01", base_price=None, show_status=None)])
     forecast = demand.show_demand_forecast(spark, data_dir)
@@ -102,6 +140,40 @@ def test_each_customer_gets_a_ranked_list_of_unseen_scheduled_movies(spark, mess
         assert rows == sorted(rows, key=lambda row: (-row.score, row.movie_id))
 
 
+def test_the_shelves_find_the_same_movies_as_scoring_the_whole_programme(spark):
+    chance = random.Random(6)
+    genres = {f"M{number:02d}": chance.choice(["Drama", "Action", "", None]) for number in range(30)}
+    programme = [(movie_id, chance.choice(["Pune", "Kochi", None]), chance.randint(1, 4)) for movie_id in [*genres] * 2]
+    homes = ["Pune", "Goa", None]
+    habits = {f"C{size}": (chance.choice(homes), chance.sample([*genres], size)) for size in range(1, 31)}
+
+    def shares(shows: list[tuple]) -> Counter:
+        seats = Counter(dict.fromkeys((movie_id for movie_id, _, _ in shows), 1))
+        for movie_id, _, count in shows:
+            seats[movie_id] += count
+        return Counter({movie_id: count / seats.total() for movie_id, count in seats.items()})
+
+    def best_movies(home: str | None, seen: list[str]) -> list[str]:
+        local, national = shares([row for row in programme if home and row[1] == home]), shares(programme)
+        liked = Counter(genres[movie_id] for movie_id in seen if genres[movie_id] is not None)
+
+        def score(movie_id: str) -> float:
+            taste = 1 + recommendations.TASTE_WEIGHT * liked[genres[movie_id]] / (len(seen) + 2)
+            return taste * max(local[movie_id], recommendations.NATIONAL_WEIGHT * national[movie_id])
+
+        return sorted(genres.keys() - set(seen), key=lambda movie_id: (-score(movie_id), movie_id))[:3]
+
+    history = [(name, movie_id, genres[movie_id], home) for name, (home, seen) in habits.items() for movie_id in seen]
+    shows = [(*row, genres[row[0]], None) for row in programme]
+    recommended = recommendations.recommend(
+        frame(spark, "customer_id string, movie_id string, genre string, city string", history * 2),
+        frame(spark, "movie_id string, city string, available_seats bigint, genre string, show_status string", shows),
+        length=3,
+    )
+    expected = [(name, *pick) for name, habit in habits.items() for pick in enumerate(best_movies(*habit), start=1)]
+    assert sorted(row[:3] for row in recommended.collect()) == sorted(expected)
+
+
 def test_recommendations_are_visited_twice_as_often_as_random_ones(spark, large_sample_dir, warehouse):
     earlier, later, scheduled = visits_and_programme(large_sample_dir)
     recommended = records(recommendations.movie_recommendations(spark, large_sample_dir, warehouse.root))
@@ -127,6 +199,16 @@ def test_customer_segments_are_compact_and_can_be_assigned_again(spark, large_sa
     assert_same_rows(segmentation.assign_segments(published.drop("segment"), model_path), published)
 
 
+def test_five_planted_kinds_of_customer_get_five_segments(spark, tmp_path):
+    kinds = {"new": (0, 1, 200), "lapsed": (90, 1, 200), "regular": (0, 40, 9_000), "lost": (90, 40, 9_000)}
+    rows = [(kind, *traits[:2], traits[2] + extra / 2) for kind, traits in kinds.items() for extra in range(30)]
+    schema = "kind string, recency_days int, paid_bookings bigint, realized_revenue double"
+    customers = frame(spark, schema, [*rows, *[("free", 10, 6, 0.0)] * 30])
+    segmentation.train_segments(customers).save(str(tmp_path / "model"))
+    assigned = segmentation.assign_segments(customers, str(tmp_path / "model")).select("kind", "segment").distinct()
+    assert sorted(by_key(assigned, "kind", "segment").values()) == list(range(5))
+
+
 def test_a_single_customer_gets_a_segment(spark, tmp_path):
     segments = segmentation.customer_behavior_segments(spark, write_extracts(tmp_path))
     assert by_key(segments, "customer_id", "segment") == {"C1": 0}

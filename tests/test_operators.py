@@ -7,6 +7,7 @@ from collections import Counter
 from itertools import combinations, product
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -52,6 +53,18 @@ def test_rules_count_null_as_a_failure_and_a_row_as_dropped_once(spark, drop, ke
     assert failed == {1: "", 0: "positive", None: "named,positive", 2: "named"}
 
 
+def test_a_task_that_dies_halfway_is_written_and_counted_once(spark, warehouse):
+    def dies_on_its_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made-up failure")
+
+    rows = spark.range(0, 100, 1, 4).mapInArrow(dies_on_its_first_attempt, "id bigint")
+    passed, counts = Rules({"large": "id >= 10"}).enforce_and_count(rows)
+    assert warehouse.replace("t", passed).count() == 90
+    assert counts.get == {"checked_rows": 100, "dropped_rows": 10, "large": 10}
+
+
 def test_latest_by_key_keeps_one_whole_row(spark):
     rows = [("a", 1, "x"), ("a", 2, None), ("a", None, "z"), ("b", 1, "x"), ("b", 1, "x"), (None, 1, "y")]
     latest = latest_by_key(frame(spark, "key string, version int, text string", rows), ["key"], ["version", "text"])
@@ -137,6 +150,17 @@ def test_ties_share_a_rank_across_slices(facts):
     assert by_key(ranked, "id", "rank") == by_key(expected, "id", "rank")
 
 
+def test_an_as_of_join_equals_searching_all_states(salting_spark, facts):
+    states = [(key, since, label) for key in ("hot", "k1") for since, label in ((3, "a"), (9, None), (15, "b"))]
+    history = frame(salting_spark, "key string, updated_at int, label string", states)
+    joined = ordered.join_as_of(facts, "score", history, "key", find_hot_keys(facts, "key")[0], "id")
+    expected = {
+        row.id: max((state[1:] for state in states if state[0] == row.key and state[1] <= row.score), default=None)
+        for row in facts.collect()
+    }
+    assert {row.id: row.state for row in joined.collect()} == expected
+
+
 @pytest.mark.parametrize("sliced", [False, True])
 def test_overlapping_pairs_equal_comparing_all_pairs(salting_spark, sliced):
     chance = random.Random(2)

@@ -48,6 +48,14 @@ def test_a_refresh_rebuilds_only_what_new_files_affect(landing, warehouse):
     assert {totals[name] for name in ["silver_bookings", *GOLD_NAMES]} == {(1, 10.0)}
 
 
+def test_an_empty_landing_zone_gives_empty_tables_and_zero_counts(landing, warehouse):
+    refresh(landing, warehouse)
+    assert by_key(table_totals(warehouse), "table_name", "row_count") == dict.fromkeys(TABLES, 0) | {GOLD_NAMES[0]: 1}
+    metrics = records(warehouse.read(RULE_METRICS))
+    assert len(metrics) == 30
+    assert {row["rule_name"] for row in metrics if row["checked_rows"] != 0} == {"positive_ticket_volume"}
+
+
 def test_replaced_files_add_to_bronze_until_a_full_refresh_starts_over(landing, warehouse):
     land_feeds(landing, payments=[])
     first = land(landing, PAYMENTS, payment(), payment("withdrawn", terminal=7))
