@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from matinee.history.change_feed import publish_all_changes
 from matinee.jobs import JOBS, purpose, run_job
+from matinee.operators.merge import compact
 from matinee.plans.catalog import register_tables
 from matinee.plans.refresh import refresh
 from matinee.quality.landing_checks import LANDING_QUARANTINE, inspect_landing
@@ -63,6 +64,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("table")
     command.add_argument("--rows", type=int, default=20, metavar="N")
 
+    command = add("compact", _compact)
+    command.add_argument("--max-folders", type=int, default=8, metavar="N", help="folders that a partition may keep")
+
     command = add("unused", _list_unused)
     command.add_argument("--keep-versions", type=int, default=2, metavar="N", help="versions that stay readable")
     return parser
@@ -117,6 +121,14 @@ def _show(arguments: Namespace) -> None:
     _warehouse(arguments).read(arguments.table).show(arguments.rows)
 
 
+def _compact(arguments: Namespace) -> None:
+    """Merge the small files that frequent batches leave in partitioned tables. Run it between other commands."""
+    warehouse = _warehouse(arguments)
+    for table in filter(warehouse.current, warehouse.names()):
+        if dates := compact(warehouse, table, arguments.max_folders):
+            print(f"{table}: rewrote {len(dates)} partitions")
+
+
 def _list_unused(arguments: Namespace) -> None:
     """List the folders that only old table versions and failed runs still occupy. Nothing is removed."""
     warehouse = _warehouse(arguments)

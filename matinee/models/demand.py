@@ -29,8 +29,8 @@ def theater_movie_demand_factors(spark: SparkSession, data_dir: str) -> DataFram
 def demand_factors(occupancy: DataFrame, iterations: int = FACTOR_ITERATIONS) -> DataFrame:
     """Fit ``booked_seats = total_capacity * movie factor * theater factor`` by alternating updates.
 
-    The updates run over one row per theater and movie. Each one uses its predecessor once, so the plan grows
-    only linearly, and Spark reuses the two shuffles of those rows across all iterations.
+    The updates run over one row per theater and movie. Each iteration stores its movie factors, which keeps the
+    plan from growing and shows Spark that they are small.
     """
     volumes = sums("total_capacity", "booked_seats")
     cells = materialize(summarize(occupancy, ["movie_id", "theater_id"], **volumes), "cells")

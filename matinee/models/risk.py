@@ -23,6 +23,10 @@ from matinee.sources.warehouse import Warehouse
 PAYMENT_FEATURES = ("gateway_name", "payment_method", "time_of_day", "weekday", "amount_class", "is_retry", "strain")
 BOOKING_FEATURES = ("lead_class", "tickets_count", "booking_channel", "has_coupon", "loyalty_tier", "day_part")
 
+_ATTEMPT_COLUMNS = """
+    payment_id booking_id payment_ts payment_date gateway_name payment_method transaction_amount
+    payment_status is_failed_payment""".split()
+
 
 def payment_failure_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the probability that each recent payment attempt fails, to guide the routing between gateways."""
@@ -45,20 +49,21 @@ def payment_features(payments: DataFrame) -> DataFrame:
     """
     hour = time_cell("payment_ts", SECONDS_PER_HOUR)
     known_failure = F.expr("is_failed_payment = 1") & (time_cell("updated_at", SECONDS_PER_HOUR) <= hour)
-    payments = materialize(payments.withColumns({"hour": hour, "known_failure": known_failure}), "payments")
+    payments = payments.select(*_ATTEMPT_COLUMNS, hour.alias("hour"), known_failure.alias("known_failure"))
+    payments = materialize(payments, "payments")
 
     # Four imagined successes keep a quiet hour's single failure from looking like an outage.
     strain = summarize(payments, ["gateway_name", "hour"], strain="floor(8 * count_if(known_failure) / (count(1) + 4))")
-    openings = summarize(payments, ["booking_id"], first_attempt_at="min(payment_ts)")
+    bookings = summarize(payments, ["booking_id"], first_attempt_at="min(payment_ts)", attempts="count(1)")
     [hot_bookings] = find_hot_keys(payments, "booking_id")
     finished = payments.where("payment_status IN ('SUCCESS', 'REFUNDED', 'FAILED')")
-    finished = join_lookup(finished, openings, "booking_id", "inner", hot_bookings, "payment_id")
+    finished = join_lookup(finished, bookings.where("attempts > 1"), "booking_id", "left", hot_bookings, "payment_id")
     finished = finished.join(strain.withColumn("hour", F.col("hour") + 1), ["gateway_name", "hour"], "left")
     features = {
         "time_of_day": F.floor(utc_hour("payment_ts") / 3),
         "weekday": F.weekday("payment_date"),
         "amount_class": F.expr("floor(2 * log1p(transaction_amount))"),
-        "is_retry": F.expr("payment_ts > first_attempt_at"),
+        "is_retry": F.expr("(payment_ts > first_attempt_at) IS TRUE"),
         "strain": F.zeroifnull("strain"),
     }
     return finished.withColumns(features).select("payment_id", "payment_date", "is_failed_payment", *PAYMENT_FEATURES)

@@ -23,6 +23,7 @@ MAX_PIECES = 32_768
 _SKETCH_ITEMS = 8_192
 _SKETCH_MERGE_TASKS = 64
 _SALT = "_salt"
+_HASH = "_key_hash"
 
 
 def frequent_values(rows: DataFrame, expressions: Mapping[str, str], top: int) -> DataFrame:
@@ -108,7 +109,11 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: Ho
     if how == "left":
         # Knowing that the keys are unique, the optimizer drops the whole join if no lookup column is used.
         lookup = lookup.dropDuplicates(keys)
-    return facts.join(lookup, keys, how).drop(_SALT)
+        # Adaptive execution splits lesser skew only if both sides come straight from a shuffle. One more join
+        # key gives the lookup that shuffle.
+        hashed = {_HASH: F.hash(key)}
+        facts, lookup, keys = facts.withColumns(hashed), lookup.withColumns(hashed), [_HASH, *keys]
+    return facts.join(lookup, keys, how).drop(_SALT, _HASH)
 
 
 def join_details(

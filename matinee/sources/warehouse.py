@@ -50,6 +50,12 @@ class TableVersion:
         """The schema as a Spark type."""
         return StructType.fromJson(self.schema)
 
+    @property
+    def folder_dates(self) -> dict[str, date | None]:
+        """The partition that each folder belongs to. Empty if the table is not partitioned."""
+        values = {folder: folder.rpartition("=")[2] for folder in self.folders if self.partition_by}
+        return {folder: None if day == _NULL_PARTITION else date.fromisoformat(day) for folder, day in values.items()}
+
 
 class Warehouse:
     """The tables under one root folder. Without ``root``, the configured table root is used."""

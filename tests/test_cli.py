@@ -28,6 +28,7 @@ def test_a_day_on_the_command_line(spark, landing, warehouse, tmp_path, capsys):
     assert not any(warehouse.read(table).isEmpty() for table in LIVE_TABLES)
 
     assert run("refresh") == "Rebuilt: nothing\n"
+    assert run("compact") == ""
     assert run("unused", "--keep-versions", "1") == ""
 
 

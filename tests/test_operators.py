@@ -122,6 +122,20 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark):
         assert sum(sizes) == 20_000 and max(sizes) < 5_000
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_spark_can_split_a_skewed_key_that_is_not_known_to_be_hot(spark, capsys, how):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    many = session.range(0, 100_000, 1, 8).withColumn("key", F.expr("if(id % 10 = 0, id, 1)"))
+    labels = session.range(100).selectExpr("id + 1 AS key", "id AS label")
+    joined = join_lookup(many, labels, "key", how, HotKeys(), "id")
+    joined.toArrow()
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_sliced_windows_equal_plain_windows(facts):
     [hot] = find_hot_keys(facts, "key")
     groups = ordered.OrderedGroups.of(facts, ["key"], ["score", "id"], hot).with_columns(

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from matinee.operators.merge import DELETED, accumulate, append_unseen, upsert
+from matinee.operators.merge import DELETED, accumulate, append_unseen, compact, upsert
 from matinee.sources import scratch
 from matinee.sources.warehouse import Warehouse
 from tests.builders import frame
@@ -81,6 +81,15 @@ def test_append_unseen_skips_copies_with_nulls(spark, warehouse):
     assert contents(warehouse) == {"a": (MONDAY, None), "b": (None, 1), "c": (None, 1)}
 
 
+def test_compaction_merges_only_scattered_partitions_and_keeps_rows_and_notes(spark, warehouse):
+    for number, day in enumerate([None, None, MONDAY, MONDAY, FRIDAY]):
+        warehouse.append("t", frame(spark, SCHEMA, [(f"k{number}", day, number)]), "day", batch_id=number)
+    rows, untouched = contents(warehouse), files_of(warehouse, FRIDAY)
+    assert compact(warehouse, "t", max_folders=1) == [None, MONDAY]
+    assert (contents(warehouse), warehouse.notes("t")) == (rows, {"batch_id": 4})
+    assert (len(warehouse.read("t").inputFiles()), files_of(warehouse, FRIDAY)) == (3, untouched)
+
+
 def test_accumulate_adds_to_the_stored_counters(spark, warehouse):
     accumulate(warehouse, "t", frame(spark, SCHEMA, [("a", MONDAY, 1), ("b", FRIDAY, 2)]), ["key"], "day")
     untouched = files_of(warehouse, FRIDAY)
