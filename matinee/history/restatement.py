@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from matinee import settings
 from matinee.functions.money import from_cents, sum_cents
-from matinee.operators.frames import is_one_of, summarize
-from matinee.operators.merge import distinct_dates
+from matinee.operators.frames import summarize
+from matinee.operators.merge import distinct_dates, is_one_of
 from matinee.operators.versions import pair_rows
 from matinee.plans.gold import REVENUE_KEYS
 from matinee.plans.lakehouse import Lakehouse

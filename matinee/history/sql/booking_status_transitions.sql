@@ -16,7 +16,7 @@ steps AS (
     WINDOW in_order AS (PARTITION BY booking_id ORDER BY changed_at)
 )
 SELECT from_status, to_status, count(*) AS transition_count, count(DISTINCT booking_id) AS bookings_count,
-    avg(seconds) AS avg_seconds, max(seconds) AS max_seconds
+    sum((seconds * 1e6)::BIGINT)::DOUBLE / count(*) / 1e6 AS avg_seconds, max(seconds) AS max_seconds
 FROM steps
 WHERE seconds IS NOT NULL AND from_status IS DISTINCT FROM to_status
 GROUP BY ALL

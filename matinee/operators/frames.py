@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from datetime import date
 from functools import reduce
 
 import pyarrow
@@ -39,13 +38,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def is_one_of(column: str, dates: Iterable[date | None]) -> Column:
-    """Whether a date column has one of the given values, where null matches None."""
-    dates = set(dates)
-    known = F.col(column).isin(sorted(dates - {None}))
-    return known | F.col(column).isNull() if None in dates else known
-
-
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A handful of rows that a job produced itself, such as counts. Needs no Python on the executors."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

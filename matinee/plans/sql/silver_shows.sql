@@ -8,7 +8,7 @@ SELECT show_id, show_date, show_start_ts, show_end_ts, show_status, show_format,
         WHEN hour(show_start_ts) < 21 THEN 'prime_time'
         ELSE 'late_night'
     END AS day_part,
-    (date_diff('second', show_start_ts, show_end_ts) // 60)::INTEGER AS scheduled_duration_mins,
+    try_cast(date_diff('second', show_start_ts, show_end_ts) // 60 AS INTEGER) AS scheduled_duration_mins,
     s.updated_at
 FROM current_shows s
 JOIN silver_theaters USING (theater_id)

@@ -8,6 +8,6 @@ WITH weeks AS (
 )
 SELECT w.* EXCLUDE (revenue), w.revenue::DOUBLE AS realized_revenue,
     (sum(w.revenue) OVER (PARTITION BY w.movie_id ORDER BY w.run_week))::DOUBLE AS cumulative_revenue,
-    w.revenue::DOUBLE / nullif(earlier.revenue, 0) AS hold_ratio
+    (100 * w.revenue)::BIGINT / nullif(100 * earlier.revenue, 0)::BIGINT AS hold_ratio
 FROM weeks w
 LEFT JOIN weeks earlier ON earlier.movie_id = w.movie_id AND earlier.run_week = w.run_week - 1

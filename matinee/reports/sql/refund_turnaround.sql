@@ -13,7 +13,7 @@ SELECT gateway_name, payment_method,
     coalesce(sum(money(refund_amount)), 0)::DOUBLE AS refunded_amount,
     count(*) - count(micros) AS undated_refunds,
     count(*) FILTER (micros > 7 * 86400e6) AS overdue_refunds,
-    avg(micros) / 3600e6 AS avg_hours,
+    sum(micros)::DOUBLE / count(micros) / 1e6 / 3600 AS avg_hours,
     max(micros) / 3600e6 AS max_hours
 FROM refunds
 GROUP BY ALL

@@ -1,6 +1,6 @@
 SELECT week_start, city, (row_number() OVER (chart ORDER BY revenue DESC, movie_id))::INTEGER AS chart_position,
     movie_id, movie_title, shows_scheduled, booked_seats, revenue::DOUBLE AS realized_revenue,
-    revenue::DOUBLE / nullif(sum(revenue) OVER chart, 0) AS revenue_share
+    (100 * revenue)::BIGINT / nullif(100 * sum(revenue) OVER chart, 0)::BIGINT AS revenue_share
 FROM (
     SELECT date_trunc('week', show_date)::DATE AS week_start, city, movie_id, movie_title,
         sum(shows_scheduled)::BIGINT AS shows_scheduled, sum(booked_seats)::BIGINT AS booked_seats,

@@ -12,7 +12,6 @@ import json
 from bisect import bisect_left
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +23,9 @@ from matinee.sources.scratch import scratch_folder
 LOAD_COLUMN = "_load"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# ISO text, or None for the rows without a date. Feeds hold placeholder dates beyond the range of Python's own type.
+PartitionDate = str | None
+
 
 @dataclass(frozen=True)
 class TableVersion:
@@ -51,10 +53,10 @@ class TableVersion:
         return StructType.fromJson(self.schema)
 
     @property
-    def folder_dates(self) -> dict[str, date | None]:
+    def folder_dates(self) -> dict[str, PartitionDate]:
         """The partition that each folder belongs to. Empty if the table is not partitioned."""
         values = {folder: folder.rpartition("=")[2] for folder in self.folders if self.partition_by}
-        return {folder: None if day == _NULL_PARTITION else date.fromisoformat(day) for folder, day in values.items()}
+        return {folder: None if day == _NULL_PARTITION else day for folder, day in values.items()}
 
 
 class Warehouse:
@@ -155,16 +157,15 @@ class Warehouse:
         return self.rows(staged)
 
     def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, dates: Iterable[date | None], **notes
+        self, table: str, rows: DataFrame, partition_by: str, dates: Iterable[PartitionDate], **notes
     ) -> None:
         """Replace the partitions of ``dates`` by ``rows``. The files of other dates are not touched."""
         self.publish_partitions(self.stage(table, rows, partition_by), dates, **notes)
 
-    def publish_partitions(self, staged: TableVersion, dates: Iterable[date | None], **notes) -> None:
+    def publish_partitions(self, staged: TableVersion, dates: Iterable[PartitionDate], **notes) -> None:
         """Publish staged rows in place of the partitions of ``dates``, and in addition to all others."""
-        previous = self.current(staged.table)
-        replaced = {f"{staged.partition_by}={day or _NULL_PARTITION}" for day in dates}
-        keep = [name for name in previous.folders if name.split("/")[1] not in replaced] if previous else []
+        previous, replaced = self.current(staged.table), set(dates)
+        keep = [folder for folder, day in previous.folder_dates.items() if day not in replaced] if previous else []
         self.publish(staged, keep, **notes)
 
     def clear(self, table: str, columns: StructType, **notes) -> TableVersion:

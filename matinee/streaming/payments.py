@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.functions.times import MICROS_PER_SECOND, parse_time, time_cell, utc_week
-from matinee.operators.frames import is_one_of, summarize, union_all
-from matinee.operators.merge import accumulate, append_unseen, distinct_dates
+from matinee.operators.frames import summarize, union_all
+from matinee.operators.merge import accumulate, append_unseen, distinct_dates, is_one_of
 from matinee.plans.rulebook import ingest_rules
 from matinee.sources.extracts import stream_extract
 from matinee.sources.feeds import BOOKINGS, PAYMENTS
@@ -78,9 +76,9 @@ def track_payment_matches(bookings: DataFrame, payments: DataFrame, warehouse: W
         earliest = f"timestamp_seconds(unix_seconds(instant) - {PAYMENT_DEADLINE_SECONDS})"
         weeks = distinct_dates(batch.selectExpr(f"explode(array(instant, {earliest})) AS edge"), utc_week("edge"))
         log = warehouse.read(log_table)
-        booked = log.where("payment_id IS NULL").where(is_one_of("week", weeks))
-        following = [week + timedelta(weeks=1) for week in weeks if date.max - week >= timedelta(weeks=1)]
-        paid = log.where("payment_id IS NOT NULL").where(is_one_of("week", weeks + following))
+        is_affected, follows_affected = is_one_of("week", weeks), is_one_of("date_sub(week, 7)", weeks)
+        booked = log.where("payment_id IS NULL").where(is_affected)
+        paid = log.where("payment_id IS NOT NULL").where(is_affected | follows_affected)
         matches = match_payments(
             booked.selectExpr("booking_id", "instant AS booked_at"),
             paid.selectExpr("booking_id", "payment_id", "instant AS payment_ts"),

@@ -75,6 +75,14 @@ def test_upsert_inserts_moves_and_deletes_and_spares_other_dates(spark, warehous
     assert files_of(warehouse, FRIDAY) == untouched != []
 
 
+def test_placeholder_dates_at_the_ends_of_the_calendar_are_partitions_like_any_other(spark, warehouse):
+    days = ["0000-12-25", "0001-01-01", "1582-10-10", "9999-12-31", "+10000-01-01"]
+    ones = frame(spark, "key string", zip(days)).selectExpr("key", "date(key) AS day", "1L AS n")
+    for _ in range(2):
+        accumulate(warehouse, "t", ones, ["key"], "day")
+    assert by_key(warehouse.read("t").selectExpr("string(day) AS day", "n"), "day", "n") == dict.fromkeys(days, 2)
+
+
 def test_append_unseen_skips_copies_with_nulls(spark, warehouse):
     append_unseen(warehouse, "t", frame(spark, SCHEMA, [("a", MONDAY, None), ("b", None, 1)] * 2), "day")
     append_unseen(warehouse, "t", frame(spark, SCHEMA, [("a", MONDAY, None), ("b", None, 1), ("c", None, 1)]), "day")
@@ -85,7 +93,7 @@ def test_compaction_merges_only_scattered_partitions_and_keeps_rows_and_notes(sp
     for number, day in enumerate([None, None, MONDAY, MONDAY, FRIDAY]):
         warehouse.append("t", frame(spark, SCHEMA, [(f"k{number}", day, number)]), "day", batch_id=number)
     rows, untouched = contents(warehouse), files_of(warehouse, FRIDAY)
-    assert compact(warehouse, "t", max_folders=1) == [None, MONDAY]
+    assert compact(warehouse, "t", max_folders=1) == [None, str(MONDAY)]
     assert (contents(warehouse), warehouse.notes("t")) == (rows, {"batch_id": 4})
     assert (len(warehouse.read("t").inputFiles()), files_of(warehouse, FRIDAY)) == (3, untouched)
 
