@@ -23,6 +23,13 @@ from matinee.operators.frames import summarize, union_all
 
 REVENUE_KEYS = ["booking_date", "city", "state", "city_segment", "genre", "language", "booking_channel"]
 
+# The columns of the booking fact that any of the five tables reads.
+FACT_COLUMNS = f"""
+    {IS_LEAD} customer_id show_id booking_date booking_status booking_channel tickets_count gross_amount
+    discount_amount convenience_fee payment_id payment_ts payment_method gateway_name payment_status
+    transaction_amount gateway_latency_ms retry_count city state city_segment genre language
+    is_successful_booking effective_refund_amount realized_revenue""".split()
+
 
 def revenue_by_day(bookings: DataFrame) -> DataFrame:
     """Sales per booking date, city, genre, language and channel."""
@@ -69,7 +76,7 @@ def show_sales(shows: DataFrame, bookings: DataFrame) -> DataFrame:
     """Every show with ``booked_seats``, ``paid_bookings``, ``revenue_cents`` and ``refund_cents``, 0 if none.
 
     Bookings are summed per show before the join. That counts a show's capacity once, and leaves one row per
-    show on both sides however many bookings a show has.
+    show on both sides however many bookings a show has. The sums are then already partitioned for a merge join.
     """
     measures = {
         "booked_seats": tickets_sold(),
@@ -77,7 +84,8 @@ def show_sales(shows: DataFrame, bookings: DataFrame) -> DataFrame:
         "revenue_cents": sum_cents("realized_revenue"),
         "refund_cents": sum_cents("effective_refund_amount"),
     }
-    return shows.join(summarize(bookings, ["show_id"], **measures), "show_id", "left").fillna(0, list(measures))
+    sales = summarize(bookings, ["show_id"], **measures).hint("merge")
+    return shows.join(sales, "show_id", "left").fillna(0, list(measures))
 
 
 def occupancy_by_day(shows: DataFrame, bookings: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import partial
 
@@ -15,6 +15,7 @@ from matinee.session import run_together
 from matinee.sources.extracts import read_extract
 from matinee.sources.feeds import Feed
 from matinee.sources.landing import LandingZone
+from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import TableVersion, Warehouse
 
 
@@ -34,6 +35,7 @@ class Lakehouse:
         self.spark = spark
         self.delivered = delivered
         self._stored = stored
+        self._versions: dict[str, TableVersion | None] = {}
         self._read: dict[str, DataFrame] = {}
         self._unchecked: dict[str, DataFrame] = {}
 
@@ -66,16 +68,21 @@ class Lakehouse:
         return Lakehouse(self.spark, lambda feed: self[f"bronze_{feed.name}"].where(F.col("delivery_date") < day))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self.is_stored(name):
-            return self._read[name]
-        table = TABLES[name]
-        return table.stored_columns(table.rules.enforce(self.unchecked(name)))
+        if not self.is_stored(name):
+            table = TABLES[name]
+            return table.stored_columns(table.rules.enforce(self.unchecked(name)))
+        if name not in self._read:
+            self._read[name] = self._stored.rows(self._version(name))
+        return self._read[name]
 
     def is_stored(self, name: str) -> bool:
-        """Whether a table is read instead of derived. The version that is seen first stays in use."""
-        if name not in self._read and self._stored and (version := self._stored.current(name)):
-            self._read[name] = self._stored.rows(version)
-        return name in self._read
+        """Whether a table is read instead of derived."""
+        return name in self._read or self._version(name) is not None
+
+    def compute_once(self, name: str, columns: Sequence[str]) -> None:
+        """Unless a table is stored, derive just ``columns`` of it now, so that several readers share the work."""
+        if not self.is_stored(name):
+            self._read[name] = materialize(self[name].select(*columns), name)
 
     def unchecked(self, name: str) -> DataFrame:
         """The rows that a table would have without its own rules."""
@@ -103,7 +110,8 @@ class Lakehouse:
 
     def is_up_to_date(self, name: str) -> bool:
         """Whether a table is stored, and was built from the current versions of its inputs."""
-        return bool(self._stored) and self._stored.notes(name).get("built_from") == self._input_versions(name)
+        version = self._version(name)
+        return version is not None and version.notes.get("built_from") == self._input_versions(name)
 
     def publish(self, warehouse: Warehouse, names: Iterable[str]) -> None:
         """Build silver and gold tables, each after its inputs, and store them with their rule counts.
@@ -118,14 +126,19 @@ class Lakehouse:
             for table, (staged, counts) in zip(tables, written, strict=True):
                 notes = {"rule_counts": counts, "built_from": self._input_versions(table.name)}
                 version = warehouse.publish(staged, **notes, **table.metadata(self.spark))
-                self._read[table.name] = warehouse.rows(version)
+                self._versions[table.name], self._read[table.name] = version, warehouse.rows(version)
 
     def _as_input(self, name: str) -> DataFrame:
         return self.payment_attempts() if name == "silver_payments" else self[name]
 
+    def _version(self, name: str) -> TableVersion | None:
+        """A table's stored version. The one that is seen first stays in use, whatever other jobs publish."""
+        if name not in self._versions:
+            self._versions.setdefault(name, self._stored.current(name) if self._stored else None)
+        return self._versions[name]
+
     def _input_versions(self, name: str) -> dict[str, int]:
-        inputs = TABLES[name].inputs if self._stored else ()
-        return {source: self._stored.current_number(source) for source in inputs}
+        return {version.table: version.number for version in map(self._version, TABLES[name].inputs) if version}
 
     def _write(self, warehouse: Warehouse, table: Table) -> tuple[TableVersion, dict[str, int]]:
         rows, counts = table.rules.enforce_and_count(self.unchecked(table.name))

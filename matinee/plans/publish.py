@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matinee.plans.gold import FACT_COLUMNS
 from matinee.plans.lakehouse import Lakehouse
+from matinee.plans.silver import SHOW_COLUMNS
 from matinee.plans.tables import GOLD, TABLES
 from matinee.sources.warehouse import Warehouse
 
@@ -21,10 +23,11 @@ def publish_table(spark: SparkSession, name: str, data_dir: str, output_dir: str
 
 
 def publish_gold(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> Lakehouse:
-    """Open ``data_dir`` with the gold tables and their two inputs stored, publishing those that are not."""
+    """Open ``data_dir`` with all gold tables stored, publishing those that are not to ``warehouse``."""
     lakehouse = Lakehouse.open(spark, data_dir)
-    names = ["silver_shows", "silver_bookings", *(table.name for table in GOLD)]
-    lakehouse.publish(warehouse, [name for name in names if not lakehouse.is_stored(name)])
+    lakehouse.compute_once("silver_shows", SHOW_COLUMNS)
+    lakehouse.compute_once("silver_bookings", FACT_COLUMNS)
+    lakehouse.publish(warehouse, [table.name for table in GOLD if not lakehouse.is_stored(table.name)])
     return lakehouse
 
 

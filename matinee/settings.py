@@ -34,12 +34,12 @@ def batch_bytes(spark: SparkSession) -> int:
 
 def hot_key_rows(spark: SparkSession) -> int:
     """Number of rows from which a single key is spread over several tasks."""
-    return int(spark.conf.get("spark.matinee.hotKeyRows", "100000"))
+    return int(spark.conf.get("spark.matinee.hotKeyRows", "10000"))
 
 
 def small_input_bytes(spark: SparkSession) -> int:
     """Size up to which a table's files are not searched for hot keys: one task could take them all."""
-    return int(spark.conf.get("spark.matinee.smallInputBytes", str(16 * 2**20)))
+    return int(spark.conf.get("spark.matinee.smallInputBytes", str(8 * 2**20)))
 
 
 def _home(spark: SparkSession) -> str:

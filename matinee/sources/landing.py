@@ -58,7 +58,7 @@ class LandingZone:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
-        self._own_feeds: set[str] = set()
+        self._written: dict[str, tuple[int, int]] = {}
 
     def folder(self, feed: Feed) -> str:
         """Where a feed's files land."""
@@ -70,19 +70,15 @@ class LandingZone:
 
     def deliver(self, feed: Feed, records: DataFrame) -> None:
         """Add records to a feed's folder as new files."""
-        if not self.has_folder(feed):
-            self._own_feeds.add(feed.name)
-        landing_writer(records).mode("append").save(self.folder(feed))
+        self._write(feed, records, "append")
 
     def export(self, feed: Feed, records: DataFrame) -> None:
         """Make ``records`` the whole content of a feed's folder, replacing this object's earlier files.
 
-        A folder that this object did not create may hold the only copy of a feed, and is refused. Its owner
-        can replace it with ``landing_writer(records).mode("overwrite").save(folder)``.
+        Files from elsewhere may be the only copy of a feed, so a folder that this object did not create, or that
+        has changed since, is refused. Its owner can replace it with ``landing_writer(records).mode("overwrite")``.
         """
-        mode = "overwrite" if feed.name in self._own_feeds else "errorifexists"
-        landing_writer(records).mode(mode).save(self.folder(feed))
-        self._own_feeds.add(feed.name)
+        self._write(feed, records, "overwrite" if self._is_own(feed) else "errorifexists")
 
     def read_export(self, feed: Feed) -> DataFrame:
         """An exported feed read back with its declared schema. Any line that does not fit is an error."""
@@ -116,6 +112,15 @@ class LandingZone:
         """The records of ``read_records`` as a stream that takes each file once."""
         return _declared_records(self.stream_lines(feed, files_per_batch), feed)
 
+    def _write(self, feed: Feed, records: DataFrame, mode: str) -> None:
+        stays_own = self._is_own(feed) or not self.has_folder(feed)
+        landing_writer(records).mode(mode).save(self.folder(feed))
+        if stays_own:
+            self._written[feed.name] = self._files.size(self.folder(feed))
+
+    def _is_own(self, feed: Feed) -> bool:
+        return feed.name in self._written and self._written[feed.name] == self._files.size(self.folder(feed))
+
 
 def export_extracts(landing: LandingZone, data_dir: str, append: bool = False) -> None:
     """Publish the extracts in ``data_dir`` as the six landing folders, or ``append`` them as further files."""

@@ -66,7 +66,10 @@ def test_a_second_export_replaces_the_first(spark, landing):
     assert (totals["theater_id"], totals["city"], totals["is_active"]) == ((2, 1, 3), (2, 2, 2), (2, 2, None))
 
 
-def test_an_export_does_not_remove_files_that_others_delivered(spark, landing):
+@pytest.mark.parametrize("exported_before", [False, True])
+def test_an_export_does_not_remove_files_that_others_delivered(spark, landing, exported_before):
+    if exported_before:
+        landing.export(THEATERS, feed_frame(spark, THEATERS, [theater()]))
     theirs = land(landing, THEATERS, theater())
     with pytest.raises(AnalysisException, match="already exists"):
         landing.export(THEATERS, feed_frame(spark, THEATERS, []))

@@ -10,10 +10,13 @@ from matinee.plans.lakehouse import Lakehouse
 from matinee.plans.tables import GOLD
 
 
-@pytest.fixture(scope="module")
-def lakehouse(spark, sample_dir) -> Lakehouse:
+@pytest.fixture(scope="module", params=["plain", "salted"])
+def lakehouse(request, spark, sample_dir) -> Lakehouse:
     """The sample tables in a session that finds every table too large to broadcast."""
     session = spark.newSession()
+    if request.param == "salted":
+        session.conf.set("spark.matinee.smallInputBytes", "0")
+        session.conf.set("spark.matinee.hotKeyRows", "500")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
     return Lakehouse.open(session, sample_dir)

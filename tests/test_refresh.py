@@ -6,11 +6,13 @@ import pytest
 
 from matinee.history.change_feed import publish_all_changes
 from matinee.plans.catalog import list_tables, register_tables
+from matinee.plans.lakehouse import Lakehouse
 from matinee.plans.refresh import REFRESH_RUNS, refresh, table_totals
 from matinee.plans.tables import GOLD, TABLES
 from matinee.quality.rule_metrics import RULE_METRICS
 from matinee.sources.feeds import BOOKINGS, CUSTOMERS, PAYMENTS
 from matinee.sources.warehouse import Warehouse
+from matinee.streaming.ingest import ingest
 from tests.builders import booking, customer, land, land_feeds, payment
 from tests.comparing import by_key, records
 
@@ -88,6 +90,20 @@ def test_a_failed_refresh_keeps_all_gold_tables_and_resumes_where_it_stopped(spa
     assert [run["status"] for run in runs] == ["succeeded", "failed", "succeeded"]
 
 
+def test_a_batch_that_arrives_during_a_build_leaves_the_table_out_of_date(landing, warehouse):
+    def deliver(payment_id: str) -> None:
+        land(landing, PAYMENTS, payment(payment_id))
+        ingest(landing, warehouse, [PAYMENTS])
+
+    deliver("read")
+    building = Lakehouse.published(warehouse)
+    building.unchecked("silver_payments")
+    deliver("missed")
+    building.publish(warehouse, ["silver_payments"])
+    assert warehouse.read("silver_payments").count() == 1
+    assert not Lakehouse.published(warehouse).is_up_to_date("silver_payments")
+
+
 def test_change_feeds_and_the_catalog_follow_the_refreshes(spark, landing, warehouse):
     land_feeds(landing, payments=[])
     refresh(landing, warehouse)
