@@ -51,6 +51,10 @@ _FROM_CUSTOMER = ["loyalty_tier", "age_band"]
 _OUTCOME = ["is_successful_booking", "effective_refund_amount", "realized_revenue", "occupancy_pct_per_booking"]
 BOOKING_COLUMNS = [*_FROM_BOOKING, *_FROM_PAYMENT, *_FROM_SHOW, *_FROM_CUSTOMER, *_OUTCOME, "updated_at"]
 
+# Stored with the fact to spare later jobs a shuffle. The booking's own copy of its movie's id is unreliable.
+SHOW_MOVIE_ID = "_show_movie_id"
+INTERNAL_BOOKING_COLUMNS = (sales.IS_LEAD, SHOW_MOVIE_ID)
+
 
 def conform_theaters(bronze_theaters: DataFrame) -> DataFrame:
     """Theaters with their seats per screen and their kind of market."""
@@ -139,14 +143,15 @@ def conform_bookings(
     [hot_bookings] = find_hot_keys(bronze_payments, "booking_id")
     attempts = payments.select("booking_id", *_FROM_PAYMENT)
     buyers = customers.select("customer_id", *_FROM_CUSTOMER)
-    screenings = shows.withColumnsRenamed({"available_seats": "show_capacity", "title": "movie_title"})
+    renamed = {"available_seats": "show_capacity", "title": "movie_title", "movie_id": SHOW_MOVIE_ID}
+    screenings = shows.withColumnsRenamed(renamed).select("show_id", *_FROM_SHOW, SHOW_MOVIE_ID)
 
     fact = current_records(bronze_bookings, fields_through(BOOKINGS, "coupon_code"))
     successes_first = ["payment_status IS DISTINCT FROM 'SUCCESS'", "payment_id"]
     fact = join_details(fact, attempts, "booking_id", hot_bookings, successes_first, sales.IS_LEAD)
     fact = fact.withColumn("row_hash", F.xxhash64("booking_id", "payment_id"))
     fact = join_lookup(fact, buyers, "customer_id", "left", hot_customers, "row_hash")
-    fact = join_lookup(fact, screenings.select("show_id", *_FROM_SHOW), "show_id", "inner", hot_shows, "row_hash")
+    fact = join_lookup(fact, screenings, "show_id", "inner", hot_shows, "row_hash")
     derived = {
         "booking_date": utc_date("booked_at"),
         "is_successful_booking": sales.flag("booking_status = 'CONFIRMED' AND payment_status = 'SUCCESS'"),
@@ -154,7 +159,7 @@ def conform_bookings(
         "realized_revenue": sales.realized_revenue(),
         "occupancy_pct_per_booking": rounded_percentage("tickets_count", "show_capacity"),
     }
-    return _arrange(fact.withColumns(derived), [*BOOKING_COLUMNS, sales.IS_LEAD])
+    return _arrange(fact.withColumns(derived), [*BOOKING_COLUMNS, *INTERNAL_BOOKING_COLUMNS])
 
 
 def _arrange(rows: DataFrame, columns: list[str]) -> DataFrame:

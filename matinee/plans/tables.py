@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee import settings
-from matinee.functions.sales import IS_LEAD
 from matinee.operators.rules import Rules
 from matinee.plans import gold, silver
 from matinee.plans.rulebook import GOLD_RULES, SILVER_RULES, ingest_rules
@@ -101,7 +100,7 @@ _BOOKING_FACT = Table(
     silver.conform_bookings,
     inputs=("bronze_bookings", "silver_payments", "silver_shows", "silver_customers", "bronze_payments"),
     key=("booking_id", "payment_id"),
-    internal=(IS_LEAD,),
+    internal=silver.INTERNAL_BOOKING_COLUMNS,
 )
 SILVER = (*_CATALOGS, *_BOOKING_CONTEXT, _BOOKING_FACT)
 

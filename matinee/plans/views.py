@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matinee.functions.sales import IS_LEAD, IS_PAID
-from matinee.operators.skew import join_lookup
 from matinee.plans.lakehouse import Lakehouse
-from matinee.plans.silver import conform_bookings
+from matinee.plans.silver import SHOW_MOVIE_ID, conform_bookings
 from matinee.plans.tables import TABLES
 
 
@@ -26,7 +25,5 @@ def valid_bookings(lakehouse: Lakehouse) -> DataFrame:
 
 
 def visits(lakehouse: Lakehouse) -> DataFrame:
-    """One row per paid booking, with its show's ``movie_id``; the booking's own copy is unreliable."""
-    paid = lakehouse["silver_bookings"].where(IS_PAID).drop("movie_id")
-    movies = lakehouse["silver_shows"].select("show_id", "movie_id")
-    return join_lookup(paid, movies, "show_id", "inner", lakehouse.hot_keys("bronze_bookings", "show_id"), "booking_id")
+    """One row per paid booking, with its show's ``movie_id`` in place of the booking's own copy."""
+    return lakehouse["silver_bookings"].where(IS_PAID).drop("movie_id").withColumnRenamed(SHOW_MOVIE_ID, "movie_id")

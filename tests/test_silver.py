@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
+from matinee.plans.silver import SHOW_MOVIE_ID
 from tests.builders import booking, customer, lakehouse_of, movie, payment, show, theater
 from tests.comparing import by_key, records
 
@@ -165,3 +166,4 @@ def test_a_booking_keeps_its_own_ids_and_takes_descriptions_from_its_show(spark)
     [row] = records(lakehouse_of(spark, bookings=[astray])["silver_bookings"])
     assert (row["theater_id"], row["movie_id"], row["updated_at"]) == ("T9", "M9", datetime(2025, 1, 15))
     assert (row["theater_name"], row["movie_title"], row["show_capacity"]) == ("Lantern", "Paper Kites", 100)
+    assert row[SHOW_MOVIE_ID] == "M1"
