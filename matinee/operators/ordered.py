@@ -7,6 +7,7 @@ one value per slice that sums up the group's other slices. All other groups take
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matinee.functions.columns import as_column
 from matinee.operators.frames import join_null_safe, union_all
-from matinee.operators.skew import HotKeys
+from matinee.operators.skew import PIECES, HotKeys
 from matinee.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -112,11 +113,12 @@ class OrderedGroups:
         group = [*keys, *within]
         if not hot:
             return cls(group, order, rows)
-        rows, is_hot = materialize(rows, "groups"), hot.contains(keys)
-        ranges = rows.where(is_hot).repartitionByRange(sum(hot.pieces_by_hash.values()), *group, *order)
+        rows, is_hot = materialize(hot.with_pieces(rows, keys), "groups"), F.col(PIECES) > 1
+        slices = math.ceil(hot.total_rows / hot.rows_per_piece)
+        ranges = rows.where(is_hot).drop(PIECES).repartitionByRange(slices, *group, *order)
         # The ranges differ from one evaluation to the next, so the slice numbers are stored.
         sliced = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()), "slices")
-        return cls(group, order, rows.where(~is_hot), sliced)
+        return cls(group, order, rows.where(~is_hot).drop(PIECES), sliced)
 
     def with_columns(self, **functions: WindowFunction) -> OrderedGroups:
         """Add a column for each window function. A later call may use the columns of an earlier one."""
@@ -140,7 +142,7 @@ class OrderedGroups:
             *slice_keys, *(fn.across(F.col(name), slices).alias(f"_across_{name}") for name, fn in functions.items())
         )
         finished = {name: fn.combine(fn.within(in_slice), F.col(f"_across_{name}")) for name, fn in functions.items()}
-        # One row per slice, plus one for each hot key that shares a slice: bounded by the limits of HotKeys.
+        # One row per slice, plus one for each hot key that shares a slice: at most twice MAX_PIECES.
         joined = join_null_safe(self.sliced, F.broadcast(carried), slice_keys)
         return joined.withColumns(finished).drop(*(f"_across_{name}" for name in functions))
 

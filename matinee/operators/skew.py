@@ -1,98 +1,99 @@
 """Finding keys that hold a large share of a table, and joins that spread such keys over many tasks.
 
 Hot keys only decide how rows are laid out. A join returns the same rows whichever keys are called hot, so
-the keys may be looked for in any table that is cheap to scan and has a similar distribution.
+the keys may be looked for in any table that is cheap to scan and has a similar distribution. Every key is
+counted exactly, at any table size, and the counts stay in Spark.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matinee import settings
-from matinee.operators.frames import summarize
+from matinee.functions.columns import quoted
+from matinee.operators.frames import summarize, sums, union_all
+from matinee.sources.scratch import materialize
 
-# Limits on what is collected and replicated. Keys beyond them are still joined in full, the ordinary way.
-MAX_HOT_KEYS = 256
-MAX_PIECES = 32_768
+# Pieces grow once there would be more than this. Only a key larger than a piece is cut, so this is also the most
+# keys that can be cut, which bounds what is broadcast without leaving any large key whole.
+MAX_PIECES = 2**18
+PIECES = "_pieces"
 
-_SKETCH_ITEMS = 8_192
-_SKETCH_MERGE_TASKS = 64
 _SALT = "_salt"
 _HASH = "_key_hash"
 
 
-def frequent_values(rows: DataFrame, expressions: Mapping[str, str], top: int) -> DataFrame:
-    """The most frequent values of several SQL expressions, from one pass with bounded memory.
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys that are too large for one task.
 
-    Unless ``rows`` is empty, returns one row with ``total_rows`` and, under each name in ``expressions``, an array
-    of the ``top`` values as (item, count). A count is too high by less than 0.05% of all rows. The sketches of the
-    input partitions are merged in two steps, so that no task has to read all of them.
+    Attributes:
+        counts: Each one's ``xxhash64`` as ``key_hash``, and its ``key_rows``.
+        total_rows: The rows of all of them.
     """
-    sketched = [f"approx_top_k_accumulate({sql}, {_SKETCH_ITEMS}) AS {name}" for name, sql in expressions.items()]
-    merged = [
-        f"approx_top_k_estimate(approx_top_k_combine({name}, {_SKETCH_ITEMS}), {top}) AS {name}"
-        for name in expressions
-    ]
-    return (
-        rows.withColumn("_merge_task", F.spark_partition_id() % _SKETCH_MERGE_TASKS)
-        .groupBy("_merge_task")
-        .agg(F.count("*").alias("total_rows"), *map(F.expr, sketched))
-        # Without a group, an empty partition yields a sketch of no type, which Spark fails to serialize.
-        .groupBy(F.lit(True).alias("_all"))
-        .agg(F.sum("total_rows").alias("total_rows"), *map(F.expr, merged))
-        .drop("_all")
-    )
-
 
-@dataclass(frozen=True)
-class HotKeys:
-    """Estimated rows of the keys that are too large for one task, by the key's ``xxhash64``."""
+    counts: DataFrame | None = None
+    total_rows: int = 0
 
-    rows_by_hash: Mapping[int, int] = field(default_factory=dict)
-    rows_per_piece: int = 1
+    @classmethod
+    def labelled(cls, label: str, counts: DataFrame, totals: Mapping[str, int]) -> HotKeys:
+        """The keys of one label, from the stored results of ``count_hot_keys``."""
+        return cls(counts.where(F.col("label") == label).drop("label"), totals[label])
 
     def __bool__(self) -> bool:
-        return bool(self.rows_by_hash)
+        return self.total_rows > 0
 
     def __or__(self, other: HotKeys) -> HotKeys:
-        rows = {key: count + other.rows_by_hash.get(key, 0) for key, count in self.rows_by_hash.items()}
-        return HotKeys({**other.rows_by_hash, **rows}, max(self.rows_per_piece, other.rows_per_piece))
+        if not (self and other):
+            return self or other
+        counts = summarize(union_all([self.counts, other.counts]), ["key_hash"], **sums("key_rows"))
+        return HotKeys(counts, self.total_rows + other.total_rows)
 
     @property
-    def pieces_by_hash(self) -> dict[int, int]:
-        """Into how many pieces each key is cut. Pieces grow once there would be more than ``MAX_PIECES``."""
-        size = max(self.rows_per_piece, sum(self.rows_by_hash.values()) / MAX_PIECES)
-        return {key: math.ceil(count / size) for key, count in self.rows_by_hash.items()}
+    def rows_per_piece(self) -> int:
+        """The most rows of one key that a task gets."""
+        return max(settings.hot_key_rows(self.counts.sparkSession), math.ceil(self.total_rows / MAX_PIECES))
 
-    def contains(self, keys: Sequence[str]) -> Column:
-        """Whether a row belongs to a hot key."""
-        return F.expr(f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in self.rows_by_hash)})")
+    def with_pieces(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``PIECES``: into how many pieces a row's key is cut, which is 1 for an ordinary key."""
+        size = self.rows_per_piece
+        cut = self.counts.where(f"key_rows > {size}").withColumnRenamed("key_hash", _HASH)
+        # Grouping tells the optimizer that the join adds no rows, so that it can drop the join if nothing needs it.
+        pieces = summarize(cut.coalesce(1), [_HASH], **{PIECES: f"int(ceil(max(key_rows) / {size}))"})
+        joined = rows.join(F.broadcast(pieces), _key_hash(keys) == F.col(_HASH), "left")
+        return joined.drop(_HASH).withColumn(PIECES, F.coalesce(PIECES, F.lit(1)))
 
-    def pieces(self, keys: Sequence[str]) -> Column:
-        """Into how many pieces a row's key is cut; 1 for an ordinary key."""
-        entries = ", ".join(f"{key}L, {pieces}" for key, pieces in self.pieces_by_hash.items())
-        return F.when(self.contains(keys), F.expr(f"map({entries})[{_key_hash(keys)}]")).otherwise(1)
 
+def count_hot_keys(keys: Mapping[str, DataFrame]) -> tuple[DataFrame, Observation]:
+    """Count several labelled keys, each given as a frame of its columns, in one job.
 
-def find_hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> list[HotKeys]:
-    """The hot values of each key, which is a column or a list of columns, from one scan of those columns.
-
-    Tables so small that one task could take them whole are not scanned at all.
+    Returns:
+        The hot values as ``label``, ``key_hash`` and ``key_rows``, and each label's total rows once those are written.
     """
-    spark = rows.sparkSession
-    if _estimated_bytes(rows) <= settings.small_input_bytes(spark):
-        return [HotKeys() for _ in keys]
-    threshold = settings.hot_key_rows(spark)
-    hashes = {f"key_{i}": _key_hash([key] if isinstance(key, str) else key) for i, key in enumerate(keys)}
-    found = frequent_values(rows, hashes, MAX_HOT_KEYS).first() or dict.fromkeys(hashes, ())
-    return [
-        HotKeys({item: count for item, count in found[name] if count > threshold}, threshold) for name in hashes
+    hashed = [
+        rows.select(F.lit(label).alias("label"), _key_hash(rows.columns).alias("key_hash"))
+        for label, rows in keys.items()
     ]
+    return _hot_only(summarize(union_all(hashed), ["label", "key_hash"], key_rows="count(1)"), list(keys))
+
+
+def find_hot_keys(rows: DataFrame, *keys: str | Sequence[str]) -> list[HotKeys]:
+    """The hot values of each key, which is a column or a list of columns. Only those columns are read."""
+    counts, totals = count_hot_keys({f"key_{i}": rows.select(key) for i, key in enumerate(map(_as_list, keys))})
+    stored = materialize(counts, "hot-keys")
+    return [HotKeys.labelled(f"key_{i}", stored, totals.get) for i in range(len(keys))]
+
+
+def hot_among(counted: DataFrame, key: str, count: str) -> HotKeys:
+    """The hot values of a key that has been counted already: ``counted`` has each value once, with its ``count``."""
+    hashed = counted.select(F.lit("key").alias("label"), _key_hash([key]).alias("key_hash"), F.col(count))
+    counts, totals = _hot_only(hashed.withColumnRenamed(count, "key_rows"), ["key"])
+    return HotKeys.labelled("key", materialize(counts, "hot-keys"), totals.get)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: HotKeys, spread_by: str) -> DataFrame:
@@ -103,8 +104,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: Ho
     """
     keys = [key]
     if hot:
-        facts = facts.withColumn(_SALT, _salt(key, hot, spread_by))
-        lookup = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), hot.pieces([key]) - 1)))
+        facts = _with_salt(facts, key, hot, spread_by)
+        each_piece = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
+        lookup = hot.with_pieces(lookup, [key]).withColumn(_SALT, each_piece).drop(PIECES)
         keys.append(_SALT)
     if how == "left":
         # Knowing that the keys are unique, the optimizer drops the whole join if no lookup column is used.
@@ -113,7 +115,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: Ho
         # key gives the lookup that shuffle.
         hashed = {_HASH: F.hash(key)}
         facts, lookup, keys = facts.withColumns(hashed), lookup.withColumns(hashed), [_HASH, *keys]
-    return facts.join(lookup, keys, how).drop(_SALT, _HASH)
+    return facts.join(lookup, keys, how).drop(_SALT, _HASH, PIECES)
 
 
 def join_details(
@@ -130,30 +132,37 @@ def join_details(
     keys, ordering = [key], ", ".join(order)
     in_first_piece = F.lit(True)
     if hot:
-        details = details.withColumn(_SALT, _salt(key, hot, ordering))
-        pieces = summarize(details.where(hot.contains([key])), [key, _SALT], _lowest=f"min(struct({ordering}))")
-        # At most MAX_PIECES + MAX_HOT_KEYS rows.
+        details = _with_salt(details, key, hot, ordering)
+        pieces = summarize(details.where(f"{PIECES} > 1"), [key, _SALT], _lowest=f"min(struct({ordering}))")
+        # One row per piece, so at most twice MAX_PIECES.
         pieces = F.broadcast(pieces.select(key, _SALT, _is_first([key], "_lowest").alias("_first_piece")))
         parents = parents.join(pieces, key, "left").fillna({_SALT: 0})
         keys, in_first_piece = [key, _SALT], F.expr("_first_piece IS NOT FALSE")
     # The window leaves the details partitioned and sorted just as a merge join needs them.
     joined = parents.join(details.withColumn(marker, _is_first(keys, ordering)).hint("merge"), keys, "left")
-    return joined.withColumn(marker, F.expr(f"{marker} IS NOT FALSE") & in_first_piece).drop(_SALT, "_first_piece")
+    marked = joined.withColumn(marker, F.expr(f"{marker} IS NOT FALSE") & in_first_piece)
+    return marked.drop(_SALT, PIECES, "_first_piece")
 
 
 def _is_first(keys: Sequence[str], ordering: str) -> Column:
     return F.expr(f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {ordering}) = 1")
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which for a scan is the size of its files. Runs no Spark job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def _as_list(key: str | Sequence[str]) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _hot_only(counts: DataFrame, labels: Sequence[str]) -> tuple[DataFrame, Observation]:
+    totals = Observation()
+    measures = [F.expr(f"ifnull(sum(if(label = '{label}', key_rows, 0)), 0)").alias(label) for label in labels]
+    hot = counts.where(F.col("key_rows") > settings.hot_key_rows(counts.sparkSession))
+    return hot.observe(totals, *measures), totals
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(quoted, keys))
 
 
-def _salt(key: str, hot: HotKeys, spread_by: str) -> Column:
-    """Derived from the row itself, so that a retried task deals its rows into the same pieces."""
-    return F.pmod(F.expr(f"xxhash64({spread_by})"), hot.pieces([key])).cast("int")
+def _with_salt(rows: DataFrame, key: str, hot: HotKeys, spread_by: str) -> DataFrame:
+    """The salt derives from the row itself, so that a retried task deals its rows into the same pieces."""
+    return hot.with_pieces(rows, [key]).withColumn(_SALT, F.expr(f"int(pmod(xxhash64({spread_by}), {PIECES}))"))

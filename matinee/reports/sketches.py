@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matinee.functions.sales import IS_SOLD
 from matinee.functions.times import month_start, week_start
 from matinee.operators.frames import summarize
-from matinee.operators.skew import frequent_values
+from matinee.operators.frequent import frequent_values
 from matinee.plans.lakehouse import Lakehouse
 from matinee.sources.warehouse import Warehouse
 

@@ -37,10 +37,5 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.matinee.hotKeyRows", "10000"))
 
 
-def small_input_bytes(spark: SparkSession) -> int:
-    """Size up to which a table's files are not searched for hot keys: one task could take them all."""
-    return int(spark.conf.get("spark.matinee.smallInputBytes", str(8 * 2**20)))
-
-
 def _home(spark: SparkSession) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/matinee"

@@ -40,7 +40,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 def salting_spark(spark) -> SparkSession:
     """A session in which a key is hot from 25 rows on, so that small tables take the paths for skewed ones."""
     session = spark.newSession()
-    session.conf.set("spark.matinee.smallInputBytes", "0")
     session.conf.set("spark.matinee.hotKeyRows", "25")
     return session
 

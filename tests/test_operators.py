@@ -11,12 +11,12 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from matinee.operators import ordered
+from matinee.operators import ordered, skew
 from matinee.operators.components import connected_components
 from matinee.operators.cooccurrence import shared_members
 from matinee.operators.intervals import overlapping_pairs
 from matinee.operators.rules import Rules
-from matinee.operators.skew import HotKeys, find_hot_keys, join_details, join_lookup
+from matinee.operators.skew import PIECES, HotKeys, find_hot_keys, join_details, join_lookup
 from matinee.operators.versions import latest_by_key, row_changes
 from tests.builders import frame
 from tests.comparing import assert_same_rows, by_key
@@ -88,10 +88,23 @@ def test_row_changes_match_null_keys_and_null_values(spark):
 
 def test_hot_keys_are_cut_into_pieces_by_their_size(facts):
     [hot] = find_hot_keys(facts, "key")
-    pieces = by_key(facts.select("key", hot.pieces(["key"]).alias("pieces")).distinct(), "key", "pieces")
+    pieces = by_key(hot.with_pieces(facts.select("key").distinct(), ["key"]), "key", PIECES)
     assert {key: count for key, count in pieces.items() if count != 1} == {"hot": 12, None: 6}
 
 
+def test_every_one_of_ten_thousand_hot_keys_is_cut(salting_spark):
+    rows = salting_spark.range(600_000).withColumn("key", F.expr("id % 10000"))
+    [hot] = find_hot_keys(rows, "key")
+    assert by_key(hot.with_pieces(rows, ["key"]).groupBy(PIECES).count(), PIECES, "count") == {3: 600_000}
+
+
+def test_pieces_grow_instead_of_outnumbering_their_bound(facts, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_PIECES", 3)
+    [hot] = find_hot_keys(facts, "key")
+    pieces = by_key(hot.with_pieces(facts.select("key").distinct(), ["key"]), "key", PIECES)
+    assert hot.rows_per_piece == 150 and {key: count for key, count in pieces.items() if count != 1} == {"hot": 2}
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_a_plain_join(facts, lookup, how):
     [hot] = find_hot_keys(facts, "key")
@@ -111,7 +124,6 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.matinee.smallInputBytes", "0")
     session.conf.set("spark.matinee.hotKeyRows", "100")
     many, one = session.range(20_000).withColumn("key", F.expr("id DIV 20000")), session.range(1).toDF("key")
     [hot] = find_hot_keys(many, "key")

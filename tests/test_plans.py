@@ -15,7 +15,6 @@ def lakehouse(request, spark, sample_dir) -> Lakehouse:
     """The sample tables in a session that finds every table too large to broadcast."""
     session = spark.newSession()
     if request.param == "salted":
-        session.conf.set("spark.matinee.smallInputBytes", "0")
         session.conf.set("spark.matinee.hotKeyRows", "500")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
@@ -32,8 +31,10 @@ def plan_of(lakehouse, capsys):
 
 
 @pytest.mark.parametrize("table", [table.name for table in GOLD])
-def test_gold_needs_no_python_no_forced_broadcast_and_no_product(plan_of, table):
-    assert re.findall("Python|Pandas|Broadcast|Cartesian|Expand", plan_of(table)) == []
+def test_gold_needs_no_python_no_product_and_broadcasts_only_the_pieces_of_hot_keys(plan_of, table):
+    plan = plan_of(table)
+    assert re.findall("Python|Pandas|NestedLoop|Cartesian|Expand", plan) == []
+    assert all("[_key_hash#" in join for join in re.findall("BroadcastHashJoin.*", plan))
 
 
 def test_versions_are_thinned_out_before_their_shuffle(plan_of):
