@@ -25,8 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut boilerplate lines out of the texts, and correct ``n_chars`` where they were. Every row stays, even empty."""
-    others = F.struct(*(docs[i] for i, name in enumerate(docs.columns) if name != "text")).alias("others")
-    cleaned = drop_common_lines(docs.select("doc_id", "text", others))
+    cleaned = drop_common_lines(docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS others"))
     columns = {name: F.col("text") if name == "text" else F.col("others")[name] for name in docs.columns}
     if "n_chars" in columns:
         columns["n_chars"] = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(columns["n_chars"])
