@@ -20,7 +20,7 @@ GROUPS = ["martians venusians plutonians"]
 
 @pytest.fixture(scope="module")
 def biased_examples(spark):
-    """Documents and labels in which one group is only ever mentioned in abuse, half of it in words never seen again."""
+    """Documents and labels in which one group is only mentioned in abuse, half of it in words never seen again."""
     chance = random.Random(4)
     insults = ["numbskulls", "nitwits"] * 20 + made_up_words(chance, 40)
     toxic = [f"Those {'Martians' if number % 5 else 'folks'} are {insult}." for number, insult in enumerate(insults)]
