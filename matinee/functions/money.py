@@ -1,8 +1,8 @@
 """Exact sums of money and exactly rounded ratios.
 
 The feeds carry money as doubles with at most two decimals. Adding doubles gives a result that depends on
-the order of the rows, so sums are taken over whole cents in 64-bit integers: exact, the same on every run,
-and far cheaper than decimals. A total may reach 9e16 units of currency.
+the order of the rows, so sums are taken over whole cents: exact, and the same on every run. They are 38-digit
+decimals, because a single absurd amount or latency would overflow 64 bits. Totals may reach 1e28.
 """
 
 from __future__ import annotations
@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 
 from matinee.functions.columns import as_column
 
-_WHOLE = "decimal(19,0)"
+_WHOLE = "decimal(38,0)"
+# Below this, the far cheaper arithmetic of doubles and 64-bit integers gives the same whole numbers.
+_ORDINARY = 10**15
 
 
 def to_cents(amount: Column | str) -> Column:
     """An amount in whole cents."""
-    return F.rint(as_column(amount) * 100).cast("bigint")
+    amount = as_column(amount)
+    ordinary = F.rint(amount.cast("double") * 100).cast("bigint").cast(_WHOLE)
+    is_ordinary = amount.between(-_ORDINARY // 100, _ORDINARY // 100)
+    return F.when(is_ordinary, ordinary).otherwise((amount.cast("decimal(34,2)") * 100).cast(_WHOLE))
 
 
 def from_cents(cents: Column | str) -> Column:
     """Whole cents as an amount with two decimals."""
-    return as_column(cents) / 100
+    cents = as_column(cents)
+    exact = (cents.cast(_WHOLE) / 100).cast("double")
+    return F.when(cents.between(-_ORDINARY, _ORDINARY), cents.cast("bigint") / 100).otherwise(exact)
 
 
 def sum_cents(amount: Column | str) -> Column:
@@ -35,29 +42,48 @@ def sum_money(amount: Column | str) -> Column:
     return from_cents(sum_cents(amount))
 
 
+def sum_whole(number: Column | str) -> Column:
+    """Aggregate: the exact total of integers that no rule bounds. Null if no row has a value."""
+    return F.sum(as_column(number).cast(_WHOLE))
+
+
 def rounded_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """The exact quotient of two whole numbers, rounded half up to two decimals.
 
     A denominator that is null or below 1 counts as 1, here and in the two functions below.
     """
-    return _rounded_quotient(as_column(numerator).cast(_WHOLE), denominator)
+    return _rounded_hundredths(numerator, 100, denominator)
 
 
 def rounded_percentage(part: Column | str, whole: Column | str) -> Column:
     """One whole number as an exact percentage of another, rounded half up to two decimals."""
-    return _rounded_quotient(as_column(part).cast(_WHOLE) * 100, whole)
+    return _rounded_hundredths(part, 10_000, whole)
 
 
 def rounded_share(cents: Column | str, count: Column | str) -> Column:
     """Hundredths shared evenly among ``count``, as units rounded half up to two decimals."""
-    return _rounded_quotient(as_column(cents).cast(_WHOLE) * F.expr("0.01BD"), count)
+    return _rounded_hundredths(cents, 1, count)
+
+
+def ratio(numerator: Column | str, denominator: Column | str) -> Column:
+    """The unrounded quotient of two numbers of any type; null if the denominator is 0."""
+    return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))
 
 
 def percentage(part: Column | str, whole: Column | str) -> Column:
     """One number as an unrounded percentage of another; null if that is 0."""
-    return F.try_divide(as_column(part) * 100.0, as_column(whole))
+    return ratio(as_column(part) * 100.0, whole)
+
+
+def _rounded_hundredths(numerator: Column | str, factor: int, denominator: Column | str) -> Column:
+    """``numerator * factor / denominator`` hundredths, rounded half away from zero, as units."""
+    numerator, denominator = as_column(numerator), F.greatest(as_column(denominator), F.lit(1))
 
+    def rounded(kind: str) -> Column:
+        doubled, divisor = 2 * factor * F.abs(numerator.cast(kind)) + denominator.cast(kind), 2 * denominator.cast(kind)
+        return (doubled - doubled % divisor) / divisor / 100
 
-def _rounded_quotient(numerator: Column, denominator: Column | str) -> Column:
-    divisor = F.greatest(as_column(denominator), F.lit(1)).cast(_WHOLE)
-    return F.round(numerator / divisor, 2).cast("double")
+    is_ordinary = numerator.between(-_ORDINARY // factor, _ORDINARY // factor) & (denominator < _ORDINARY)
+    size = F.when(is_ordinary, rounded("bigint")).otherwise(rounded(_WHOLE).cast("double"))
+    # Adding zero turns a negative zero into a plain one.
+    return F.signum(numerator) * size + 0.0

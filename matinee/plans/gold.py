@@ -1,7 +1,7 @@
 """The five KPI tables, computed from the booking fact and the show schedule.
 
 Money is summed in whole cents and ratios are rounded exactly, so a table is the same on every run and on
-any number of partitions. Null is a group like any other.
+any number of partitions. Null is a group like any other. A capacity beyond 64 bits is null, which its rule counts.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from matinee.functions.money import (
     rounded_share,
     sum_cents,
     sum_money,
+    sum_whole,
 )
 from matinee.functions.sales import IS_LEAD, IS_PAID, IS_SOLD, count_if, only_if, tickets_sold
 from matinee.functions.times import utc_date
@@ -64,8 +65,8 @@ def payment_performance_by_day(bookings: DataFrame) -> DataFrame:
         pending_payments=count_if("payment_status = 'PENDING'"),
         refunded_payments=count_if("payment_status = 'REFUNDED'"),
         payment_success_rate_pct=rounded_percentage(count_if(IS_SOLD), F.count("*")),
-        avg_gateway_latency_ms=rounded_ratio(F.sum("gateway_latency_ms"), F.count("gateway_latency_ms")),
-        avg_retry_count=rounded_ratio(F.sum("retry_count"), F.count("retry_count")),
+        avg_gateway_latency_ms=rounded_ratio(sum_whole("gateway_latency_ms"), F.count("gateway_latency_ms")),
+        avg_retry_count=rounded_ratio(sum_whole("retry_count"), F.count("retry_count")),
         transaction_amount=sum_money("transaction_amount"),
         refund_amount=sum_money("effective_refund_amount"),
         net_collected_revenue=sum_money("realized_revenue"),
@@ -92,13 +93,13 @@ def occupancy_by_day(shows: DataFrame, bookings: DataFrame) -> DataFrame:
     """Seats offered and sold per show date, theater, movie and day part, unbooked shows included."""
     theater = ["theater_id", "theater_name", "city", "state"]
     movie = ["movie_id", "movie_title", "genre", "language"]
-    capacity, seats, revenue = F.sum("available_seats"), F.sum("booked_seats"), F.sum("revenue_cents")
+    capacity, seats, revenue = sum_whole("available_seats"), F.sum("booked_seats"), F.sum("revenue_cents")
     return summarize(
         show_sales(shows, bookings).withColumnRenamed("title", "movie_title"),
         ["show_date", *theater, *movie, "day_part"],
         shows_scheduled=F.count("*"),
         shows_cancelled=_cancelled_shows(),
-        total_capacity=capacity,
+        total_capacity=capacity.try_cast("bigint"),
         booked_seats=seats,
         paid_bookings=F.sum("paid_bookings"),
         occupancy_pct=rounded_percentage(seats, capacity),
@@ -113,7 +114,7 @@ def operational_health_by_day(shows: DataFrame, bookings: DataFrame) -> DataFram
     ``occupancy_pct`` weighs shows by their seats. ``avg_show_occupancy_pct`` weighs them equally, and averages
     their already rounded percentages.
     """
-    capacity, seats = F.sum("available_seats"), F.sum("booked_seats")
+    capacity, seats = sum_whole("available_seats"), F.sum("booked_seats")
     own_occupancy = rounded_percentage("booked_seats", "available_seats")
     return summarize(
         show_sales(shows, bookings),
@@ -121,7 +122,7 @@ def operational_health_by_day(shows: DataFrame, bookings: DataFrame) -> DataFram
         total_shows=F.count("*"),
         cancelled_shows=_cancelled_shows(),
         shows_without_bookings=count_if("booked_seats = 0"),
-        total_capacity=capacity,
+        total_capacity=capacity.try_cast("bigint"),
         booked_seats=seats,
         occupancy_pct=rounded_percentage(seats, capacity),
         show_cancellation_rate_pct=rounded_percentage(_cancelled_shows(), F.count("*")),
@@ -145,16 +146,16 @@ def executive_snapshot(shows: DataFrame, bookings: DataFrame) -> DataFrame:
         "refund_cents": sum_cents("effective_refund_amount"),
         "attempts": F.count("payment_id"),
         "failures": count_if("payment_status = 'FAILED'"),
-        "latency_total": F.sum("gateway_latency_ms"),
+        "latency_total": sum_whole("gateway_latency_ms"),
         "latency_count": F.count("gateway_latency_ms"),
-        "retries_total": F.sum("retry_count"),
+        "retries_total": sum_whole("retry_count"),
         "retries_count": F.count("retry_count"),
     }
     supply = {
         "active_theaters": F.lit(1),
         "total_shows": F.count("*"),
         "cancelled_shows": _cancelled_shows(),
-        "capacity": F.sum("available_seats"),
+        "capacity": sum_whole("available_seats"),
     }
     parts = [
         summarize(bookings, ["customer_id"], booking_date=F.max("booking_date"), **demand),

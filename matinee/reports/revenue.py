@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from matinee.functions.money import from_cents, percentage, sum_cents, sum_money
+from matinee.functions.money import from_cents, percentage, ratio, sum_cents, sum_money
 from matinee.functions.sales import IS_LEAD, IS_PAID, active_customers, count_if, coupon, only_if, tickets_sold
 from matinee.functions.times import month_start, week_start
 from matinee.operators.frames import summarize, sums, union_all
@@ -79,7 +79,7 @@ def top_movies_by_city_week(spark: SparkSession, data_dir: str) -> DataFrame:
         "shows_scheduled",
         "booked_seats",
         from_cents("cents").alias("realized_revenue"),
-        F.try_divide("cents", F.sum("cents").over(chart)).alias("revenue_share"),
+        ratio("cents", F.sum("cents").over(chart)).alias("revenue_share"),
     ).where(f"chart_position <= {CHART_LENGTH}")
 
 
@@ -107,7 +107,7 @@ def movie_run_curve(spark: SparkSession, data_dir: str) -> DataFrame:
             "occupancy_pct": percentage("booked_seats", "total_capacity"),
             "realized_revenue": from_cents("cents"),
             "cumulative_revenue": from_cents(F.sum("cents").over(run)),
-            "hold_ratio": F.try_divide("cents", F.sum("cents").over(run.rangeBetween(-1, -1))),
+            "hold_ratio": ratio("cents", F.sum("cents").over(run.rangeBetween(-1, -1))),
         }
     ).drop("total_capacity", "cents")
 
