@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from matinee.history.change_feed import publish_all_changes
+from matinee.history.replication import replicate
 from matinee.jobs import JOBS, purpose, run_job
 from matinee.operators.merge import compact
-from matinee.plans.catalog import register_tables
-from matinee.plans.refresh import refresh
+from matinee.plans.refresh import export_and_refresh, refresh
 from matinee.quality.landing_checks import LANDING_QUARANTINE, inspect_landing
 from matinee.session import build_session
+from matinee.sources.extracts import read_extracts
+from matinee.sources.feeds import FEEDS
 from matinee.sources.landing import LandingZone, export_extracts
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming.live import LIVE_TABLES, update_live_tables
@@ -40,14 +42,16 @@ def _parser() -> ArgumentParser:
 
     command = add("export", _export)
     command.add_argument("extracts", help="folder with a raw_<feed>.parquet table per feed")
-    command.add_argument("--append", action="store_true", help="add files to a landing zone that already exists")
+    command.add_argument("--append", action="store_true", help="add files instead of replacing the last export")
 
     command = add("refresh", _refresh)
     command.add_argument("--full", action="store_true", help="start over from the files now in the landing zone")
     command.add_argument("--recompute", action="store_true", help="rebuild silver and gold even without new files")
     command.add_argument("--files-per-batch", type=int, metavar="N", help="store a long backlog in several steps")
-    command.add_argument("--change-feed", action="store_true", help="append the changed rows to <table>_changes")
-    command.add_argument("--database", help="register the tables in this database of the session's catalog")
+    command.add_argument("--export", metavar="DIR", help="first replace the last export by these extracts")
+
+    command = add("replicate", _replicate)
+    command.add_argument("copies", help="root of the downstream copies")
 
     command = add("live", _live)
     command.add_argument("--only", action="append", choices=LIVE_TABLES, help="update just this table; repeatable")
@@ -73,21 +77,24 @@ def _parser() -> ArgumentParser:
 
 
 def _export(arguments: Namespace) -> None:
-    """Publish Parquet extracts as the JSON-lines files of a landing zone."""
+    """Publish Parquet extracts as JSON-lines landing files, in place of the last export."""
     export_extracts(_landing(arguments), arguments.extracts, arguments.append)
 
 
 def _refresh(arguments: Namespace) -> None:
     """Ingest the new landing files and rebuild the silver and gold tables that they affect."""
-    warehouse = _warehouse(arguments)
-    rebuilt = refresh(
-        _landing(arguments), warehouse, arguments.full, arguments.recompute, files_per_batch=arguments.files_per_batch
-    )
-    if arguments.change_feed:
-        publish_all_changes(warehouse)
-    if arguments.database:
-        register_tables(warehouse, arguments.database)
-    print(f"Rebuilt: {', '.join(rebuilt) or 'nothing'}")
+    job = refresh
+    landing, warehouse = _landing(arguments), _warehouse(arguments)
+    if arguments.export:
+        job = partial(export_and_refresh, read_extracts(landing.spark, arguments.export))
+    options = {name: getattr(arguments, name) for name in ("full", "recompute", "files_per_batch")}
+    print(f"Rebuilt: {', '.join(job(landing, warehouse, **options)) or 'nothing'}")
+
+
+def _replicate(arguments: Namespace) -> None:
+    """Bring downstream copies of the bronze and silver tables up to date from their change feeds."""
+    source = _warehouse(arguments)
+    print(f"Changed: {', '.join(replicate(source, Warehouse(source.spark, arguments.copies))) or 'nothing'}")
 
 
 def _live(arguments: Namespace) -> None:
@@ -130,11 +137,14 @@ def _compact(arguments: Namespace) -> None:
 
 
 def _list_unused(arguments: Namespace) -> None:
-    """List the folders that only old table versions and failed runs still occupy. Nothing is removed."""
-    warehouse = _warehouse(arguments)
+    """List the folders that only old versions, old exports and failed runs still occupy. Nothing is removed."""
+    warehouse, landing = _warehouse(arguments), _landing(arguments)
     for table in warehouse.names():
         for folder in warehouse.unused_folders(table, arguments.keep_versions):
             print(folder)
+    for feed in FEEDS:
+        for folder in landing.replaced_exports(feed):
+            print(folder)
 
 
 def _landing(arguments: Namespace) -> LandingZone:

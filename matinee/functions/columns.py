@@ -14,3 +14,8 @@ def as_column(value: Column | str) -> Column:
 def quoted(name: str) -> str:
     """A column's name as SQL text, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A SQL string literal. Spark would take a plain ``${...}`` in it for a setting to fill in."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{") + "'"

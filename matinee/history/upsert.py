@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import settings
-from matinee.functions.times import week_start
 from matinee.operators.frames import union_all
-from matinee.operators.merge import affected_partitions
-from matinee.operators.versions import latest_by_key
+from matinee.operators.merge import DELETED, new_winners, rows_with_keys, upsert
 from matinee.plans.lakehouse import Lakehouse
 from matinee.plans.records import CHANGED_AT, parse_versions, typed_records, version_order
 from matinee.plans.rulebook import ingest_rules
 from matinee.plans.silver import PAYMENT_COLUMNS, with_payment_outcome
 from matinee.plans.tables import TABLES
 from matinee.sources.feeds import PAYMENTS
+from matinee.sources.scratch import materialized
 from matinee.sources.warehouse import Warehouse
 
 MERGED_PAYMENTS = "silver_payments_merged"
@@ -33,16 +32,16 @@ def merge_payments(warehouse: Warehouse, batch: DataFrame, batch_no: int) -> Non
     """Insert, update and delete the stored payments that a batch of delivered records changes.
 
     Afterwards the table equals ``silver_payments`` over all batches so far, and merging a batch again changes
-    nothing. Only the weeks that hold a payment of the batch are written again. The few invalid versions are
-    remembered in a table of their own, from where they hold off older, valid versions that come late.
+    nothing. Only the batch's payments are ranked, and only the delivery days that lose a row are written again. Each
+    payment's best invalid version is kept in a table of its own, from where it holds off older, valid versions.
     """
-    is_valid = TABLES["silver_payments"].rules.all_pass()
-    incoming = _as_stored(batch, batch_no)
-    warehouse.append(INVALID_VERSIONS, incoming.where(~is_valid))
-    weeks, stored = affected_partitions(warehouse, MERGED_PAYMENTS, incoming, PAYMENTS.key, "delivery_week")
-    contest = union_all([incoming, warehouse.read(INVALID_VERSIONS), stored.withColumn("is_stored", F.lit(True))])
-    winners = latest_by_key(contest, [PAYMENTS.key], [*_VERSION_ORDER, "is_stored"]).drop("is_stored")
-    warehouse.replace_partitions(MERGED_PAYMENTS, winners.where(is_valid), "delivery_week", weeks)
+    is_valid, key = TABLES["silver_payments"].rules.all_pass(), PAYMENTS.key
+    with materialized(warehouse.spark, _as_stored(batch, batch_no), "batch") as incoming:
+        invalid = new_winners(warehouse, INVALID_VERSIONS, incoming.where(~is_valid), key, _VERSION_ORDER)
+        upsert(warehouse, INVALID_VERSIONS, invalid, [key], "delivery_date")
+        contenders = union_all([incoming, rows_with_keys(warehouse, INVALID_VERSIONS, incoming, [key])])
+        winners = new_winners(warehouse, MERGED_PAYMENTS, contenders, key, _VERSION_ORDER)
+        upsert(warehouse, MERGED_PAYMENTS, winners.withColumn(DELETED, ~is_valid), [key], "delivery_date")
 
 
 def silver_payments_upsert(
@@ -66,10 +65,6 @@ def silver_payments_upsert(
 
 def _as_stored(batch: DataFrame, batch_no: int) -> DataFrame:
     versions = parse_versions(ingest_rules(PAYMENTS).enforce(batch), PAYMENTS)
-    lineage = {
-        "batch_no": F.lit(batch_no),
-        "payment_ts_text": F.col("payment_ts"),
-        "delivery_week": week_start("delivery_date"),
-    }
+    lineage = {"batch_no": F.lit(batch_no), "payment_ts_text": F.col("payment_ts")}
     payments = with_payment_outcome(typed_records(versions.withColumns(lineage), PAYMENTS))
     return payments.select(*PAYMENT_COLUMNS, "delivery_date", *lineage)

@@ -41,17 +41,20 @@ class Rules:
         only once in a job's last stage. The observation has the columns of ``count``.
         """
         observation = Observation()
-        return self.enforce(rows.observe(observation, *self._counters())), observation
+        return self.enforce(rows.observe(observation, *self.counters())), observation
 
     def count(self, rows: DataFrame) -> DataFrame:
         """One row: ``checked_rows``, ``dropped_rows`` and, under each rule's name, the rows that fail it."""
-        return rows.agg(*self._counters())
+        return rows.agg(*self.counters())
+
+    def counters(self, among: str = "true") -> list[Column]:
+        """The aggregates of ``count``, over the rows that meet the SQL condition ``among``."""
+        counted = {"checked_rows": "false", "dropped_rows": self._conjunction if self.drop else "true"}
+        return [
+            F.expr(f"count_if({among} AND ({condition}) IS NOT TRUE) AS {name}")
+            for name, condition in {**counted, **self.conditions}.items()
+        ]
 
     @property
     def _conjunction(self) -> str:
         return " AND ".join(f"({condition})" for condition in self.conditions.values())
-
-    def _counters(self) -> list[Column]:
-        counted = {"dropped_rows": self._conjunction if self.drop else "true", **self.conditions}
-        failures = [f"count_if(({condition}) IS NOT TRUE) AS {name}" for name, condition in counted.items()]
-        return [F.expr(counter) for counter in ("count(1) AS checked_rows", *failures)]

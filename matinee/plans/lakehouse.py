@@ -9,14 +9,18 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.operators.skew import HotKeys, find_hot_keys
-from matinee.plans.tables import BUILD_STEPS, TABLES, Table
+from matinee import settings
+from matinee.functions.times import month_start
+from matinee.operators.skew import HotKeys, count_hot_keys, find_hot_keys
+from matinee.plans.bronze import rejected_records
+from matinee.plans.tables import BUILD_STEPS, MONTH, SILVER, TABLES, Table
 from matinee.session import run_together
 from matinee.sources.extracts import read_extract
 from matinee.sources.feeds import Feed
-from matinee.sources.landing import LandingZone
 from matinee.sources.scratch import materialize
-from matinee.sources.warehouse import TableVersion, Warehouse
+from matinee.sources.warehouse import TableVersion, Warehouse, arranged
+
+_SKEWED = [key for table in SILVER for key in table.skewed]
 
 
 class Lakehouse:
@@ -38,6 +42,7 @@ class Lakehouse:
         self._versions: dict[str, TableVersion | None] = {}
         self._read: dict[str, DataFrame] = {}
         self._unchecked: dict[str, DataFrame] = {}
+        self._hot: dict[tuple[str, ...], HotKeys] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Lakehouse:
@@ -49,23 +54,28 @@ class Lakehouse:
 
     @classmethod
     def published(cls, warehouse: Warehouse) -> Lakehouse:
-        """The tables of a warehouse.
-
-        Bronze lacks the records that its rules dropped, so the checks that need all delivered records read the
-        files now in the landing zone that feeds the warehouse.
-        """
+        """The tables of a warehouse. Their delivered records are bronze and what its rules rejected."""
 
-        def landed(feed: Feed) -> DataFrame:
-            root = warehouse.notes(f"bronze_{feed.name}").get("landing_root")
-            if root is None:
+        def delivered(feed: Feed) -> DataFrame:
+            if (version := lakehouse._version(f"bronze_{feed.name}")) is None:
                 raise LookupError(f"The {feed.name} feed has not been ingested under {warehouse.root}.")
-            return LandingZone(warehouse.spark, root).read_records(feed)
+            accepted = lakehouse[version.table].select(*feed.column_types)
+            return accepted.unionByName(rejected_records(warehouse, version, feed))
 
-        return cls(warehouse.spark, landed, warehouse)
+        lakehouse = cls(warehouse.spark, delivered, warehouse)
+        return lakehouse
 
     def before(self, day: date) -> Lakehouse:
         """The tables as they were when bronze held only the deliveries before ``day``."""
-        return Lakehouse(self.spark, lambda feed: self[f"bronze_{feed.name}"].where(F.col("delivery_date") < day))
+        earlier = Lakehouse(self.spark, lambda feed: self[f"bronze_{feed.name}"].where(F.col("delivery_date") < day))
+        earlier._hot = dict(zip(_SKEWED, (self.hot_keys(*key) for key in _SKEWED), strict=True))
+        return earlier
+
+    def between(self, name: str, first: date, last: date) -> DataFrame:
+        """A large table's rows of the days from ``first`` through ``last``. Other partitions are not opened."""
+        table = TABLES[name]
+        rows = self[name].where(F.col(table.dated_by).between(first, last))
+        return rows.where(F.col(MONTH).between(month_start(F.lit(first)), last)) if MONTH in table.internal else rows
 
     def __getitem__(self, name: str) -> DataFrame:
         if not self.is_stored(name):
@@ -88,7 +98,8 @@ class Lakehouse:
         """The rows that a table would have without its own rules."""
         if name not in self._unchecked:
             table = TABLES[name]
-            inputs = map(self._as_input, table.inputs)
+            run_together(self.spark, self._count_join_keys, _skewed_sources(table))
+            inputs = [*map(self._as_input, table.inputs), *(self._hot[key] for key in table.skewed)]
             self._unchecked[name] = table.build(*inputs) if table.build else self.delivered(table.feed)
         return self._unchecked[name]
 
@@ -106,7 +117,22 @@ class Lakehouse:
 
     def hot_keys(self, name: str, *columns: str) -> HotKeys:
         """The values of ``columns`` that are too frequent for one task. Bronze tables are the cheapest to ask."""
-        return find_hot_keys(self[name], columns)[0]
+        if (name, *columns) in _SKEWED:
+            self._count_join_keys(name)
+        elif (name, *columns) not in self._hot:
+            [self._hot[(name, *columns)]] = find_hot_keys(self[name], columns)
+        return self._hot[(name, *columns)]
+
+    def store_key_counts(self) -> None:
+        """Keep the hot join keys of each new bronze version in ``<table>_hot_keys``, for all jobs that read it."""
+
+        def store(name: str) -> None:
+            if self._stored_key_counts(name) is None:
+                counts, totals = count_hot_keys({key: self[name].select(key) for key in _join_keys(name)})
+                staged = self._stored.stage(f"{name}_hot_keys", counts)
+                self._stored.publish(staged, counted=self._counting_basis(name), totals=totals.get)
+
+        run_together(self.spark, store, {name for name, _ in _SKEWED})
 
     def is_up_to_date(self, name: str) -> bool:
         """Whether a table is stored, and was built from the current versions of its inputs."""
@@ -128,6 +154,24 @@ class Lakehouse:
                 version = warehouse.publish(staged, **notes, **table.metadata(self.spark))
                 self._versions[table.name], self._read[table.name] = version, warehouse.rows(version)
 
+    def _count_join_keys(self, name: str) -> None:
+        keys = _join_keys(name)
+        if (name, keys[0]) in self._hot:
+            return
+        if version := self._stored_key_counts(name):
+            found = [HotKeys.labelled(key, self._stored.rows(version), version.notes["totals"]) for key in keys]
+        else:
+            found = find_hot_keys(self[name], *keys)
+        self._hot.update({(name, key): hot for key, hot in zip(keys, found, strict=True)})
+
+    def _stored_key_counts(self, name: str) -> TableVersion | None:
+        counts = self._version(name) and self._stored.current(f"{name}_hot_keys")
+        return counts if counts and counts.notes["counted"] == self._counting_basis(name) else None
+
+    def _counting_basis(self, name: str) -> dict:
+        threshold = settings.hot_key_rows(self.spark)
+        return {"version": self._version(name).number, "keys": _join_keys(name), "hot_key_rows": threshold}
+
     def _as_input(self, name: str) -> DataFrame:
         return self.payment_attempts() if name == "silver_payments" else self[name]
 
@@ -141,5 +185,14 @@ class Lakehouse:
         return {version.table: version.number for version in map(self._version, TABLES[name].inputs) if version}
 
     def _write(self, warehouse: Warehouse, table: Table) -> tuple[TableVersion, dict[str, int]]:
-        rows, counts = table.rules.enforce_and_count(self.unchecked(table.name))
-        return warehouse.stage(table.name, table.stored_columns(rows)), counts.get
+        unchecked = arranged(table.stored_columns(self.unchecked(table.name)), table.partition_by)
+        rows, counts = table.rules.enforce_and_count(unchecked)
+        return warehouse.write(table.name, rows, table.partition_by), counts.get
+
+
+def _join_keys(name: str) -> list[str]:
+    return [key for table, key in _SKEWED if table == name]
+
+
+def _skewed_sources(table: Table) -> set[str]:
+    return {name for name, _ in table.skewed}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from matinee.functions import sales, segments
 from matinee.functions.money import rounded_percentage, rounded_ratio
 from matinee.functions.times import utc_date, utc_hour
-from matinee.operators.skew import find_hot_keys, join_details, join_lookup
+from matinee.operators.skew import HotKeys, join_details, join_lookup
 from matinee.plans.records import current_records, fields_through
 from matinee.sources.feeds import BOOKINGS, CUSTOMERS, MOVIES, PAYMENTS, SHOWS, THEATERS
 
@@ -90,9 +90,8 @@ def conform_customers(bronze_customers: DataFrame) -> DataFrame:
     return _arrange(customers.withColumn("age_band", segments.AGE_BANDS.label("customer_age")), CUSTOMER_COLUMNS)
 
 
-def conform_shows(bronze_shows: DataFrame, theaters: DataFrame, movies: DataFrame) -> DataFrame:
+def conform_shows(bronze_shows: DataFrame, theaters: DataFrame, movies: DataFrame, hot_theaters: HotKeys) -> DataFrame:
     """Shows with their theater, movie and slot. A show without a valid theater or movie is left out."""
-    [hot_theaters] = find_hot_keys(bronze_shows, "theater_id")
     shows = current_records(bronze_shows, SHOWS).withColumn("start_hour", utc_hour("show_start_ts"))
     shows = join_lookup(shows, theaters.drop("updated_at"), "theater_id", "inner", hot_theaters, "show_id")
     shows = shows.join(movies.drop("updated_at"), "movie_id")
@@ -129,7 +128,9 @@ def conform_bookings(
     payments: DataFrame,
     shows: DataFrame,
     customers: DataFrame,
-    bronze_payments: DataFrame,
+    hot_bookings: HotKeys,
+    hot_shows: HotKeys,
+    hot_customers: HotKeys,
 ) -> DataFrame:
     """The booking fact: one row per booking and payment attempt, or one row for a booking without any.
 
@@ -137,10 +138,8 @@ def conform_bookings(
     payment; ``payment_fanout_audit`` measures the effect. The internal column ``IS_LEAD`` marks one row of each.
 
     Payments are joined first, which reuses the shuffle that chose the booking's version, and the wide show
-    columns last, so that no shuffle carries them. ``bronze_payments`` is only searched for hot booking ids.
+    columns last, so that no shuffle for a join carries them.
     """
-    hot_customers, hot_shows = find_hot_keys(bronze_bookings, "customer_id", "show_id")
-    [hot_bookings] = find_hot_keys(bronze_payments, "booking_id")
     attempts = payments.select("booking_id", *_FROM_PAYMENT)
     buyers = customers.select("customer_id", *_FROM_CUSTOMER)
     renamed = {"available_seats": "show_capacity", "title": "movie_title", "movie_id": SHOW_MOVIE_ID}

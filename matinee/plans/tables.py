@@ -8,11 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from matinee import settings
+from matinee.functions.times import month_start
 from matinee.operators.rules import Rules
 from matinee.plans import gold, silver
 from matinee.plans.rulebook import GOLD_RULES, SILVER_RULES, ingest_rules
 from matinee.sources.feeds import BOOKINGS, CUSTOMERS, FEEDS, MOVIES, PAYMENTS, SHOWS, THEATERS, Feed
 
+MONTH = "_month"
+
+# The feeds that grow with every sale. Their tables are partitioned by date.
+_LARGE_FEEDS = (BOOKINGS, PAYMENTS)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -27,6 +33,8 @@ class Table:
         inputs: The tables that ``build`` takes, in the order of its arguments.
         key: The columns that identify a row of a silver table.
         internal: Columns that are stored for this library's jobs, but left out of the catalog and the change feed.
+        skewed: Pairs of bronze table and join key, whose hot values ``build`` takes after the inputs.
+        dated_by: The date column of a large table. Bronze is partitioned by it, and silver by its month.
     """
 
     name: str
@@ -37,12 +45,19 @@ class Table:
     inputs: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     internal: tuple[str, ...] = ()
+    skewed: tuple[tuple[str, str], ...] = ()
+    dated_by: str | None = None
 
     @property
     def layer(self) -> str:
         """``bronze``, ``silver`` or ``gold``."""
         return self.name.split("_")[0]
 
+    @property
+    def partition_by(self) -> str | None:
+        """The column that the stored table is partitioned by, if any."""
+        return MONTH if self.dated_by and self.layer == "silver" else self.dated_by
+
     def metadata(self, spark: SparkSession) -> dict:
         """The comment and the properties that are stored with every version of the table."""
         properties = {
@@ -55,20 +70,23 @@ class Table:
         return {"comment": self.comment, "properties": properties}
 
     def stored_columns(self, rows: DataFrame) -> DataFrame:
-        """Built rows without the delivery date that silver rows carry for the quarantine."""
+        """Built rows with their partition, and without the delivery date that silver rows carry for the checks."""
+        if self.partition_by == MONTH:
+            rows = rows.withColumn(MONTH, month_start(self.dated_by))
         return rows.drop("delivery_date") if self.layer == "silver" else rows
 
 
 def bronze_table(feed: Feed) -> Table:
     """The append-only table of a feed."""
     comment = f"Every delivered version of the {feed.name} feed, unchanged, with the file that it came from."
-    return Table(f"bronze_{feed.name}", comment, ingest_rules(feed), feed)
+    dated_by = "delivery_date" if feed in _LARGE_FEEDS else None
+    return Table(f"bronze_{feed.name}", comment, ingest_rules(feed), feed, dated_by=dated_by)
 
 
-def _silver(feed: Feed, build: Callable, comment: str, *lookups: str) -> Table:
+def _silver(feed: Feed, build: Callable, comment: str, *lookups: str, **layout) -> Table:
     name = f"silver_{feed.name}"
     inputs = (f"bronze_{feed.name}", *lookups)
-    return Table(name, comment, Rules(SILVER_RULES[name]), feed, build, inputs, (feed.key,))
+    return Table(name, comment, Rules(SILVER_RULES[name]), feed, build, inputs, (feed.key,), **layout)
 
 
 def _gold(name: str, build: Callable, comment: str, *inputs: str) -> Table:
@@ -89,8 +107,15 @@ _BOOKING_CONTEXT = (
         "Valid shows, each with its theater, its movie and its slot in the day and the week.",
         "silver_theaters",
         "silver_movies",
+        skewed=(("bronze_shows", "theater_id"),),
+    ),
+    _silver(
+        PAYMENTS,
+        silver.conform_payments,
+        "Valid payment attempts, with outcome and amount collected.",
+        internal=(MONTH,),
+        dated_by="payment_date",
     ),
-    _silver(PAYMENTS, silver.conform_payments, "Valid payment attempts, with outcome and amount collected."),
 )
 _BOOKING_FACT = Table(
     "silver_bookings",
@@ -98,9 +123,11 @@ _BOOKING_FACT = Table(
     Rules(SILVER_RULES["silver_bookings"]),
     BOOKINGS,
     silver.conform_bookings,
-    inputs=("bronze_bookings", "silver_payments", "silver_shows", "silver_customers", "bronze_payments"),
+    inputs=("bronze_bookings", "silver_payments", "silver_shows", "silver_customers"),
     key=("booking_id", "payment_id"),
-    internal=silver.INTERNAL_BOOKING_COLUMNS,
+    internal=(*silver.INTERNAL_BOOKING_COLUMNS, MONTH),
+    skewed=(("bronze_payments", "booking_id"), ("bronze_bookings", "show_id"), ("bronze_bookings", "customer_id")),
+    dated_by="booking_date",
 )
 SILVER = (*_CATALOGS, *_BOOKING_CONTEXT, _BOOKING_FACT)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from matinee.functions.sales import IS_LEAD, IS_PAID
+from matinee.operators.skew import HotKeys
 from matinee.plans.lakehouse import Lakehouse
 from matinee.plans.silver import SHOW_MOVIE_ID, conform_bookings
 from matinee.plans.tables import TABLES
@@ -14,7 +15,8 @@ def unchecked_bookings(lakehouse: Lakehouse) -> DataFrame:
     """The booking fact before its rules and as if there were no payments: one row per booking of a valid show."""
     none = lakehouse.payment_attempts().where("false")
     shows, customers = lakehouse["silver_shows"], lakehouse["silver_customers"]
-    return conform_bookings(lakehouse["bronze_bookings"], none, shows, customers, none)
+    hot = [lakehouse.hot_keys("bronze_bookings", key) for key in ("show_id", "customer_id")]
+    return conform_bookings(lakehouse["bronze_bookings"], none, shows, customers, HotKeys(), *hot)
 
 
 def valid_bookings(lakehouse: Lakehouse) -> DataFrame:

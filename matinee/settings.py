@@ -17,6 +17,11 @@ def table_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.matinee.tableRoot", None) or f"{_home(spark)}/tables"
 
 
+def database(spark: SparkSession) -> str | None:
+    """Database of the session's catalog in which every refresh keeps the core tables current, if any."""
+    return spark.conf.get("spark.matinee.database", None)
+
+
 def domain(spark: SparkSession) -> str:
     """Tag stored with every table, for discovery and governance."""
     return spark.conf.get("spark.matinee.domain", "cinema_ticketing")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matinee.sources.feeds import Feed
+from matinee import settings
+from matinee.sources.feeds import FEEDS, Feed
 
 LINE_SCHEMA = "file_name string, line_no bigint, feed string, delivery_date date, line_text string"
 
@@ -14,12 +15,18 @@ def read_extract(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return spark.read.schema(feed.schema).parquet(f"{data_dir}/raw_{feed.name}.parquet")
 
 
+def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The records of every feed by its name."""
+    return {feed.name: read_extract(spark, data_dir, feed) for feed in FEEDS}
+
+
 def stream_extract(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The same records as a stream."""
+    """The records of a feed as a stream, which takes a backlog in batches of the configured size."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches a file or a folder.
     # A pattern may also match nothing, so the batch reader is asked first and reports a missing table.
     schema = read_extract(spark, data_dir, feed).schema
-    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{raw_{feed.name}.parquet}}")
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", settings.batch_bytes(spark))
+    return reader.parquet(f"{data_dir}/{{raw_{feed.name}.parquet}}")
 
 
 def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:

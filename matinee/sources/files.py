@@ -40,13 +40,6 @@ class Files:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
 
-    def size(self, folder: str) -> tuple[int, int]:
-        """The number of files and of bytes below a folder; none if the folder is missing."""
-        if not self.exists(folder):
-            return 0, 0
-        summary = self._system.getContentSummary(self._path(folder))
-        return summary.getFileCount(), summary.getLength()
-
     def read_text(self, path: str) -> str:
         """Contents of a small UTF-8 file."""
         stream = self._system.open(self._path(path))

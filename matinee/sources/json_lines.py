@@ -7,7 +7,7 @@ line and ignores the rest, and drops fields that its schema lacks. The functions
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,39 +17,21 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 from matinee.functions.columns import quoted
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "__end_of_line__"
 _READ_AS = {"bigint": LongType(), "double": DoubleType(), "boolean": BooleanType(), "string": StringType()}
-# A longer sum is too deep for the planner. Lines that use later fields are simply checked the slow way.
-_COUNTED_FIELDS = 100
+# The line with a letter put in front of every quoted text, which tells "12" from 12 once both are read as text.
+_TAGGED_LINE = r"""regexp_replace(line_text, r'"((?:[^"\\]++|\\.)*+)"', '"s$1"')"""
 
 
 class Field(NamedTuple):
-    """A top-level JSON field, the type that it is read as and the column that it is stored in."""
+    """A top-level JSON field and the type that it is read as."""
 
     name: str
     kind: str
-    column: str
 
 
 def declared_fields(types: Mapping[str, str]) -> list[Field]:
     """Fields for the given SQL types. A type that JSON lacks, such as a date, is read as text."""
-    return [Field(name, kind if kind in _READ_AS else "string", name) for name, kind in types.items()]
-
-
-def add_fields(fields: Sequence[Field], found: Iterable[tuple[str, str]], reserved: Iterable[str]) -> list[Field]:
-    """``fields`` followed by the newly ``found`` pairs of name and type.
-
-    JSON names are case-sensitive and column names are not, so a name that is taken gets underscores added.
-    """
-    taken = {"", *(name.lower() for name in reserved), *(field.column.lower() for field in fields)}
-    widened = list(fields)
-    for name, kind in sorted(found):
-        column = name
-        while column.lower() in taken:
-            column += "_"
-        taken.add(column.lower())
-        widened.append(Field(name, kind, column))
-    return widened
+    return [Field(name, kind if kind in _READ_AS else "string") for name, kind in types.items()]
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
@@ -62,57 +44,53 @@ def with_present_fields(lines: DataFrame) -> DataFrame:
 
     ``present`` is null for a malformed line, that is one which is not exactly one complete JSON object.
     """
-    # A generator keeps the optimizer from copying the parse into later filters.
-    return non_blank(lines).withColumn("present", F.explode(F.array(_present_fields())))
+    return _computed_once(non_blank(lines), "present", F.map_keys(_values("line_text")))
 
 
 def with_record(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """The non-blank lines with ``record``, a struct of ``fields``, and ``other_fields``, the names of any more.
+    """The non-blank lines with ``record``, a struct of ``fields``, and ``other_fields``, any more values as text.
 
     ``other_fields`` is null for a malformed line. Telling that takes a second parse, which nearly all lines are
     spared: one that ends at its only closing brace, and whose record has more values than the line has commas,
-    has no room for anything else. Use ``well_formed_records`` to leave out the malformed lines.
+    has no room for anything else.
     """
     parsed = non_blank(lines).withColumn("record", parse_record(fields))
-    filled = " + ".join(f"int(record.{quoted(field.column)} IS NOT NULL)" for field in fields[:_COUNTED_FIELDS])
+    filled = " + ".join(f"int(record.{quoted(field.name)} IS NOT NULL)" for field in fields)
     commas = "octet_length(line_text) - octet_length(replace(line_text, ',', ''))"
     is_closed = "octet_length(substring_index(line_text, '}', 1)) = octet_length(line_text) - 1"
-    others = F.array_except(_present_fields(), F.lit([field.name for field in fields]))
-    checked = F.when(F.expr(f"{filled} > {commas} AND {is_closed}"), F.array()).otherwise(others)
-    return parsed.withColumn("other_fields", checked).drop("line_text")
+    others = F.map_filter(_values("line_text"), lambda name, _: ~name.isin([field.name for field in fields]))
+    checked = F.when(F.expr(f"{filled} > {commas} AND {is_closed}"), F.create_map()).otherwise(others)
+    return _computed_once(parsed, "other_fields", checked)
+
 
+def parse_record(fields: Sequence[Field]) -> Column:
+    """A well-formed line as a struct. A value of the wrong type reads as null and leaves the others intact."""
+    return F.from_json("line_text", StructType([StructField(name, _READ_AS[kind]) for name, kind in fields]), _STRICT)
 
-def well_formed_records(parsed: DataFrame, *columns: str) -> DataFrame:
-    """The fields of the well-formed lines of ``with_record``, followed by ``columns``.
 
-    A generator does the filtering. The optimizer would push a filter down, and parse the line again for each field.
-    """
-    return parsed.selectExpr("inline(if(other_fields IS NULL, NULL, array(record)))", *columns)
+def value_types() -> Column:
+    """The ``field_name`` and ``value_type`` of each non-null top-level value; null for a malformed line."""
 
+    def typed(entry: Column) -> Column:
+        text = entry["value"]
+        value_type = (
+            F.when(text.rlike(r"^-?\d+$") & text.try_cast("bigint").isNotNull(), "bigint")
+            .when(text.rlike(r"^-?\d"), "double")
+            .when(text.isin("true", "false"), "boolean")
+            .otherwise("string")
+        )
+        return F.struct(F.substr(entry["key"], F.lit(2)).alias("field_name"), value_type.alias("value_type"))
 
-def parse_record(fields: Sequence[Field]) -> Column:
-    """A well-formed line as a struct. A value of the wrong type reads as null and leaves the others intact."""
-    by_name = StructType([StructField(field.name, _READ_AS[field.kind]) for field in fields])
-    by_column = StructType([StructField(field.column, _READ_AS[field.kind]) for field in fields])
-    return F.from_json("line_text", by_name, _STRICT).cast(by_column)
+    return F.array_distinct(F.transform(F.map_entries(_values(_TAGGED_LINE)), typed))
 
 
 def field_values(lines: DataFrame) -> DataFrame:
     """One row per non-null top-level value of a well-formed line, with ``field_name`` and ``value_type``."""
-    typed = """array_distinct(filter(
-        transform(map_entries(parsed[0]), e -> struct(e.key AS field_name, schema_of_variant(e.value) AS found)),
-        e -> e.found != 'VOID'))"""
-    value_type = """CASE
-        WHEN found = 'BIGINT' THEN 'bigint'
-        WHEN found = 'DOUBLE' OR found LIKE 'DECIMAL%' THEN 'double'
-        WHEN found = 'BOOLEAN' THEN 'boolean'
-        ELSE 'string' END"""
-    values = non_blank(lines).select("*", F.inline(_of_object("variant", typed)))
-    return values.withColumn("value_type", F.expr(value_type)).drop("line_text", "found")
+    return non_blank(lines).select("*", F.inline(value_types())).drop("line_text")
 
 
 def common_type() -> Column:
-    """Aggregate over ``field_values``: the narrowest type that holds all values of a field."""
+    """Aggregate over ``value_type``: the narrowest type that holds all values of a field."""
     return F.expr(
         """CASE
             WHEN every(value_type = 'bigint') THEN 'bigint'
@@ -122,18 +100,21 @@ def common_type() -> Column:
     )
 
 
-def _present_fields() -> Column:
-    return _of_object("string", "map_keys(map_filter(parsed[0], (k, v) -> v IS NOT NULL))")
+def _computed_once(lines: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, which keeps the optimizer from copying its parse into later filters."""
+    return lines.withColumn(name, F.explode(F.array(value)))
 
 
-def _of_object(value_type: str, summary: str) -> Column:
-    """``summary``, an expression over the line's object ``parsed[0]``, or null for a malformed line.
+def _values(line: str) -> Column:
+    """The non-null values of a line's object as text by name, or null if the line is not exactly one object.
 
     The line is parsed as the first element of a list that ends in a marker. Only a line that is exactly one
-    value lets the parser reach the marker in second place.
+    value lets the parser reach the marker in second place. The marker is the line's hash, so no line can forge it.
     """
     options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT.items())
-    marked = f"""concat('[', line_text, ',{{"{_END_MARK}":0}}]')"""
-    parsed = f"from_json({marked}, 'array<map<string,{value_type}>>', map({options}))"
-    is_whole = f"size(parsed) = 2 AND map_contains_key(get(parsed, 1), '{_END_MARK}')"
-    return F.expr(f"transform(array({parsed}), parsed -> if({is_whole}, {summary}, NULL))[0]")
+    marker = "string(xxhash64(line_text))"
+    marked = f"""concat('[', {line}, ',{{"', {marker}, '":0}}]')"""
+    parsed = f"from_json({marked}, 'array<map<string,string>>', map({options}))"
+    is_whole = f"size(parsed) = 2 AND map_contains_key(get(parsed, 1), {marker})"
+    values = "map_filter(parsed[0], (name, value) -> value IS NOT NULL)"
+    return F.expr(f"transform(array({parsed}), parsed -> if({is_whole}, {values}, NULL))[0]")

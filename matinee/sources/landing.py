@@ -2,23 +2,26 @@
 
 Files may lie at any depth of a feed's folder. A sub-folder named ``delivery_date=2025-01-31`` dates the
 records below it. Elsewhere a record's own ``delivery_date`` field counts, or failing that the file's time.
+
+Each export is a new folder under the feed's ``_exports``, and a numbered pointer file there says which one is
+current. Readers see that one, and whatever else was delivered. So replacing an export removes no file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee import settings
 from matinee.functions.times import parse_date, utc_date
 from matinee.operators.frames import union_all
 from matinee.session import run_together
-from matinee.sources.extracts import read_extract
+from matinee.sources.extracts import read_extracts
 from matinee.sources.feeds import FEEDS, Feed
-from matinee.sources.files import Files
-from matinee.sources.json_lines import declared_fields, well_formed_records, with_record
+from matinee.sources.files import Files, unique_name
+from matinee.sources.json_lines import declared_fields, with_record
 
 # SQL for the name of the file behind a row. The recorded path is a URI, with special characters escaped.
 FILE_NAME = "url_decode(replace(substring_index(_source_file, '/', -1), '+', '%2B'))"
@@ -30,15 +33,16 @@ _LINE_COLUMNS = (
 )
 
 
-def landing_writer(records: DataFrame) -> DataFrameWriter:
-    """A writer of landing files: UTF-8, one object per row, null fields left out."""
-    return records.write.format("json").options(ignoreNullFields=True, encoding="UTF-8")
+def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Landing lines with the columns of ``with_record``, where the record has its true ``delivery_date``."""
+    parsed = with_record(lines, declared_fields(feed.column_types))
+    day = delivery_date(parse_date("record.delivery_date")).alias("delivery_date")
+    return parsed.withColumn("record", F.struct(*(f"record.{name}" for name in feed.record_types), day))
 
 
-def to_records(lines: DataFrame) -> DataFrame:
-    """The well-formed ones of parsed landing lines as typed rows: a column per field, and ``_source_file``."""
-    parsed = well_formed_records(lines, "_source_file", "_landed_at")
-    return parsed.withColumn("delivery_date", delivery_date(parse_date("delivery_date"))).drop("_landed_at")
+def declared_records(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The well-formed ones of landing lines as rows of the feed's declared schema."""
+    return parse_lines(lines, feed).where("other_fields IS NOT NULL").select("record.*")
 
 
 def delivery_date(*stated: Column) -> Column:
@@ -58,7 +62,6 @@ class LandingZone:
         self.spark = spark
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
-        self._written: dict[str, tuple[int, int]] = {}
 
     def folder(self, feed: Feed) -> str:
         """Where a feed's files land."""
@@ -69,24 +72,32 @@ class LandingZone:
         return self._files.exists(self.folder(feed))
 
     def deliver(self, feed: Feed, records: DataFrame) -> None:
-        """Add records to a feed's folder as new files."""
-        self._write(feed, records, "append")
+        """Add records to a feed's folder as new files, which no export replaces."""
+        _write_lines(records, self.folder(feed), "append")
+
+    def export(self, records: Mapping[str, DataFrame]) -> None:
+        """Replace the export of each named feed, whichever job made it. Nothing changes until all are written."""
+        drafts = {name: unique_name() for name in records}
 
-    def export(self, feed: Feed, records: DataFrame) -> None:
-        """Make ``records`` the whole content of a feed's folder, replacing this object's earlier files.
+        def write(name: str) -> None:
+            _write_lines(records[name], f"{self._exports(name)}/{drafts[name]}", "errorifexists")
 
-        Files from elsewhere may be the only copy of a feed, so a folder that this object did not create, or that
-        has changed since, is refused. Its owner can replace it with ``landing_writer(records).mode("overwrite")``.
-        """
-        self._write(feed, records, "overwrite" if self._is_own(feed) else "errorifexists")
+        run_together(self.spark, write, records)
+        for name, draft in drafts.items():
+            self._files.create_text(f"{self._exports(name)}/{len(self._pointers(name)) + 1:09d}.current", draft)
 
     def read_export(self, feed: Feed) -> DataFrame:
-        """An exported feed read back with its declared schema. Any line that does not fit is an error."""
-        return self.spark.read.schema(feed.schema).option("mode", "FAILFAST").json(self.folder(feed))
+        """A feed's current export, read back with its declared schema. Any line that does not fit is an error."""
+        return self.spark.read.schema(feed.schema).option("mode", "FAILFAST").json(self._current_export(feed))
+
+    def replaced_exports(self, feed: Feed) -> list[str]:
+        """The folders of earlier and unfinished exports, for the storage owner to remove between runs."""
+        folders = [f"{self._exports(feed.name)}/{name}" for name in self._files.names(self._exports(feed.name))]
+        return [each for each in folders if not each.endswith(".current") and each not in self._current_export(feed)]
 
     def read_lines(self, feed: Feed) -> DataFrame:
         """Every line now in a feed's folder, as ``line_text``, ``_source_file`` and ``_landed_at``."""
-        paths = [self.folder(feed)] if self.has_folder(feed) else []
+        paths = [self._current_files(feed)] if self.has_folder(feed) else []
         return self.spark.read.text(paths, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
 
     def stream_lines(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
@@ -102,30 +113,41 @@ class LandingZone:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", settings.batch_bytes(self.spark))
-        return reader.text(self.folder(feed)).selectExpr(*_LINE_COLUMNS)
+        return reader.text(self._current_files(feed)).selectExpr(*_LINE_COLUMNS)
 
     def read_records(self, feed: Feed) -> DataFrame:
         """The records now in a feed's folder, with the declared schema and before any rule."""
-        return _declared_records(self.read_lines(feed), feed)
+        return declared_records(self.read_lines(feed), feed)
 
     def stream_records(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """The records of ``read_records`` as a stream that takes each file once."""
-        return _declared_records(self.stream_lines(feed, files_per_batch), feed)
+        return declared_records(self.stream_lines(feed, files_per_batch), feed)
+
+    def _exports(self, name: str) -> str:
+        """Spark does not look into a folder whose name begins with an underscore."""
+        return f"{self.root}/{name}/_exports"
+
+    def _pointers(self, name: str) -> list[str]:
+        return [each for each in self._files.names(self._exports(name)) if each.endswith(".current")]
 
-    def _write(self, feed: Feed, records: DataFrame, mode: str) -> None:
-        stays_own = self._is_own(feed) or not self.has_folder(feed)
-        landing_writer(records).mode(mode).save(self.folder(feed))
-        if stays_own:
-            self._written[feed.name] = self._files.size(self.folder(feed))
+    def _current_export(self, feed: Feed) -> list[str]:
+        """The folder of the current export, if there is one."""
+        exports = self._exports(feed.name)
+        return [f"{exports}/{self._files.read_text(f'{exports}/{last}')}" for last in self._pointers(feed.name)[-1:]]
 
-    def _is_own(self, feed: Feed) -> bool:
-        return feed.name in self._written and self._written[feed.name] == self._files.size(self.folder(feed))
+    def _current_files(self, feed: Feed) -> str:
+        """A pattern for the feed's folder and its current export."""
+        folders = [folder.removeprefix(f"{self.root}/") for folder in (self.folder(feed), *self._current_export(feed))]
+        return f"{self.root}/{{{','.join(folders)}}}"
 
 
 def export_extracts(landing: LandingZone, data_dir: str, append: bool = False) -> None:
-    """Publish the extracts in ``data_dir`` as the six landing folders, or ``append`` them as further files."""
-    spark, write = landing.spark, landing.deliver if append else landing.export
-    run_together(spark, lambda feed: write(feed, read_extract(spark, data_dir, feed)), FEEDS)
+    """Make the extracts in ``data_dir`` the export of the six feeds, or ``append`` them as further files."""
+    records = read_extracts(landing.spark, data_dir)
+    if append:
+        run_together(landing.spark, lambda feed: landing.deliver(feed, records[feed.name]), FEEDS)
+    else:
+        landing.export(records)
 
 
 def summarize_export(landing: LandingZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -145,5 +167,6 @@ def summarize_export(landing: LandingZone, feeds: Sequence[Feed] = FEEDS) -> Dat
     return union_all(map(totals, feeds))
 
 
-def _declared_records(lines: DataFrame, feed: Feed) -> DataFrame:
-    return to_records(with_record(lines, declared_fields(feed.column_types))).drop("_source_file")
+def _write_lines(records: DataFrame, folder: str, mode: str) -> None:
+    """Write landing files: UTF-8, one object per row, null fields left out."""
+    records.write.json(folder, mode=mode, ignoreNullFields=True, encoding="UTF-8")

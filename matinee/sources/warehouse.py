@@ -21,6 +21,8 @@ from matinee.sources.files import Files, unique_name
 from matinee.sources.scratch import scratch_folder
 
 LOAD_COLUMN = "_load"
+# Rows in which this column is true are written and published together with a table, but are not part of it.
+SET_ASIDE = "_set_aside"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # ISO text, or None for the rows without a date. Feeds hold placeholder dates beyond the range of Python's own type.
@@ -34,10 +36,12 @@ class TableVersion:
     Attributes:
         table: The table's name.
         number: Counts the table's versions from 1.
-        schema: The columns, as ``StructType.jsonValue()``. Older folders read null in newer columns.
+        schema: The stored columns, as ``StructType.jsonValue()``. Older folders read null in newer columns.
         folders: The folders that hold the rows, relative to the table's folder.
         partition_by: The date column that the table is partitioned by, if any.
         notes: What the writer stored together with the rows, such as rule counts or ingest progress.
+        shown: SQL for each column that readers see, if those are not simply the stored ones.
+        set_aside: The folders of the rows that were set aside.
     """
 
     table: str
@@ -46,6 +50,8 @@ class TableVersion:
     folders: list[str]
     partition_by: str | None = None
     notes: dict = field(default_factory=dict)
+    shown: list[str] | None = None
+    set_aside: list[str] = field(default_factory=list)
 
     @property
     def columns(self) -> StructType:
@@ -59,12 +65,18 @@ class TableVersion:
         return {folder: None if day == _NULL_PARTITION else day for folder, day in values.items()}
 
 
+def arranged(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Rows shuffled so that each date gets few files, and a date that is too large for one task is split."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows
+
+
 class Warehouse:
-    """The tables under one root folder. Without ``root``, the configured table root is used."""
+    """The tables under one ``root`` folder, and the catalog ``database`` that names them. Both default to settings."""
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         root = root or settings.table_root(spark)
         self.spark = spark
+        self.database = database or settings.database(spark)
         self._files = Files(spark, root)
         self.root = self._files.qualified(root)
         self._last_seen: dict[str, int] = {}
@@ -117,7 +129,12 @@ class Warehouse:
         return self.rows(version)
 
     def rows(self, version: TableVersion) -> DataFrame:
-        """The rows of one version."""
+        """The rows of one version, as readers see them."""
+        stored = self.stored_rows(version)
+        return stored.selectExpr(*version.shown) if version.shown else stored
+
+    def stored_rows(self, version: TableVersion) -> DataFrame:
+        """The rows of one version, as they were written."""
         base = self.folder(version.table)
         paths = [f"{base}/{folder}" for folder in version.folders]
         reader = self.spark.read.schema(version.columns)
@@ -127,17 +144,21 @@ class Warehouse:
 
     def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> TableVersion:
         """Write the rows of a table's next version without showing them to readers."""
+        return self.write(table, arranged(rows, partition_by), partition_by)
+
+    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> TableVersion:
+        """Like ``stage``, for rows that are ``arranged`` already. Nothing is shuffled."""
         number = self.current_number(table) + 1
-        load = f"{LOAD_COLUMN}=v{number:06d}-{unique_name()}"
-        path = f"{self.folder(table)}/{load}"
-        if partition_by:
-            # Rebalancing gives each date few files, and splits a date that is too large for one task.
-            rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
-            folders = [f"{load}/{name}" for name in self._files.names(path) if "=" in name]
-        else:
-            rows.write.parquet(path)
-            folders = [load]
-        return TableVersion(table, number, rows.schema.jsonValue(), folders, partition_by)
+        base, load = self.folder(table), f"{LOAD_COLUMN}=v{number:06d}-{unique_name()}"
+        levels = [column for column in (SET_ASIDE, partition_by) if column in rows.columns]
+        rows.write.partitionBy(levels).parquet(f"{base}/{load}")
+        folders = [load]
+        for _ in levels:
+            folders = [f"{up}/{name}" for up in folders for name in self._files.names(f"{base}/{up}") if "=" in name]
+        aside = [folder for folder in folders if f"{SET_ASIDE}=true" in folder]
+        own = [folder for folder in folders if folder not in aside]
+        schema = rows.drop(SET_ASIDE).schema.jsonValue()
+        return TableVersion(table, number, schema, own, partition_by, set_aside=aside)
 
     def publish(self, staged: TableVersion, keep: Iterable[str] = (), **notes) -> TableVersion:
         """Make staged rows the table's current version, together with the earlier folders in ``keep``."""
@@ -160,17 +181,9 @@ class Warehouse:
         self, table: str, rows: DataFrame, partition_by: str, dates: Iterable[PartitionDate], **notes
     ) -> None:
         """Replace the partitions of ``dates`` by ``rows``. The files of other dates are not touched."""
-        self.publish_partitions(self.stage(table, rows, partition_by), dates, **notes)
-
-    def publish_partitions(self, staged: TableVersion, dates: Iterable[PartitionDate], **notes) -> None:
-        """Publish staged rows in place of the partitions of ``dates``, and in addition to all others."""
-        previous, replaced = self.current(staged.table), set(dates)
+        previous, replaced = self.current(table), set(dates)
         keep = [folder for folder, day in previous.folder_dates.items() if day not in replaced] if previous else []
-        self.publish(staged, keep, **notes)
-
-    def clear(self, table: str, columns: StructType, **notes) -> TableVersion:
-        """Publish a version without rows."""
-        return self.publish(TableVersion(table, self.current_number(table) + 1, columns.jsonValue(), []), **notes)
+        self.publish(self.stage(table, rows, partition_by), keep, **notes)
 
     def unused_folders(self, table: str, keep_versions: int = 2) -> list[str]:
         """Folders that none of the last versions reads, for the storage owner to remove between runs."""

@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from matinee.functions.sales import flag
 from matinee.functions.times import MICROS_PER_SECOND, SECONDS_PER_HOUR, parse_time, time_cell, utc_week, week_start
 from matinee.operators.frames import summarize, sums, union_all
-from matinee.operators.merge import DELETED, accumulate, affected_partitions, append_unseen, upsert
+from matinee.operators.merge import DELETED, accumulate, append_unseen, new_winners, rows_with_keys, upsert
 from matinee.operators.skew import join_lookup
-from matinee.operators.versions import latest_by_key
 from matinee.plans.lakehouse import Lakehouse
 from matinee.plans.records import fields_through, parse_versions, version_order
 from matinee.plans.rulebook import SILVER_RULES, ingest_rules
 from matinee.sources.extracts import stream_extract
 from matinee.sources.feeds import BOOKINGS
+from matinee.sources.files import unique_name
 from matinee.sources.scratch import materialized
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming.runner import first_occurrences, run_stream
 
 SESSION_GAP_SECONDS = 30 * 60
+AWAITING_SHOW = "bookings_awaiting_show"
 
 
 def stream_drop_replayed_bookings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -42,8 +43,8 @@ def track_distinct_records(bookings: DataFrame, warehouse: Warehouse) -> DataFra
     records = ingest_rules(BOOKINGS).enforce(bookings).withColumn("changed_at", parse_time("updated_at"))
     records = records.select(*BOOKINGS.record_types, utc_week("changed_at").alias("week"))
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(warehouse, table, batch, "week", batch_id=batch_id)
+    def append(batch: DataFrame, position: dict) -> None:
+        append_unseen(warehouse, table, batch, "week", **position)
 
     return run_stream(records, warehouse, table, append).drop("week")
 
@@ -56,24 +57,24 @@ def stream_show_seat_counts(spark: SparkSession, data_dir: str, output_dir: str
 def track_seat_counts(bookings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Update ``show_seat_counts``: a version that wins adds its seats, and the one it displaces takes its own back.
 
-    The best version of each booking so far is kept in ``show_seat_holders``, by the week of its delivery.
+    The best version of each booking so far is kept in ``show_seat_holders``, by the day of its delivery. Only the
+    bookings of a batch are ranked, and only the days that lose a version to it are written again.
     """
     table, state_table = "show_seat_counts", "show_seat_holders"
     feed = fields_through(BOOKINGS, "booking_status")
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        weeks, before = affected_partitions(warehouse, state_table, batch, feed.key, "week")
-        best = latest_by_key(before.unionByName(batch), [feed.key], version_order(feed))
-        after = warehouse.stage(state_table, best, "week")
-        # A run may have stopped after publishing the counts and before publishing the versions.
-        if warehouse.notes(table).get("batch_id") != batch_id:
-            stored = warehouse.read(table) if warehouse.current(table) else None
-            changes = seat_count_changes(before, warehouse.rows(after), stored)
-            upsert(warehouse, table, changes, ["show_id"], "week", batch_id=batch_id)
-        warehouse.publish_partitions(after, weeks, batch_id=batch_id)
-
-    versions = parse_versions(ingest_rules(feed).enforce(bookings), feed)
-    versions = versions.select(feed.key, *version_order(feed), week_start("delivery_date").alias("week"))
+    def update(batch: DataFrame, position: dict) -> None:
+        best = new_winners(warehouse, state_table, batch, feed.key, version_order(feed))
+        with materialized(warehouse.spark, best, "winners") as winners:
+            # A run may have stopped after publishing the counts and before publishing the versions.
+            if warehouse.notes(table) != position:
+                stored = warehouse.read(table) if warehouse.current(table) else None
+                displaced = rows_with_keys(warehouse, state_table, winners, [feed.key])
+                changes = seat_count_changes(displaced, winners, stored)
+                upsert(warehouse, table, changes, ["show_id"], "week", **position)
+            upsert(warehouse, state_table, winners, [feed.key], "delivery_date", **position)
+
+    versions = parse_versions(ingest_rules(feed).enforce(bookings), feed).select(feed.key, *version_order(feed))
     run_stream(versions, warehouse, state_table, update)
     return warehouse.read(table).drop("week")
 
@@ -93,7 +94,8 @@ def seat_count_changes(before: DataFrame, after: DataFrame, stored: DataFrame |
 
 def _seats(versions: DataFrame, sign: int) -> DataFrame:
     has_valid_tickets = SILVER_RULES["silver_bookings"]["valid_tickets_count"]
-    return versions.where(f"booking_status IN ('CONFIRMED', 'PENDING') AND {has_valid_tickets}").selectExpr(
+    counting = versions.where(f"booking_status IN ('CONFIRMED', 'PENDING') AND {has_valid_tickets}")
+    return counting.withColumn("week", week_start("delivery_date")).selectExpr(
         "show_id",
         "week",
         f"{sign}L AS open_bookings",
@@ -109,19 +111,42 @@ def stream_hourly_city_demand(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def track_hourly_demand(bookings: DataFrame, warehouse: Warehouse, lakehouse: Lakehouse) -> DataFrame:
-    """Update ``hourly_city_demand``, counting a booking once in each group that any of its versions falls into."""
-    table, group = "hourly_city_demand", ["hour_start", "city", "genre"]
+    """Update ``hourly_city_demand``, counting a booking once in each group that any of its versions falls into.
+
+    A booking may land before its show. It then waits in ``AWAITING_SHOW``, and the first run whose schedule has the
+    show feeds it into the stream again.
+    """
+    table, group, spark = "hourly_city_demand", ["hour_start", "city", "genre"], warehouse.spark
     shows, hot_shows = lakehouse["silver_shows"], lakehouse.hot_keys("bronze_bookings", "show_id")
+    retries = f"{warehouse.folder(AWAITING_SHOW)}/retries"
+
+    def count(batch: DataFrame, position: dict) -> None:
+        batch = batch.withColumn("week", utc_week("hour_start"))
+        waiting = batch.where("unknown_show IS NOT NULL").withColumnRenamed("unknown_show", "show_id")
+        if not waiting.isEmpty():
+            append_unseen(warehouse, AWAITING_SHOW, waiting.select(*events.columns, "week"), "week")
+        increments = batch.where("unknown_show IS NULL").select(*group, F.lit(1).alias("bookings_count"), "week")
+        accumulate(warehouse, table, increments, group, "week", **position)
 
-    def count(batch: DataFrame, batch_id: int) -> None:
-        increments = batch.select(*group, F.lit(1).alias("bookings_count"), utc_week("hour_start").alias("week"))
-        accumulate(warehouse, table, increments, group, "week", batch_id=batch_id)
+    def located(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, schedule, "show_id", "left", hot_shows, "booking_id")
 
     hour_start = F.timestamp_seconds(time_cell("booked_at", SECONDS_PER_HOUR) * SECONDS_PER_HOUR)
-    events = booking_events(bookings).withColumn("hour_start", hour_start)
-    with materialized(warehouse.spark, shows.select("show_id", "city", "genre"), "schedule") as schedule:
-        located = join_lookup(events, schedule, "show_id", "inner", hot_shows, "booking_id")
-        return run_stream(first_occurrences(located.select(*group, "booking_id")), warehouse, table, count).drop("week")
+    events = booking_events(bookings).select("booking_id", "show_id", hour_start.alias("hour_start"))
+    with materialized(spark, shows.selectExpr("show_id", "city", "genre", "true AS is_known"), "schedule") as schedule:
+        if warehouse.current(AWAITING_SHOW):
+            ready = located(warehouse.read(AWAITING_SHOW)).where("is_known").select(*events.columns, "week")
+            _retry(warehouse, ready, retries)
+        stream = located(events.union(spark.readStream.schema(events.schema).parquet(f"{retries}/*")))
+        stream = stream.selectExpr(*group, "booking_id", "if(is_known, NULL, show_id) AS unknown_show")
+        return run_stream(first_occurrences(stream), warehouse, table, count).drop("week")
+
+
+def _retry(warehouse: Warehouse, ready: DataFrame, folder: str) -> None:
+    """Move waiting bookings to the stream's second source. The stream counts one only once, even if this is redone."""
+    if not ready.isEmpty():
+        ready.write.parquet(f"{folder}/{unique_name()}")
+        upsert(warehouse, AWAITING_SHOW, ready.withColumn(DELETED, F.lit(True)), ready.columns, "week")
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -133,10 +158,10 @@ def track_sessions(bookings: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Update ``customer_sessions``. A late booking may extend an old session, or join two of them."""
     table = "customer_sessions"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(batch: DataFrame, position: dict) -> None:
         stored = _within_reach(warehouse.read(table), batch) if warehouse.current(table) else None
         changes = session_changes(batch, stored).withColumn("week", utc_week("session_start"))
-        upsert(warehouse, table, changes, ["customer_id", "session_start", "week"], "week", batch_id=batch_id)
+        upsert(warehouse, table, changes, ["customer_id", "session_start", "week"], "week", **position)
 
     events = booking_events(bookings).select("customer_id", "booking_id", "booked_at").dropna()
     return run_stream(first_occurrences(events), warehouse, table, merge).drop("week")

@@ -1,7 +1,7 @@
 """Incremental ingest of landing files into the append-only bronze tables.
 
 Spark's file stream decides which files are new. Each batch is written out of sight and then published in one
-step together with its batch number, its rule counts and the table's fields. A batch that is replayed after a
+step together with its batch number, its rule counts and the table's columns. A batch that is replayed after a
 stop is therefore either recognised and skipped, or written afresh: every file is stored exactly once.
 """
 
@@ -9,25 +9,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from matinee.plans.tables import Table, bronze_table
+from matinee.plans import bronze
+from matinee.plans.tables import bronze_table
 from matinee.session import run_together
-from matinee.sources import json_lines
 from matinee.sources.feeds import FEEDS, Feed
 from matinee.sources.files import unique_name
-from matinee.sources.json_lines import Field
-from matinee.sources.landing import LandingZone, to_records
-from matinee.sources.warehouse import LOAD_COLUMN, TableVersion, Warehouse
+from matinee.sources.landing import LandingZone
+from matinee.sources.warehouse import TableVersion, Warehouse
+from matinee.streaming.progress import Progress
 
-# More new fields than this in one batch mean that a feed uses data as field names.
-MAX_NEW_FIELDS = 1_000
-
-_RESERVED_COLUMNS = ("_source_file", "_ingested_at", "_landed_at", LOAD_COLUMN)
+# The notes that describe only the batches since a table's previous version.
+_NOTHING_NEW = {"line_counts": {}, "rule_counts": {}, "vanished_files": []}
 
 _log = logging.getLogger(__name__)
 
@@ -45,73 +41,86 @@ def ingest(
         landing: Where the files are. They are only read.
         warehouse: Where the bronze tables and the ingest's progress are kept.
         feeds: The feeds to ingest, side by side.
-        from_scratch: Forget the tables' rows, their added fields and the progress, and take all files again.
-        files_per_batch: Publish after this many files, so that a long backlog is not one job.
+        from_scratch: Take all files again, into tables that replace the old ones only once every feed is complete.
+        files_per_batch: Store this many files at a time, so that a long backlog is not one job.
     """
 
-    def ingest_feed(feed: Feed) -> None:
-        table = bronze_table(feed)
-        version = None if from_scratch else warehouse.current(table.name)
-        version = version or _start_table(landing, warehouse, table)
-        if version.notes["landing_root"] != landing.root:
-            raise ValueError(f"{table.name} is fed from {version.notes['landing_root']}; moving needs a full refresh.")
-        if landing.has_folder(feed):
-            writer = landing.stream_lines(feed, files_per_batch).writeStream.trigger(availableNow=True)
-            writer = writer.foreachBatch(partial(_append_batch, warehouse, table))
-            progress = f"{warehouse.folder(table.name)}/{version.notes['progress']}"
-            writer.start(checkpointLocation=progress).awaitTermination()
-
-    run_together(warehouse.spark, ingest_feed, feeds)
-
-
-def _start_table(landing: LandingZone, warehouse: Warehouse, table: Table) -> TableVersion:
-    """Publish an empty table with the declared columns, tied to a stream checkpoint that is still unused."""
-    columns = StructType.fromDDL(f"{table.feed.schema}, _source_file string, _ingested_at timestamp_ltz")
-    return warehouse.clear(
-        table.name,
-        columns,
-        progress=f"_progress/{unique_name()}",
-        landing_root=landing.root,
-        batch_id=-1,
-        fields=json_lines.declared_fields(table.feed.column_types),
-        **table.metadata(warehouse.spark),
-    )
-
-
-def _append_batch(warehouse: Warehouse, table: Table, lines: DataFrame, batch_id: int) -> None:
-    """Store one batch. It is read once, unless it turns out to hold fields that the table lacks."""
-    stored = warehouse.current(table.name)
-    if batch_id <= stored.notes["batch_id"]:
-        return
-    fields = [Field(*field) for field in stored.notes["fields"]]
-    staged, counts = _write_batch(warehouse, table, lines, fields)
-    if counts["line_counts"]["lines_with_new_fields"]:
-        fields = json_lines.add_fields(fields, _new_fields(lines, fields), _RESERVED_COLUMNS)
-        staged, counts = _write_batch(warehouse, table, lines, fields)
-    warehouse.publish(staged, stored.folders, **{**stored.notes, **counts, "batch_id": batch_id, "fields": fields})
-    _log.info("Stored batch %d of %s: %s", batch_id, table.name, counts)
-
-
-def _write_batch(
-    warehouse: Warehouse, table: Table, lines: DataFrame, fields: Sequence[Field]
-) -> tuple[TableVersion, dict]:
-    line_counts = Observation()
-    lines = json_lines.with_record(lines, fields).observe(
-        line_counts,
-        F.expr("count(1) AS lines"),
-        F.expr("count_if(other_fields IS NULL) AS malformed_lines"),
-        F.expr("count_if(size(other_fields) > 0) AS lines_with_new_fields"),
-    )
-    records = to_records(lines).withColumn("_ingested_at", F.current_timestamp())
-    kept, rule_counts = table.rules.enforce_and_count(records)
-    staged = warehouse.stage(table.name, kept)
-    return staged, {"line_counts": line_counts.get, "rule_counts": rule_counts.get}
-
-
-def _new_fields(lines: DataFrame, fields: Sequence[Field]) -> list[tuple[str, str]]:
-    """Names and types of the unknown fields, inferred from every line of the batch."""
-    values = json_lines.field_values(lines).where(~F.col("field_name").isin([field.name for field in fields]))
-    found = values.groupBy("field_name").agg(json_lines.common_type()).take(MAX_NEW_FIELDS + 1)
-    if len(found) > MAX_NEW_FIELDS:
-        raise ValueError(f"A batch brings more than {MAX_NEW_FIELDS} new fields; nothing of it was stored.")
-    return [tuple(row) for row in found]
+    def ingest_feed(feed: Feed) -> _FeedIngest:
+        run = _FeedIngest(landing, warehouse, feed, from_scratch)
+        run.take_new_files(files_per_batch)
+        return run
+
+    finished = run_together(warehouse.spark, ingest_feed, feeds)
+    if from_scratch:
+        for run in finished:
+            run.publish()
+
+
+class _FeedIngest:
+    """One run over one feed. It builds up the table's next version, batch by batch."""
+
+    def __init__(self, landing: LandingZone, warehouse: Warehouse, feed: Feed, from_scratch: bool):
+        self._landing, self._warehouse, self._table = landing, warehouse, bronze_table(feed)
+        self._is_hidden = from_scratch
+        current = None if from_scratch else warehouse.current(self._table.name)
+        self._next = replace(current, notes=current.notes | _NOTHING_NEW) if current else self._empty_table()
+        if not (current or from_scratch):
+            self.publish()
+        self._progress = Progress(landing.spark, f"{warehouse.folder(self._table.name)}/{self._next.notes['progress']}")
+
+    def take_new_files(self, files_per_batch: int | None) -> None:
+        """Run the file stream until it has nothing new."""
+        feed, notes = self._table.feed, self._next.notes
+        if notes["landing_root"] != self._landing.root:
+            raise ValueError(f"{self._table.name} is fed from {notes['landing_root']}; moving needs a full refresh.")
+        self._progress.verify(notes)
+        if self._landing.has_folder(feed):
+            writer = self._landing.stream_lines(feed, files_per_batch).writeStream.trigger(availableNow=True)
+            writer.foreachBatch(self._append_batch).start(checkpointLocation=self._progress.folder).awaitTermination()
+
+    def publish(self) -> None:
+        """Show readers everything that was taken so far."""
+        numbered = replace(self._next, number=self._next.number + 1)
+        self._warehouse.publish(numbered, **numbered.notes)
+        self._next = replace(numbered, notes=numbered.notes | _NOTHING_NEW)
+
+    def _empty_table(self) -> TableVersion:
+        """A table with the declared columns, tied to a stream checkpoint that is still unused."""
+        table = self._table
+        notes = {"progress": f"_progress/{unique_name()}", "landing_root": self._landing.root, "batch_id": -1}
+        notes |= {"added_columns": [], **_NOTHING_NEW, **table.metadata(self._warehouse.spark)}
+        schema, shown = bronze.stored_schema(table.feed).jsonValue(), bronze.shown_columns(table.feed, [])
+        number = self._warehouse.current_number(table.name)
+        return TableVersion(table.name, number, schema, [], table.partition_by, notes, shown)
+
+    def _append_batch(self, lines: DataFrame, batch_id: int) -> None:
+        before, table = self._next, self._table
+        if batch_id <= before.notes["batch_id"]:
+            return
+        written, line_counts, rule_counts = bronze.write_lines(self._warehouse, table, lines)
+        added = bronze.added_columns(before)
+        if line_counts["lines_with_added_fields"]:
+            added = bronze.widened(added, self._warehouse.stored_rows(written))
+        if vanished := self._progress.vanished_files(batch_id, line_counts.pop("files")):
+            _log.warning("These files were gone before %s could store them: %s", table.name, vanished)
+        notes = {
+            **self._progress.position(batch_id),
+            "added_columns": added,
+            "line_counts": _summed(before.notes["line_counts"], line_counts),
+            "rule_counts": _summed(before.notes["rule_counts"], rule_counts),
+            "vanished_files": before.notes["vanished_files"] + vanished,
+        }
+        self._next = replace(
+            before,
+            folders=before.folders + written.folders,
+            set_aside=before.set_aside + written.set_aside,
+            shown=bronze.shown_columns(table.feed, added),
+            notes=before.notes | notes,
+        )
+        if not self._is_hidden:
+            self.publish()
+        _log.info("Stored batch %d of %s: %s, %s", batch_id, table.name, line_counts, rule_counts)
+
+
+def _summed(earlier: dict[str, int], counts: dict[str, int]) -> dict[str, int]:
+    return {name: earlier.get(name, 0) + count for name, count in counts.items()}

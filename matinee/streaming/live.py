@@ -34,8 +34,8 @@ def update_live_tables(
 ) -> dict[str, DataFrame]:
     """Apply the landing files that each live table has not seen yet, and return the tables by name.
 
-    ``hourly_city_demand`` looks up shows in the published schedule. It needs an earlier refresh, and does not count
-    the bookings of shows that the schedule lacks when they arrive.
+    ``hourly_city_demand`` looks up shows in the published schedule. It needs an earlier refresh, and counts the
+    bookings of a new show in its first run after the refresh that publishes the show.
     """
 
     def update(name: str) -> tuple[str, DataFrame]:

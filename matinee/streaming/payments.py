@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matinee.functions.times import MICROS_PER_SECOND, parse_time, time_cell, utc_week
+from matinee.functions.money import ratio, sum_whole
+from matinee.functions.times import MICROS_PER_SECOND, parse_time, time_cell, utc_date, utc_week
 from matinee.operators.frames import summarize, union_all
-from matinee.operators.merge import accumulate, append_unseen, distinct_dates, is_one_of
+from matinee.operators.merge import accumulate, distinct_dates, is_one_of, rows_with_keys, unseen_rows, upsert
 from matinee.plans.rulebook import ingest_rules
 from matinee.sources.extracts import stream_extract
 from matinee.sources.feeds import BOOKINGS, PAYMENTS
@@ -29,21 +30,21 @@ def track_gateway_health(payments: DataFrame, warehouse: Warehouse) -> DataFrame
     """Add each distinct successful or failed outcome to the windows of ``gateway_health`` that contain it."""
     table, keys = "gateway_health", ["window_start", "gateway_name"]
 
-    def count(batch: DataFrame, batch_id: int) -> None:
+    def count(batch: DataFrame, position: dict) -> None:
         windows = summarize(
             batch.withColumn("window_start", F.window("payment_ts", HEALTH_WINDOW, HEALTH_SLIDE).start),
             keys,
             outcome_count="count(1)",
             failure_count="count_if(payment_status = 'FAILED')",
-            latency_total="ifnull(sum(gateway_latency_ms), 0)",
+            latency_total=F.zeroifnull(sum_whole("gateway_latency_ms")),
             latency_count="count(gateway_latency_ms)",
             week=utc_week("window_start"),
         )
         rates = {
             "failure_rate": F.try_divide("failure_count", "outcome_count"),
-            "avg_latency_ms": F.try_divide("latency_total", "latency_count"),
+            "avg_latency_ms": ratio("latency_total", "latency_count"),
         }
-        accumulate(warehouse, table, windows, keys, "week", rates, batch_id=batch_id)
+        accumulate(warehouse, table, windows, keys, "week", rates, **position)
 
     outcomes = _payment_events(payments, "SUCCESS", "FAILED")
     outcomes = outcomes.select("payment_id", "gateway_name", "payment_ts", "payment_status", "gateway_latency_ms")
@@ -61,7 +62,7 @@ def track_payment_matches(bookings: DataFrame, payments: DataFrame, warehouse: W
     """Update ``booking_payment_matches``. A booking stands as unpaid until its payment arrives, however late.
 
     Spark's outer join of two streams needs a watermark and cannot take a row back. Both streams are therefore
-    logged by the week of their events, and each batch matches again just the weeks that it can affect.
+    logged by the day of their events, and a batch matches again just the bookings that it brings new events for.
     """
     table, log_table = "booking_payment_matches", "booking_payment_events"
     events = union_all(
@@ -71,23 +72,27 @@ def track_payment_matches(bookings: DataFrame, payments: DataFrame, warehouse: W
         ]
     )
 
-    def rematch(batch: DataFrame, batch_id: int) -> None:
-        append_unseen(warehouse, log_table, batch.withColumn("week", utc_week("instant")), "week")
+    def rematch(batch: DataFrame, position: dict) -> None:
+        unseen = unseen_rows(warehouse, log_table, batch.withColumn("day", utc_date("instant")))
+        # Published last, so that a batch which is replayed finds the same events unseen.
+        staged = warehouse.stage(log_table, unseen, "day")
+        logged, new = warehouse.current(log_table), warehouse.rows(staged)
         earliest = f"timestamp_seconds(unix_seconds(instant) - {PAYMENT_DEADLINE_SECONDS})"
-        weeks = distinct_dates(batch.selectExpr(f"explode(array(instant, {earliest})) AS edge"), utc_week("edge"))
-        log = warehouse.read(log_table)
-        is_affected, follows_affected = is_one_of("week", weeks), is_one_of("date_sub(week, 7)", weeks)
-        booked = log.where("payment_id IS NULL").where(is_affected)
-        paid = log.where("payment_id IS NOT NULL").where(is_affected | follows_affected)
+        days = distinct_dates(new.selectExpr(f"explode(array(instant, {earliest})) AS edge"), utc_date("edge"))
+        is_affected, follows_affected = is_one_of("day", days), is_one_of("date_sub(day, 1)", days)
+        known = union_all([new, rows_with_keys(warehouse, log_table, new, ["booking_id"])])
+        booked = known.where("payment_id IS NULL").where(is_affected)
+        paid = known.where("payment_id IS NOT NULL").where(is_affected | follows_affected)
         matches = match_payments(
             booked.selectExpr("booking_id", "instant AS booked_at"),
             paid.selectExpr("booking_id", "payment_id", "instant AS payment_ts"),
         )
-        warehouse.replace_partitions(
-            table, matches.withColumn("week", utc_week("booked_at")), "week", weeks, batch_id=batch_id
-        )
+        matches = matches.withColumn("day", utc_date("booked_at"))
+        upsert(warehouse, table, matches, ["booking_id", "booked_at", "day"], "day")
+        warehouse.publish(staged, logged.folders if logged else (), **position)
 
-    return run_stream(events, warehouse, table, rematch).drop("week")
+    run_stream(events, warehouse, log_table, rematch)
+    return warehouse.read(table).drop("day")
 
 
 def match_payments(bookings: DataFrame, payments: DataFrame) -> DataFrame:

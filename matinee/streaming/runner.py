@@ -1,7 +1,7 @@
 """Running a stream into a stored table, exactly once across stops and restarts.
 
 Records are resent and corrected weeks later, and none may be discarded as late. The streams of this package
-therefore use no watermark. They keep their state on disk and their results in tables partitioned by week.
+therefore use no watermark. They keep their state on disk and their results in tables partitioned by date.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from matinee.operators.frames import summarize
 from matinee.session import is_local
 from matinee.sources.scratch import materialized
 from matinee.sources.warehouse import Warehouse
+from matinee.streaming.progress import Progress
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -44,27 +45,29 @@ def first_occurrences(events: DataFrame) -> DataFrame:
 
 
 def run_stream(
-    stream: DataFrame, warehouse: Warehouse, table: str, apply_batch: Callable[[DataFrame, int], None]
+    stream: DataFrame, warehouse: Warehouse, table: str, apply_batch: Callable[[DataFrame, dict], None]
 ) -> DataFrame:
     """Apply everything that a stream has to offer now, stop, and return the table. Run it again to continue.
 
-    ``apply_batch`` gets each batch's rows, which it may read repeatedly, and the batch's number. It must publish
-    ``table`` with that number as the note ``batch_id``; that is how a replay of the batch is recognised.
+    ``apply_batch`` gets each batch's rows, which it may read repeatedly, and the stream's position. Last of all it
+    must publish ``table`` with that position as its notes; that is how a replay of the batch is recognised.
     """
     spark = warehouse.spark
+    progress = Progress(spark, f"{warehouse.folder(table)}/_progress")
+    progress.verify(warehouse.notes(table))
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch is computed even if it was applied before, because that restores the stream's state.
         with materialized(spark, batch, "batch") as rows:
             if batch_id > warehouse.notes(table).get("batch_id", -1):
-                apply_batch(rows, batch_id)
+                apply_batch(rows, progress.position(batch_id))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(availableNow=True)
     with _state_settings(spark):
-        query = writer.start(checkpointLocation=f"{warehouse.folder(table)}/_progress")
+        query = writer.start(checkpointLocation=progress.folder)
     query.awaitTermination()
     if warehouse.current(table) is None:
-        apply_batch(spark.read.schema(stream.schema).parquet(), -1)
+        apply_batch(spark.read.schema(stream.schema).parquet(), progress.position(-1))
     return warehouse.read(table)
 
 

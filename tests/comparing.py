@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from matinee.sources.feeds import FEEDS
-from matinee.sql_definitions import standalone_sql
+from tests.sql_definitions import standalone_sql
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -40,6 +40,13 @@ def records(rows: DataFrame | pa.Table) -> list[dict]:
     return to_table(rows).to_pylist()
 
 
+def row_set(rows: DataFrame | pa.Table) -> set[tuple]:
+    """The rows as tuples, none of which may repeat."""
+    found = [tuple(row.values()) for row in records(rows)]
+    assert len(set(found)) == len(found), "a row repeats"
+    return set(found)
+
+
 def by_key(rows: DataFrame | pa.Table, key: str, *columns: str) -> dict:
     """The value of one column, or a tuple of several, by a key that must be unique."""
     found = records(rows)

@@ -10,7 +10,9 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-PACKAGE_FOLDER = Path(__file__).parent
+import matinee
+
+PACKAGE_FOLDER = Path(matinee.__file__).parent
 
 # Shorthands that the definitions may use, with arguments that hold no parentheses.
 SHORTHANDS = {

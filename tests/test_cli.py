@@ -16,7 +16,10 @@ def test_a_day_on_the_command_line(spark, landing, warehouse, tmp_path, capsys):
         return capsys.readouterr().out
 
     run("export", write_extracts(tmp_path))
-    assert "gold_revenue_daily" in run("refresh", "--change-feed", "--database", "commanded")
+    rebuilt = run("--conf", "spark.matinee.database=commanded", "refresh", "--export", str(tmp_path))
+    spark.conf.unset("spark.matinee.database")
+    assert "gold_revenue_daily" in rebuilt
+    assert "silver_bookings" in run("replicate", str(tmp_path / "copies"))
     assert spark.table("commanded.silver_bookings").count() == warehouse.read("silver_bookings_changes").count() == 1
     assert "210.0" in run("show", "gold_executive_kpis")
 
@@ -29,7 +32,8 @@ def test_a_day_on_the_command_line(spark, landing, warehouse, tmp_path, capsys):
 
     assert run("refresh") == "Rebuilt: nothing\n"
     assert run("compact") == ""
-    assert run("unused", "--keep-versions", "1") == ""
+    unused = run("unused", "--keep-versions", "1").splitlines()
+    assert len(unused) == 6 and all("/_exports/" in folder for folder in unused)
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):

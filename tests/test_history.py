@@ -6,10 +6,10 @@ from datetime import date, datetime
 
 import pytest
 
-from matinee.history import restatement, timelines, upsert
+from matinee.history import change_feed, restatement, timelines, upsert
 from matinee.sources.feeds import PAYMENTS
 from tests.builders import booking, customer, feed_frame, payment, write_extracts
-from tests.comparing import by_key, records
+from tests.comparing import by_key, records, row_set
 from tests.failing import FailingWarehouse
 
 
@@ -32,6 +32,20 @@ def test_only_a_newer_version_changes_a_merged_payment(warehouse):
     assert merge(warehouse, 3, payment("corrected", **late), payment("reversed", **late)) == expected
 
 
+def test_a_merge_rewrites_only_the_days_that_lose_a_row_and_a_replay_none(warehouse):
+    def folders() -> list[set[str]]:
+        return [set(warehouse.current(table).folders) for table in (upsert.MERGED_PAYMENTS, upsert.INVALID_VERSIONS)]
+
+    merge(warehouse, 1, payment("resent"), payment("corrected", delivery_date=date(2025, 1, 11)))
+    before, newer = folders()[0], {"updated_at": "2025-01-12", "delivery_date": date(2025, 1, 12)}
+    batch = [payment("resent"), payment("corrected", **newer), payment("invalid", payment_ts=None, **newer)]
+    merge(warehouse, 2, *batch)
+    after = folders()
+    assert [folder.split("/")[1] for folder in before - after[0]] == ["delivery_date=2025-01-11"]
+    merge(warehouse, 2, *batch)
+    assert folders() == after and warehouse.read(upsert.INVALID_VERSIONS).count() == 1
+
+
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_a_failed_merge_can_be_repeated(warehouse, after_publishing):
     merge(warehouse, 1, payment())
@@ -82,3 +96,31 @@ def test_tier_periods_and_the_tier_at_booking(spark, tmp_path):
     ]
     sales = timelines.revenue_by_tier_at_booking(spark, data_dir)
     assert by_key(sales, "tier_at_booking", "bookings_count") == {None: 3, "Gold": 2}
+
+
+def test_a_first_payment_replaces_a_row_and_a_new_tier_updates_one(spark, tmp_path):
+    late = {"updated_at": "2025-02-01", "delivery_date": date(2025, 2, 1)}
+    data_dir = write_extracts(
+        tmp_path,
+        customers=[customer(), customer("C2"), customer("C2", loyalty_tier=None, **late)],
+        bookings=[booking(), booking("B2", customer_id="C2"), booking("unchanged")],
+        payments=[payment(**late)],
+    )
+    changes = change_feed.silver_bookings_change_feed(spark, data_dir)
+    assert row_set(changes.select("booking_id", "payment_id", "loyalty_tier", "_change_type")) == {
+        ("B1", None, "Gold", "delete"),
+        ("B1", "P1", "Gold", "insert"),
+        ("B2", None, "Gold", "update_preimage"),
+        ("B2", None, None, "update_postimage"),
+    }
+
+
+def test_a_transition_is_timed_from_the_version_just_before_it(spark, tmp_path):
+    steps = {"00": "PENDING", "10": "PENDING", "12.5": "CONFIRMED", "20": None, "21": "PENDING", "28.5": "CONFIRMED"}
+    versions = [booking(booking_status=status, updated_at=f"2025-01-09T10:00:{at}") for at, status in steps.items()]
+    data_dir = write_extracts(tmp_path, bookings=[*versions * 2, booking(booking_status="CANCELLED", updated_at="n/a")])
+    assert row_set(timelines.booking_status_transitions(spark, data_dir)) == {
+        ("PENDING", "CONFIRMED", 2, 1, 5.0, 7.5),
+        ("CONFIRMED", None, 1, 1, 7.5, 7.5),
+        (None, "PENDING", 1, 1, 1.0, 1.0),
+    }

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+import shutil
 from datetime import date, datetime, timezone
 from pathlib import Path
 from urllib.parse import unquote
 
 import pytest
-from pyspark.errors import AnalysisException, StreamingQueryException
+from pyspark.errors import StreamingQueryException
 
+from matinee.plans import bronze as storing
+from matinee.plans.lakehouse import Lakehouse
 from matinee.quality import landing_checks
 from matinee.sources.feeds import BOOKINGS, THEATERS
 from matinee.sources.landing import LandingZone, summarize_export
+from matinee.sources.warehouse import Warehouse
 from matinee.streaming import ingest as ingesting
 from tests.builders import booking, feed_frame, land, theater, write_extracts
 from tests.comparing import assert_same_rows, by_key, defined, records
@@ -50,7 +54,7 @@ def ids(bronze) -> list[str]:
 def test_exported_records_reach_bronze_unchanged(spark, landing, warehouse):
     odd = booking("", coupon_code='line\nbreak\r "quoted" \\ }, \u2028 😀', booked_at="n/a", tickets_count=2**63 - 1)
     kept = [odd, odd, booking("007", show_id=" ", net_amount=-1e-7, coupon_code="x" * 40_000, updated_at=None)]
-    landing.export(BOOKINGS, feed_frame(spark, BOOKINGS, [*kept, booking(None), booking(None, show_id=None)]))
+    landing.export({"bookings": feed_frame(spark, BOOKINGS, [*kept, booking(None), booking(None, show_id=None)])})
     bronze = ingest(landing, warehouse)
     assert_same_rows(bronze.drop("_source_file", "_ingested_at"), feed_frame(spark, BOOKINGS, kept))
     counts = warehouse.notes("bronze_bookings")["rule_counts"]
@@ -58,22 +62,31 @@ def test_exported_records_reach_bronze_unchanged(spark, landing, warehouse):
 
 
 def test_a_second_export_replaces_the_first(spark, landing):
-    landing.export(THEATERS, feed_frame(spark, THEATERS, [theater("old")]))
+    LandingZone(spark, landing.root).export({"theaters": feed_frame(spark, THEATERS, [theater("old")])})
     latest = feed_frame(spark, THEATERS, [theater("001", city="😀\n"), theater(None, city="")])
-    landing.export(THEATERS, latest)
+    landing.export({"theaters": latest})
     assert_same_rows(landing.read_export(THEATERS), latest)
     totals = by_key(summarize_export(landing, [THEATERS]), "column_name", "line_count", "value_count", "text_length")
     assert (totals["theater_id"], totals["city"], totals["is_active"]) == ((2, 1, 3), (2, 2, 2), (2, 2, None))
 
 
-@pytest.mark.parametrize("exported_before", [False, True])
-def test_an_export_does_not_remove_files_that_others_delivered(spark, landing, exported_before):
-    if exported_before:
-        landing.export(THEATERS, feed_frame(spark, THEATERS, [theater()]))
-    theirs = land(landing, THEATERS, theater())
-    with pytest.raises(AnalysisException, match="already exists"):
-        landing.export(THEATERS, feed_frame(spark, THEATERS, []))
-    assert theirs.exists()
+def test_an_export_hides_the_last_jobs_export_but_removes_nothing(spark, landing, warehouse):
+    theirs = land(landing, BOOKINGS, booking("delivered"))
+    for name in ("first", "second"):
+        LandingZone(spark, landing.root).export({"bookings": feed_frame(spark, BOOKINGS, [booking(name)])})
+        appended = ids(ingest(landing, warehouse))
+    assert appended == ["delivered", "first", "second"]
+    assert ids(ingest(landing, warehouse, from_scratch=True)) == ["delivered", "second"]
+    [replaced] = landing.replaced_exports(BOOKINGS)
+    assert theirs.exists() and ids(spark.read.json(replaced)) == ["first"]
+
+
+def test_an_export_that_fails_for_one_feed_changes_none(spark, landing):
+    landing.export({"bookings": feed_frame(spark, BOOKINGS, [booking()])})
+    failing = spark.range(1).selectExpr("string(raise_error('made-up failure')) AS theater_id")
+    with pytest.raises(Exception, match="made-up failure"):
+        landing.export({"bookings": feed_frame(spark, BOOKINGS, []), "theaters": failing})
+    assert ids(landing.read_export(BOOKINGS)) == ids(landing.read_records(BOOKINGS)) == ["B1"]
 
 
 def test_the_landing_root_is_configurable(spark, tmp_path):
@@ -114,12 +127,27 @@ def test_a_backlog_is_stored_in_batches_of_the_configured_size(spark, landing, w
 
 
 def test_a_file_may_vanish_between_a_failure_and_the_restart(landing, warehouse):
-    withdrawn = land(landing, BOOKINGS, booking("B1"))
+    withdrawn = land(landing, BOOKINGS, booking("B1"), name="100% gone.jsonl")
+    land(landing, BOOKINGS, "")
     with pytest.raises(StreamingQueryException, match=FailingWarehouse.MESSAGE):
         ingest(landing, FailingWarehouse(warehouse, "bronze_bookings", 2))
     withdrawn.unlink()
     land(landing, BOOKINGS, booking("B2"))
     assert ids(ingest(landing, warehouse)) == ["B2"]
+    assert warehouse.version("bronze_bookings", 2).notes["vanished_files"] == [f"file://{withdrawn}"]
+
+
+@pytest.mark.parametrize("lost", ["_progress", "000000003.json"])
+def test_a_checkpoint_that_does_not_match_its_table_is_an_error(spark, landing, warehouse, tmp_path, lost):
+    for name in ("B1", "B2"):
+        land(landing, BOOKINGS, booking(name))
+        ingest(landing, warehouse)
+    incomplete = shutil.ignore_patterns(lost)
+    backup = shutil.copytree(warehouse.root.removeprefix("file:"), tmp_path / "old", ignore=incomplete)
+    land(landing, BOOKINGS, booking("B3"))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        ingest(landing, Warehouse(spark, str(backup)))
+    assert ids(ingest(landing, Warehouse(spark, str(backup)), from_scratch=True)) == ["B1", "B2", "B3"]
 
 
 def test_another_landing_zone_needs_a_fresh_start(spark, landing, warehouse, tmp_path):
@@ -143,6 +171,17 @@ def test_malformed_lines_give_no_row_and_a_wrong_type_only_a_null(landing, wareh
     assert warehouse.notes("bronze_bookings")["line_counts"]["malformed_lines"] == len(MALFORMED)
 
 
+def test_lines_that_bronze_does_not_take_outlast_their_files(landing, warehouse):
+    delivery = land(landing, BOOKINGS, booking(), booking("B2", show_id=None), "cut {")
+    ingest(landing, warehouse)
+    _, rejected, malformed = delivery.read_text().splitlines()
+    delivery.unlink()
+    aside = storing.set_aside_lines(warehouse, warehouse.current("bronze_bookings"))
+    assert by_key(aside, "line_text", "reason") == {rejected: "show_id_present", malformed: "malformed"}
+    delivered = Lakehouse.published(warehouse).delivered(BOOKINGS)
+    assert by_key(delivered, "booking_id", "delivery_date") == dict.fromkeys(["B1", "B2"], date(2025, 1, 10))
+
+
 def test_new_fields_become_columns_that_older_rows_read_as_null(landing, warehouse):
     land(landing, BOOKINGS, booking("old", never_filled=None))
     declared = dict(ingest(landing, warehouse).dtypes)
@@ -163,12 +202,36 @@ def test_new_fields_become_columns_that_older_rows_read_as_null(landing, warehou
     }
 
 
-def test_a_feed_that_uses_data_as_field_names_is_refused(landing, warehouse, monkeypatch):
-    monkeypatch.setattr(ingesting, "MAX_NEW_FIELDS", 2)
-    land(landing, BOOKINGS, booking(a=1, b=2, c=3))
-    with pytest.raises(StreamingQueryException, match="more than 2 new fields"):
-        ingest(landing, warehouse)
-    assert warehouse.read("bronze_bookings").isEmpty()
+@pytest.mark.parametrize("batching", ["one batch", "a batch each", "a run each"])
+def test_columns_widen_and_keep_every_value_however_the_files_are_batched(landing, warehouse, batching):
+    deliveries = [
+        booking("B1", fx_rate=1, terminal=7, code=2**62 + 1, gift=True),
+        booking("B2", fx_rate=83.25, terminal="T-9", code=2.5),
+        booking("B3", code="x", gift=1),
+        booking(None, fx_rate="only in a rejected line", unheard_of=1),
+    ]
+    for record in deliveries:
+        land(landing, BOOKINGS, record)
+        if batching == "a run each":
+            ingest(landing, warehouse)
+    bronze = ingest(landing, warehouse, files_per_batch=1 if batching == "a batch each" else None)
+    assert dict(bronze.dtypes)["fx_rate"] == "double" and "unheard_of" not in bronze.columns
+    assert by_key(bronze, "booking_id", "fx_rate", "terminal", "code", "gift") == {
+        "B1": (1.0, "7", str(2**62 + 1), "true"),
+        "B2": (83.25, "T-9", "2.5", None),
+        "B3": (None, None, "x", "1"),
+    }
+
+
+def test_a_line_with_a_thousand_strange_fields_stops_nothing_and_loses_nothing(landing, warehouse):
+    names = ["", "`", "${env:HOME}", "'\\", "_added", "_load", *(f"field {number}" for number in range(995))]
+    land(landing, BOOKINGS, booking("wide", **dict.fromkeys(names, 1)), booking("plain"))
+    assert ids(ingest(landing, warehouse)) == ["plain", "wide"]
+    land(landing, BOOKINGS, booking("later", one_more="kept"))
+    assert len(ingest(landing, warehouse).columns) == len(BOOKINGS.column_types) + 2 + storing.MAX_ADDED_COLUMNS
+    values = storing.added_values(warehouse, warehouse.current("bronze_bookings"), BOOKINGS)
+    expected = dict.fromkeys(names, (1.0, None)) | {"one_more": (None, "kept")}
+    assert by_key(values, "field_name", "number_value", "text_value") == expected
 
 
 def test_the_delivery_date_comes_from_the_folder_the_record_or_the_file(landing, warehouse):

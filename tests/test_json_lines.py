@@ -58,6 +58,25 @@ def test_the_shortcut_for_clean_lines_overlooks_nothing(spark, lines):
         if (fields := filled_fields(line)) is None:
             assert other_fields is None, line
         else:
-            assert other_fields == [name for name in fields if name not in TYPES], line
+            assert [name for name, _ in other_fields] == [name for name in fields if name not in TYPES], line
             assert record == {name: as_declared(fields.get(name), kind) for name, kind in TYPES.items()}, line
     assert parsed.count() == len(lines)
+
+
+def test_every_value_has_the_type_that_python_gives_it(spark, lines):
+    def kind(value) -> str:
+        fitting = (kind for kind in ("bigint", "double", "boolean") if as_declared(value, kind) is not None)
+        return next(fitting, "string")
+
+    rare = {'{"a": {"twice": 1, "twice": 2}, "b": 1}', '{"a": "%s", "b": 2.5}' % ('\\"' * 50_000)}
+    typed = frame(spark, "line_text string", zip(lines | rare)).withColumn("types", json_lines.value_types())
+    for line, types in by_key(typed, "line_text", "types").items():
+        fields = filled_fields(line)
+        expected = None if fields is None else [{"field_name": k, "value_type": kind(v)} for k, v in fields.items()]
+        assert types == expected, line
+
+
+def test_a_line_cannot_close_the_list_that_it_is_parsed_in(spark):
+    forged = ['{"id": "x"},{"__end_of_line__":0}]', '{"id": "x"},{"":0}]', '{"id": "x"}]']
+    checked = json_lines.with_present_fields(frame(spark, "line_text string", zip(forged)))
+    assert by_key(checked, "line_text", "present") == dict.fromkeys(forged)

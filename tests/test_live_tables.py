@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from matinee.plans.lakehouse import Lakehouse
-from matinee.sources.feeds import BOOKINGS, PAYMENTS
-from matinee.streaming.bookings import stream_customer_sessions
+from matinee.plans.refresh import refresh
+from matinee.plans.tables import SILVER
+from matinee.sources.feeds import BOOKINGS, PAYMENTS, SHOWS
+from matinee.sources.warehouse import Warehouse
+from matinee.streaming.bookings import AWAITING_SHOW, stream_customer_sessions
 from matinee.streaming.ingest import ingest
 from matinee.streaming.live import update_live_tables
-from tests.builders import booking, feed_frame, land, payment
+from tests.builders import booking, feed_frame, land, land_feeds, payment, show
 from tests.comparing import assert_same_rows, by_key, defined, records
 from tests.failing import FailingWarehouse
 from tests.messy import messy_feeds
@@ -76,6 +81,39 @@ def test_a_moved_booking_takes_its_seats_along(landing, warehouse):
     assert seats(booking(booking_status="CANCELLED", updated_at="2025-01-11")) == {"S2": (3, 0)}
 
 
+def test_a_booking_that_lands_before_its_show_is_counted_once_the_show_is_known(landing, warehouse):
+    def demand() -> dict:
+        refresh(landing, warehouse, tables=SILVER)
+        return by_key(update(landing, warehouse, "hourly_city_demand"), "city", "bookings_count")
+
+    land_feeds(landing, bookings=[booking(), booking(show_id="S2"), booking("early", show_id="S2")])
+    assert demand() == {"Pune": 1}
+    land(landing, SHOWS, show("S2"))
+    assert demand() == {"Pune": 2}
+    land(landing, BOOKINGS, booking("early", show_id="S2"))
+    assert demand() == {"Pune": 2} and warehouse.read(AWAITING_SHOW).isEmpty()
+
+
+@pytest.mark.parametrize("table", ["show_seat_counts", "booking_payment_matches"])
+def test_a_resend_writes_nothing_and_a_new_booking_rewrites_nothing(landing, warehouse, table):
+    def folders_after(booking_id: str) -> set[str]:
+        land(landing, BOOKINGS, booking(booking_id, show_id=booking_id))
+        land(landing, PAYMENTS, payment(booking_id, booking_id=booking_id))
+        update(landing, warehouse, table)
+        return {folder for name in warehouse.names() for folder in warehouse.current(name).folders}
+
+    assert folders_after("B1") == folders_after("B1") < folders_after("B2")
+
+
+def test_a_live_table_without_its_checkpoint_is_an_error(spark, landing, warehouse, tmp_path):
+    land(landing, BOOKINGS, booking())
+    update(landing, warehouse, "customer_sessions")
+    without_progress = shutil.ignore_patterns("_progress")
+    backup = shutil.copytree(warehouse.root.removeprefix("file:"), tmp_path / "old", ignore=without_progress)
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        update(landing, Warehouse(spark, str(backup)), "customer_sessions")
+
+
 def test_an_extract_may_be_a_folder_that_grows_between_runs(spark, warehouse, tmp_path):
     for count in (1, 2):
         feed_frame(spark, BOOKINGS, [booking(f"B{count}")]).write.parquet(f"{tmp_path}/raw_bookings.parquet", "append")

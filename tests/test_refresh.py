@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
-from matinee.history.change_feed import publish_all_changes
-from matinee.plans.catalog import list_tables, register_tables
+from matinee.history.change_feed import change_volume
+from matinee.history.replication import ADDED_IN, CHANGED_IN, replicate
+from matinee.plans.catalog import list_tables, table_freshness
 from matinee.plans.lakehouse import Lakehouse
 from matinee.plans.refresh import REFRESH_RUNS, refresh, table_totals
-from matinee.plans.tables import GOLD, TABLES
+from matinee.plans.tables import BRONZE, GOLD, SILVER, TABLES
+from matinee.quality.lost_records import booking_row_accounting
 from matinee.quality.rule_metrics import RULE_METRICS
 from matinee.sources.feeds import BOOKINGS, CUSTOMERS, PAYMENTS
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming.ingest import ingest
-from tests.builders import booking, customer, land, land_feeds, payment
-from tests.comparing import by_key, records
+from tests.builders import booking, customer, land, land_feeds, payment, show
+from tests.comparing import assert_same_rows, by_key, records, row_set
+from tests.failing import FailingWarehouse
 
 GOLD_NAMES = [table.name for table in GOLD]
 
 
-class FailsWritingOccupancy(Warehouse):
-    def stage(self, table, rows, *partitioning):
-        if table == "gold_occupancy_daily":
+class FailsWriting(Warehouse):
+    def __init__(self, warehouse: Warehouse, table: str):
+        super().__init__(warehouse.spark, warehouse.root, warehouse.database)
+        self._fatal = table
+
+    def write(self, table, rows, *partitioning):
+        if table == self._fatal:
             rows = rows.selectExpr("*", "string(raise_error('made-up failure')) AS fault")
-        return super().stage(table, rows, *partitioning)
+        return super().write(table, rows, *partitioning)
 
 
 def revenue(warehouse: Warehouse) -> float:
@@ -75,12 +84,12 @@ def test_replaced_files_add_to_bronze_until_a_full_refresh_starts_over(landing,
     assert refresh(landing, warehouse) == []
 
 
-def test_a_failed_refresh_keeps_all_gold_tables_and_resumes_where_it_stopped(spark, landing, warehouse):
+def test_a_failed_refresh_keeps_all_gold_tables_and_resumes_where_it_stopped(landing, warehouse):
     land_feeds(landing)
     refresh(landing, warehouse)
     land(landing, PAYMENTS, payment("P2"))
     with pytest.raises(Exception, match="made-up failure"):
-        refresh(landing, FailsWritingOccupancy(spark, warehouse.root))
+        refresh(landing, FailsWriting(warehouse, "gold_occupancy_daily"))
     assert {warehouse.current_number(name) for name in GOLD_NAMES} == {1}
     assert revenue(warehouse) == 210.0
 
@@ -105,16 +114,17 @@ def test_a_batch_that_arrives_during_a_build_leaves_the_table_out_of_date(landin
 
 
 def test_change_feeds_and_the_catalog_follow_the_refreshes(spark, landing, warehouse):
-    land_feeds(landing, payments=[])
+    warehouse = Warehouse(spark, warehouse.root, database="followed")
+    land_feeds(landing, payments=[], bookings=[booking(booked_at=None, seat_class=1)])
     refresh(landing, warehouse)
-    register_tables(warehouse, "followed")
-    assert {row["_change_type"] for row in records(publish_all_changes(warehouse))} == {"insert"}
+    assert spark.sql("SELECT seat_class FROM followed.bronze_bookings").collect() == [(1,)]
+    assert spark.sql("SELECT booking_date FROM followed.silver_bookings").collect() == [(None,)]
 
     land(landing, PAYMENTS, payment())
     land(landing, BOOKINGS, booking(seat_class="balcony"))
     land(landing, CUSTOMERS, customer(loyalty_tier="Platinum", updated_at="2025-02-01"))
     refresh(landing, warehouse)
-    assert set(publish_all_changes(warehouse).collect()) == {
+    assert row_set(change_volume(warehouse, 2)) == {
         ("bronze_payments", "insert", 1),
         ("bronze_bookings", "insert", 1),
         ("bronze_customers", "insert", 1),
@@ -124,9 +134,11 @@ def test_change_feeds_and_the_catalog_follow_the_refreshes(spark, landing, wareh
         ("silver_bookings", "delete", 1),
         ("silver_bookings", "insert", 1),
     }
-    assert publish_all_changes(warehouse).isEmpty()
+    refresh(landing, warehouse)
+    assert change_volume(warehouse, 3).isEmpty()
+    assert {row["_change_type"] for row in records(change_volume(warehouse, 1))} == {"insert"}
 
-    register_tables(warehouse, "followed")
+    assert spark.sql("SELECT payment_id FROM followed.silver_bookings").collect() == [("P1",)]
     assert spark.sql("SELECT realized_revenue FROM followed.gold_executive_kpis").first() == (210.0,)
     assert spark.sql("SELECT count(*), max(seat_class) FROM followed.bronze_bookings").first() == (2, "balcony")
     listing = list_tables(spark, "followed")
@@ -137,3 +149,90 @@ def test_change_feeds_and_the_catalog_follow_the_refreshes(spark, landing, wareh
     assert described["gold_revenue_daily"] == ("gold", "materialized_view", False, 17, 1)
     expected = {name: ("cinema_ticketing", table.comment) for name, table in TABLES.items()}
     assert by_key(listing, "table_name", "domain", "table_comment") == expected
+
+
+def test_a_failed_rebuild_leaves_every_table_as_it_was_also_by_name(spark, landing, warehouse):
+    warehouse = Warehouse(spark, warehouse.root, database="rebuilt")
+    land_feeds(landing)
+    withdrawn = land(landing, PAYMENTS, payment("P2", delivery_date=date(2025, 2, 1)))
+    refresh(landing, warehouse)
+    withdrawn.unlink()
+    versions, seen = list(map(warehouse.current, TABLES)), row_set(table_freshness(spark, "rebuilt"))
+    assert {("bronze_payments", 2, date(2025, 2, 1)), ("gold_occupancy_daily", 1, date(2025, 1, 11))} < seen
+
+    with pytest.raises(Exception, match="made-up failure"):
+        refresh(landing, FailsWriting(warehouse, "bronze_bookings"), full=True)
+    assert (list(map(warehouse.current, TABLES)), row_set(table_freshness(spark, "rebuilt"))) == (versions, seen)
+
+    refresh(landing, warehouse, full=True)
+    assert ("bronze_payments", 1, date(2025, 1, 10)) in row_set(table_freshness(spark, "rebuilt"))
+    assert warehouse.rows(versions[len(BRONZE) - 1]).count() == 2
+
+
+def test_copies_catch_up_on_missed_refreshes_a_wider_column_and_a_rebuild(spark, landing, warehouse, tmp_path):
+    copies = Warehouse(spark, str(tmp_path / "copies"))
+
+    def catch_up() -> None:
+        assert replicate(warehouse, copies) and not replicate(warehouse, copies)
+        for table in (*BRONZE, *SILVER):
+            original = warehouse.read(table.name).drop(*table.internal)
+            assert_same_rows(copies.read(table.name).select(original.columns), original)
+
+    land_feeds(landing, customers=[customer(name, points=1) for name in ("C1", "returns", "changes", "leaves")])
+    refresh(landing, warehouse, tables=SILVER)
+    catch_up()
+    invalid = [customer(name, phone="1", updated_at="2025-02-01") for name in ("returns", "leaves")]
+    withdrawn = land(landing, CUSTOMERS, *invalid, customer("changes", updated_at="2025-02-01", points="many"))
+    refresh(landing, warehouse, tables=SILVER)
+    land(landing, CUSTOMERS, customer("returns", updated_at="2025-03-01"))
+    refresh(landing, warehouse, tables=SILVER)
+    catch_up()
+    lineage = by_key(copies.read("silver_customers"), "customer_id", ADDED_IN, CHANGED_IN)
+    assert lineage == {"C1": (1, 1), "changes": (1, 2), "returns": (3, 3)}
+
+    withdrawn.unlink()
+    refresh(landing, warehouse, full=True, tables=SILVER)
+    catch_up()
+
+
+def test_a_vanished_file_is_logged_and_the_accounts_tie_without_any_landing_file(spark, landing, warehouse):
+    land_feeds(landing, bookings=[])
+    vanishing = land(landing, BOOKINGS, booking("never stored"))
+    with pytest.raises(Exception, match=FailingWarehouse.MESSAGE):
+        refresh(landing, FailingWarehouse(warehouse, "bronze_bookings", 2))
+    vanishing.unlink()
+    stored = land(landing, BOOKINGS, booking(), booking(), booking("B2"), booking(None))
+    refresh(landing, warehouse)
+    stored.unlink()
+    assert by_key(warehouse.read(REFRESH_RUNS), "refresh_no", "vanished_files") == {1: [], 2: [f"file://{vanishing}"]}
+    accounts = booking_row_accounting(spark, warehouse.root)
+    assert by_key(accounts, "outcome", "row_count") == {"kept": 2, "superseded": 1, "bronze_rule": 1}
+
+
+def test_absurd_amounts_latencies_and_capacities_do_not_stop_gold(landing, warehouse):
+    largest = 2**63 - 1
+    absurd = {"transaction_amount": 1e17, "gateway_latency_ms": largest, "retry_count": largest}
+    payments = [payment(), payment("P2", payment_status="FAILED", **absurd), payment("P3", **absurd)]
+    land_feeds(landing, payments=payments, shows=[show(available_seats=largest), show("S2", available_seats=largest)])
+    assert refresh(landing, warehouse)[-5:] == GOLD_NAMES
+    day = warehouse.read("gold_payment_performance_daily").first()
+    assert day.transaction_amount == pytest.approx(2e17 + 210, rel=2e-16)
+    assert day.avg_gateway_latency_ms == pytest.approx((2 * largest + 400) / 3, rel=2e-16)
+    assert warehouse.read("gold_revenue_daily").first().avg_order_value == pytest.approx(5e16 + 105, rel=2e-16)
+    totals = by_key(table_totals(warehouse), "table_name", "revenue")
+    assert [totals[name] for name in GOLD_NAMES] == pytest.approx([1e17 + 210] * 5, rel=2e-16)
+
+
+def test_a_date_filter_opens_only_its_partitions_and_key_counts_are_stored_once(landing, warehouse, capsys):
+    march = booking("B2", booked_at="2025-03-02", delivery_date=date(2025, 3, 3))
+    land_feeds(landing, bookings=[booking(), march])
+    refresh(landing, warehouse, tables=SILVER)
+    for name, partition in (("bronze_bookings", "delivery_date"), ("silver_bookings", "_month")):
+        recent = Lakehouse.published(warehouse).between(name, date(2025, 3, 2), date(2025, 3, 3))
+        recent.explain()
+        assert f"PartitionFilters: [isnotnull({partition}" in capsys.readouterr().out
+        assert [row["booking_id"] for row in records(recent)] == ["B2"]
+
+    land(landing, PAYMENTS, payment("P2"))
+    refresh(landing, warehouse, tables=SILVER)
+    assert [warehouse.current_number(f"bronze_{feed}_hot_keys") for feed in ("bookings", "payments")] == [1, 2]

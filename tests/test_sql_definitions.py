@@ -14,10 +14,10 @@ from matinee.jobs import JOBS
 from matinee.plans.refresh import refresh
 from matinee.sources.landing import LandingZone, export_extracts
 from matinee.sources.warehouse import Warehouse
-from matinee.sql_definitions import definitions
 from tests.builders import no_records, write_extracts
 from tests.comparing import assert_same_rows, defined, to_table
 from tests.messy import messy_feeds
+from tests.sql_definitions import definitions
 
 DEFINED_JOBS = [name for name in JOBS if name in definitions()]
 

@@ -10,7 +10,7 @@ from pyspark.errors import SparkRuntimeException
 
 from matinee.operators.merge import DELETED, accumulate, append_unseen, compact, upsert
 from matinee.sources import scratch
-from matinee.sources.warehouse import Warehouse
+from matinee.sources.warehouse import TableVersion, Warehouse
 from tests.builders import frame
 from tests.comparing import by_key
 
@@ -52,7 +52,7 @@ def test_a_new_reader_finds_the_last_of_any_number_of_versions(spark, warehouse)
     with pytest.raises(LookupError):
         warehouse.read("t")
     for number in range(1, 20):
-        warehouse.clear("t", spark.range(0).schema)
+        warehouse.publish(TableVersion("t", number, spark.range(0).schema.jsonValue(), []))
         assert Warehouse(spark, warehouse.root).current_number("t") == number
 
 
