@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from matinee.functions.money import from_cents, to_cents
 from matinee.operators.frames import summarize, union_all
 from matinee.operators.skew import join_lookup
+from matinee.operators.versions import latest_by_key
 from matinee.plans.lakehouse import Lakehouse
-from matinee.plans.records import current_records, fields_through
+from matinee.plans.records import CHANGED_AT, current_records, fields_through, parse_versions, version_order
+from matinee.plans.silver import SHOW_COLUMNS
 from matinee.plans.tables import SILVER, TABLES, Table
 from matinee.plans.views import unchecked_bookings, valid_bookings
+from matinee.session import run_together
 from matinee.sources.feeds import BOOKINGS, CUSTOMERS, MOVIES, PAYMENTS, SHOWS, THEATERS, Feed
+from matinee.sources.scratch import materialize
 from matinee.sources.warehouse import Warehouse
 
 # The referring feed and the referred feed of each relation. Both hold the latter's key under the same name.
@@ -28,7 +32,7 @@ RELATIONS = {
 def silver_rejected_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the current records that a silver rule drops, so that their source can repair them.
 
-    They are stored as ``silver_quarantine``, where ``record`` also holds their values as JSON.
+    They are stored as ``silver_quarantine``, where ``record`` holds their values as JSON, unreadable texts included.
     """
     lakehouse = Lakehouse.open(spark, data_dir)
     rejected = union_all(_rejected(lakehouse, table) for table in SILVER)
@@ -36,42 +40,51 @@ def silver_rejected_records(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def _rejected(lakehouse: Lakehouse, table: Table) -> DataFrame:
-    if table.feed is BOOKINGS:
-        # A booking is listed once, with its own fields only, which are all that the rules look at.
-        unchecked = unchecked_bookings(lakehouse)
-        unchecked = unchecked.select(*(name for name in unchecked.columns if name in BOOKINGS.column_types))
-    else:
-        unchecked = lakehouse.unchecked(table.name)
-    failed = unchecked.where(~table.rules.all_pass())
-    return failed.select(
+    feed = table.feed
+    # A booking is listed once, since the rules look at none of its payments' fields.
+    unchecked = unchecked_bookings(lakehouse) if feed is BOOKINGS else lakehouse.unchecked(table.name)
+    failed = unchecked.where(~table.rules.all_pass()).select(feed.key, table.rules.failed_names().alias("failed_rules"))
+    winners = latest_by_key(parse_versions(lakehouse[f"bronze_{feed.name}"], feed), [feed.key], version_order(feed))
+    delivered = F.struct(*feed.fields, F.col(CHANGED_AT).alias("updated_at"), "delivery_date")
+    return winners.join(failed, feed.key).select(
         F.lit(table.name).alias("table_name"),
-        F.col(table.feed.key).alias("record_key"),
-        table.rules.failed_names().alias("failed_rules"),
-        "updated_at",
+        F.col(feed.key).alias("record_key"),
+        "failed_rules",
+        F.col(CHANGED_AT).alias("updated_at"),
         "delivery_date",
-        F.to_json(F.struct("*"), {"timeZone": "UTC"}).alias("record"),
+        F.to_json(delivered, {"timeZone": "UTC"}).alias("record"),
     )
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the current records whose reference finds no silver row, which joins drop or blank without a trace.
 
-    The reason is ``null_reference``, ``dropped`` if the parent was delivered but is not valid, or ``unknown``.
+    The reason is ``null_reference``, ``dropped`` if the parent was delivered but is not valid, or ``unknown``. Each
+    feed's current references and the valid shows are worked out once, however many relations use them.
     """
     lakehouse = Lakehouse.open(spark, data_dir)
-    return union_all(_orphans(lakehouse, name, child, parent) for name, (child, parent) in RELATIONS.items())
 
+    def references(child: Feed) -> DataFrame:
+        keys = [name for name in child.fields if any(c is child and p.key == name for c, p in RELATIONS.values())]
+        current = current_records(lakehouse[f"bronze_{child.name}"], fields_through(child, keys[-1]))
+        return materialize(current.select(child.key, *keys), "references") if len(keys) > 1 else current
 
-def _orphans(lakehouse: Lakehouse, relation: str, child: Feed, parent: Feed) -> DataFrame:
-    reference, bronze = parent.key, f"bronze_{child.name}"
+    lakehouse.compute_once("silver_shows", SHOW_COLUMNS)
+    feeds = {child.name: child for child, _ in RELATIONS.values()}
+    children = dict(zip(feeds, run_together(spark, references, feeds.values()), strict=True))
+    return union_all(_orphans(lakehouse, relation, children[child.name]) for relation, (child, _) in RELATIONS.items())
+
+
+def _orphans(lakehouse: Lakehouse, relation: str, children: DataFrame) -> DataFrame:
+    child, parent = RELATIONS[relation]
+    reference, hot = parent.key, lakehouse.hot_keys(f"bronze_{child.name}", parent.key)
     valid = valid_bookings(lakehouse) if parent is BOOKINGS else lakehouse[f"silver_{parent.name}"]
     sightings = [
         lakehouse.delivered(parent).selectExpr(reference, "false AS is_valid"),
         valid.selectExpr(reference, "true AS is_valid"),
     ]
     parents = summarize(union_all(sightings), [reference], is_valid="max(is_valid)")
-    children = current_records(lakehouse[bronze], fields_through(child, reference))
-    linked = join_lookup(children, parents, reference, "left", lakehouse.hot_keys(bronze, reference), child.key)
+    linked = join_lookup(children, parents, reference, "left", hot, child.key)
     return linked.where("is_valid IS NOT TRUE").selectExpr(
         f"'{relation}' AS relation",
         f"{child.key} AS child_key",

@@ -111,6 +111,7 @@ def refund_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per gateway and method: how long refunded money was held, and how many refunds took over a week.
 
     Silver only knows when a payment last changed. The refund is dated by its first REFUNDED version in bronze.
+    One that is dated before its payment is counted as backdated, and has no part in the holding times.
     """
     lakehouse = Lakehouse.open(spark, data_dir)
     is_refund = "payment_status = 'REFUNDED'"
@@ -118,12 +119,14 @@ def refund_turnaround(spark: SparkSession, data_dir: str) -> DataFrame:
         lakehouse["bronze_payments"].where(is_refund), ["payment_id"], refunded_at=F.min(parse_time("updated_at"))
     )
     refunds = lakehouse.payment_attempts().where(is_refund).join(first_reports, "payment_id")
+    held = F.when(F.expr("refunded_at >= payment_ts"), micros_between("payment_ts", "refunded_at"))
     return summarize(
-        refunds.withColumn("micros", micros_between("payment_ts", "refunded_at")),
+        refunds.withColumn("micros", held),
         ["gateway_name", "payment_method"],
         refund_count="count(1)",
         refunded_amount=F.zeroifnull(sum_money("refund_amount")),
-        undated_refunds="count_if(micros IS NULL)",
+        undated_refunds="count_if(refunded_at IS NULL)",
+        backdated_refunds="count_if(refunded_at < payment_ts)",
         overdue_refunds=f"count_if(micros > {REFUND_DEADLINE_DAYS * SECONDS_PER_DAY * MICROS_PER_SECOND})",
         avg_hours=mean_seconds(F.sum("micros"), F.count("micros")) / SECONDS_PER_HOUR,
         max_hours=F.max("micros").cast("double") / (SECONDS_PER_HOUR * MICROS_PER_SECOND),

@@ -12,20 +12,25 @@ from matinee.operators.frames import summarize, sums
 from matinee.operators.intervals import overlapping_pairs
 from matinee.operators.ordered import OrderedGroups, group_sum, rank, running_sum
 from matinee.plans.gold import show_sales
+from matinee.operators.skew import join_lookup
 from matinee.plans.lakehouse import Lakehouse
+from matinee.sources.scratch import materialize
 
 
 def oversold_shows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows whose paid bookings exceed their seats, with the booking that crossed the limit."""
+    """Shows whose paid bookings exceed their seats, with the booking that crossed the limit.
+
+    Bookings are first summed per show, so that only those of the few oversold shows are sorted.
+    """
     lakehouse = Lakehouse.open(spark, data_dir)
     show = ["show_id", "show_date", "theater_name", "show_capacity"]
     paid = lakehouse["silver_bookings"].where(IS_PAID).select(*show, "booking_id", "booked_at", "tickets_count")
-    queue = OrderedGroups.of(
-        paid.withColumn("is_undated", F.isnull("booked_at")),
-        ["show_id"],
-        ["is_undated", "booked_at", "booking_id"],
-        lakehouse.hot_keys("bronze_bookings", "show_id"),
-    )
+    paid = paid if lakehouse.is_stored("silver_bookings") else materialize(paid, "paid")
+    totals = summarize(paid, ["show_id"], is_oversold="sum(tickets_count) > max(show_capacity)")
+    hot_shows = lakehouse.hot_keys("bronze_bookings", "show_id")
+    crowd = join_lookup(paid, totals.where("is_oversold"), "show_id", "inner", hot_shows, "booking_id")
+    crowd = crowd.withColumn("is_undated", F.isnull("booked_at"))
+    queue = OrderedGroups.of(crowd, ["show_id"], ["is_undated", "booked_at", "booking_id"], hot_shows)
     return summarize(
         queue.with_columns(seats_taken=running_sum("tickets_count")).rows.where("seats_taken > show_capacity"),
         show,

@@ -12,8 +12,9 @@ SELECT gateway_name, payment_method,
     count(*) AS refund_count,
     coalesce(sum(money(refund_amount)), 0)::DOUBLE AS refunded_amount,
     count(*) - count(micros) AS undated_refunds,
+    count(*) FILTER (micros < 0) AS backdated_refunds,
     count(*) FILTER (micros > 7 * 86400e6) AS overdue_refunds,
-    sum(micros)::DOUBLE / count(micros) / 1e6 / 3600 AS avg_hours,
-    max(micros) / 3600e6 AS max_hours
+    (sum(micros) FILTER (micros >= 0))::DOUBLE / count(*) FILTER (micros >= 0) / 1e6 / 3600 AS avg_hours,
+    max(micros) FILTER (micros >= 0) / 3600e6 AS max_hours
 FROM refunds
 GROUP BY ALL
