@@ -1,3 +1,3 @@
 """Matinee: a bronze, silver and gold lakehouse for cinema ticketing, on open-source Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
