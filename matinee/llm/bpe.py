@@ -9,23 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from heapq import heappop, heappush
-from itertools import chain
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from matinee.llm.batches import PerWorker, apply_sliced, binary_from, binary_parts, bounds_of, list_parts
+from matinee.llm.batches import PerWorker, apply_sliced, binary_from, binary_parts, list_parts
 from matinee.llm.documents import whole_text
 from matinee.llm.vocabulary import (
     ENCODING_SLICE_BYTES,
-    ID_LISTS,
     RANK_FILE,
     SPLIT_PATTERN,
-    Remembering,
+    WordwiseEncoder,
     parse_ranks,
     read_vocabulary,
-    spaced_words,
 )
 
 
@@ -106,12 +103,11 @@ class BytePairCodec:
         self._byte_ids = [self._ranks[bytes([byte])] for byte in range(256)]
         self._queue = RankQueue(len(self._tokens))
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._words = Remembering(self._encode_words)
-        self._pre_tokens = Remembering(lambda new: pa.array([self.merge(each.encode()) for each in new], ID_LISTS))
+        self._words = WordwiseEncoder(lambda words: map(self._encode_word, words))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text."""
-        return self._words.joined(*spaced_words(texts))
+        return self._words.encode(texts)
 
     def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids."""
@@ -153,10 +149,8 @@ class BytePairCodec:
                     push(with_previous, previous)
         return [token for token in ids if token is not None]
 
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        split = list(map(self._split, words))
-        pre_tokens = pa.array(chain.from_iterable(split), pa.string())
-        return self._pre_tokens.joined(pre_tokens, bounds_of(list(map(len, split))))
+    def _encode_word(self, word: bytes) -> list[int]:
+        return [token for pre_token in self._split(word.decode()) for token in self.merge(pre_token.encode())]
 
 
 def _codec(rows: DataFrame, rank_path: str | None) -> PerWorker[BytePairCodec]:

@@ -76,8 +76,8 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Write all token ids to a store, in a new scratch folder unless one is named, and check each one from its file."""
     store = TokenStore(spark, output_dir or scratch_folder(spark, "tokens"))
     store.write(read_table(spark, data_dir, "documents"), END_OF_DOCUMENT)
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return store.read().select("doc_id", "start", n_tokens, F.crc32(packed("token_ids")).alias("ids_crc32"))
+    checks = ("length(packed_ids) DIV 4 AS n_tokens", "crc32(packed_ids) AS ids_crc32")
+    return store.read().selectExpr("doc_id", "start", *checks)
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,24 +32,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from matinee.llm.batches import PerWorker, bounds_of, list_parts, lists_from, slices
+from matinee.llm.batches import PerWorker, bounds_of, list_parts, slices
 from matinee.llm.documents import whole_text
-from matinee.llm.vocabulary import (
-    ENCODING_SLICE_BYTES,
-    ID_LISTS,
-    TOKENIZER_FILE,
-    Remembering,
-    read_vocabulary,
-    spaced_words,
-)
+from matinee.llm.vocabulary import ENCODING_SLICE_BYTES, ID_LISTS, TOKENIZER_FILE, WordwiseEncoder, read_vocabulary
 from matinee.sources.files import Files
 
 _INDEX = "doc_id long, file string, byte_offset long, n_bytes long, token_offset long, n_tokens long"
-_DOCUMENTS = "doc_id long, start long, token_ids array<int>"
+_DOCUMENTS = "doc_id long, start long, packed_ids binary"
 # A dictionary only helps with the beginning of a frame, so that is all it learns from.
 _SAMPLE_CHARS = 4_096
 _FEWEST_SAMPLE_BYTES = 2**14
-_LIBRARY_BATCH = 4_096
+_LIBRARY_BATCH = 128
 _IDS_PER_BATCH = 2**20
 
 
@@ -112,10 +105,11 @@ class TokenStore:
         return self.spark.read.schema(_INDEX).parquet(f"{self.folder}/index")
 
     def read(self, where: Column | str = "true") -> DataFrame:
-        """The stored documents as ``doc_id``, ``start`` (the ids of all documents before) and ``token_ids``.
+        """The stored documents as ``doc_id``, ``start`` (the ids of all documents before) and ``packed_ids``.
 
-        ``where`` is a condition on the index; only the frames that meet it are read. A dictionary or a frame that
-        was changed after writing is an error.
+        The ids are little-endian unsigned 32-bit integers, which ``np.frombuffer`` takes without a copy. ``where`` is
+        a condition on the index; only the frames that meet it are decompressed. A dictionary or a frame that was
+        changed after writing is an error.
         """
         header = json.loads(self._files.read_text(f"{self.folder}/store.json"))
         system, root = _file_system(self.folder)
@@ -141,25 +135,28 @@ class IdSerializer:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = Remembering(self._encode) if _encodes_word_by_word(json.loads(definition)) else None
+        self._words = WordwiseEncoder(self._encode) if _encodes_word_by_word(json.loads(definition)) else None
         self.id_type = "<u2" if max(end_id, *self._tokenizer.get_vocab().values()) < 2**16 else "<u4"
         self._end = np.array([end_id], self.id_type).tobytes()
 
     def serialize(self, texts: pa.StringArray) -> list[bytes]:
         """The id array of each text."""
-        id_lists = self._words.joined(*spaced_words(texts)) if self._words else self._encode(texts.to_pylist())
+        if self._words:
+            id_lists = self._words.encode(texts)
+        else:
+            id_lists = pa.array(self._encode(texts.cast(pa.binary()).to_pylist()), ID_LISTS)
         ids, bounds = list_parts(id_lists)
         ids = ids.astype(self.id_type)
         return [ids[start:end].tobytes() + self._end for start, end in pairwise(bounds)]
 
-    def _encode(self, texts: list[str]) -> pa.ListArray:
-        batches = (texts[start : start + _LIBRARY_BATCH] for start in range(0, len(texts), _LIBRARY_BATCH))
-        encoded = (self._tokenizer.encode_batch_fast(batch, add_special_tokens=False) for batch in batches)
-        return pa.array([encoding.ids for encoding in chain.from_iterable(encoded)], ID_LISTS)
+    def _encode(self, texts: list[bytes]) -> Iterator[list[int]]:
+        for start in range(0, len(texts), _LIBRARY_BATCH):
+            batch = [text.decode() for text in texts[start : start + _LIBRARY_BATCH]]
+            yield from [each.ids for each in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)]
 
 
 def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether a tokenizer gives the pieces of ``spaced_words`` the same ids as the whole text."""
+    """Whether a tokenizer gives the words of ``WordwiseEncoder`` the same ids as the whole text."""
     plain_split = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     return (
         definition["normalizer"] is None
@@ -230,12 +227,11 @@ def _frame_reader(folder: str, dictionary: bytes, id_type: str) -> Callable:
                     data = memoryview(file.read_at(entries[-1]["byte_offset"] + entries[-1]["n_bytes"] - base, base))
                     frames = [data[entry["byte_offset"] - base :][: entry["n_bytes"]] for entry in entries]
                     arrays = [np.frombuffer(decompress(frame), id_type) for frame in frames]
-                    ids = np.concatenate(arrays).astype(np.int32)
                     yield pa.record_batch(
                         {
                             "doc_id": pa.array([entry["doc_id"] for entry in entries], pa.int64()),
                             "start": [entry["file_start"] + entry["token_offset"] for entry in entries],
-                            "token_ids": lists_from(ids, bounds_of(list(map(len, arrays)))),
+                            "packed_ids": [ids.astype("<u4").tobytes() for ids in arrays],
                         }
                     )
 

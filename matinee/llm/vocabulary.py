@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+import string
+from array import array
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +22,21 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 ID_LISTS = pa.list_(pa.int32())
 
-# Each slice is looked up in all remembered words, so few large slices are cheaper than many small ones.
-ENCODING_SLICE_BYTES = 2**22
-
-# The first UTF-8 bytes of all white-space characters.
-_BLANK_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
+# A slice's different words are looked up one by one, so large slices cost less per byte than small ones.
+ENCODING_SLICE_BYTES = 2**21
+
+# What a UTF-8 byte says about the character that it starts. From _LETTER on, that is certainly not white space.
+_SPACE, _BREAK, _MAYBE_BLANK, _LETTER, _PUNCTUATION, _OTHER = range(6)
+_BYTES_OF_KIND = {
+    _SPACE: b" ",
+    _BREAK: b"\t\n\v\f\r",
+    _MAYBE_BLANK: b"\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3",
+    _LETTER: string.ascii_letters.encode(),
+    _PUNCTUATION: string.punctuation.encode(),
+}
+_BYTE_KINDS = bytes(next((k for k, some in _BYTES_OF_KIND.items() if byte in some), _OTHER) for byte in range(256))
+# What Python needs for a remembered word, besides its bytes and ids.
+_ENTRY_BYTES = 130
 # The library's merge takes quadratic time in a pre-token's length, so texts are counted in stretches.
 _COUNTED_CHARS = 4_096
 
@@ -69,39 +81,51 @@ def packed(token_ids: Column | str) -> Column:
     return apply_sliced(pack, token_ids, "binary")
 
 
-class Remembering:
-    """Wraps a function from strings to id lists so that it only sees the strings that it has not seen lately."""
+class WordwiseEncoder:
+    """Encodes whole texts with a function of single words, which only sees the words that it has not seen lately.
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], max_bytes: int = 2**25):
-        self._encode, self._max_bytes = encode, max_bytes
-        self._strings, self._ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
-
-    def joined(self, strings: pa.StringArray, bounds: np.ndarray) -> pa.ListArray:
-        """For each run of strings between two bounds, the ids of its strings one after the other."""
-        known = len(self._strings)
-        coded = pa.concat_arrays([self._strings, strings]).dictionary_encode()
-        codes = coded.indices[known:]
-        self._ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:].to_pylist())])
-        self._strings = coded.dictionary
-        ids, id_bounds = list_parts(self._ids.take(codes))
-        if self._strings.nbytes + self._ids.nbytes > self._max_bytes:
-            # Frequent strings turn up early, so the older half is the more useful one.
-            kept = np.union1d(np.arange(known // 2), codes.unique())
-            self._strings, self._ids = self._strings.take(kept), self._ids.take(kept)
-        return lists_from(ids, id_bounds[bounds])
-
-
-def spaced_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Texts cut before each space that precedes a visible character, and the texts' bounds among the pieces.
-
-    ``SPLIT_PATTERN`` always starts a pre-token at such a space, and treats white space before it as at the end of a
-    text. Encoding the pieces one by one therefore gives the ids of the whole text.
+    ``SPLIT_PATTERN`` always starts a pre-token at the last white space before a visible character, and again after it
+    unless it is a space, and at punctuation after a letter. Texts are cut into words there, so encoding the words one
+    by one gives the ids of the whole text.
     """
+
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]], max_bytes: int = 100 * 2**20):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._known: dict[bytes, bytes] = {}
+        self._bytes = 0
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """The ids of each text."""
+        words, bounds = _cut_into_words(texts)
+        coded = words.dictionary_encode()
+        packed_ids = self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        data, byte_bounds = binary_parts(pa.array(packed_ids, pa.large_binary()).take(coded.indices))
+        return lists_from(data.view(np.int32), byte_bounds[bounds] // 4)
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self._known.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        new = [words[place] for place in missing]
+        for place, word, ids in zip(missing, new, self._encode(new), strict=True):
+            found[place] = self._known[word] = array("i", ids).tobytes()
+        self._bytes += _ENTRY_BYTES * len(new) + 3 * sum(map(len, new))
+        if self._bytes > self._max_bytes:
+            # Frequent words turn up early, so the newest ones are the least useful.
+            while self._bytes > 0.8 * self._max_bytes:
+                self._bytes -= _ENTRY_BYTES + 3 * len(self._known.popitem()[0])
+        return found
+
+
+def _cut_into_words(texts: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The words of ``WordwiseEncoder``, and the texts' bounds among them."""
     data, bounds = binary_parts(texts)
-    is_visible = ~np.isin(np.arange(256), list(_BLANK_LEADS))
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    kinds = np.frombuffer(data.tobytes().translate(_BYTE_KINDS), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[is_visible[data[spaces + 1]]]] = True
+    is_cut[:-2] = (before <= _BREAK) & (after >= _LETTER)
+    # What follows a text's last byte belongs to another text.
+    is_cut[bounds - 1] = False
+    is_cut[1:-1] |= (before == _BREAK) & (after >= _LETTER) | (before == _LETTER) & (after == _PUNCTUATION)
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
-    return binary_from(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
+    return binary_from(data, cuts), np.searchsorted(cuts, bounds)

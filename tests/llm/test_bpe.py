@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 
 from matinee.llm import bpe
 from matinee.llm.queries import bpe_round_trip
-from matinee.llm.vocabulary import ID_LISTS, Remembering
+from matinee.llm.vocabulary import ID_LISTS, WordwiseEncoder
 from tests.builders import frame
 from tests.comparing import by_key, records
 from tests.llm.corpora import ODD_TEXTS, assert_working_names_survive, documents, with_working_names
@@ -46,6 +47,11 @@ def test_any_text_gets_the_ids_of_the_library_and_decodes_to_itself(codec, libra
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_all_short_texts_side_by_side(codec, library_encoding):
+    texts = ["".join(letters) for size in range(6) for letters in product(" \n\xa0's.1é", repeat=size)]
+    assert codec.encode(pa.array(texts)).to_pylist() == list(map(library_encoding.encode_ordinary, texts))
+
+
 @pytest.mark.parametrize("letters", ["a", "ab", "etaoinshr", "=-"])
 def test_very_long_pre_tokens(codec, library_encoding, letters):
     text = "".join(random.Random(1).choices(letters, k=30_001))
@@ -59,11 +65,10 @@ def test_a_merge_that_creates_a_pair_of_lower_rank_is_followed_up_at_once():
 
 
 def test_forgetting_words_changes_no_ids():
-    memory = Remembering(lambda new: pa.array([list(each.encode()) for each in new], ID_LISTS), max_bytes=300)
-    chance = random.Random(2)
+    encoder, chance = WordwiseEncoder(lambda words: map(list, words), max_bytes=3_000), random.Random(2)
     for _ in range(40):
-        strings = [str(chance.randrange(200)) for _ in range(15)]
-        assert memory.joined(pa.array(strings), np.array([0, 15])).to_pylist() == [list("".join(strings).encode())]
+        text = " ".join(str(chance.randrange(200)) for _ in range(15))
+        assert encoder.encode(pa.array([text])).to_pylist() == [list(text.encode())]
 
 
 def test_odd_rows_and_columns(spark, library_encoding):

@@ -26,6 +26,10 @@ def library_ids(texts, file_name: str = "byte_bpe_50k.json", end_id: int = 2) ->
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
 
 
+def stored_ids(rows) -> list[list[int]]:
+    return [np.frombuffer(row["packed_ids"], "<u4").tolist() for row in records(rows.orderBy("start"))]
+
+
 @pytest.fixture
 def folder(tmp_path) -> Path:
     return tmp_path / "token store"
@@ -56,7 +60,7 @@ def test_the_sample_corpus_reads_back_from_several_files(spark, sample_dir, samp
 def test_odd_rows_and_columns(spark, store):
     texts = [*ODD_TEXTS, "twice", "twice", "long " * 300_000]
     store.write(with_working_names(documents(spark, texts, [None, -5, 1, 2, 3, 4, 5, 6, 6, 2**62])), end_id=2)
-    assert [row["token_ids"] for row in records(store.read().orderBy("start"))] == library_ids(texts)
+    assert stored_ids(store.read()) == library_ids(texts)
 
 
 def test_no_rows(spark, store):
@@ -67,13 +71,13 @@ def test_no_rows(spark, store):
 def test_wide_ids_and_a_tokenizer_that_needs_whole_texts(spark, store):
     store.write(documents(spark, ODD_TEXTS), 70_000, f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
     expected = library_ids(ODD_TEXTS, "word_bpe_49k.json", 70_000)
-    assert by_key(store.read(), "doc_id", "token_ids") == dict(enumerate(expected))
+    assert stored_ids(store.read()) == expected
 
 
 def test_the_index_locates_one_document_and_the_dictionary_shrinks_short_ones(spark, store, folder, short_texts):
     store.write(documents(spark, short_texts), end_id=2)
     ids, index = library_ids(short_texts), records(store.index().orderBy("doc_id"))
-    assert by_key(store.read("doc_id IN (7, 700)"), "doc_id", "token_ids") == {7: ids[7], 700: ids[700]}
+    assert stored_ids(store.read("doc_id IN (7, 700)")) == [ids[7], ids[700]]
 
     dictionary = zstandard.ZstdCompressionDict((folder / "dictionary.zdict").read_bytes())
     frame = (folder / "frames" / index[9]["file"]).read_bytes()[index[9]["byte_offset"] :][: index[9]["n_bytes"]]
