@@ -26,7 +26,7 @@ def whole_text(column: str = "text") -> Column:
 
 def row_key() -> Column:
     """A key that finds a row again even if its ``doc_id`` is null or also belongs to another text."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash"))
 
 
 def boxed(documents: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ def similarity_groups(
     documents: DataFrame,
     shingle_words: int = 5,
     min_percent: int = 80,
+    count_links: bool = True,
     task_sets: int = 1_024,
     task_shingles: int = 2**21,
 ) -> DataFrame:
@@ -38,6 +39,8 @@ def similarity_groups(
         documents: Rows with ``doc_id`` and ``text``.
         shingle_words: The words of a shingle.
         min_percent: The similarity from which two documents link, from 1 to 100.
+        count_links: Whether to return ``n_links``. Counting compares all different texts of a tight group with each
+            other; the groups alone take about linear time there, and are the same.
         task_sets: About the most sets that a task compares at once. It does not affect the result.
         task_shingles: About the most shingles that a task holds at once, at some 60 bytes each. It does not affect the
             result. Raise it on large executors: the blocks of the first shuffle grow with its square.
@@ -63,13 +66,14 @@ def similarity_groups(
     sets = materialize(shingled.select("digest", "n_shingles", "copies", "shingles"), "sets")
 
     members = neighbourhoods(sets, min_percent)
-    linked = materialize(join_regions(members, sets, min_percent, task_sets, task_shingles), "links")
-    groups = _with_groups(classes, linked).drop("n_shingles")
+    linked = materialize(join_regions(members, sets, min_percent, count_links, task_sets, task_shingles), "links")
+    groups = materialize(_with_groups(classes, linked).select("digest", "copies", "n_links", "leader"), "groups")
+    counts = ["if(n_shingles > 0, copies - 1 + ifnull(n_links, 0), 0) AS n_links"] if count_links else []
     return join_lookup(rows, groups, "digest", "inner", hot_among(classes, "digest", "copies"), "row_key").selectExpr(
         "row_key.doc_id",
         "n_shingles",
         "leader.row_key.doc_id AS component_id",
-        "if(n_shingles > 0, copies - 1 + ifnull(n_links, 0), 0) AS n_links",
+        *counts,
         "row_key",
         "leader.row_key AS leader_key",
     )

@@ -61,31 +61,33 @@ def isolated_sets(
         return pa.table({"digest": sets.field("digest").filter(100 * (sizes - own[: len(sets)]) < min_percent * sizes)})
 
     answer = f"chunk string, owners binary, directory {_DIRECTORY}"
-    blocks = documents.select(whole_text().alias("text")).mapInArrow(post, f"bucket long, keys binary, {answer}")
-    answers = blocks.groupBy("bucket").applyInArrow(_unshared, answer)
+    blocks = documents.select(whole_text().alias("text")).mapInArrow(post, f"bucket int, keys binary, {answer}")
+    answers = blocks.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_unshared, answer)
     return answers.groupBy("chunk").applyInArrow(judge, "digest string")
 
 
 def neighbourhoods(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Each set's memberships, as ``region``, ``digest``, ``n_shingles`` and ``marks``. Linked sets share a region.
+    """Each set's memberships, as ``region``, ``digest``, ``n_shingles``, ``reach`` and ``marks``.
 
-    With shingles ordered from rare to common, two linked sets have all their overlap at or after their first common
-    shingle. That shingle is therefore among the rarest few of both. Each shingle names one of its holders as its
-    region, so a group of near copies forms a few regions and not one per shingle. A member's ``marks`` are its earlier
-    regions: two members that share a mark meet there as well.
+    Linked sets share a region. With shingles ordered from rare to common, they have all their overlap at or after
+    their first common shingle, so that shingle must ``reach`` far enough: it is among the rarest few of both. Each
+    shingle names one of its holders as its region, so a group of near copies forms a few regions and not one per
+    shingle. A member's ``marks`` are its earlier regions: two members that share a mark meet there as well.
     """
     keyed = sets.selectExpr("digest", "xxhash64(digest) AS holder", "n_shingles", "shingles")
     held = keyed.selectExpr("holder", "n_shingles", "explode(shingles) AS shingle")
-    shared = summarize(held, ["shingle"], holders="count(1)", region="min(holder)").where("holders > 1")
-    shared = materialize(shared, "shared-shingles")
+    shared = summarize(held, ["shingle"], holders="count(1)", region="min(holder)", smallest="min(n_shingles)")
+    shared = materialize(shared.where("holders > 1"), "shared-shingles")
     ranked = join_lookup(held, shared, "shingle", "inner", hot_among(shared, "shingle", "holders"), "holder")
 
-    runs = ranked.groupBy("holder", "n_shingles", "holders", "region").count()
-    from_here_on = "sum(count) OVER (PARTITION BY holder ORDER BY holders DESC, region DESC)"
-    rare = runs.withColumn("reach", F.expr(from_here_on)).where(f"100 * reach >= {min_percent} * n_shingles")
-    regions = summarize(rare, ["holder"], regions="sort_array(collect_set(region))")
-    members = keyed.join(regions, "holder").select("*", F.posexplode("regions").alias("earlier", "region"))
-    return members.selectExpr("region", "digest", "n_shingles", "slice(regions, 1, earlier) AS marks")
+    runs = summarize(ranked, ["holder", "n_shingles", "holders", "region"], count="count(1)", smallest="min(smallest)")
+    from_here_on = F.expr("sum(count) OVER (PARTITION BY holder ORDER BY holders DESC, region DESC)")
+    smallest_union = "greatest(n_shingles, n_shingles + smallest - reach)"
+    rare = runs.withColumn("reach", from_here_on).where(f"100 * reach >= {min_percent} * {smallest_union}")
+    reached = summarize(rare, ["holder", "region"], reach="max(reach)")
+    regions = summarize(reached, ["holder"], regions="sort_array(collect_list(struct(region, reach)))")
+    members = keyed.join(regions, "holder").select("*", F.posexplode("regions").alias("earlier", "own"))
+    return members.selectExpr("own.*", "digest", "n_shingles", "slice(regions.region, 1, earlier) AS marks")
 
 
 def _blocks(chunk: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
@@ -106,7 +108,7 @@ def _blocks(chunk: dict[str, np.ndarray], buckets: int) -> pa.RecordBatch:
     directory = list(zip(chunk, sizes, strict=True))
     return pa.record_batch(
         {
-            "bucket": filled.view(np.int64),
+            "bucket": filled.astype(np.int32),
             "keys": binary_from(places.astype(_KEY).view(np.uint8), bounds * _KEY.itemsize),
             "chunk": pa.repeat(xxhash.xxh3_128_hexdigest("".join(chunk).encode()), len(filled)),
             "owners": binary_from(owners.view(np.uint8), bounds * _OWNER.itemsize),

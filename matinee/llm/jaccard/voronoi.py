@@ -6,6 +6,9 @@ from y to its own pivot by at most 2r. So y also visits every earlier cell whose
 each link falls within a cell. The cells are then joined in the same way, until they are small or too tight to divide.
 
 Members that share a *mark* are compared elsewhere, such as two visitors of one cell. Every link is thus found once.
+
+A tight region is a group of near copies, whose links grow with the square of its size. Unless they are to be counted,
+the members within the radius of its central pivot are joined to that pivot and not compared with each other.
 """
 
 from __future__ import annotations
@@ -27,50 +30,55 @@ from matinee.sources.scratch import materialize
 _PIVOTS = 8
 # Up to this many members, comparing them directly costs no more than measuring them against the pivots.
 _SMALL_REGION = 32
-# Dividing must leave at most this share of a region's comparisons, which also makes the depth logarithmic.
+# Dividing must leave at most this share of a region's comparisons, so the recursion stays shallow.
 _MAX_REMAINING_WORK = 0.6
+# Rounding must neither narrow a window nor widen the radius.
+_MARGIN = 1e-9
 _MATRIX_CELLS = 2**22
-_MEMBER = ("region", "digest", "n_shingles", "marks")
+_MEMBER = ("region", "digest", "n_shingles", "reach", "marks")
 
 
 def join_regions(
-    members: DataFrame, sets: DataFrame, min_percent: int, task_sets: int, task_shingles: int
+    members: DataFrame, sets: DataFrame, min_percent: int, count_links: bool, task_sets: int, task_shingles: int
 ) -> DataFrame:
-    """All links within the regions, without ever listing them as pairs.
+    """Which sets are connected within the regions, without ever listing their links as pairs.
 
     Args:
-        members: ``region``, ``digest``, ``n_shingles`` and ``marks``.
+        members: ``region``, ``digest``, ``n_shingles``, ``reach`` and ``marks``, as ``neighbourhoods`` gives them.
         sets: ``digest``, ``shingles`` and ``copies``, the number of documents that have the set.
         min_percent: The similarity from which two sets link.
+        count_links: Whether to find even the links between sets that are known to be connected.
         task_sets: About the most sets that are compared at once.
         task_shingles: About the most shingles that are compared at once.
 
     Returns:
-        For each set and final region in which it has links: its ``digest``, the documents that it links with there
-        as ``n_links``, and as ``root`` the digest of a set that stands for all those it is connected with there.
+        For each set and final region in which it has links: its ``digest``, as ``root`` the digest of a set that stands
+        for all those it is connected with there, and as ``n_links`` the documents that it was found to link with there.
     """
-    # The margin keeps rounding from narrowing a window.
-    window = 2 * (1 - min_percent / 100) + 1e-9
     final = []
     while True:
         members = materialize(members, "members")
         [hot] = find_hot_keys(members, "region")
         sizes = summarize(members, ["region"], n_members="count(1)", region_shingles="sum(n_shingles)")
         members = materialize(_with_region(members, sizes, hot), "regions")
-        final.append(members.where(f"n_members <= {_SMALL_REGION}"))
+        small = members.where(f"n_members <= {_SMALL_REGION}")
+        final.append(small.selectExpr("*", "0 home", "string(NULL) root", "0L n_joined", "0L joined_shingles"))
         crowded = members.where(f"n_members > {_SMALL_REGION}")
         if crowded.isEmpty():
             break
-        placed = materialize(_with_cells(crowded, sets, window, hot), "cells")
-        cells = placed.selectExpr("region", "explode(cells) AS cell").groupBy("region", "cell").count()
-        judged = _with_region(placed, summarize(cells, ["region"], work="sum(pow(count, 2))"), hot)
-        is_divided = F.expr(f"work <= {_MAX_REMAINING_WORK} * pow(n_members, 2)")
-        final.append(judged.where(~is_divided).select(*members.columns))
+        placed = _with_cells(crowded, sets, 1 - min_percent / 100, hot)
+        placed = materialize(placed.withColumn("root", F.when(F.lit(not count_links), F.col("root"))), "cells")
+        judged = _with_region(placed, _outcomes(placed), hot)
+        undivided_work = "(pow(n_members, 2) - pow(n_joined, 2))"
+        is_divided = F.expr(f"work < {_MAX_REMAINING_WORK} * {undivided_work} AND largest_cell < n_members")
+        final.append(judged.where(~is_divided))
         members = _cell_members(judged.where(is_divided))
 
-    loaded = union_all(final).where("n_members > 1").join(sets.select("digest", "shingles", "copies"), "digest")
+    members = materialize(union_all(final).where("n_members > 1"), "final-regions")
+    loaded = members.where("n_joined < n_members").join(sets.select("digest", "shingles", "copies"), "digest")
     tiles = _tiles(loaded, task_sets, task_shingles).repartition("region").sortWithinPartitions("region", "digest")
-    return tiles.mapInArrow(_region_joiner(min_percent), "digest string, root string, n_links long")
+    compared = tiles.mapInArrow(_region_joiner(min_percent), "digest string, root string, n_links long")
+    return union_all([compared, members.select("digest", "root").dropna()])
 
 
 def _with_region(members: DataFrame, regions: DataFrame, hot: HotKeys) -> DataFrame:
@@ -81,22 +89,58 @@ def _distance(a: str, b: str) -> str:
     return f"2 - (size({a}) + size({b})) / size(array_union({a}, {b}))"
 
 
-def _with_cells(members: DataFrame, sets: DataFrame, window: float, hot: HotKeys) -> DataFrame:
-    """Add each member's ``home`` and its ``cells``: the home, and the earlier cells whose window it lies in."""
-    loaded = materialize(members.join(sets.select("digest", "shingles"), "digest"), "crowded")
-    # One pivot is drawn from each of several lots, so drawing is an aggregate that any number of tasks can share.
-    lots = loaded.withColumn("lot", F.pmod(F.xxhash64("region", "digest"), _PIVOTS))
-    drawn = summarize(lots, ["region", "lot"], shingles="min_by(shingles, xxhash64(digest, region))")
-    pivots = summarize(drawn, ["region"], drawn="sort_array(collect_list(struct(lot, shingles))).shingles")
-    # The whole cell of a pivot that is this close to an earlier one would lie in that one's window.
-    is_redundant = f"exists(slice(drawn, 1, i), earlier -> {_distance('pivot', 'earlier')} <= {window})"
-    pivots = pivots.selectExpr("region", f"filter(drawn, (pivot, i) -> NOT {is_redundant}) AS pivots")
+def _with_cells(members: DataFrame, sets: DataFrame, radius: float, hot: HotKeys) -> DataFrame:
+    """Measure the members against their region's pivots.
 
-    distances = F.expr(f"transform(pivots, pivot -> {_distance('shingles', 'pivot')})")
-    measured = _with_region(loaded, pivots, hot).select(*members.columns, distances.alias("distances"))
+    Adds ``home``, ``cells``, which are the home and the earlier cells whose window the member lies in, and ``root``,
+    which is the digest of the member's own pivot if the two link.
+    """
+    loaded = materialize(members.join(sets.select("digest", "shingles"), "digest"), "crowded")
+    window = 2 * radius + _MARGIN
+    distances = F.expr(f"transform(pivots, pivot -> {_distance('shingles', 'pivot.shingles')})").alias("distances")
+    measured = _with_region(loaded, _pivots(loaded, window), hot).select(*members.columns, "pivots", distances)
     at_home = measured.withColumn("home", F.expr("int(array_position(distances, array_min(distances))) - 1"))
-    cells = f"filter(sequence(0, home), cell -> distances[cell] - distances[home] <= {window})"
-    return at_home.withColumn("cells", F.expr(cells)).drop("distances")
+    return at_home.selectExpr(
+        "* EXCEPT (pivots, distances)",
+        f"filter(sequence(0, home), cell -> distances[cell] - distances[home] <= {window}) AS cells",
+        f"if(distances[home] <= {radius - _MARGIN}, pivots[home].digest, NULL) AS root",
+    )
+
+
+def _pivots(members: DataFrame, window: float) -> DataFrame:
+    """Each region's ``pivots``: first its most typical member, and then one from each of several random lots."""
+    usual_size = "(region_shingles / n_members)"
+    overlap = f"least(reach, {usual_size})"
+    central = f"struct(-1L AS lot, {overlap} / (n_shingles + {usual_size} - {overlap}) AS merit)"
+    by_chance = f"struct(pmod(xxhash64(region, digest), {_PIVOTS}) AS lot, 0D AS merit)"
+    lots = members.selectExpr("*", f"inline(array({central}, {by_chance}))")
+    winner = "max_by(struct(lot, digest, shingles), struct(merit, xxhash64(digest, region)))"
+    winners = summarize(lots, ["region", "lot"], pivot=winner)
+    drawn = summarize(winners, ["region"], drawn="sort_array(collect_list(pivot))")
+    # The whole cell of a pivot that is this close to an earlier one would lie in that one's window.
+    is_close = f"{_distance('pivot.shingles', 'earlier.shingles')} <= {window}"
+    is_needed = f"NOT exists(slice(drawn, 1, i), earlier -> {is_close})"
+    return drawn.selectExpr("region", f"filter(drawn, (pivot, i) -> {is_needed}) AS pivots")
+
+
+def _outcomes(placed: DataFrame) -> DataFrame:
+    """Per region: the ``work`` that its cells would leave, and how many members and shingles its first pivot joins."""
+    is_joined = "cell = home AND root IS NOT NULL"
+    cells = summarize(
+        placed.withColumn("cell", F.explode("cells")),
+        ["region", "cell"],
+        members="count(1)",
+        joined=f"count_if({is_joined})",
+        shingles=f"sum(if({is_joined}, n_shingles, 0))",
+    )
+    return summarize(
+        cells,
+        ["region"],
+        work="sum(pow(members, 2) - pow(joined, 2))",
+        n_joined="sum(if(cell = 0, joined, 0))",
+        joined_shingles="sum(if(cell = 0, shingles, 0))",
+        largest_cell="max(members)",
+    )
 
 
 def _cell_members(placed: DataFrame) -> DataFrame:
@@ -106,10 +150,26 @@ def _cell_members(placed: DataFrame) -> DataFrame:
 
 
 def _tiles(members: DataFrame, task_sets: int, task_shingles: int) -> DataFrame:
-    """Cut a tight region that is too large for one task into blocks, and make a region of every two blocks."""
-    blocks = f"ceil(least(2 * greatest(n_members / {task_sets}, region_shingles / {task_shingles}), n_members))"
-    dealt = members.withColumn("blocks", F.expr(blocks)).withColumn("own", F.expr("pmod(xxhash64(digest), blocks)"))
-    return dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).selectExpr(
+    """Cut each final region into blocks of half a task, and make a region of every two that must be compared.
+
+    The members that the first pivot joins have blocks of their own, which only meet the open ones.
+    """
+
+    def blocks(sets: str, shingles: str) -> str:
+        return f"ceil(least(2 * greatest(({sets}) / {task_sets}, ({shingles}) / {task_shingles}), {sets}))"
+
+    counted = members.selectExpr(
+        "*",
+        "root IS NOT NULL AND home = 0 AS is_joined",
+        f"{blocks('n_members - n_joined', 'region_shingles - joined_shingles')} AS open",
+        f"{blocks('n_joined', 'joined_shingles')} AS joined",
+    )
+    dealt = counted.selectExpr(
+        "*",
+        "if(is_joined, open + pmod(xxhash64(digest), joined), pmod(xxhash64(digest), open)) AS own",
+        "explode(sequence(0, if(is_joined, open, open + joined) - 1)) AS other",
+    )
+    return dealt.selectExpr(
         "xxhash64(region, least(own, other), greatest(own, other)) AS region",
         "digest",
         "if(own = other, marks, array_append(marks, xxhash64(own, region))) AS marks",

@@ -82,7 +82,8 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose five-word shingles overlap by 80% or more."""
-    return similarity_groups(read_table(spark, data_dir, "documents")).drop("row_key", "leader_key")
+    groups = similarity_groups(read_table(spark, data_dir, "documents"), count_links=False)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
