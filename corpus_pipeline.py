@@ -34,7 +34,7 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of near duplicates. Texts without words have no group."""
-    return drop_near_duplicates(docs, similarity_groups(docs))
+    return drop_near_duplicates(docs, similarity_groups(docs, count_links=False))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
