@@ -7,14 +7,13 @@ therefore use no watermark. They keep their state on disk and their results in t
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matinee.operators.frames import summarize
-from matinee.session import is_local
+from matinee.session import default_settings, is_local
 from matinee.sources.scratch import materialized
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming.progress import Progress
@@ -63,7 +62,7 @@ def run_stream(
                 apply_batch(rows, progress.position(batch_id))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(availableNow=True)
-    with _state_settings(spark):
+    with _starting, default_settings(spark, _state_settings(spark)):
         query = writer.start(checkpointLocation=progress.folder)
     query.awaitTermination()
     if warehouse.current(table) is None:
@@ -71,18 +70,7 @@ def run_stream(
     return warehouse.read(table)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a query copies them at its start."""
-    wanted = dict(_STATE_SETTINGS)
-    if is_local(spark):
-        wanted["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _starting:
-        unset = [key for key in wanted if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, wanted[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings for a stream's state, which a query copies from the session at its start."""
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_SETTINGS | partitions if is_local(spark) else _STATE_SETTINGS
