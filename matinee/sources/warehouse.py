@@ -187,8 +187,8 @@ class Warehouse:
 
     def unused_folders(self, table: str, keep_versions: int = 2) -> list[str]:
         """Folders that none of the last versions reads, for the storage owner to remove between runs."""
-        numbers = range(1, self.current_number(table) + 1)[-keep_versions:]
-        used = {folder.split("/")[0] for number in numbers for folder in self.version(table, number).folders}
+        kept = [self.version(table, number) for number in range(1, self.current_number(table) + 1)[-keep_versions:]]
+        used = {folder.split("/")[0] for version in kept for folder in (*version.folders, *version.set_aside)}
         loads = [name for name in self._files.names(self.folder(table)) if name.startswith(LOAD_COLUMN)]
         return [f"{self.folder(table)}/{name}" for name in loads if name not in used]
 

@@ -180,6 +180,9 @@ def test_lines_that_bronze_does_not_take_outlast_their_files(landing, warehouse)
     assert by_key(aside, "line_text", "reason") == {rejected: "show_id_present", malformed: "malformed"}
     delivered = Lakehouse.published(warehouse).delivered(BOOKINGS)
     assert by_key(delivered, "booking_id", "delivery_date") == dict.fromkeys(["B1", "B2"], date(2025, 1, 10))
+    land(landing, BOOKINGS, "nothing but junk")
+    ingest(landing, warehouse)
+    assert warehouse.unused_folders("bronze_bookings") == []
 
 
 def test_new_fields_become_columns_that_older_rows_read_as_null(landing, warehouse):
