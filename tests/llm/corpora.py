@@ -17,8 +17,8 @@ ODD_TEXTS = (
     " \t\r\n\v\f",
     "\n\n",
     "one",
-    "Ünïcödé 漢字 😀 ٣ KelvinK no break next\u0085line \x00\x1f ",
-    "  two  spaces \n\n it's we've     　x <|endoftext|> \t",
+    "Ünïcödé 漢字 😀 ٣ Kelvin\u212a no\u00a0break next\u0085line \x00\x1f ",
+    "  two  spaces \n\n it's we've   \u2003 \u3000x <|endoftext|> \t",
 )
 # Names that the operators use for their working columns, and some that need quoting.
 WORKING_NAMES = (

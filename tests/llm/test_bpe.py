@@ -20,7 +20,7 @@ from tests.builders import frame
 from tests.comparing import by_key, records
 from tests.llm.corpora import ODD_TEXTS, assert_working_names_survive, documents, with_working_names
 
-TRICKY = " \t\n\r\x1c\x85\xa0  　'stremlda1٣.,é漢😀"
+TRICKY = " \t\n\r\x1c\x85\xa0\u1680\u2003\u3000'stremlda1٣.,é漢😀"
 
 
 @pytest.fixture(scope="module")

@@ -36,7 +36,7 @@ def test_only_the_last_of_three_documents_keeps_a_line_however_it_is_cased_or_pa
 
 
 def test_short_lines_lines_of_two_documents_and_other_scripts_cases_stay(spark):
-    texts = [f"{'😀' * 19}\n{FOOTER}\n{FOOTER}\n{'é' * 20}"] * 2 + [f"{'😀' * 19}\n {FOOTER}\n{'É' * 20}"]
+    texts = [f"{'😀' * 19}\n{FOOTER}\n{FOOTER}\n{'é' * 20}"] * 2 + [f"{'😀' * 19}\n\u00a0{FOOTER}\n{'É' * 20}"]
     assert by_key(drop_common_lines(documents(spark, texts)), "doc_id", "text") == dict(enumerate(texts))
 
 
