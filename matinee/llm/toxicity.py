@@ -49,7 +49,7 @@ _FEATURE_BITS = 40
 _SWAPS_PER_SENTENCE = 3
 # A feature is a candidate if it is this many standard deviations more common in toxic texts than chance would have it.
 _MIN_ASSOCIATION = 3.0
-_L1_PENALTY, _L2_PENALTY, _SWEEPS = 0.3, 0.02, 60
+_L1_PENALTY, _L2_PENALTY, _SWEEPS = 0.1, 0.2, 60
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"[^\W_]+")
 
@@ -165,21 +165,24 @@ def _known(entries: _Entries, features: np.ndarray) -> _Entries:
 
 
 def _select_features(examples: DataFrame, alphabet: np.ndarray, toxic_share: float, most: int) -> np.ndarray:
-    """The features that are most clearly more common in toxic examples."""
+    """The features whose values lie most clearly in the toxic examples, and in more than one of them."""
 
     def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 2**20):
-            rows, columns, _ = _features(batch["text"].to_pylist(), alphabet)
+            rows, columns, values = _features(batch["text"].to_pylist(), alphabet)
             codes, features = pd.factorize(columns)
-            toxic = np.bincount(codes[batch["toxic"].to_numpy()[rows] == 1], minlength=len(features))
-            yield pa.record_batch({"feature": features, "texts": np.bincount(codes), "toxic": toxic})
-
-    counts = examples.mapInArrow(count_features, "feature long, texts long, toxic long")
-    expected = F.col("texts") * toxic_share
-    association = (F.col("toxic") - expected) / F.sqrt(expected * (1 - toxic_share))
-    rated = summarize(counts, ["feature"], **sums("texts", "toxic")).withColumn("association", association)
-    ranked = rated.where(f"toxic > 1 AND association >= {_MIN_ASSOCIATION}").orderBy(F.desc("association"), "feature")
-    return np.array([row.feature for row in ranked.take(most)], np.int64)
+            # Multiples of a power of two add up to the same sum in any order.
+            is_toxic, mass = batch["toxic"].to_numpy()[rows], np.rint(values * 64) / 64
+            amounts = {"toxic_texts": is_toxic, "mass": mass, "toxic_mass": mass * is_toxic}
+            totals = {name: np.bincount(codes, amount).astype(float) for name, amount in amounts.items()}
+            yield pa.record_batch({"feature": features, **totals})
+
+    counts = examples.mapInArrow(count_features, "feature long, toxic_texts double, mass double, toxic_mass double")
+    expected = F.col("mass") * toxic_share
+    association = F.try_divide(F.col("toxic_mass") - expected, F.sqrt(expected * (1 - toxic_share)))
+    rated = summarize(counts, ["feature"], **sums(*counts.columns[1:])).withColumn("association", association)
+    candidates = rated.where(f"toxic_texts > 1 AND association >= {_MIN_ASSOCIATION}")
+    return np.array([row.feature for row in candidates.orderBy(F.desc("association"), "feature").take(most)], np.int64)
 
 
 def _counterfactual_penalty(
