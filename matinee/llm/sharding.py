@@ -19,8 +19,8 @@ from matinee.operators.frames import summarize, sums
 from matinee.operators.skew import HotKeys, find_hot_keys, hot_among, join_lookup
 from matinee.sources.scratch import materialize
 
-# Running totals are taken within so many hash buckets per group, and then joined up.
-_BUCKETS = 4_096
+# For running totals, a group is cut into so many sections, and each of those into as many buckets.
+_FAN_OUT = 64
 
 
 def links_within_groups(documents: DataFrame, group: str) -> DataFrame:
@@ -128,7 +128,7 @@ def _level(rows: DataFrame, shards: int, even_size: float) -> DataFrame:
         cuts = list(accumulate(_top_ups(_loads(rows, shards), amounts[grade])))[:-1]
         passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut <= F.col("preceding") + F.col("size") / 2)
         rows = rows.withColumn("shard", F.when(F.col("grade") == grade, F.size(passed)).otherwise(F.col("shard")))
-    return rows
+    return rows.drop("grade", "preceding")
 
 
 def _loads(rows: DataFrame, shards: int) -> list[int]:
@@ -146,12 +146,22 @@ def _top_ups(loads: Sequence[int], amount: int) -> list[float]:
 def _with_preceding(rows: DataFrame, keys: Sequence[str], value: Column, rank: Column | int = 0) -> DataFrame:
     """Add ``preceding``, the total ``value`` of the group's earlier rows, ordered by ``rank`` and then at random.
 
-    Only one total per bucket passes through a group's window, so a group may be of any size.
+    Only one total per section passes through a group's window, so a group may be of any size.
     """
-    rows = rows.withColumns({"bucket": rank * _BUCKETS + F.pmod(F.xxhash64("doc_id", "size"), _BUCKETS), "own": value})
-    buckets = summarize(rows, [*keys, "bucket"], **sums("own"))
-    before_bucket = F.sum("own").over(Window.partitionBy(*keys).orderBy("bucket")) - F.col("own")
-    offsets = buckets.select(*keys, "bucket", before_bucket.alias("offset"))
-    so_far = Window.partitionBy(*keys, "bucket").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    preceding = F.col("offset") + F.sum("own").over(so_far) - F.col("own")
-    return rows.join(offsets, [*keys, "bucket"]).withColumn("preceding", preceding).drop("bucket", "own", "offset")
+    draw, levels = F.xxhash64("doc_id", "size"), [*keys, "section", "bucket"]
+    section = rank * _FAN_OUT + F.pmod(F.shiftright(draw, 32), _FAN_OUT)
+    rows = rows.withColumns({"section": section, "bucket": F.pmod(draw, _FAN_OUT), "own": value})
+    buckets = summarize(rows, levels, **sums("own"))
+    sections = _continued(summarize(buckets, levels[:-1], **sums("own")), keys, ["section"])
+    buckets = _continued(buckets, levels[:-1], ["bucket"], sections)
+    return _continued(rows, levels, ["doc_id", "size"], buckets).drop("section", "bucket", "own")
+
+
+def _continued(parts: DataFrame, keys: Sequence[str], order: list[str], wholes: DataFrame | None = None) -> DataFrame:
+    """Add ``preceding``: the ``own`` amounts of the earlier parts of a whole, on top of what precedes that whole."""
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = F.sum("own").over(so_far) - F.col("own")
+    if wholes is None:
+        return parts.withColumn("preceding", earlier)
+    placed = parts.join(wholes.select(*keys, "preceding"), list(keys))
+    return placed.withColumn("preceding", F.col("preceding") + earlier)
