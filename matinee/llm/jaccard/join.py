@@ -15,8 +15,12 @@ from matinee.llm.jaccard.voronoi import join_regions
 from matinee.operators.components import connected_components
 from matinee.operators.frames import summarize, sums
 from matinee.operators.skew import hot_among, join_lookup
+from matinee.session import default_settings
 from matinee.sources.scratch import materialize
 
+# Every step ends in a written table, so its shuffle files can go at once instead of at the next garbage collection.
+_PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def similarity_groups(
     documents: DataFrame,
@@ -49,25 +53,20 @@ def similarity_groups(
         ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in the group), ``n_links`` (the rows that this one
         links with), and the ``row_key`` of this row and of the group's first as ``leader_key``.
     """
-    shingler = Shingler(shingle_words)
-    texts = documents.select(row_key().alias("row_key"), "text")
-    rows = texts.select("row_key", shingler.fingerprint().alias("set")).selectExpr(
-        "row_key", "set.n_shingles", "if(set.n_shingles > 0, set.digest, string(row_key)) AS digest"
-    )
-    rows = materialize(rows, "fingerprints")
-    first = "min(struct(row_key.doc_id IS NULL AS lacks_id, row_key))"
-    classes = materialize(summarize(rows, ["digest", "n_shingles"], copies="count(1)", leader=first), "classes")
-
-    total_shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
-    isolated = isolated_sets(texts, shingler, min_percent, total_shingles, task_shingles)
-    wanted = materialize(classes.where("n_shingles > 0").join(isolated, "digest", "left_anti"), "candidates")
-    candidates = _once_each(texts.join(wanted.withColumn("row_key", F.col("leader.row_key")), "row_key"))
-    shingled = candidates.withColumn("shingles", shingler.shingles())
-    sets = materialize(shingled.select("digest", "n_shingles", "copies", "shingles"), "sets")
-
-    members = neighbourhoods(sets, min_percent)
-    linked = materialize(join_regions(members, sets, min_percent, count_links, task_sets, task_shingles), "links")
-    groups = materialize(_with_groups(classes, linked).select("digest", "copies", "n_links", "leader"), "groups")
+    shingler, texts = Shingler(shingle_words), documents.select(row_key().alias("row_key"), "text")
+    with default_settings(documents.sparkSession, _PROMPT_CLEANUP):
+        rows = materialize(_fingerprints(texts, shingler), "fingerprints")
+        first = "min(struct(row_key.doc_id IS NULL AS lacks_id, row_key))"
+        classes = materialize(summarize(rows, ["digest", "n_shingles"], copies="count(1)", leader=first), "classes")
+
+        total_shingles = classes.agg(F.sum("n_shingles")).first()[0] or 0
+        isolated = isolated_sets(texts, shingler, min_percent, total_shingles, task_shingles)
+        candidates = materialize(classes.where("n_shingles > 0").join(isolated, "digest", "left_anti"), "candidates")
+        sets = materialize(_with_shingles(candidates, texts, shingler), "sets")
+
+        members = neighbourhoods(sets, min_percent)
+        linked = materialize(join_regions(members, sets, min_percent, count_links, task_sets, task_shingles), "links")
+        groups = materialize(_with_groups(classes, linked).select("digest", "copies", "n_links", "leader"), "groups")
     counts = ["if(n_shingles > 0, copies - 1 + ifnull(n_links, 0), 0) AS n_links"] if count_links else []
     return join_lookup(rows, groups, "digest", "inner", hot_among(classes, "digest", "copies"), "row_key").selectExpr(
         "row_key.doc_id",
@@ -85,6 +84,19 @@ def drop_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
     return unboxed(_once_each(boxed(documents).join(leaders, "row_key", "left_semi")))
 
 
+def _fingerprints(texts: DataFrame, shingler: Shingler) -> DataFrame:
+    """Each row's ``n_shingles`` and ``digest``. Empty sets do not link, so each gets a digest of its own."""
+    return texts.select("row_key", shingler.fingerprint().alias("set")).selectExpr(
+        "row_key", "set.n_shingles", "if(set.n_shingles > 0, set.digest, string(row_key)) AS digest"
+    )
+
+
+def _with_shingles(classes: DataFrame, texts: DataFrame, shingler: Shingler) -> DataFrame:
+    """Classes of equal sets with their ``shingles``, made from the text of their first row."""
+    leaders = _once_each(texts.join(classes.withColumn("row_key", F.col("leader.row_key")), "row_key"))
+    return leaders.select("digest", "n_shingles", "copies", shingler.shingles().alias("shingles"))
+
+
 def _once_each(rows: DataFrame) -> DataFrame:
     """One row per ``row_key``. After a join on that key, this needs no further shuffle."""
     numbered = rows.withColumn("repeat", F.expr("row_number() OVER (PARTITION BY row_key ORDER BY row_key)"))
