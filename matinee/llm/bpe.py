@@ -7,9 +7,12 @@ list and their pairs wait in a queue with one bucket per rank, so a merge costs
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -60,6 +63,24 @@ def decode(rows: DataFrame, rank_path: str | None = None) -> DataFrame:
     return rows.withColumn("decoded", apply_sliced(decode_ids, "token_ids", "binary"))
 
 
+def encode_verified(documents: DataFrame, rank_path: str | None = None) -> DataFrame:
+    """Like ``encode``, but add the struct ``encoded``, for which the same task also decodes the ids again.
+
+    Besides ``token_ids`` it has ``ids_sha256``, the digest of the ids as little-endian 32-bit integers, and
+    ``decoded_sha256``, which equals the text's own digest if nothing was lost.
+    """
+    codec = _codec(documents, rank_path)
+
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        id_lists = codec.get().encode(texts)
+        ids, bounds = list_parts(id_lists)
+        digests = [_digests(ids.astype("<u4"), bounds), _digests(*binary_parts(codec.get().decode(id_lists)))]
+        return pa.StructArray.from_arrays([id_lists, *digests], ["token_ids", "ids_sha256", "decoded_sha256"])
+
+    result = "struct<token_ids array<int>, ids_sha256 string, decoded_sha256 string>"
+    return documents.withColumn("encoded", apply_sliced(encode_and_decode, whole_text(), result, ENCODING_SLICE_BYTES))
+
+
 class RankQueue:
     """Positions waiting to be merged, served by lowest rank and then from the left.
 
@@ -153,6 +174,10 @@ class BytePairCodec:
         return [token for pre_token in self._split(word.decode()) for token in self.merge(pre_token.encode())]
 
 
+def _digests(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([hashlib.sha256(values[start:end]).hexdigest() for start, end in pairwise(bounds)])
+
+
 def _codec(rows: DataFrame, rank_path: str | None) -> PerWorker[BytePairCodec]:
     spark = rows.sparkSession
     return PerWorker(spark, BytePairCodec, read_vocabulary(spark, rank_path, RANK_FILE))

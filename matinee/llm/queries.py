@@ -28,7 +28,6 @@ from matinee.llm.quality_rules import BASE_RULES, apply_quality_rules
 from matinee.llm.secret_scan import SHAPES, find_secrets
 from matinee.llm.sharding import assign_shards, links_within_groups
 from matinee.llm.token_store import TokenStore
-from matinee.llm.vocabulary import packed
 from matinee.operators.frames import summarize
 from matinee.sources.scratch import materialize, scratch_folder
 
@@ -52,13 +51,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_and_verify(documents: DataFrame) -> DataFrame:
     """Each document's ``token_ids``, with the SHA-256 of those ids and of the bytes that they decode to."""
-    return bpe.decode(bpe.encode(documents)).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        "token_ids",
-    )
+    return bpe.encode_verified(documents).selectExpr("doc_id", "bigint(size(encoded.token_ids)) n_tokens", "encoded.*")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,9 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import SparkSession
 
-from matinee.llm.batches import PerWorker, apply_sliced, binary_from, binary_parts, list_parts, lists_from
+from matinee.llm.batches import PerWorker, binary_from, binary_parts, lists_from
 from matinee.sources.files import Files
 
 # How byte-level vocabularies cut a text into pre-tokens, within which bytes are merged.
@@ -71,16 +71,6 @@ def token_counter(spark: SparkSession, rank_path: str | None) -> PerWorker[Calla
     return PerWorker(spark, build, read_vocabulary(spark, rank_path, RANK_FILE))
 
 
-def packed(token_ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers. A null array gives no bytes."""
-
-    def pack(id_lists: pa.ListArray) -> pa.Array:
-        ids, bounds = list_parts(id_lists)
-        return binary_from(ids.astype("<u4").view(np.uint8), 4 * bounds)
-
-    return apply_sliced(pack, token_ids, "binary")
-
-
 class WordwiseEncoder:
     """Encodes whole texts with a function of single words, which only sees the words that it has not seen lately.
 
