@@ -56,7 +56,7 @@ def test_a_refund_is_dated_by_its_first_report(run):
     refund = {"payment_ts": "2025-01-01", "payment_status": "REFUNDED", "refund_amount": 10.0}
     reports = [("on time", "2025-01-08"), ("on time", "2025-02-01"), ("overdue", "2025-01-09"), ("undated", "n/a")]
     [row] = records(run("refund_turnaround", payments=[payment(name, updated_at=at, **refund) for name, at in reports]))
-    assert list(row.values()) == ["North", "card", 3, 30.0, 1, 1, 180.0, 192.0]
+    assert list(row.values()) == ["North", "card", 3, 30.0, 1, 0, 1, 180.0, 192.0]
 
 
 def test_each_inconsistency_of_a_booking_is_named(run):
