@@ -153,7 +153,9 @@ def _features(texts: Sequence[str], alphabet: np.ndarray) -> _Entries:
     features = (np.concatenate(hashes) >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
     cells, counts = np.unique(np.concatenate(owners) << _FEATURE_BITS | features, return_counts=True)
     rows = cells >> _FEATURE_BITS
-    discount = np.sqrt(1 + np.diff(words.bounds) / 200)
+    # From a few thousand words on only the density counts, so that mere length cannot raise a score.
+    n_words = np.diff(words.bounds)
+    discount = np.maximum(np.sqrt(1 + n_words / 200), n_words / 600)
     return _Entries(rows, cells & (2**_FEATURE_BITS - 1), np.minimum(counts / discount[rows], 3))
 
 

@@ -86,3 +86,8 @@ def test_held_out_labels_are_never_learned(spark, sample_dir, tmp_path):
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
     assert np.array_equal(toxicity_model(spark, str(tmp_path)).weights, toxicity_model(spark, sample_dir).weights)
+
+
+def test_mere_length_does_not_make_clean_text_toxic(spark, sample_dir, sample_texts):
+    clean = [sample_texts[row.doc_id] for row in read_table(spark, sample_dir, "labels").where("toxic = 0").collect()]
+    assert toxicity_model(spark, sample_dir).score(documents(spark, [" ".join(clean * 3)])).first().score < 0.1
