@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting the wide fact, where every partition of the other side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Listing some months of daily partitions directly is quicker than a job with one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One refresh compiles several hundred stages; the default cache of 100 would evict them all.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression costs more than planning does.
