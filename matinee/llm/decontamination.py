@@ -60,8 +60,9 @@ def find_leaks(
         documents: Rows with ``doc_id`` and ``text``.
         benchmark: Rows with ``item_id`` and ``text``.
         seed_words: The words of a seed. A copy is only found if it leaves so many consecutive words unchanged.
-        rare_pairs: An n-gram is rare if it joins at most so many pairs of different texts and items. So that an item
-            which leaked everywhere keeps its seeds, an n-gram up to twice the item's median is rare as well.
+        rare_pairs: An n-gram is rare if it joins at most so many pairs of different texts and items. A leak does not
+            hide by spreading: an n-gram up to twice the item's median is rare as well, and the texts that repeat one
+            version of the item, however it was edited or cut, count as one if it spans ``min_similarity`` of the item.
         min_similarity: The share of the item's highest possible score from which a passage is a copy.
         fewest_words: A copy scores at least as much as so many matching words, or else is the whole item.
         enough_words: A passage that scores as much as so many matching words is a copy, however long the item is.
@@ -73,7 +74,7 @@ def find_leaks(
     tests = benchmark.select("item_id", whole_text().alias("text")).distinct()
     items = materialize(_sequences(tests.withColumn("item_key", F.xxhash64("*")), seed_words), "test-items")
     texts = documents.select(row_key().alias("row_key"), whole_text().alias("text"))
-    seeds = materialize(_rare_seeds(items, texts, seed_words, rare_pairs), "rare-seeds")
+    seeds = materialize(_rare_seeds(items, texts, seed_words, rare_pairs, min_similarity), "rare-seeds")
     suspects = materialize(_sequences(texts, seed_words, _seed_filter(seeds)), "suspects")
 
     passages = _passages(suspects, seeds, items)
@@ -161,26 +162,45 @@ def _sequences(rows: DataFrame, seed_words: int, wanted: SeedFilter | None = Non
     return rows.mapInArrow(to_sequences, f"{others.schema.toDDL()}, {_SEQUENCES}")
 
 
-def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int, rare_pairs: int) -> DataFrame:
-    """Each item's rare n-grams that occur in the corpus, with the first position at which the item has them."""
+def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int, rare_pairs: int, min_share: float) -> DataFrame:
+    """Each item's rare n-grams that occur in the corpus, with the first position at which the item has them.
+
+    A stock phrase goes on in ever new ways, while an n-gram of a much copied passage has few sequels. Where such
+    passages make up ``min_share`` of an item, they are a leak and not just boilerplate that the item has too.
+    """
     ngrams = items.selectExpr("item_key", "size(words) AS item_length", "posexplode(seeds) AS (position, seed)")
     seeds = summarize(ngrams, ["item_key", "item_length", "seed"], item_position="min(position)")
-    alphabet, wanted = folded_alphabet(), _seed_filter(ngrams)
+    uses = _corpus_counts(texts, seed_words, _seed_filter(ngrams)).join(seeds.groupBy("seed").count(), "seed")
+    pairs = uses.selectExpr("seed", "n_texts * count AS pairs", "n_sequels * count AS sequel_pairs")
+    counted = materialize(seeds.join(pairs, "seed", "left").fillna(0, ["pairs", "sequel_pairs"]), "seed-counts")
+
+    is_copied = f"pairs > {rare_pairs} AND sequel_pairs <= {rare_pairs}"
+    with_sequel = f"sequence(item_position, least(item_position + {2 * seed_words}, item_length) - 1)"
+    spanned = counted.where(is_copied).selectExpr("item_key", f"explode({with_sequel}) AS word")
+    rated = counted.join(summarize(spanned, ["item_key"], copied_words="count(DISTINCT word)"), "item_key", "left")
+    rated = rated.withColumn("usual_pairs", F.expr("median(pairs) OVER (PARTITION BY item_key)"))
+    is_rare = f"pairs BETWEEN 1 AND greatest({rare_pairs}, 2 * usual_pairs)"
+    return rated.where(f"{is_rare} OR {is_copied} AND copied_words >= {min_share} * item_length").select(*seeds.columns)
+
+
+def _corpus_counts(texts: DataFrame, seed_words: int, wanted: SeedFilter) -> DataFrame:
+    """For each wanted ``seed``, the different texts that hold it and the different n-grams that follow it."""
+    alphabet = folded_alphabet()
 
     def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words(batch["text"].to_pylist(), alphabet)
             hashes, firsts = words.ngrams(seed_words)
             hits = wanted.passing(hashes)
-            holders = batch["text_hash"].take(words.owners[firsts[hits]])
-            yield pa.record_batch({"seed": hashes[hits].view(np.int64), "text_hash": holders})
-
-    found = texts.select("row_key.text_hash", "text").mapInArrow(find_seeds, "seed long, text_hash long")
-    in_corpus = summarize(found, ["seed"], n_texts="approx_count_distinct(text_hash)")
-    pairs = in_corpus.join(seeds.groupBy("seed").count(), "seed").selectExpr("seed", "n_texts * count AS pairs")
-    counted = seeds.join(pairs, "seed", "left").fillna({"pairs": 0})
-    rated = counted.withColumn("usual_pairs", F.expr("median(pairs) OVER (PARTITION BY item_key)"))
-    return rated.where(f"pairs BETWEEN 1 AND greatest({rare_pairs}, 2 * usual_pairs)").select(*seeds.columns)
+            owners = words.owners[firsts[hits]]
+            has_sequel = firsts[hits] + 2 * seed_words <= words.bounds[owners + 1]
+            sequels = hashes.take(hits + seed_words, mode="clip") * has_sequel
+            found = {"seed": hashes[hits].view(np.int64), "sequel": sequels.view(np.int64)}
+            yield pa.record_batch({**found, "text_hash": batch["text_hash"].take(owners)})
+
+    hits = texts.select("row_key.text_hash", "text").mapInArrow(find_seeds, "seed long, sequel long, text_hash long")
+    counts = {"n_texts": "approx_count_distinct(text_hash)", "n_sequels": "approx_count_distinct(sequel, 0.2)"}
+    return summarize(hits, ["seed"], **counts)
 
 
 def _passages(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:

@@ -67,6 +67,15 @@ def test_an_item_that_leaked_everywhere_still_has_seeds(salting_spark):
     assert leaks.count() == 120
 
 
+def test_an_edited_or_cut_copy_that_spread_widely_is_found_beside_a_single_exact_one(salting_spark):
+    reworded = ["other" if place % 5 == 4 else word for place, word in enumerate(ITEM)]
+    second = made_up_words(random.Random(500), 40)
+    planted = [ITEM, *[reworded] * 60, *[second[:20]] * 60]
+    texts = documents(salting_spark, [within_filler(words, seed, filler=5) for seed, words in enumerate(planted)])
+    leaks = find_leaks(texts, benchmark(salting_spark, [" ".join(ITEM), " ".join(second)]), rare_pairs=5)
+    assert by_key(leaks, "doc_id", "item_id", "score") == dict(enumerate([(0, 80), *[(0, 57)] * 60, *[(1, 40)] * 60]))
+
+
 def test_common_boilerplate_within_an_item_seeds_nothing(spark):
     texts = [within_filler(ITEM if seed == 0 else ITEM[:15], seed) for seed in range(30)]
     leaks = find_leaks(documents(spark, texts), benchmark(spark, [" ".join(ITEM)]), rare_pairs=5)
