@@ -47,7 +47,7 @@ def similarity_groups(
             other; the groups alone take about linear time there, and are the same.
         task_sets: About the most sets that a task compares at once. It does not affect the result.
         task_shingles: About the most shingles that a task holds at once, at some 60 bytes each. It does not affect the
-            result. Raise it on large executors: the blocks of the first shuffle grow with its square.
+            result. From about a terabyte of text on, the first step takes more; see ``neighbourhoods.chunk_size``.
 
     Returns:
         ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id in the group), ``n_links`` (the rows that this one

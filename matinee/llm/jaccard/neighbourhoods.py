@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,10 @@ from matinee.operators.frames import summarize
 from matinee.operators.skew import hot_among, join_lookup
 from matinee.sources.scratch import materialize
 
+# A block of fewer shingles than this would consist mostly of its own heading.
+_MIN_BLOCK_SHINGLES = 32
+# Beyond this many buckets, each task of the shuffle takes several in turn.
+_MAX_TASKS = 2**15
 # Within a chunk of the corpus, a set is known by a two-byte number.
 _OWNER = np.dtype("<u2")
 _KEY = np.dtype("<u4")
@@ -39,7 +44,8 @@ def isolated_sets(
     one block of shingles to each bucket, and each bucket answers with those that it got just once. Cutting hashes short
     can only make a shingle look shared, which keeps a set in the join.
     """
-    buckets = total_shingles // task_shingles + 1
+    chunk_shingles = chunk_size(total_shingles, task_shingles)
+    buckets = total_shingles // chunk_shingles + 1
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = {}, 0
@@ -47,7 +53,7 @@ def isolated_sets(
             for shingles in filter(len, shingler.sets(batch["text"])):
                 chunk[digest(shingles)] = shingles
                 size += len(shingles)
-                if size >= task_shingles or len(chunk) > np.iinfo(_OWNER).max:
+                if size >= chunk_shingles or len(chunk) > np.iinfo(_OWNER).max:
                     yield _blocks(chunk, buckets)
                     chunk, size = {}, 0
         if chunk:
@@ -62,8 +68,17 @@ def isolated_sets(
 
     answer = f"chunk string, owners binary, directory {_DIRECTORY}"
     blocks = documents.select(whole_text().alias("text")).mapInArrow(post, f"bucket int, keys binary, {answer}")
-    answers = blocks.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(_unshared, answer)
-    return answers.groupBy("chunk").applyInArrow(judge, "digest string")
+    by_bucket = blocks.repartitionById(min(buckets, _MAX_TASKS), "bucket").groupBy("bucket")
+    return by_bucket.applyInArrow(_unshared, answer).groupBy("chunk").applyInArrow(judge, "digest string")
+
+
+def chunk_size(total_shingles: int, task_shingles: int) -> int:
+    """The shingles of one chunk, and of one bucket.
+
+    There is a block for every chunk and bucket, so at a fixed size the blocks would grow with the square of the corpus.
+    Growing with its root keeps them full: 100 TB of text make chunks of some 22 million shingles, or 1.3 GB in a task.
+    """
+    return max(task_shingles, isqrt(_MIN_BLOCK_SHINGLES * total_shingles))
 
 
 def neighbourhoods(sets: DataFrame, min_percent: int) -> DataFrame:
