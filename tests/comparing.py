@@ -14,9 +14,9 @@ from tests.sql_definitions import standalone_sql
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of DuckDB SQL over the extracts in a folder."""
+    """The result of DuckDB SQL over the extracts and the documents in a folder."""
     with duckdb.connect() as connection:
-        for name in (*(f"raw_{feed.name}" for feed in FEEDS), "landing_lines"):
+        for name in (*(f"raw_{feed.name}" for feed in FEEDS), "landing_lines", "documents"):
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
