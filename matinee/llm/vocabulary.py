@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import string
 from array import array
 from collections.abc import Callable, Iterable
@@ -37,8 +38,9 @@ _BYTES_OF_KIND = {
 _BYTE_KINDS = bytes(next((k for k, some in _BYTES_OF_KIND.items() if byte in some), _OTHER) for byte in range(256))
 # What Python needs for a remembered word, besides its bytes and ids.
 _ENTRY_BYTES = 130
-# The library's merge takes quadratic time in a pre-token's length, so texts are counted in stretches.
-_COUNTED_CHARS = 4_096
+# The library's merge takes quadratic time in a pre-token's length, so texts are counted in stretches. Each ends
+# where a pre-token does, before the last white space ahead of a word, unless there is no such place.
+_STRETCH = re.compile(r"(?s).{1,4096}(?=[ \t\n]\S|\Z)|.{4096}")
 
 
 def read_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> str:
@@ -58,15 +60,12 @@ def parse_ranks(rank_file: str) -> dict[bytes, int]:
 
 
 def token_counter(spark: SparkSession, rank_path: str | None) -> PerWorker[Callable[[str], int]]:
-    """A function that counts a text's tokens. It may count one too many for every 4,096 characters."""
+    """A function that counts a text's tokens, exactly but for words or gaps of some 4,000 characters or more."""
 
     def build(rank_file: str) -> Callable[[str], int]:
         ranks = parse_ranks(rank_file)
         encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        return lambda text: sum(
-            len(encoding.encode_ordinary(text[start : start + _COUNTED_CHARS]))
-            for start in range(0, len(text), _COUNTED_CHARS)
-        )
+        return lambda text: sum(len(encoding.encode_ordinary(stretch)) for stretch in _STRETCH.findall(text))
 
     return PerWorker(spark, build, read_vocabulary(spark, rank_path, RANK_FILE))
 
