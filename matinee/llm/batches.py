@@ -20,11 +20,18 @@ SLICE_BYTES = 2**18
 def slices(batches: Iterable[Rows], max_bytes: int = SLICE_BYTES) -> Iterator[Rows]:
     """The rows of Arrow batches in order, in slices of at most ``max_bytes``. A larger row is a slice of its own."""
     for batch in batches:
-        if len(batch) > 1 and batch.nbytes > max_bytes:
-            half = len(batch) // 2
-            yield from slices([batch.slice(0, half), batch.slice(half)], max_bytes)
-        elif len(batch):
-            yield batch
+        yield from _halved(batch, max_bytes)
+    # A worker may now lie idle for long, and Arrow would keep all the memory that the task ever needed.
+    pa.default_memory_pool().release_unused()
+
+
+def _halved(rows: Rows, max_bytes: int) -> Iterator[Rows]:
+    if len(rows) > 1 and rows.nbytes > max_bytes:
+        half = len(rows) // 2
+        yield from _halved(rows.slice(0, half), max_bytes)
+        yield from _halved(rows.slice(half), max_bytes)
+    elif len(rows):
+        yield rows
 
 
 def apply_sliced(

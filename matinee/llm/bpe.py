@@ -8,6 +8,7 @@ list and their pairs wait in a queue with one bucket per rank, so a merge costs
 from __future__ import annotations
 
 import hashlib
+import weakref
 from collections.abc import Iterator
 from heapq import heappop, heappush
 from itertools import pairwise
@@ -124,7 +125,9 @@ class BytePairCodec:
         self._byte_ids = [self._ranks[bytes([byte])] for byte in range(256)]
         self._queue = RankQueue(len(self._tokens))
         self._split = regex.compile(SPLIT_PATTERN).findall
-        self._words = WordwiseEncoder(lambda words: map(self._encode_word, words))
+        # Without a reference cycle, the remembered words are freed as soon as a worker moves on to another job.
+        codec = weakref.proxy(self)
+        self._words = WordwiseEncoder(lambda words: map(codec._encode_word, words))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text."""
