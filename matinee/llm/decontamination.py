@@ -1,15 +1,17 @@
 """Finding test items in training text, even where they were edited or partly reworded.
 
-This is seed-and-extend, as in sequence search. The rare n-grams of each item are its seeds. A seed found in a document
-joins the passage around it to the item, and a Smith-Waterman alignment of their words then scores the pair.
+This is seed-and-extend, as in sequence search. The n-grams of each item are its seeds. A seed found in a document
+joins the passage around it to the item, and a Smith-Waterman alignment of their words then scores the pair. No seed is
+too common to be followed, so a document's result never depends on the other documents.
 
-The corpus is scanned twice, to count the seeds and to find the rare ones. A Bloom filter of bounded size keeps all
-other n-grams, and all documents without a rare seed, out of every shuffle. The benchmark itself may be of any size.
+The corpus is scanned once. A Bloom filter of bounded size keeps all other n-grams, and all documents without a seed,
+out of every shuffle. The benchmark itself may be of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +24,7 @@ from matinee.llm.batches import lists_from, slices
 from matinee.llm.documents import boxed, row_key, unboxed, whole_text
 from matinee.llm.words import Words, folded_alphabet
 from matinee.operators.frames import summarize
-from matinee.operators.skew import find_hot_keys, join_lookup
+from matinee.operators.skew import find_hot_keys, hot_among, join_lookup
 from matinee.sources.scratch import materialize
 
 # What an aligned word earns, and what a replaced, added or missing word costs.
@@ -30,6 +32,7 @@ MATCH, MISMATCH, GAP = 2, 1, 1
 
 _PROBES = 4
 _MAX_FILTER_BITS = 2**28
+_REMEMBERED_ALIGNMENTS = 256
 _SEQUENCES = "words array<int>, starts array<int>, ends array<int>, seeds array<long>, positions array<int>"
 
 
@@ -45,7 +48,6 @@ def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     seed_words: int = 4,
-    rare_pairs: int = 10_000,
     min_similarity: float = 0.5,
     fewest_words: int = 8,
     enough_words: int = 13,
@@ -60,9 +62,6 @@ def find_leaks(
         documents: Rows with ``doc_id`` and ``text``.
         benchmark: Rows with ``item_id`` and ``text``.
         seed_words: The words of a seed. A copy is only found if it leaves so many consecutive words unchanged.
-        rare_pairs: An n-gram is rare if it joins at most so many pairs of different texts and items. A leak does not
-            hide by spreading: an n-gram up to twice the item's median is rare as well, and the texts that repeat one
-            version of the item, however it was edited or cut, count as one if it spans ``min_similarity`` of the item.
         min_similarity: The share of the item's highest possible score from which a passage is a copy.
         fewest_words: A copy scores at least as much as so many matching words, or else is the whole item.
         enough_words: A passage that scores as much as so many matching words is a copy, however long the item is.
@@ -74,14 +73,14 @@ def find_leaks(
     tests = benchmark.select("item_id", whole_text().alias("text")).distinct()
     items = materialize(_sequences(tests.withColumn("item_key", F.xxhash64("*")), seed_words), "test-items")
     texts = documents.select(row_key().alias("row_key"), whole_text().alias("text"))
-    seeds = materialize(_rare_seeds(items, texts, seed_words, rare_pairs, min_similarity), "rare-seeds")
+    seeds = materialize(_seeds(items), "seeds")
     suspects = materialize(_sequences(texts, seed_words, _seed_filter(seeds)), "suspects")
 
-    passages = _passages(suspects, seeds, items)
-    keys = passages.select("row_key", "item_key", "item_id", "item_length").schema.toDDL()
-    aligned = passages.mapInArrow(_align_passages, f"{keys}, score int, start int, end int")
     by_similarity = f"least(item_length * {min_similarity}, {enough_words})"
-    copies = aligned.where(f"score >= {MATCH} * greatest({by_similarity}, least(item_length, {fewest_words}))")
+    min_score = f"ceil({MATCH} * greatest({by_similarity}, least(item_length, {fewest_words})))"
+    passages = _passages(suspects, seeds, items).withColumn("min_score", F.expr(min_score))
+    keys = passages.select("row_key", "item_key", "item_id", "item_length").schema.toDDL()
+    copies = passages.mapInArrow(_copies_among, f"{keys}, score int, start int, end int")
     best = summarize(
         copies,
         ["row_key", "item_key", "item_id", "item_length"],
@@ -103,6 +102,12 @@ def align(item: np.ndarray, passage: np.ndarray) -> Alignment:
     return Alignment(score, end - length, end)
 
 
+def score_bound(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds: that of the best stretch if the item's words matched in any order."""
+    totals = np.cumsum(np.where(np.isin(passage, item), MATCH, -min(MISMATCH, GAP)))
+    return int((totals - np.minimum.accumulate(np.minimum(totals, 0))).max(initial=0))
+
+
 class SeedFilter(NamedTuple):
     """A Bloom filter of seeds: ``size`` bits in broadcast 64-bit words."""
 
@@ -162,45 +167,10 @@ def _sequences(rows: DataFrame, seed_words: int, wanted: SeedFilter | None = Non
     return rows.mapInArrow(to_sequences, f"{others.schema.toDDL()}, {_SEQUENCES}")
 
 
-def _rare_seeds(items: DataFrame, texts: DataFrame, seed_words: int, rare_pairs: int, min_share: float) -> DataFrame:
-    """Each item's rare n-grams that occur in the corpus, with the first position at which the item has them.
-
-    A stock phrase goes on in ever new ways, while an n-gram of a much copied passage has few sequels. Where such
-    passages make up ``min_share`` of an item, they are a leak and not just boilerplate that the item has too.
-    """
+def _seeds(items: DataFrame) -> DataFrame:
+    """Each item's n-grams, with the first position at which the item has them."""
     ngrams = items.selectExpr("item_key", "size(words) AS item_length", "posexplode(seeds) AS (position, seed)")
-    seeds = summarize(ngrams, ["item_key", "item_length", "seed"], item_position="min(position)")
-    uses = _corpus_counts(texts, seed_words, _seed_filter(ngrams)).join(seeds.groupBy("seed").count(), "seed")
-    pairs = uses.selectExpr("seed", "n_texts * count AS pairs", "n_sequels * count AS sequel_pairs")
-    counted = materialize(seeds.join(pairs, "seed", "left").fillna(0, ["pairs", "sequel_pairs"]), "seed-counts")
-
-    is_copied = f"pairs > {rare_pairs} AND sequel_pairs <= {rare_pairs}"
-    with_sequel = f"sequence(item_position, least(item_position + {2 * seed_words}, item_length) - 1)"
-    spanned = counted.where(is_copied).selectExpr("item_key", f"explode({with_sequel}) AS word")
-    rated = counted.join(summarize(spanned, ["item_key"], copied_words="count(DISTINCT word)"), "item_key", "left")
-    rated = rated.withColumn("usual_pairs", F.expr("median(pairs) OVER (PARTITION BY item_key)"))
-    is_rare = f"pairs BETWEEN 1 AND greatest({rare_pairs}, 2 * usual_pairs)"
-    return rated.where(f"{is_rare} OR {is_copied} AND copied_words >= {min_share} * item_length").select(*seeds.columns)
-
-
-def _corpus_counts(texts: DataFrame, seed_words: int, wanted: SeedFilter) -> DataFrame:
-    """For each wanted ``seed``, the different texts that hold it and the different n-grams that follow it."""
-    alphabet = folded_alphabet()
-
-    def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = Words(batch["text"].to_pylist(), alphabet)
-            hashes, firsts = words.ngrams(seed_words)
-            hits = wanted.passing(hashes)
-            owners = words.owners[firsts[hits]]
-            has_sequel = firsts[hits] + 2 * seed_words <= words.bounds[owners + 1]
-            sequels = hashes.take(hits + seed_words, mode="clip") * has_sequel
-            found = {"seed": hashes[hits].view(np.int64), "sequel": sequels.view(np.int64)}
-            yield pa.record_batch({**found, "text_hash": batch["text_hash"].take(owners)})
-
-    hits = texts.select("row_key.text_hash", "text").mapInArrow(find_seeds, "seed long, sequel long, text_hash long")
-    counts = {"n_texts": "approx_count_distinct(text_hash)", "n_sequels": "approx_count_distinct(sequel, 0.2)"}
-    return summarize(hits, ["seed"], **counts)
+    return summarize(ngrams, ["item_key", "item_length", "seed"], item_position="min(position)")
 
 
 def _passages(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
@@ -210,7 +180,10 @@ def _passages(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFr
     which reaches that length further on both sides, so a long document is never aligned as a whole.
     """
     hits = suspects.selectExpr("row_key", "inline(arrays_zip(seeds, positions)) AS (seed, position)")
-    seeded = join_lookup(hits, seeds, "seed", "inner", find_hot_keys(hits, "seed")[0], "row_key, position")
+    # A phrase that many items share multiplies its hits, so it is spread over tasks by the pairs that it makes.
+    uses = summarize(hits, ["seed"], n_hits="count(1)").join(summarize(seeds, ["seed"], n_items="count(1)"), "seed")
+    hot_seeds = hot_among(uses.selectExpr("seed", "n_hits * n_items AS pairs"), "seed", "pairs")
+    seeded = join_lookup(hits, seeds, "seed", "inner", hot_seeds, "row_key, position")
     first_word = "int(greatest((floor((position - item_position) / item_length) - 1) * item_length, 0)) AS first_word"
     places = materialize(seeded.selectExpr("row_key", "item_key", "item_length", first_word).distinct(), "passages")
 
@@ -221,14 +194,25 @@ def _passages(suspects: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFr
     return join_lookup(passages, item_words, "item_key", "inner", hot_items, "row_key, first_word")
 
 
-def _align_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _copies_among(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages that reach their ``min_score``. Stock phrases fail the bound, and repeats reuse an alignment."""
+
+    @lru_cache(_REMEMBERED_ALIGNMENTS)
+    def copy_in(item_bytes: bytes, passage_bytes: bytes, min_score: int) -> Alignment | None:
+        item, passage = np.frombuffer(item_bytes, np.int32), np.frombuffer(passage_bytes, np.int32)
+        if score_bound(item, passage) < min_score:
+            return None
+        best = align(item, passage)
+        return best if best.score >= min_score else None
+
     for batch in slices(batches):
-        found = []
-        for item, words, starts, ends in zip(*batch.select(["item_words", "words", "starts", "ends"]), strict=True):
-            best = align(item.values.to_numpy(), words.values.to_numpy())
-            found.append((best.score, starts[best.first].as_py(), ends[best.end - 1].as_py()))
+        found, is_copy = np.zeros((3, len(batch)), np.int32), np.zeros(len(batch), bool)
+        rows = zip(*batch.select(["item_words", "words", "starts", "ends", "min_score"]), strict=True)
+        for row, (item, words, starts, ends, min_score) in enumerate(rows):
+            if best := copy_in(item.values.to_numpy().tobytes(), words.values.to_numpy().tobytes(), min_score.as_py()):
+                found[:, row], is_copy[row] = (best.score, starts[best.first].as_py(), ends[best.end - 1].as_py()), True
         keys = {name: batch[name] for name in ("row_key", "item_key", "item_id", "item_length")}
-        yield pa.record_batch({**keys, **dict(zip(("score", "start", "end"), np.int32(found).T, strict=True))})
+        yield pa.record_batch({**keys, **dict(zip(("score", "start", "end"), found, strict=True))}).filter(is_copy)
 
 
 def _best_cell(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:

@@ -9,7 +9,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matinee.llm.decontamination import align, drop_contaminated, find_leaks
+from matinee.llm.decontamination import align, drop_contaminated, find_leaks, score_bound
 from matinee.llm.documents import read_table
 from matinee.llm.queries import benchmark_leaks
 from tests.comparing import by_key, records
@@ -41,6 +41,7 @@ def textbook_score(a, b) -> int:
 def test_alignment_has_the_best_score_and_covers_a_passage_that_earns_it(item, passage):
     best = align(np.array(item), np.array(passage))
     assert best.score == textbook_score(item, passage) == textbook_score(item, passage[best.first : best.end])
+    assert best.score <= score_bound(np.array(item), np.array(passage))
 
 
 def test_edited_copies_are_found_and_shared_phrases_are_not(spark):
@@ -63,7 +64,7 @@ def test_edited_copies_are_found_and_shared_phrases_are_not(spark):
 
 def test_an_item_that_leaked_everywhere_still_has_seeds(salting_spark):
     texts = [within_filler(ITEM, seed, filler=3) for seed in range(120)]
-    leaks = find_leaks(documents(salting_spark, texts), benchmark(salting_spark, [" ".join(ITEM)]), rare_pairs=5)
+    leaks = find_leaks(documents(salting_spark, texts), benchmark(salting_spark, [" ".join(ITEM)]))
     assert leaks.count() == 120
 
 
@@ -72,14 +73,33 @@ def test_an_edited_or_cut_copy_that_spread_widely_is_found_beside_a_single_exact
     second = made_up_words(random.Random(500), 40)
     planted = [ITEM, *[reworded] * 60, *[second[:20]] * 60]
     texts = documents(salting_spark, [within_filler(words, seed, filler=5) for seed, words in enumerate(planted)])
-    leaks = find_leaks(texts, benchmark(salting_spark, [" ".join(ITEM), " ".join(second)]), rare_pairs=5)
+    leaks = find_leaks(texts, benchmark(salting_spark, [" ".join(ITEM), " ".join(second)]))
     assert by_key(leaks, "doc_id", "item_id", "score") == dict(enumerate([(0, 80), *[(0, 57)] * 60, *[(1, 40)] * 60]))
 
 
-def test_common_boilerplate_within_an_item_seeds_nothing(spark):
+def test_a_common_excerpt_is_found_beside_the_whole_item(spark):
     texts = [within_filler(ITEM if seed == 0 else ITEM[:15], seed) for seed in range(30)]
-    leaks = find_leaks(documents(spark, texts), benchmark(spark, [" ".join(ITEM)]), rare_pairs=5)
-    assert by_key(leaks, "doc_id", "score") == {0: 80}
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [" ".join(ITEM)]))
+    assert by_key(leaks, "doc_id", "score") == {0: 80, **dict.fromkeys(range(1, 30), 30)}
+
+
+def test_a_verdict_does_not_depend_on_how_many_texts_hold_the_excerpt(spark):
+    excerpts = [ITEM[5:18], [*ITEM[5:12], "other", *ITEM[13:20]], ITEM[5:17]]
+    texts = [within_filler(excerpts[seed % 3], seed, filler=3) for seed in range(36_000)]
+    items = benchmark(spark, [" ".join(ITEM)])
+    for count in (30, len(texts)):
+        leaks = find_leaks(documents(spark, texts[:count]), items)
+        found = leaks.groupBy((leaks.doc_id % 3).alias("excerpt"), "score").count()
+        assert sorted(map(tuple, found.collect())) == [(0, 26, count // 3), (1, 27, count // 3)]
+
+
+def test_a_stock_phrase_of_many_items_is_no_leak_and_hides_none(salting_spark):
+    items = [[*ITEM[:5], *made_up_words(random.Random(900 + number), 15)] for number in range(40)]
+    # The stock phrase is the only seed that this copy keeps.
+    reworded = ["other" if place in (5, 9, 13, 17) else word for place, word in enumerate(items[7])]
+    texts = [within_filler(ITEM[:5] if seed else reworded, seed, filler=5) for seed in range(400)]
+    leaks = find_leaks(documents(salting_spark, texts), benchmark(salting_spark, map(" ".join, items)))
+    assert by_key(leaks, "doc_id", "item_id", "score") == {0: (7, 16 * 2 - 4)}
 
 
 def test_odd_rows_and_columns(spark):
