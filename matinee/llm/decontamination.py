@@ -10,7 +10,7 @@ out of every shuffle. The benchmark itself may be of any size.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from matinee.llm.batches import lists_from, slices
 from matinee.llm.documents import boxed, row_key, unboxed, whole_text
-from matinee.llm.words import Words, folded_alphabet
+from matinee.llm.words import Words, folded_alphabet, ideographs
 from matinee.operators.frames import summarize
 from matinee.operators.skew import find_hot_keys, hot_among, join_lookup
 from matinee.sources.scratch import materialize
@@ -54,9 +54,11 @@ def find_leaks(
 ) -> DataFrame:
     """One row for each document and benchmark item that it contains. Case and punctuation are ignored.
 
-    Null and empty texts match nothing, nor do texts shorter than a seed. Ids may be null, and repeated rows of either
-    table count once. Of equally good passages the first is reported. An empty table on either side gives no rows.
-    Other columns are ignored.
+    Each ideograph is a word; other letters form words as they run on. An item shorter than a seed is found wherever all
+    its words stand in a row, even if it is one common word. Null texts and those without words match nothing.
+
+    Ids may be null, and repeated rows of either table count once. Of equally good passages the first is reported. An
+    empty table on either side gives no rows. Other columns are ignored.
 
     Args:
         documents: Rows with ``doc_id`` and ``text``.
@@ -71,10 +73,12 @@ def find_leaks(
         document's ``row_key``.
     """
     tests = benchmark.select("item_id", whole_text().alias("text")).distinct()
-    items = materialize(_sequences(tests.withColumn("item_key", F.xxhash64("*")), seed_words), "test-items")
+    tests = tests.withColumn("item_key", F.xxhash64("*"))
+    items = materialize(_sequences(tests, range(1, seed_words + 1)), "test-items")
+    sizes = {size for (size,) in items.selectExpr(f"least(size(words), {seed_words})").distinct().collect()}
     texts = documents.select(row_key().alias("row_key"), whole_text().alias("text"))
     seeds = materialize(_seeds(items), "seeds")
-    suspects = materialize(_sequences(texts, seed_words, _seed_filter(seeds)), "suspects")
+    suspects = materialize(_sequences(texts, sorted(sizes) or [seed_words], _seed_filter(seeds)), "suspects")
 
     by_similarity = f"least(item_length * {min_similarity}, {enough_words})"
     min_score = f"ceil({MATCH} * greatest({by_similarity}, least(item_length, {fewest_words})))"
@@ -143,16 +147,14 @@ def _bit(hashes: np.ndarray, probe: int, size: int) -> np.ndarray:
     return (hashes + np.uint64(probe) * (hashes >> np.uint64(32))).view(np.int64) & (size - 1)
 
 
-def _sequences(rows: DataFrame, seed_words: int, wanted: SeedFilter | None = None) -> DataFrame:
+def _sequences(rows: DataFrame, sizes: Sequence[int], wanted: SeedFilter | None = None) -> DataFrame:
     """The rows that hold a wanted n-gram, with ``text`` replaced by its words and by those n-grams."""
-    alphabet, others = folded_alphabet(), rows.drop("text")
+    alphabet, alone, others = folded_alphabet(), ideographs(), rows.drop("text")
 
     def to_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            words = Words(batch["text"].to_pylist(), alphabet)
-            ngrams, firsts = words.ngrams(seed_words)
-            hits = wanted.passing(ngrams) if wanted else slice(None)
-            ngrams, firsts, starts = ngrams[hits], firsts[hits], words.starts
+            words = Words(batch["text"].to_pylist(), alphabet, alone)
+            (ngrams, firsts), starts = _ngrams(words, sizes, wanted), words.starts
             hit_bounds = np.searchsorted(firsts, words.bounds)
             columns = {
                 **{name: batch[name] for name in batch.schema.names if name != "text"},
@@ -167,6 +169,21 @@ def _sequences(rows: DataFrame, seed_words: int, wanted: SeedFilter | None = Non
     return rows.mapInArrow(to_sequences, f"{others.schema.toDDL()}, {_SEQUENCES}")
 
 
+def _ngrams(words: Words, sizes: Sequence[int], wanted: SeedFilter | None) -> tuple[np.ndarray, np.ndarray]:
+    """The wanted n-grams of all ``sizes`` and their first words, in order. Without a filter, each text's longest."""
+    found = []
+    for size in sizes:
+        ngrams, firsts = words.ngrams(size)
+        if wanted:
+            hits = wanted.passing(ngrams)
+        else:
+            hits = np.minimum(np.diff(words.bounds), max(sizes))[words.owners[firsts]] == size
+        found.append((ngrams[hits], firsts[hits]))
+    ngrams, firsts = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(firsts, kind="stable")
+    return ngrams[order], firsts[order]
+
+
 def _seeds(items: DataFrame) -> DataFrame:
     """Each item's n-grams, with the first position at which the item has them."""
     ngrams = items.selectExpr("item_key", "size(words) AS item_length", "posexplode(seeds) AS (position, seed)")

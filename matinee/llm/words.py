@@ -33,6 +33,12 @@ def folded_alphabet() -> np.ndarray:
     return np.array(folded, np.uint32)
 
 
+def ideographs() -> np.ndarray:
+    """Whether each code point of an alphabet is an ideograph. One more entry stands for all later code points."""
+    names = (unicodedata.name(chr(point), "") if chr(point).isalnum() else "" for point in range(_ALPHABET_SIZE))
+    return np.array([*(name.startswith(("CJK ", "IDEOGRAPHIC ")) for name in names), True])
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, in place."""
     values *= _MIX_A
@@ -43,7 +49,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of several texts, in order.
+    """The words of several texts, in order. A letter that is marked in ``alone`` is a word of its own.
 
     Attributes:
         hashes: Each word's hash. It depends on nothing but the word's letters in the alphabet.
@@ -52,11 +58,14 @@ class Words:
         owners: The text that each word belongs to.
     """
 
-    def __init__(self, texts: Sequence[str], alphabet: np.ndarray):
+    def __init__(self, texts: Sequence[str], alphabet: np.ndarray, alone: np.ndarray | None = None):
         points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), np.uint32)
         letters = np.where(points < len(alphabet), alphabet.take(points, mode="clip"), points)
         in_word = letters != _SEPARATOR
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
+        if alone is not None and (is_alone := alone.take(letters, mode="clip")).any():
+            cuts = np.flatnonzero(in_word[1:] & in_word[:-1] & (is_alone[1:] | is_alone[:-1]))
+            edges = np.sort(np.concatenate([edges, cuts, cuts]))
         self._starts, self.lengths = edges[::2], edges[1::2] - edges[::2]
         self._text_starts = bounds_of([len(text) + 1 for text in texts])
         self.bounds = np.searchsorted(self._starts, self._text_starts)

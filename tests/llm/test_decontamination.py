@@ -102,15 +102,35 @@ def test_a_stock_phrase_of_many_items_is_no_leak_and_hides_none(salting_spark):
     assert by_key(leaks, "doc_id", "item_id", "score") == {0: (7, 16 * 2 - 4)}
 
 
+def test_an_item_shorter_than_a_seed_is_found_only_as_a_whole(spark):
+    items = [ITEM[:1], ITEM[1:3], ITEM[3:6], ITEM[6:10]]
+    planted = [*items, ITEM[3:5], ITEM[2:0:-1], [ITEM[3], "other", *ITEM[4:6]], ITEM[6:9]]
+    texts = [within_filler(words, seed) for seed, words in enumerate(planted)]
+    leaks = records(find_leaks(documents(spark, texts), benchmark(spark, map(" ".join, items))))
+    found = sorted((row["doc_id"], row["item_id"], texts[row["doc_id"]][row["start"] : row["end"]]) for row in leaks)
+    assert found == [(number, number, " ".join(words)) for number, words in enumerate(items)]
+
+
+def test_items_without_spaces_are_found_within_running_text(spark):
+    # Test items and the texts around them, made up.
+    chinese, japanese = "小明有三个苹果又买了五个，他现在一共有多少个苹果", "𠮷田さんは毎朝七時に駅まで何分歩"
+    copies = [chinese, chinese.replace("五", "六"), japanese]
+    texts = [*(f"😀今天的题目是{copy}请回答" for copy in copies), "他现在一共有两本书"]
+    leaks = records(find_leaks(documents(spark, texts), benchmark(spark, [chinese, japanese])))
+    found = {row["doc_id"]: (row["score"], texts[row["doc_id"]][row["start"] : row["end"]]) for row in leaks}
+    assert found == {0: (23 * 2, chinese), 1: (22 * 2 - 1, copies[1]), 2: (13 * 2, japanese)}
+
+
 def test_odd_rows_and_columns(spark):
     item, twice = " ".join(ITEM), f"😀 {' '.join(ITEM)} {within_filler(ITEM, 0, filler=100_000)}"
     ids = [*range(10, 10 + len(ODD_TEXTS)), None, 1, 1, 1, 2]
     rows = with_working_names(documents(spark, [*ODD_TEXTS, item, item, item, "clean", twice], ids))
     leaks = find_leaks(rows, with_working_names(benchmark(spark, [item, item, None, "", "one"], [None, None, 1, 2, 3])))
-    assert by_key(leaks, "doc_id", "item_id", "start") == {None: (None, 0), 1: (None, 0), 2: (None, 2)}
+    expected = {None: (None, 0), 1: (None, 0), 2: (None, 2), 10 + ODD_TEXTS.index("one"): (3, 0)}
+    assert by_key(leaks, "doc_id", "item_id", "start") == expected
     kept = records(drop_contaminated(rows, leaks))
     assert_working_names_survive(kept)
-    assert {row["text"] for row in kept} == {*ODD_TEXTS, "clean"}
+    assert {row["text"] for row in kept} == {*ODD_TEXTS, "clean"} - {"one"}
 
 
 def test_no_rows_on_either_side(spark):
