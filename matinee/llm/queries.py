@@ -74,9 +74,9 @@ def token_files(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose five-word shingles overlap by 80% or more."""
-    groups = similarity_groups(read_table(spark, data_dir, "documents"), count_links=False)
-    return groups.select("doc_id", "n_shingles", "component_id")
+    """Group the documents whose five-word shingles overlap by 80% or more, and count each one's links."""
+    groups = similarity_groups(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
