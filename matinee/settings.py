@@ -12,6 +12,11 @@ def landing_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.matinee.landingRoot", None) or f"{_home(spark)}/landing"
 
 
+def landing_compression(spark: SparkSession) -> str:
+    """Codec of the landing files that the library writes, or ``none``. Files are read whatever their codec."""
+    return spark.conf.get("spark.matinee.landingCompression", "gzip")
+
+
 def table_root(spark: SparkSession) -> str:
     """Folder that holds the published tables."""
     return spark.conf.get("spark.matinee.tableRoot", None) or f"{_home(spark)}/tables"

@@ -26,6 +26,9 @@ from matinee.sources.json_lines import declared_fields, with_record
 # SQL for the name of the file behind a row. The recorded path is a URI, with special characters escaped.
 FILE_NAME = "url_decode(replace(substring_index(_source_file, '/', -1), '+', '%2B'))"
 
+# A gzip file is read by one task, so a large delivery is cut into files of about 100 MB of text.
+LINES_PER_FILE = 250_000
+
 _LINE_COLUMNS = (
     "value AS line_text",
     "_metadata.file_path AS _source_file",
@@ -168,5 +171,10 @@ def summarize_export(landing: LandingZone, feeds: Sequence[Feed] = FEEDS) -> Dat
 
 
 def _write_lines(records: DataFrame, folder: str, mode: str) -> None:
-    """Write landing files: UTF-8, one object per row, null fields left out."""
-    records.write.json(folder, mode=mode, ignoreNullFields=True, encoding="UTF-8")
+    """Write landing files: UTF-8, one object per row, null fields left out.
+
+    Every line repeats the field names, so uncompressed files take about ten times the space of their records.
+    """
+    codec = settings.landing_compression(records.sparkSession)
+    writer = records.write.option("maxRecordsPerFile", LINES_PER_FILE)
+    writer.json(folder, mode=mode, compression=codec, ignoreNullFields=True, encoding="UTF-8")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import shutil
 from datetime import date, datetime, timezone
@@ -15,7 +16,7 @@ from matinee.plans import bronze as storing
 from matinee.plans.lakehouse import Lakehouse
 from matinee.quality import landing_checks
 from matinee.sources.feeds import BOOKINGS, THEATERS
-from matinee.sources.landing import LandingZone, summarize_export
+from matinee.sources.landing import LINES_PER_FILE, LandingZone, summarize_export
 from matinee.sources.warehouse import Warehouse
 from matinee.streaming import ingest as ingesting
 from tests.builders import booking, feed_frame, land, theater, write_extracts
@@ -89,6 +90,25 @@ def test_an_export_that_fails_for_one_feed_changes_none(spark, landing):
     assert ids(landing.read_export(BOOKINGS)) == ids(landing.read_records(BOOKINGS)) == ["B1"]
 
 
+def test_a_large_export_is_cut_into_compressed_files(spark, landing):
+    rows = spark.range(LINES_PER_FILE + 1, numPartitions=1).selectExpr("string(id) AS booking_id", "'S' AS show_id")
+    landing.export({"bookings": rows})
+    packed = [path.read_bytes() for path in Path(landing.root.removeprefix("file:")).rglob("part-*")]
+    texts = list(map(gzip.decompress, packed))
+    assert sorted(text.count(b"\n") for text in texts) == [1, LINES_PER_FILE]
+    assert 5 * sum(map(len, packed)) < sum(map(len, texts))
+    assert landing.read_export(BOOKINGS).distinct().count() == LINES_PER_FILE + 1
+
+
+def test_plain_and_compressed_deliveries_are_ingested_together(spark, landing, warehouse):
+    plain = spark.newSession()
+    plain.conf.set("spark.matinee.landingCompression", "none")
+    for session, name in ((plain, "plain"), (spark, "packed")):
+        landing.deliver(BOOKINGS, feed_frame(session, BOOKINGS, [booking(name)]))
+    sources = by_key(ingest(landing, warehouse), "booking_id", "_source_file")
+    assert {name: Path(source).suffix for name, source in sources.items()} == {"plain": ".json", "packed": ".gz"}
+
+
 def test_the_landing_root_is_configurable(spark, tmp_path):
     session = spark.newSession()
     assert LandingZone(session).folder(BOOKINGS).endswith("/matinee/landing/bookings")
