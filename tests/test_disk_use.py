@@ -27,3 +27,22 @@ def test_a_refresh_and_a_replication_leave_no_shuffle_files(spark, landing, ware
     replicate(warehouse, copies)
     assert shuffle_files(spark) <= before
     assert copies.read("silver_payments").count() == 1
+
+
+class KeepsPlans(Warehouse):
+    """Remembers the physical plan of each table's last write."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.plans: dict[str, str] = {}
+
+    def write(self, table, rows, *partitioning):
+        self.plans[table] = rows._jdf.queryExecution().executedPlan().toString()
+        return super().write(table, rows, *partitioning)
+
+
+def test_bronze_is_partitioned_by_date_without_a_shuffle(landing, warehouse):
+    land(landing, PAYMENTS, payment(), payment("P2", delivery_date="2025-02-01"), payment(None))
+    refresh(landing, watched := KeepsPlans(warehouse), tables=[])
+    assert "Exchange" not in watched.plans["bronze_payments"]
+    assert sorted(warehouse.current("bronze_payments").folder_dates.values()) == ["2025-01-10", "2025-02-01"]
