@@ -18,7 +18,7 @@ from matinee.session import run_together
 from matinee.sources.extracts import read_extract
 from matinee.sources.feeds import Feed
 from matinee.sources.scratch import materialize
-from matinee.sources.warehouse import TableVersion, Warehouse, arranged
+from matinee.sources.warehouse import TableVersion, Warehouse
 
 _SKEWED = [key for table in SILVER for key in table.skewed]
 
@@ -183,8 +183,8 @@ class Lakehouse:
         return {version.table: version.number for version in map(self._version, TABLES[name].inputs) if version}
 
     def _write(self, warehouse: Warehouse, table: Table) -> tuple[TableVersion, dict[str, int]]:
-        unchecked = arranged(table.stored_columns(self.unchecked(table.name)), table.partition_by)
-        rows, counts = table.rules.enforce_and_count(unchecked)
+        """Finished rows are the widest and months are few, so each task writes its own rows without a shuffle."""
+        rows, counts = table.rules.enforce_and_count(table.stored_columns(self.unchecked(table.name)))
         return warehouse.write(table.name, rows, table.partition_by), counts.get
 
 

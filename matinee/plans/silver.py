@@ -148,9 +148,8 @@ def conform_bookings(
     fact = current_records(bronze_bookings, fields_through(BOOKINGS, "coupon_code"))
     successes_first = ["payment_status IS DISTINCT FROM 'SUCCESS'", "payment_id"]
     fact = join_details(fact, attempts, "booking_id", hot_bookings, successes_first, sales.IS_LEAD)
-    fact = fact.withColumn("row_hash", F.xxhash64("booking_id", "payment_id"))
-    fact = join_lookup(fact, buyers, "customer_id", "left", hot_customers, "row_hash")
-    fact = join_lookup(fact, screenings, "show_id", "inner", hot_shows, "row_hash")
+    fact = join_lookup(fact, buyers, "customer_id", "left", hot_customers, "booking_id, payment_id")
+    fact = join_lookup(fact, screenings, "show_id", "inner", hot_shows, "booking_id, payment_id")
     derived = {
         "booking_date": utc_date("booked_at"),
         "is_successful_booking": sales.flag("booking_status = 'CONFIRMED' AND payment_status = 'SUCCESS'"),

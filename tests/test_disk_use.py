@@ -46,3 +46,10 @@ def test_bronze_is_partitioned_by_date_without_a_shuffle(landing, warehouse):
     refresh(landing, watched := KeepsPlans(warehouse), tables=[])
     assert "Exchange" not in watched.plans["bronze_payments"]
     assert sorted(warehouse.current("bronze_payments").folder_dates.values()) == ["2025-01-10", "2025-02-01"]
+
+
+def test_finished_silver_rows_are_not_shuffled_again(landing, warehouse):
+    land(landing, PAYMENTS, payment(), payment("P2", payment_ts="2025-02-03"))
+    refresh(landing, watched := KeepsPlans(warehouse), tables=ONLY_PAYMENTS)
+    assert watched.plans["silver_payments"].count("Exchange") == 1
+    assert sorted(warehouse.current("silver_payments").folder_dates.values()) == ["2025-01-01", "2025-02-01"]
