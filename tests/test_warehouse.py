@@ -32,6 +32,16 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, warehouse
     assert (first.count(), warehouse.read("t").count()) == (3, 1)
 
 
+def test_tables_use_zstd_unless_the_session_names_a_codec(spark, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    Warehouse(session, warehouse.root).append("t", session.range(2))
+    added = warehouse.append("t", spark.range(3))
+    assert {name.split(".")[-2] for name in added.inputFiles()} == {"zstd"}
+    assert {name.split(".")[-2] for name in warehouse.read("t").inputFiles()} == {"snappy", "zstd"}
+    assert warehouse.read("t").count() == 5
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("t", spark.range(3))
     with pytest.raises(SparkRuntimeException, match="made-up failure"):
