@@ -53,3 +53,11 @@ def test_finished_silver_rows_are_not_shuffled_again(landing, warehouse):
     refresh(landing, watched := KeepsPlans(warehouse), tables=ONLY_PAYMENTS)
     assert watched.plans["silver_payments"].count("Exchange") == 1
     assert sorted(warehouse.current("silver_payments").folder_dates.values()) == ["2025-01-01", "2025-02-01"]
+
+
+def test_a_change_feed_starts_without_a_shuffle(landing, warehouse):
+    land(landing, PAYMENTS, payment(), payment("P2"))
+    refresh(landing, watched := KeepsPlans(warehouse), tables=ONLY_PAYMENTS)
+    assert "Exchange" not in watched.plans["silver_payments_changes"]
+    changes = warehouse.read("silver_payments_changes").select("payment_id", "_change_type")
+    assert sorted(changes.collect()) == [("P1", "insert"), ("P2", "insert")]
