@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 from matinee.history.replication import replicate
@@ -61,3 +62,44 @@ def test_a_change_feed_starts_without_a_shuffle(landing, warehouse):
     assert "Exchange" not in watched.plans["silver_payments_changes"]
     changes = warehouse.read("silver_payments_changes").select("payment_id", "_change_type")
     assert sorted(changes.collect()) == [("P1", "insert"), ("P2", "insert")]
+
+
+def shuffled_columns(rows) -> list[set[str]]:
+    """For each shuffle of a plan, the columns that it carries, with the fields of the structs among them."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    steps, found = [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan], []
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "Exchange":
+            found.append(set(re.findall(r"(\w+):", step.schema().catalogString())))
+        steps += [step.children().apply(i) for i in range(step.children().size())]
+    return found
+
+
+class KeepsShuffles(Warehouse):
+    """Remembers the columns that each table's last write shuffled."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.shuffled: dict[str, set[str]] = {}
+
+    def write(self, table, rows, *partitioning):
+        self.shuffled[table] = set().union(*shuffled_columns(rows))
+        return super().write(table, rows, *partitioning)
+
+
+def test_a_change_feed_continues_without_shuffling_whole_rows(landing, warehouse):
+    land(landing, PAYMENTS, payment(), payment("P2"), payment("P3"))
+    refresh(landing, warehouse, tables=ONLY_PAYMENTS)
+    newer = {"updated_at": "2025-02-10"}
+    land(landing, PAYMENTS, payment(payment_ts="2025-02-03", **newer), payment("P2", payment_ts=None, **newer))
+    land(landing, PAYMENTS, payment("P4"))
+    refresh(landing, watched := KeepsShuffles(warehouse), tables=ONLY_PAYMENTS)
+    changes = warehouse.read("silver_payments_changes").where("_refresh_no = 2")
+    assert watched.shuffled["silver_payments_changes"] & set(changes.columns) == {"payment_id"}
+    assert sorted(changes.select("payment_id", "_change_type").collect()) == [
+        ("P1", "update_postimage"),
+        ("P1", "update_preimage"),
+        ("P2", "delete"),
+        ("P4", "insert"),
+    ]
