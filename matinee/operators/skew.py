@@ -112,8 +112,8 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str, hot: Ho
         # Knowing that the keys are unique, the optimizer drops the whole join if no lookup column is used.
         lookup = lookup.dropDuplicates(keys)
         # Adaptive execution splits lesser skew only if both sides come straight from a shuffle. One more join
-        # key gives the lookup that shuffle.
-        hashed = {_HASH: F.hash(key)}
+        # key gives the lookup that shuffle. A single bit does, and unlike a whole hash it compresses.
+        hashed = {_HASH: F.hash(key).bitwiseAND(1)}
         facts, lookup, keys = facts.withColumns(hashed), lookup.withColumns(hashed), [_HASH, *keys]
     return facts.join(lookup, keys, how).drop(_SALT, _HASH, PIECES)
 

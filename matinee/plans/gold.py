@@ -135,12 +135,11 @@ def operational_health_by_day(shows: DataFrame, bookings: DataFrame) -> DataFram
 def executive_snapshot(shows: DataFrame, bookings: DataFrame) -> DataFrame:
     """The whole business in one row.
 
-    Bookings are first summed per customer and shows per theater. Distinct customers and theaters then become
-    plain sums, and the two sides meet in a union instead of a join.
+    Bookings are first summed per day and shows per theater, and each active customer is listed once. Distinct
+    customers and theaters then become plain sums, and the parts meet in a union instead of a join.
     """
     demand = {
         "total_bookings": count_if(IS_LEAD),
-        "active_customers": F.max("is_successful_booking"),
         "tickets_sold": tickets_sold(),
         "revenue_cents": sum_cents("realized_revenue"),
         "refund_cents": sum_cents("effective_refund_amount"),
@@ -158,10 +157,11 @@ def executive_snapshot(shows: DataFrame, bookings: DataFrame) -> DataFrame:
         "capacity": sum_whole("available_seats"),
     }
     parts = [
-        summarize(bookings, ["customer_id"], booking_date=F.max("booking_date"), **demand),
+        summarize(bookings, ["booking_date"], **demand),
+        summarize(bookings.where(IS_SOLD), ["customer_id"], active_customers=F.lit(1)),
         summarize(shows, ["theater_id"], **supply),
     ]
-    total = {name: F.sum(name) for name in (*demand, *supply)}
+    total = {name: F.sum(name) for name in (*demand, "active_customers", *supply)}
     for name in ("total_bookings", "active_customers", "active_theaters", "total_shows"):
         total[name] = F.zeroifnull(total[name])
     return summarize(

@@ -10,7 +10,7 @@ from matinee.plans.refresh import refresh
 from matinee.plans.tables import TABLES
 from matinee.sources.feeds import PAYMENTS
 from matinee.sources.warehouse import Warehouse
-from tests.builders import land, payment
+from tests.builders import booking, lakehouse_of, land, payment
 
 ONLY_PAYMENTS = [TABLES["silver_payments"]]
 
@@ -103,3 +103,12 @@ def test_a_change_feed_continues_without_shuffling_whole_rows(landing, warehouse
         ("P2", "delete"),
         ("P4", "insert"),
     ]
+
+
+def test_the_executive_snapshot_shuffles_no_sums_per_customer(spark, warehouse):
+    bookings = [booking(), booking("B2", booked_at="2025-01-05"), booking("unpaid", customer_id="C2")]
+    lakehouse = lakehouse_of(spark, bookings=bookings, payments=[payment(), payment("P2", booking_id="B2")])
+    lakehouse.publish(warehouse, ["silver_shows", "silver_bookings"])
+    snapshot = lakehouse["gold_executive_kpis"]
+    assert [columns for columns in shuffled_columns(snapshot) if "customer_id" in columns] == [{"customer_id"}]
+    assert snapshot.select("total_bookings", "active_customers").collect() == [(3, 1)]
