@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 from pathlib import Path
 
+from matinee.history.change_feed import silver_bookings_change_feed
 from matinee.history.replication import replicate
 from matinee.plans.refresh import refresh
 from matinee.plans.tables import TABLES
 from matinee.sources.feeds import PAYMENTS
 from matinee.sources.warehouse import Warehouse
-from tests.builders import booking, lakehouse_of, land, payment
+from tests.builders import booking, lakehouse_of, land, payment, write_extracts
 
 ONLY_PAYMENTS = [TABLES["silver_payments"]]
 
@@ -112,3 +114,13 @@ def test_the_executive_snapshot_shuffles_no_sums_per_customer(spark, warehouse):
     snapshot = lakehouse["gold_executive_kpis"]
     assert [columns for columns in shuffled_columns(snapshot) if "customer_id" in columns] == [{"customer_id"}]
     assert snapshot.select("total_bookings", "active_customers").collect() == [(3, 1)]
+
+
+def test_changes_since_the_cutoff_shuffle_only_the_keys_of_the_fact(spark, warehouse, tmp_path, monkeypatch):
+    watched = KeepsShuffles(warehouse)
+    monkeypatch.setattr(Warehouse, "for_output", lambda *_: watched)
+    data_dir = write_extracts(tmp_path, payments=[payment(delivery_date=date(2025, 2, 10))])
+    changes = silver_bookings_change_feed(spark, data_dir)
+    shuffled = watched.shuffled["silver_bookings_changes_since_cutoff"]
+    assert shuffled & set(changes.columns) == {"booking_id", "payment_id"}
+    assert sorted(changes.select("_change_type", "payment_id").collect()) == [("delete", None), ("insert", "P1")]
