@@ -6,13 +6,18 @@ import re
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
+
 from matinee.history.change_feed import silver_bookings_change_feed
 from matinee.history.replication import replicate
 from matinee.plans.refresh import refresh
-from matinee.plans.tables import TABLES
+from matinee.plans.tables import SILVER, TABLES
 from matinee.sources.feeds import PAYMENTS
+from matinee.sources.landing import LandingZone
 from matinee.sources.warehouse import Warehouse
-from tests.builders import booking, lakehouse_of, land, payment, write_extracts
+from tests.builders import booking, customer, lakehouse_of, land, land_feeds, payment, write_extracts
+from tests.comparing import assert_same_rows
 
 ONLY_PAYMENTS = [TABLES["silver_payments"]]
 
@@ -124,3 +129,70 @@ def test_changes_since_the_cutoff_shuffle_only_the_keys_of_the_fact(spark, wareh
     shuffled = watched.shuffled["silver_bookings_changes_since_cutoff"]
     assert shuffled & set(changes.columns) == {"booking_id", "payment_id"}
     assert sorted(changes.select("_change_type", "payment_id").collect()) == [("delete", None), ("insert", "P1")]
+
+
+def test_versions_are_shuffled_without_a_parsed_copy_of_their_fields(spark):
+    [columns] = shuffled_columns(lakehouse_of(spark, payments=[payment(), payment("P2")])["silver_payments"])
+    assert columns == {*PAYMENTS.fields, "delivery_date", "parsed_updated_at"}
+
+
+class KeepsRows(Warehouse):
+    """Remembers what each table's last write was given."""
+
+    def __init__(self, spark, root: str):
+        super().__init__(spark, root)
+        self.given = {}
+
+    def write(self, table, rows, *partitioning):
+        self.given[table] = rows
+        return super().write(table, rows, *partitioning)
+
+
+@pytest.mark.parametrize("hot_key_rows", [10_000, 2])
+def test_the_stored_fact_finds_its_customers_by_shuffling_only_ids(spark, landing, warehouse, hot_key_rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.matinee.hotKeyRows", hot_key_rows)
+    feeds = {
+        "customers": [customer(loyalty_tier="first"), customer("C2", loyalty_tier="second")],
+        "payments": [payment(), payment("P2")],
+        "bookings": [
+            *(booking(), booking(), booking("unpaid"), booking("moved")),
+            booking("moved", customer_id="C2", updated_at="2025-02-10"),
+            booking("stranger", customer_id="C3"),
+            booking("nobody", customer_id=None),
+        ],
+    }
+    land_feeds(landing, **feeds)
+    refresh(LandingZone(session, landing.root), watched := KeepsRows(session, warehouse.root), tables=SILVER)
+    fact = warehouse.read("silver_bookings")
+    assert_same_rows(fact, lakehouse_of(spark, **feeds)["silver_bookings"])
+    assert sorted(fact.select("booking_id", "loyalty_tier").collect()) == [
+        ("B1", "first"),
+        ("B1", "first"),
+        ("moved", "second"),
+        ("stranger", None),
+        ("unpaid", "first"),
+    ]
+
+    built = watched.given["silver_bookings"]
+    assert sum({"gross_amount", "payment_method"} <= columns for columns in shuffled_columns(built)) == 1
+    built.collect()
+    final_plan = built._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert re.search(r"ReusedExchange \[booking_id.*gross_amount", final_plan)
+
+
+def test_instants_are_stored_exactly_in_64_bits(spark, landing, warehouse):
+    instants = {
+        "0001-01-01T00:00:00": -62_135_596_800_000_000,
+        "1969-12-31T23:59:59.999999": -1,
+        "9999-12-31T23:59:59.999999": 253_402_300_799_999_999,
+    }
+    land(landing, PAYMENTS, *(payment(text, payment_ts=text) for text in instants))
+    refresh(landing, warehouse, tables=ONLY_PAYMENTS)
+    for rows in map(warehouse.read, ("silver_payments", "silver_payments_changes")):
+        assert dict(rows.selectExpr("payment_id", "unix_micros(payment_ts)").collect()) == instants
+    files = Path(warehouse.root.removeprefix("file:")).glob("silver_payments*/**/*.parquet")
+    columns = [column for file in files for column in pq.ParquetFile(file).schema]
+    assert {column.physical_type for column in columns if column.name == "payment_ts"} == {"INT64"}
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
