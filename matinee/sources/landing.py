@@ -74,9 +74,14 @@ class LandingZone:
         """Whether anything was ever delivered for a feed."""
         return self._files.exists(self.folder(feed))
 
-    def deliver(self, feed: Feed, records: DataFrame) -> None:
-        """Add records to a feed's folder as new files, which no export replaces."""
-        _write_lines(records, self.folder(feed), "append")
+    def deliver(self, feed: Feed, records: DataFrame, min_files: int = 1) -> None:
+        """Add records to a feed's folder as new files, which no export replaces.
+
+        There are at least ``min_files`` files if there are that many records. Asking for several costs a count of
+        the records but no shuffle: each task cuts its own lines into shorter files.
+        """
+        share = max(records.count() // min_files, 1) if min_files > 1 else LINES_PER_FILE
+        _write_lines(records, self.folder(feed), "append", min(share, LINES_PER_FILE))
 
     def export(self, records: Mapping[str, DataFrame]) -> None:
         """Replace the export of each named feed, whichever job made it. Nothing changes until all are written."""
@@ -170,11 +175,11 @@ def summarize_export(landing: LandingZone, feeds: Sequence[Feed] = FEEDS) -> Dat
     return union_all(map(totals, feeds))
 
 
-def _write_lines(records: DataFrame, folder: str, mode: str) -> None:
+def _write_lines(records: DataFrame, folder: str, mode: str, lines_per_file: int = LINES_PER_FILE) -> None:
     """Write landing files: UTF-8, one object per row, null fields left out.
 
     Every line repeats the field names, so uncompressed files take about ten times the space of their records.
     """
     codec = settings.landing_compression(records.sparkSession)
-    writer = records.write.option("maxRecordsPerFile", LINES_PER_FILE)
+    writer = records.write.option("maxRecordsPerFile", lines_per_file)
     writer.json(folder, mode=mode, compression=codec, ignoreNullFields=True, encoding="UTF-8")

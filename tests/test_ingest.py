@@ -100,6 +100,14 @@ def test_a_large_export_is_cut_into_compressed_files(spark, landing):
     assert landing.read_export(BOOKINGS).distinct().count() == LINES_PER_FILE + 1
 
 
+@pytest.mark.parametrize(("count", "expected"), [(0, [""]), (2, ["0", "1"]), (7, ["01", "23", "45", "6"])])
+def test_a_delivery_is_cut_into_several_files_in_its_own_order(spark, landing, count, expected):
+    rows = spark.range(count, numPartitions=1).selectExpr("string(id) AS booking_id")
+    landing.deliver(BOOKINGS, rows, min_files=3)
+    texts = [gzip.decompress(path.read_bytes()) for path in Path(landing.root.removeprefix("file:")).rglob("part-*")]
+    assert sorted("".join(filter(str.isdigit, text.decode())) for text in texts) == expected
+
+
 def test_plain_and_compressed_deliveries_are_ingested_together(spark, landing, warehouse):
     plain = spark.newSession()
     plain.conf.set("spark.matinee.landingCompression", "none")
